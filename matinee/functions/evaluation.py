@@ -1,0 +1,13 @@
+"""Control over how often a costly expression is computed."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(value: Column) -> Column:
+    """``value``, as a column that later filters read instead of computing it again.
+
+    The optimizer copies a column's expression into every filter that uses it, so each test on a
+    parsed field would parse the row anew. It does not look through a generator.
+    """
+    return F.explode(F.array(value))

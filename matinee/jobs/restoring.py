@@ -1,0 +1,20 @@
+"""Restoring a table from a backup."""
+
+from pyspark.sql import DataFrame
+
+from matinee.jobs.serial_ids import forget_last_id
+from matinee.sources.archives import Backup, BackupError
+from matinee.sources.warehouse import Warehouse
+from matinee.tables import Table
+
+
+def restore_table(warehouse: Warehouse, table: Table, folder: str) -> DataFrame:
+    """Make a backup's rows the whole of ``table``. Nothing is published unless they verify."""
+    backup = Backup(warehouse.spark, folder)
+    if foreign := [name for name in backup.rows.columns if name not in table.types]:
+        raise BackupError(f"{table.name} has no place for the columns {', '.join(foreign)}")
+    with warehouse.transaction() as change:
+        restored = change.replace(table, backup.rows)
+        backup.verify(restored)
+        forget_last_id(change, table)
+    return restored

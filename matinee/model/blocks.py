@@ -1,0 +1,22 @@
+"""Splitting rows into blocks for numeric work, whose cost is far greater than their bytes."""
+
+import math
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def block_count(spark: SparkSession, rows: int, block_rows: tuple[int, int]) -> int:
+    """Enough blocks to use every core, as long as a block's size stays within ``block_rows``."""
+    least, most = block_rows
+    return max(min(rows // least, spark.sparkContext.defaultParallelism), math.ceil(rows / most), 1)
+
+
+def block_of(key: str, blocks: int) -> Column:
+    """The block, from 0, that a hash of ``key`` assigns."""
+    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+
+
+def every_block(blocks: int) -> Column:
+    """Repeats a row once for each block."""
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
