@@ -36,14 +36,6 @@ def to_regex(search_text: Column) -> Column:
     return F.concat(F.lit(r"(?s)\A(?>"), body, F.lit(r"\z)"))
 
 
-def grams(text: Column, width: Column) -> Column:
-    """Every run of ``width`` characters in ``text``, repeats included."""
-    overlapping = F.concat(F.lit("(?s)(?=(.{"), width.cast("string"), F.lit("}))"))
-    return F.when(width == 0, F.array(F.lit(""))).otherwise(
-        F.regexp_extract_all(text, overlapping, 1)
-    )
-
-
 def _tokens(search_text: Column) -> Column:
     pattern = F.concat(F.lit("%"), search_text, F.lit("%"))
     return F.regexp_extract_all(pattern, F.lit(_WILDCARD_OR_LITERAL), 0)

@@ -18,10 +18,7 @@ def vector_fault(vector: Column, width: int = VECTOR_WIDTH) -> Column:
     )
 
 
-def dot(left: str, right: str, width: int = VECTOR_WIDTH) -> Column:
-    """The dot product of two named vector columns, in double precision.
-
-    The sum is written out because higher-order functions are interpreted, not compiled.
-    """
-    terms = (f"DOUBLE(`{left}`[{i}]) * DOUBLE(`{right}`[{i}])" for i in range(width))
-    return F.expr(" + ".join(terms))
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The dot product of two vectors, in double precision."""
+    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b.cast("double"))
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

@@ -36,7 +36,7 @@ def holdout_predictions(ratings: DataFrame, settings: Settings = Settings()) ->
     """Predict each held-out rating; null where training saw nothing of its user or movie."""
     training, held_out = split_ratings(ratings)
     model = train(training, settings)
-    predicted = with_predictions(held_out, model.users, model.movies, "left", settings.width)
+    predicted = with_predictions(held_out, model.users, model.movies, "left")
     return predicted.select("id", "rating", "user_rows", "movie_rows", "prediction")
 
 
@@ -54,7 +54,7 @@ def compare_widths(
 
         def score(width: int) -> DataFrame:
             model = fit(data, replace(settings, width=width))
-            return with_predictions(supported, model.users, model.movies, width=width).agg(
+            return with_predictions(supported, model.users, model.movies).agg(
                 F.lit(width).alias("width"),
                 F.lit(data.rows).cast("bigint").alias("training_rows"),
                 F.count("*").alias("scored_rows"),

@@ -42,9 +42,11 @@ def nearest_movies(
     The metric ``l2`` ranks by a fourth column ``squared_distance``, and ``dot`` by ``prediction``.
     Pairs of ``user_id`` and ``movie_id`` in ``seen`` are left out before the cut.
     """
+    if metric not in _SCORE_NAMES:
+        raise ValueError(f"metric must be one of {', '.join(_SCORE_NAMES)}")
     users = user_vectors.select("user_id", "embedding")
     movies = movie_vectors.select("movie_id", "embedding")
-    return _search(users, movies, count, metric, seen, shard_rows)
+    return _search(users, _user_blocks(users), movies, shard_rows, count, metric, seen)
 
 
 def nearest_in_cells(
@@ -57,9 +59,10 @@ def nearest_in_cells(
     shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """As :func:`nearest_movies`, but among the movies in each user's ``probes`` nearest cells."""
-    users = with_nearest_cells(user_vectors.select("user_id", "embedding"), centres, probes)
+    users = user_vectors.select("user_id", "embedding")
+    probing = with_nearest_cells(users, centres, probes).drop("squared_distance")
     movies = indexed_movies.select("movie_id", "embedding", "cell")
-    return _search(users.drop("squared_distance"), movies, count, "l2", None, shard_rows)
+    return _search(probing, _user_blocks(users), movies, shard_rows, count)
 
 
 def recall_by_probes(
@@ -69,15 +72,15 @@ def recall_by_probes(
     choices: Sequence[int] = PROBE_CHOICES,
 ) -> DataFrame:
     """For each number of probes, the share of all users' true neighbours in the probed cells."""
-    probe_orders = with_nearest_cells(
-        user_vectors.select("user_id", "embedding"), centres, max(choices)
-    )
     true_cells = (
         nearest_movies(user_vectors, indexed_movies)
         .join(indexed_movies.select("movie_id", "cell"), "movie_id")
         .groupBy("user_id")
         .agg(F.collect_list("cell").alias("true_cells"))
     )
+    users = user_vectors.select("user_id", "embedding")
+    users = users.repartition(_user_blocks(users), "user_id")
+    ranked = with_nearest_cells(users.join(true_cells, "user_id", "left"), centres, max(choices))
 
     def total(cells: Column | str) -> Column:
         return F.coalesce(F.sum(F.array_size(cells)), F.lit(0))
@@ -88,8 +91,7 @@ def recall_by_probes(
 
     probes_needed = F.transform("true_cells", lambda cell: F.array_position("cells", cell))
     return (
-        probe_orders.join(true_cells, "user_id", "left")
-        .select(probes_needed.alias("probes_needed"))
+        ranked.select(probes_needed.alias("probes_needed"))
         .agg(
             F.count("*").alias("users"),
             total("probes_needed").alias("true_pairs"),
@@ -101,18 +103,20 @@ def recall_by_probes(
     )
 
 
+def _user_blocks(users: DataFrame) -> int:
+    return block_count(users.sparkSession, users.count(), _BLOCK_USERS)
+
+
 def _search(
     users: DataFrame,
+    blocks: int,
     movies: DataFrame,
-    count: int,
-    metric: str,
-    seen: DataFrame | None,
     shard_rows: int,
+    count: int,
+    metric: str = "l2",
+    seen: DataFrame | None = None,
 ) -> DataFrame:
-    if metric not in _SCORE_NAMES:
-        raise ValueError(f"metric must be one of {', '.join(_SCORE_NAMES)}")
     shards = max(math.ceil(movies.count() / shard_rows), 1)
-    blocks = block_count(users.sparkSession, users.count(), _BLOCK_USERS)
     movies = movies.withColumn("shard", block_of("movie_id", shards))
     users = users.withColumn("shard", every_block(shards))
     if seen is not None:

@@ -83,7 +83,9 @@ def paged_matches(
     """
     per_page = F.when(F.col("per_page") >= 1, F.col("per_page")).otherwise(PAGE_SIZE).cast("bigint")
     skip = (F.greatest("page", F.lit(1)) - 1) * per_page
-    asked = requests.select("request_id", _pattern(), skip.alias("skip"), per_page.alias("per_page"))
+    asked = materialize(
+        requests.select("request_id", _pattern(), skip.alias("skip"), per_page.alias("per_page"))
+    )
 
     chunks = materialize(
         _matches(asked, slice_by(rows.select("id", *fields), ["id"]), fields)
@@ -114,33 +116,47 @@ def _matches(asked: DataFrame, rows: DataFrame, fields: Sequence[str]) -> DataFr
     widths = options.agg(F.collect_set(F.length("gram"))).first()[0] or [0]
 
     lowered = {f"_lower_{field}": F.lower(field) for field in fields}
-    text = F.concat_ws("\n", *lowered)
-    grams = F.concat(*(patterns.grams(text, F.lit(width)) for width in sorted(widths)))
-    row_grams = rows.withColumns(lowered).withColumn("gram", F.explode(F.array_distinct(grams)))
+    texts = rows.withColumns(lowered).withColumn("_text", F.concat_ws("\n", *lowered))
+    row_grams = _grams(texts.withColumn("_width", F.explode(F.lit(widths))))
 
     pattern, regex = F.col("pattern"), F.col("regex")
     fits = (
         F.when(regex.isNull(), F.contains(field, pattern)).otherwise(F.regexp_like(field, regex))
         for field in lowered
     )
+    earlier_text = F.substring("_text", F.lit(1), F.col("_start") + F.col("_width") - 2)
+    first_occurrence = (F.col("_start") == 1) | ~F.contains(earlier_text, "gram")
     return (
         row_grams.join(materialize(_rarest_anchors(options, row_grams)), "gram")
-        .where(reduce(or_, fits, pattern == ""))
+        .where(first_occurrence & reduce(or_, fits, pattern == ""))
         .select("pattern", *rows.columns)
     )
 
 
+def _grams(texts: DataFrame) -> DataFrame:
+    """One row per ``gram``: each run of ``_width`` bytes in ``_text``, with its ``_start``.
+
+    Bytes serve as well as characters here, and are cut out without scanning the text up to them.
+    """
+    width = F.col("_width")
+    last_start = F.when(width == 0, 1).otherwise(F.length("_text") - width + 1)
+    return (
+        texts.withColumn("_text", F.col("_text").cast("binary"))
+        .withColumn("_start", F.explode(F.when(last_start > 0, F.sequence(F.lit(1), last_start))))
+        .withColumn("gram", F.substring("_text", F.col("_start"), width))
+    )
+
+
 def _anchor_options(distinct_patterns: DataFrame) -> DataFrame:
     """``pattern`` and ``gram``, for each gram that could anchor the pattern."""
-    longest = F.array_max(F.transform("runs", F.length))
-    width = F.greatest(*(F.when(longest >= width, width) for width in _ANCHOR_WIDTHS))
-    grams = F.flatten(F.transform("runs", lambda run: patterns.grams(run, F.col("width"))))
-    options = F.when(F.size("runs") > 0, F.array_distinct(grams)).otherwise(F.lit([""]))
-    return (
-        distinct_patterns.withColumn("runs", patterns.literal_runs(F.col("pattern")))
-        .withColumn("width", width)
-        .select("pattern", F.explode(options).alias("gram"))
+    runs = F.array_append(patterns.literal_runs(F.col("pattern")), "")
+    width = F.greatest(*(F.when(F.col("longest") >= width, width) for width in _ANCHOR_WIDTHS))
+    texts = (
+        distinct_patterns.withColumn("runs", runs)
+        .withColumn("longest", F.array_max(F.transform("runs", F.octet_length)))
+        .select("pattern", width.alias("_width"), F.explode("runs").alias("_text"))
     )
+    return _grams(texts).select("pattern", "gram")
 
 
 def _rarest_anchors(options: DataFrame, row_grams: DataFrame) -> DataFrame:

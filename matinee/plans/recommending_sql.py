@@ -10,29 +10,23 @@ from matinee.plans.common_sql import (
     usable_vectors,
 )
 
-
-def _best_twenty(score: str, name: str, direction: str = "ASC", allowed: str = "true") -> str:
-    return f"""
-    SELECT user_id,
-        row_number() OVER (PARTITION BY user_id ORDER BY {name} {direction}, movie_id)::INT AS rank,
-        movie_id, {name}
-    FROM (
-        SELECT user_id, movie_id, {score} AS {name}
-        FROM {usable_vectors("user")}, {usable_vectors("movie")}
-    ) pairs
-    WHERE {allowed}
-    QUALIFY rank <= 20
-    """
-
-
+_ALL_PAIRS = f"""(
+    SELECT user_id, movie_id, {SQUARED_DISTANCE} AS squared_distance, {PREDICTION} AS prediction
+    FROM {usable_vectors("user")}, {usable_vectors("movie")}
+) pairs"""
 _SAME_PAIR = "user_id = pairs.user_id AND movie_id = pairs.movie_id"
+_DISTANCE_RANK = "row_number() OVER (PARTITION BY user_id ORDER BY squared_distance, movie_id)::INT"
 
-NEAREST_MOVIES = _best_twenty(SQUARED_DISTANCE, "squared_distance")
+NEAREST_MOVIES = f"""
+SELECT user_id, {_DISTANCE_RANK} AS rank, movie_id, squared_distance
+FROM {_ALL_PAIRS} QUALIFY rank <= 20
+"""
 
 BEST_PREDICTED_MOVIES = f"""
-SELECT best.*, nearest.rank IS NOT NULL AS also_nearest
-FROM ({_best_twenty(PREDICTION, "prediction", "DESC")}) best
-LEFT JOIN ({NEAREST_MOVIES}) nearest USING (user_id, movie_id)
+SELECT user_id,
+    row_number() OVER (PARTITION BY user_id ORDER BY prediction DESC, movie_id)::INT AS rank,
+    movie_id, prediction, {_DISTANCE_RANK} <= 20 AS also_nearest
+FROM {_ALL_PAIRS} QUALIFY rank <= 20
 """
 
 GATEWAY_RECOMMENDATIONS = f"""
@@ -40,15 +34,14 @@ SELECT user_id, rank, movie_id, title, genres, poster_url
 FROM ({NEAREST_MOVIES}) JOIN movies ON id = movie_id
 """
 
-UNSEEN_RECOMMENDATIONS = _best_twenty(
-    SQUARED_DISTANCE,
-    "squared_distance",
-    allowed=f"""
-    movie_id IN (SELECT id FROM movies)
+UNSEEN_RECOMMENDATIONS = f"""
+SELECT user_id, {_DISTANCE_RANK} AS rank, movie_id, squared_distance
+FROM {_ALL_PAIRS}
+WHERE movie_id IN (SELECT id FROM movies)
     AND NOT EXISTS (FROM ratings WHERE {_SAME_PAIR})
     AND NOT EXISTS (FROM user_events WHERE {_SAME_PAIR} AND event_type = 'watch')
-    """,
-)
+QUALIFY rank <= 20
+"""
 
 # The rows of recommend_for_accounts that come from the model.
 PERSONAL_CARDS = f"""

@@ -3,15 +3,34 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matinee.execution import scratch_folder
+from matinee.sources.filesystem import Location
 
 URL_SETTING = "spark.matinee.database.url"
 
+SQL_TYPES = {
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "double": "DOUBLE PRECISION",
+    "string": "VARCHAR(32000)",
+    "timestamp": "TIMESTAMP",
+}
+
 _ROWS_PER_TRIP = 10_000
+# Settings for throwaway Derby databases. With row locks, concurrent writers are ten times slower.
+_EMBEDDED_SETTINGS = {
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "-1",
+    "derby.system.durability": "test",
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+}
 
 
 def quoted(*names: str) -> str:
@@ -38,9 +57,16 @@ class Database:
             return cls(spark, url)
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
-        no_log_file = ("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        spark._jvm.System.setProperty(*no_log_file)
-        return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+        for name, value in _EMBEDDED_SETTINGS.items():
+            spark._jvm.System.setProperty(name, value)
+        scheme, _, path = str(Location(spark, scratch_folder(spark, "database"))).partition(":")
+        place = path if scheme == "file" else f"memory:{uuid.uuid4().hex}"
+        return cls(spark, f"jdbc:derby:{place};create=true")
+
+    @property
+    def stores_nan(self) -> bool:
+        """Whether its floating-point columns take NaN and the infinities."""
+        return not self.url.startswith("jdbc:derby:")
 
     def scan(self, table: str, key: str = "id") -> DataFrame:
         """Read a table in parallel ranges of an integer ``key``.
@@ -55,13 +81,25 @@ class Database:
             self.url, name, key, low or 0, high or 0, self.connections, properties=properties
         )
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Append by column name, creating the table if it is absent.
+    def append(self, table: str, rows: DataFrame, along_with: Sequence[str] = ()) -> None:
+        """Append all ``rows`` or none, by column name, creating the table if it is absent.
 
-        Each task commits on its own, so a task that is repeated may append its rows twice.
+        Spark's tasks commit one by one, and a repeated task writes its rows again. So they fill a
+        staging table, from which one transaction moves each row once and runs ``along_with``.
         """
-        writer = rows.write.options(batchsize=_ROWS_PER_TRIP, numPartitions=self.connections)
-        writer.jdbc(self.url, quoted(table), "append", dict(self.properties))
+        types = {name: SQL_TYPES[kind] for name, kind in rows.dtypes}
+        columns, size = quoted(*types), rows.count()
+        with self._staging_table({**types, "staged_as": "BIGINT"}) as staging:
+            self._write(staging, rows.withColumn("staged_as", F.monotonically_increasing_id()))
+            with self.transaction() as session:
+                [staged] = session.first_row(f"SELECT COUNT(*) FROM {staging}")
+                source = staging if staged == size else f"(SELECT DISTINCT * FROM {staging}) once"
+                session.create_table(table, types)
+                move = f"INSERT INTO {quoted(table)} ({columns}) SELECT {columns} FROM {source}"
+                if (moved := session.execute(move)) != size:
+                    raise RuntimeError(f"Staged {moved} rows for {table} instead of {size}")
+                for statement in along_with:
+                    session.execute(statement)
 
     @contextmanager
     def transaction(self) -> Iterator[DatabaseSession]:
@@ -79,6 +117,21 @@ class Database:
             connection.rollback()
             connection.close()
 
+    @contextmanager
+    def _staging_table(self, columns: Mapping[str, str]) -> Iterator[str]:
+        name = f"staging_{uuid.uuid4().hex}"
+        with self.transaction() as session:
+            session.create_table(name, columns)
+        try:
+            yield quoted(name)
+        finally:
+            with self.transaction() as session:
+                session.execute(f"DROP TABLE {quoted(name)}")
+
+    def _write(self, quoted_table: str, rows: DataFrame) -> None:
+        writer = rows.write.options(batchsize=_ROWS_PER_TRIP, numPartitions=self.connections)
+        writer.jdbc(self.url, quoted_table, "append", dict(self.properties))
+
 
 class DatabaseSession:
     """One open transaction, for statements that move no rows out of the database."""
