@@ -5,18 +5,24 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matinee.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_step_folders: ContextVar[list[Location]] = ContextVar("step_folders")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder named by ``spark.checkpoint.dir``.
@@ -44,10 +50,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
+    if (made := _step_folders.get(None)) is not None:
+        made.append(Location(spark, folder))
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove the folders that :func:`materialize` makes inside the block, once it ends."""
+    made: list[Location] = []
+    token = _step_folders.set(made)
+    try:
+        yield
+    finally:
+        _step_folders.reset(token)
+        for folder in made:
+            folder.discard()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache while a block runs several actions on them."""
@@ -58,10 +79,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that later filters read it instead of computing it again.
+
+    The optimizer copies a column's expression into every filter that uses it, so each test on a
+    parsed field would parse the row anew. It does not look through a generator.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run independent Spark actions at once, so that one fills the slots another leaves idle."""
     with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [run.result() for run in runs]

@@ -18,7 +18,13 @@ def vector_fault(vector: Column, width: int = VECTOR_WIDTH) -> Column:
     )
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product of two vectors, in double precision."""
+def dot(left: str, right: str, width: int = VECTOR_WIDTH) -> Column:
+    """The dot product of two vector columns, in double precision.
+
+    Spark interprets lambdas, so the sum is spelled out, and thus compiled, for the usual ``width``.
+    """
+    terms = (f"DOUBLE(get({left}, {i})) * DOUBLE(get({right}, {i}))" for i in range(width))
     products = F.zip_with(left, right, lambda a, b: a.cast("double") * b.cast("double"))
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    return F.when(F.size(left) == width, F.expr(" + ".join(terms))).otherwise(
+        F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    )

@@ -11,8 +11,8 @@ HITS = pa.schema(
     {"user_id": pa.int64(), "rank": pa.int32(), "movie_id": pa.int64(), "score": pa.float64()}
 )
 
-# The most query-target scores that are in memory at once.
-_TILE_SCORES = 2**21
+# The query-target scores that are computed at once: about what a core's cache holds.
+_TILE_SCORES = 2**19
 # Far above the relative rounding error of a matrix product in double precision.
 _SLACK = 1e-12
 
@@ -37,7 +37,8 @@ class Targets:
         self._greatest_norm = norms.max()
         # [query, 1] times these weights orders the targets as the metric does, lowest first.
         self._weights = np.vstack([-2 * self._terms, norms * self._by_distance])
-        self.tile_rows = max(1, _TILE_SCORES // len(ids))
+        # Cells are scored one after another, so they leave room for more queries at once.
+        self.tile_rows = max(1, _TILE_SCORES * min(len(labels), 16) // len(ids))
 
     def best(self, queries: np.ndarray, count: int, probes=None, barred=None) -> tuple:
         """Each query's best ``count`` targets, as arrays of query row, rank, id and score.
@@ -58,15 +59,16 @@ class Targets:
 
     def _shortlist(self, queries: np.ndarray, count: int, probes, barred) -> tuple:
         extended = np.hstack([queries, np.ones((len(queries), 1))])
+        probes = np.zeros((len(queries), 1)) if probes is None else probes
         excluded = None if barred is None else self._mask(len(queries), *barred)
         lowest = np.full((len(queries), count), np.finfo(float).max / 2)
         searched = []
         for cell, start, stop in self._cells:
-            rows = np.arange(len(queries)) if probes is None else np.nonzero(probes == cell)[0]
+            rows = np.flatnonzero(probes == cell) // probes.shape[1]
             costs = extended[rows] @ self._weights[:, start:stop]
             if excluded is not None:
                 costs[excluded[rows, start:stop]] = np.inf
-            contenders = np.hstack([lowest[rows], costs])
+            contenders = np.hstack([lowest[rows], _thinned(costs, 8 * count)])
             contenders.partition(count - 1, axis=1)
             lowest[rows] = contenders[:, :count]
             searched.append((rows, start, costs))
@@ -114,6 +116,17 @@ def search_centres(
         yield tile.append_column("squared_distance", pa.array(distances[ranks == 1]))
 
 
+def _thinned(costs: np.ndarray, groups: int) -> np.ndarray:
+    """Per row, the least cost in each of some groups of columns.
+
+    The k-th least of these is a close upper bound of the row's k-th least, and far cheaper to find.
+    """
+    size = costs.shape[1] // groups
+    if size < 2:
+        return costs
+    return costs[:, : size * groups].reshape(len(costs), size, groups).min(axis=1)
+
+
 def _tiles(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, rows):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from matinee.execution import cached, materialize
 from matinee.functions.vectors import VECTOR_WIDTH
 from matinee.kernels.least_squares import fit_movies, fit_users, merge_equations, movie_equations
-from matinee.model.blocks import block_count, block_of
+from matinee.operators.blocks import block_count, block_of
 from matinee.operators.joins import join_summary
 from matinee.operators.ratings import trainable
 from matinee.tables import MOVIE_EMBEDDINGS, USER_EMBEDDINGS

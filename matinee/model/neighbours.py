@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matinee.kernels.nearest import HITS, search_movies
-from matinee.model.blocks import block_count, block_of, every_block
 from matinee.model.cells import CELLS, PROBES, with_nearest_cells
+from matinee.operators.blocks import block_count, block_of, every_block
 from matinee.operators.ordering import top_rows_per_key
 
 NEIGHBOURS = 20
@@ -78,20 +78,23 @@ def recall_by_probes(
         .groupBy("user_id")
         .agg(F.collect_list("cell").alias("true_cells"))
     )
-    users = user_vectors.select("user_id", "embedding")
-    users = users.repartition(_user_blocks(users), "user_id")
-    ranked = with_nearest_cells(users.join(true_cells, "user_id", "left"), centres, max(choices))
+    # Probing every cell finds everything, so the cells are only ranked for the other choices.
+    depth = max((probes for probes in choices if probes < len(centres)), default=1)
+    users = with_nearest_cells(user_vectors.select("user_id", "embedding"), centres, depth)
 
     def total(cells: Column | str) -> Column:
         return F.coalesce(F.sum(F.array_size(cells)), F.lit(0))
 
     def outcome(probes: int) -> Column:
-        found = F.filter("probes_needed", lambda needed: needed.between(1, probes))
+        found = F.col("probes_needed")
+        if probes < len(centres):
+            found = F.filter(found, lambda needed: needed.between(1, probes))
         return F.struct(F.lit(probes).alias("probes"), total(found).alias("found_pairs"))
 
     probes_needed = F.transform("true_cells", lambda cell: F.array_position("cells", cell))
     return (
-        ranked.select(probes_needed.alias("probes_needed"))
+        users.join(true_cells, "user_id", "left")
+        .select(probes_needed.alias("probes_needed"))
         .agg(
             F.count("*").alias("users"),
             total("probes_needed").alias("true_pairs"),
@@ -131,9 +134,8 @@ def _search(
 
 def _seen_per_shard(seen: DataFrame, movies: DataFrame) -> DataFrame:
     """Each user's seen movies per shard. No list is longer than a shard, however busy the user."""
-    pairs = seen.select("user_id", "movie_id").distinct()
-    candidates = pairs.join(movies.select("movie_id", "shard"), "movie_id")
-    return candidates.groupBy("user_id", "shard").agg(F.collect_list("movie_id").alias("seen"))
+    candidates = seen.join(movies.select("movie_id", "shard"), "movie_id")
+    return candidates.groupBy("user_id", "shard").agg(F.collect_set("movie_id").alias("seen"))
 
 
 def _search_broadcast(users: DataFrame, movies: DataFrame, count: int, metric: str) -> DataFrame:

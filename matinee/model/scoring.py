@@ -13,7 +13,11 @@ def usable(vectors: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
 
 
 def with_predictions(
-    pairs: DataFrame, user_vectors: DataFrame, movie_vectors: DataFrame, how: str = "inner"
+    pairs: DataFrame,
+    user_vectors: DataFrame,
+    movie_vectors: DataFrame,
+    how: str = "inner",
+    width: int = VECTOR_WIDTH,
 ) -> DataFrame:
     """Add ``prediction``, unclipped, to rows with a ``user_id`` and a ``movie_id``.
 
@@ -23,7 +27,7 @@ def with_predictions(
     return (
         pairs.join(user_vectors.selectExpr("user_id", "embedding AS user_vector"), "user_id", how)
         .join(movie_vectors.selectExpr("movie_id", "embedding AS movie_vector"), "movie_id", how)
-        .select(*pairs.columns, dot("user_vector", "movie_vector").alias("prediction"))
+        .select(*pairs.columns, dot("user_vector", "movie_vector", width).alias("prediction"))
     )
 
 

@@ -17,8 +17,8 @@ PUBLIC_EVENT_COLUMNS = [name for name in USER_EVENTS.columns if name != "created
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
-# An estimated percentile is within 1/2000 of the rows of its true rank.
-_PERCENTILE_ACCURACY = 2000
+# With a KLL sketch of this size, 99 in 100 estimates are within 0.15% of the rows of their rank.
+_QUANTILE_SKETCH_SIZE = 2000
 _PERCENTILES = (50, 95, 99)
 
 
@@ -166,15 +166,17 @@ def approx_audience_stats(events: DataFrame) -> DataFrame:
 
 def approx_latency_percentiles(events: DataFrame) -> DataFrame:
     """Per hour of ingest: the exact greatest delay, and estimates of typical and tail delay."""
-    seconds = latency_micros() / times.MICROS_PER_SECOND
-    fractions = [percent / 100 for percent in _PERCENTILES]
     hours = events.groupBy(times.floor_to("processed_at", times.HOUR).alias("hour_start")).agg(
         F.count("*").alias("events"),
-        F.max(seconds).alias("max_seconds"),
-        F.percentile_approx(seconds, fractions, _PERCENTILE_ACCURACY).alias("estimates"),
+        (F.max(latency_micros()) / times.MICROS_PER_SECOND).alias("max_seconds"),
+        F.kll_sketch_agg_bigint(latency_micros(), _QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
-    named = {f"p{percent}_seconds": F.col("estimates")[i] for i, percent in enumerate(_PERCENTILES)}
-    return hours.withColumns(named).drop("estimates")
+
+    def estimate(percent: int) -> Column:
+        micros = F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100))
+        return (micros / times.MICROS_PER_SECOND).alias(f"p{percent}_seconds")
+
+    return hours.select("hour_start", "events", "max_seconds", *map(estimate, _PERCENTILES))
 
 
 def _after(events: DataFrame, time: str, start: datetime) -> DataFrame:

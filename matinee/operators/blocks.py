@@ -1,4 +1,4 @@
-"""Splitting rows into blocks for numeric work, whose cost is far greater than their bytes."""
+"""Splitting rows into blocks for work whose cost is far greater than their bytes suggest."""
 
 import math
 

@@ -41,13 +41,15 @@ def top_rows_per_key(rows: DataFrame, key: str, order: Order, limit: int, name:
     return rows.withColumn(name, rank).where(F.col(name) <= limit)
 
 
-def slice_by(rows: DataFrame, order: Order) -> DataFrame:
+def slice_by(rows: DataFrame, order: Order, slices: int | None = None) -> DataFrame:
     """Cut ``rows`` into evenly sized ranges of a unique ``order``.
 
     Adds ``SLICE``, the range's number, and ``PLACE``, the row's place in it from 0. The range
-    limits are sampled, so the result is stored to give every reader the same slices.
+    limits are sampled, so the result is stored to give every reader the same slices. Spark sizes
+    them by their bytes unless their number is given.
     """
-    return materialize(_with_places(rows.repartitionByRange(*order).sortWithinPartitions(*order)))
+    ranges = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
+    return materialize(_with_places(ranges.sortWithinPartitions(*order)))
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Numbered:

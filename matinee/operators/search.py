@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from matinee.execution import materialize
 from matinee.functions import patterns
+from matinee.operators.blocks import block_count
 from matinee.operators.joins import join_summary
 from matinee.operators.ordering import PLACE, SLICE, slice_by, top_rows_per_key
 
@@ -26,6 +27,13 @@ ACCOUNT_FIELDS = ("username", "email")
 
 # A text uses the greatest width that it can fill. Only texts of bare wildcards are left with 0.
 _ANCHOR_WIDTHS = (0, 1, 2, 4, 8)
+# Any gram of a text is a correct anchor. The rarest of this many is selective enough.
+_ANCHOR_CHOICES = 64
+# Anchors are broadcast while their texts, with some overhead for each, stay within this size.
+_BROADCAST_BYTES = 2**24
+_ANCHOR_OVERHEAD_BYTES = 64
+# Rows per task: matching a row takes far longer than reading it.
+_SLICE_ROWS = (2_000, 1_000_000)
 _PAGE = ["pattern", "skip", "per_page"]
 _CHUNK = ["pattern", SLICE, "chunk"]
 
@@ -87,8 +95,9 @@ def paged_matches(
         requests.select("request_id", _pattern(), skip.alias("skip"), per_page.alias("per_page"))
     )
 
+    slices = block_count(rows.sparkSession, rows.count(), _SLICE_ROWS)
     chunks = materialize(
-        _matches(asked, slice_by(rows.select("id", *fields), ["id"]), fields)
+        _matches(asked, slice_by(rows.select("id", *fields), ["id"], slices), fields)
         .groupBy("pattern", SLICE, F.expr(f"{PLACE} DIV {chunk_rows}").alias("chunk"))
         .agg(F.sort_array(F.collect_list("id")).alias("ids"), F.count("*").alias("size"))
     )
@@ -113,11 +122,16 @@ def _pattern() -> Column:
 def _matches(asked: DataFrame, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Every pair of a distinct ``pattern`` and a row that it matches."""
     options = materialize(_anchor_options(asked.select("pattern").distinct()))
-    widths = options.agg(F.collect_set(F.length("gram"))).first()[0] or [0]
+    widths, size = options.agg(
+        F.collect_set("width"), F.sum(F.octet_length("pattern") + _ANCHOR_OVERHEAD_BYTES)
+    ).first()
 
     lowered = {f"_lower_{field}": F.lower(field) for field in fields}
     texts = rows.withColumns(lowered).withColumn("_text", F.concat_ws("\n", *lowered))
-    row_grams = _grams(texts.withColumn("_width", F.explode(F.lit(widths))))
+    row_grams = _grams(texts.withColumn("_width", F.explode(F.lit(widths or [0]))))
+    # The optimizer takes the grams to be no larger than their rows, so it is not left to choose.
+    strategy = "broadcast" if (size or 0) <= _BROADCAST_BYTES else "merge"
+    anchors = materialize(_rarest_anchors(options, row_grams, strategy)).hint(strategy)
 
     pattern, regex = F.col("pattern"), F.col("regex")
     fits = (
@@ -127,7 +141,7 @@ def _matches(asked: DataFrame, rows: DataFrame, fields: Sequence[str]) -> DataFr
     earlier_text = F.substring("_text", F.lit(1), F.col("_start") + F.col("_width") - 2)
     first_occurrence = (F.col("_start") == 1) | ~F.contains(earlier_text, "gram")
     return (
-        row_grams.join(materialize(_rarest_anchors(options, row_grams)), "gram")
+        row_grams.join(anchors, "gram")
         .where(first_occurrence & reduce(or_, fits, pattern == ""))
         .select("pattern", *rows.columns)
     )
@@ -148,23 +162,32 @@ def _grams(texts: DataFrame) -> DataFrame:
 
 
 def _anchor_options(distinct_patterns: DataFrame) -> DataFrame:
-    """``pattern`` and ``gram``, for each gram that could anchor the pattern."""
-    runs = F.array_append(patterns.literal_runs(F.col("pattern")), "")
-    width = F.greatest(*(F.when(F.col("longest") >= width, width) for width in _ANCHOR_WIDTHS))
-    texts = (
+    """Each ``pattern`` with ``grams`` that could anchor it, all of one ``width``."""
+    width = F.col("width")
+
+    def grams_of(run: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(run) - width + 1)
+        return F.transform(starts, lambda start: F.substring(run, start, width))
+
+    runs = F.array_append(patterns.literal_runs(F.col("pattern")), "").cast("array<binary>")
+    fillable = (F.when(F.col("longest") >= choice, choice) for choice in _ANCHOR_WIDTHS)
+    grams = F.flatten(F.transform(F.filter("runs", lambda run: F.length(run) >= width), grams_of))
+    return (
         distinct_patterns.withColumn("runs", runs)
-        .withColumn("longest", F.array_max(F.transform("runs", F.octet_length)))
-        .select("pattern", width.alias("_width"), F.explode("runs").alias("_text"))
+        .withColumn("longest", F.array_max(F.transform("runs", F.length)))
+        .withColumn("width", F.greatest(*fillable))
+        .select("pattern", "width", F.slice(grams, 1, _ANCHOR_CHOICES).alias("grams"))
     )
-    return _grams(texts).select("pattern", "gram")
 
 
-def _rarest_anchors(options: DataFrame, row_grams: DataFrame) -> DataFrame:
+def _rarest_anchors(options: DataFrame, row_grams: DataFrame, strategy: str) -> DataFrame:
     """Each pattern with its rarest ``gram`` and, unless it is plain text, its ``regex``."""
-    usage = row_grams.select("gram").join(options, "gram", "left_semi").groupBy("gram").count()
+    choices = options.select("pattern", F.explode("grams").alias("gram"))
+    wanted = choices.select("gram").distinct().hint(strategy)
+    usage = row_grams.select("gram").join(wanted, "gram", "left_semi").groupBy("gram").count()
     pattern = F.col("pattern")
     return (
-        join_summary(options, usage, "gram", "left")
+        join_summary(choices, usage, "gram", "left")
         .groupBy("pattern")
         .agg(F.min_by("gram", F.coalesce("count", F.lit(0))).alias("gram"))
         .withColumn("regex", F.when(~patterns.is_plain(pattern), patterns.to_regex(pattern)))

@@ -6,6 +6,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matinee.jobs import serving, training
 from matinee.jobs.event_log import audit_table
@@ -15,12 +16,12 @@ from matinee.operators.dashboard import DASHBOARD, dashboard_rows
 from matinee.operators.messages import POSITION
 from matinee.plans.common import AS_OF, SEED, new_topic, new_warehouse, warehouse_with
 from matinee.plans.importing import delivered_lines
-from matinee.sources.parquet import read_table, stream_table
+from matinee.sources.parquet import batches_needed, read_table, stream_table
 from matinee.sources.topics import EARLIEST
 from matinee.sources.warehouse import Warehouse
 from matinee.streaming import histories, ingest, monitors, requests
 from matinee.streaming.dashboard import track_dashboard
-from matinee.streaming.replay import replay_in_order
+from matinee.streaming.replay import INSTALMENTS, replay_in_order
 from matinee.streaming.sink import finish
 from matinee.tables import (
     EDIT_REQUESTS,
@@ -57,6 +58,7 @@ def stream_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, EVENT_MESSAGES),
         ["topic_offset", "topic_partition"],
         partial(ingest.archive_messages, warehouse=warehouse),
+        _instalments(spark, data_dir, EVENT_MESSAGES),
     )
     return warehouse.read(audit_table(ingest.MESSAGE_ARCHIVE.name))
 
@@ -78,8 +80,9 @@ def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     replay_in_order(
         read_table(spark, data_dir, USER_EVENTS).select("id", "event_timestamp", "processed_at"),
-        ["processed_at", "id"],
+        [F.unix_micros("processed_at"), "id"],
         partial(monitors.close_hours, warehouse=warehouse),
+        _instalments(spark, data_dir, USER_EVENTS),
     )
     return warehouse.read(monitors.CLOSED_HOURS)
 
@@ -141,6 +144,10 @@ def import_to_recommendations(spark: SparkSession, data_dir: str, seed: int = SE
     return serving.recommend_for_accounts(warehouse, seed)
 
 
+def _instalments(spark: SparkSession, data_dir: str, table: Table) -> int:
+    return max(INSTALMENTS, batches_needed(spark, data_dir, table))
+
+
 def _caught_up(
     spark: SparkSession, data_dir: str, source: Table, job: Callable, *static: Table
 ) -> Warehouse:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -39,11 +40,15 @@ class Location:
         """A new hidden name in this folder, to write under before moving into place."""
         return self / f"_{uuid.uuid4().hex}"
 
-    def children(self) -> list[str]:
+    def children(self, written_before: datetime | None = None) -> list[str]:
         """The sorted names in this folder, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        names = (
+            status.getPath().getName()
+            for status in self._files.listStatus(self._path)
+            if not written_before or status.getModificationTime() < written_before.timestamp() * 1e3
+        )
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
@@ -63,6 +68,10 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def discard(self) -> None:
+        """Remove a scratch folder that this run has made."""
+        self._files.delete(self._path, True)
+
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. Raises ``FileExistsError`` if ``target`` is taken."""
         with _RENAME_LOCK:

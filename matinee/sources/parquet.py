@@ -1,7 +1,10 @@
 """Parquet tables in a data folder, read in one go or as a stream."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.sources.filesystem import Location
 from matinee.tables import Table
 
 MAX_BATCH_BYTES = 64 * 2**30
@@ -17,6 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
 
 
+def batches_needed(spark: SparkSession, data_dir: str, table: Table) -> int:
+    """How many micro-batches it takes to stream ``table`` within ``MAX_BATCH_BYTES`` each."""
+    return math.ceil(Location(spark, table_path(data_dir, table)).size() / MAX_BATCH_BYTES)
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Stream the files of ``table``: first those that are there, then those that are added."""
     # A file stream takes a single file only when it is named by a glob.

@@ -20,7 +20,7 @@ _HISTORIES = Table(
         **{name: USER_EVENTS.types[name] for name in HISTORY_COLUMNS},
     },
 )
-# The rows at the last merge, and the events received since.
+# The rows at the last merge, and those appended since.
 _SIZES = "merged and unmerged history rows"
 
 
@@ -29,22 +29,24 @@ def track_histories(
 ) -> StreamingQuery:
     """Keep the histories that :func:`read_histories` returns, slotting late events into place.
 
-    The pieces are merged once they could outweigh the last merge, so each event is rewritten only
-    a constant number of times on average.
+    The pieces are merged once they outweigh the last merge, so each event is rewritten only a
+    constant number of times on average.
     """
 
     def store(change: Transaction, batch: Batch) -> None:
         merged, unmerged = change.mark(_SIZES, (0, 0))
-        if unmerged + batch.size > merged:
-            both = change.read(_HISTORIES).drop("position").unionByName(batch.rows)
-            stored = change.replace(_HISTORIES, user_histories(both, limit))
-            change.set_mark(_SIZES, (stored.count(), 0))
-        elif batch.size:
-            change.append(_HISTORIES, user_histories(batch.rows, limit))
-            change.set_mark(_SIZES, (merged, unmerged + batch.size))
+        added = change.append(_HISTORIES, user_histories(batch.rows, limit)).count()
+        if not merged:
+            merged = added
+        elif unmerged + added > merged:
+            histories = change.replace(_HISTORIES, user_histories(change.read(_HISTORIES), limit))
+            merged, unmerged = histories.count(), 0
+        else:
+            unmerged += added
+        change.set_mark(_SIZES, (merged, unmerged))
 
     wanted = events.select("user_id", *HISTORY_COLUMNS)
-    return start_job(wanted, warehouse, _HISTORIES.name, store, interval)
+    return start_job(wanted, warehouse, _HISTORIES.name, store, interval, single_pass=True)
 
 
 def read_histories(stored: Snapshot, limit: int = HISTORY_LIMIT) -> DataFrame:

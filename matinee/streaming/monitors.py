@@ -109,7 +109,7 @@ def track_hourly_views(
         change.replace(HOURLY_VIEWS, fold_view_counts(change, VIEW_COUNTS, batch.rows, clock()))
 
     moments = events.select("event_timestamp")
-    return start_job(moments, warehouse, HOURLY_VIEWS.name, publish, interval)
+    return start_job(moments, warehouse, HOURLY_VIEWS.name, publish, interval, single_pass=True)
 
 
 def fold_view_counts(

@@ -2,33 +2,48 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.execution import scratch_folder
-from matinee.operators.ordering import Order, number_rows
-from matinee.sources.topics import FolderTopic
+from matinee.operators.ordering import Order
+from matinee.sources.filesystem import Location
 from matinee.streaming.sink import finish
-from matinee.tables import Table
+
+INSTALMENTS = 3
+
+# Random keys per instalment, from which the limits between instalments are estimated.
+_KEYS_DRAWN = 100
 
 
 def replay_in_order(
     rows: DataFrame,
     order: Order,
     start_job: Callable[[DataFrame], StreamingQuery],
-    instalments: int = 3,
+    instalments: int = INSTALMENTS,
 ) -> None:
-    """Stream all ``rows``, unchanged, in equal instalments of a unique ``order``.
+    """Stream all ``rows``, unchanged, in about equal instalments of a unique, integer ``order``.
 
     Stored files are in no particular order, which matters to jobs with a watermark or an offset
-    audit. The job is started for each instalment and resumes from its own progress.
+    audit. Each instalment is one batch: the job is started for it and resumes from its own
+    progress. Order within a batch is irrelevant, so nothing is sorted or shuffled.
     """
     spark = rows.sparkSession
-    feed = FolderTopic(spark, scratch_folder(spark, "replay"), Table("replay", dict(rows.dtypes)))
-    numbered, total = number_rows(rows, order, "_turn", start=0)
-    for instalment in range(instalments):
-        first, end = (total * edge // instalments for edge in (instalment, instalment + 1))
-        if first < end:
-            feed.deliver(numbered.where(F.col("_turn").between(first, end - 1)), str(instalment))
-            finish(start_job(feed.stream()))
+    feed = Location(spark, scratch_folder(spark, "replay"))
+    turn = _instalment(rows, F.array(*order), instalments)
+    rows.withColumn("waiting", turn).write.partitionBy("waiting").parquet(str(feed))
+
+    stream = spark.readStream.schema(rows.schema).parquet(f"{feed}/released-*")
+    for number in range(instalments):
+        if (waiting := feed / f"waiting={number}").exists():
+            waiting.move_to(feed / f"released-{number}")
+            finish(start_job(stream))
+
+
+def _instalment(rows: DataFrame, key: Column, instalments: int) -> Column:
+    """The number of the range of ``key`` that a row lies in."""
+    shuffled = rows.select(key.alias("key")).orderBy(F.xxhash64("key"))
+    drawn = sorted(row.key for row in shuffled.take(_KEYS_DRAWN * instalments))
+    limits = (drawn[len(drawn) * n // instalments] for n in range(1, instalments) if drawn)
+    return sum(((key >= F.lit(limit)).cast("int") for limit in limits), F.lit(0))

@@ -4,26 +4,31 @@ import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.execution import cached
 from matinee.sources.filesystem import Location
-from matinee.sources.warehouse import Transaction, Warehouse
+from matinee.sources.warehouse import ConcurrentChange, Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
 # After this many batches, the small segments that a job has appended are merged.
 COMPACT_EVERY = 50
 
+_POLL_SECONDS = 1
+
 
 class Batch(NamedTuple):
-    """A micro-batch, cached. ``query`` and ``id`` stay the same when it is replayed."""
+    """A micro-batch. ``query`` and ``id`` stay the same when it is replayed.
+
+    ``size`` is its number of rows, or None for a job that reads them in a single pass.
+    """
 
     query: str
     id: int
     rows: DataFrame
-    size: int
+    size: int | None
 
 
 def progress_folder(warehouse: Warehouse, job: str) -> Location:
@@ -38,11 +43,13 @@ def start_job(
     apply_batch: Callable[[Transaction, Batch], object],
     interval: str | None = None,
     output_mode: str = "append",
+    *,
+    single_pass: bool = False,
 ) -> StreamingQuery:
     """Start or resume a job that applies each batch in one transaction.
 
     The batch's id commits with its changes, so a batch that Spark replays after a failure is
-    recognised and skipped.
+    recognised and skipped. The last three arguments are those of :func:`start_query`.
     """
     progress = f"progress of {job}"
 
@@ -58,9 +65,17 @@ def start_job(
                 for table in change.appended_tables():
                     change.compact(table)
             change.set_mark(progress, (batch.query, batch.id))
-        logger.info("%s applied batch %d with %d rows", job, batch.id, batch.size)
+        logger.info("%s applied batch %d", job, batch.id)
 
-    return start_query(stream, str(progress_folder(warehouse, job)), commit, interval, output_mode)
+    def handle(batch: Batch) -> None:
+        try:
+            commit(batch)
+        except ConcurrentChange as conflict:
+            logger.warning("%s tries batch %d again. %s", job, batch.id, conflict)
+            commit(batch)
+
+    checkpoint = str(progress_folder(warehouse, job))
+    return start_query(stream, checkpoint, handle, interval, output_mode, single_pass=single_pass)
 
 
 def start_query(
@@ -69,15 +84,23 @@ def start_query(
     handle: Callable[[Batch], None],
     interval: str | None = None,
     output_mode: str = "append",
+    *,
+    single_pass: bool = False,
 ) -> StreamingQuery:
     """Call ``handle`` for each batch.
 
     With an ``interval`` such as ``"2 seconds"`` the query runs until it is stopped. Without one it
-    works off what is available and ends.
+    works off what is available and ends. Each batch is cached and counted first; a stateless stream
+    whose batches are read only once can save that with ``single_pass``.
     """
-
-    def on_batch(rows: DataFrame, batch_id: int) -> None:
-        query = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    spark = stream.sparkSession
+
+    def on_batch(given: DataFrame, batch_id: int) -> None:
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        rows = _in_session(spark, given)
+        if single_pass:
+            handle(Batch(query, batch_id, rows, None))
+            return
         # Counting also runs a stateful batch to its end, which Spark needs to save the state.
         with cached(rows):
             handle(Batch(query, batch_id, rows, rows.count()))
@@ -89,9 +112,19 @@ def start_query(
 
 def finish(*queries: StreamingQuery) -> None:
     """Wait for the queries to end. If one fails or the wait is interrupted, stop all of them."""
+    running = queries
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in queries:
             query.stop()
+
+
+def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """``rows`` as a DataFrame of ``spark``.
+
+    A stateful query hands out its batches in a session without adaptive execution, in which a join
+    would send all rows of a hot key to one task. A union runs in the session of its first input.
+    """
+    return spark.range(0).select().limit(0).unionByName(rows, allowMissingColumns=True)
