@@ -98,7 +98,7 @@ def expire_events(warehouse: Warehouse, as_of: datetime, retention: timedelta =
     """
     expired = F.col("event_timestamp") < times.instant(as_of - retention)
     day = F.floor(F.unix_seconds("event_timestamp") / times.DAY.total_seconds())
-    with warehouse.transaction() as change:
+    with warehouse.transaction(rewrite_only=True) as change:
         removed = change.delete_where(TRACED_EVENTS, expired, regroup_by=day)
     logger.info("Removed %d expired events", removed)
     return removed

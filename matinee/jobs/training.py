@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.execution import side_by_side
+from matinee.execution import side_by_side, temporary_steps
 from matinee.functions.vectors import VECTOR_WIDTH, vector_fault
 from matinee.model import cells
 from matinee.model.factorization import Settings, fit, training_set
@@ -76,13 +76,13 @@ def retrain(
     warehouse: Warehouse, settings: Settings = Settings(), *, indexed: bool = True
 ) -> TrainingReport:
     """Train from scratch on all stored ratings, index the vectors and publish them."""
-    with training_set(warehouse.read(RATINGS)) as data:
+    with temporary_steps(), training_set(warehouse.read(RATINGS)) as data:
         if not data.rows:
             raise NothingToTrain(f"No rating in {warehouse.root} can be trained on")
         model = fit(data, settings)
-    publish_model(warehouse, model.users, model.movies, indexed=indexed, width=settings.width)
-    loss = model.losses.where(F.col("epoch") == settings.passes).first().mse
-    report = TrainingReport(data.rows, model.users.count(), model.movies.count(), loss)
+        publish_model(warehouse, model.users, model.movies, indexed=indexed, width=settings.width)
+        loss = model.losses.where(F.col("epoch") == settings.passes).first().mse
+        report = TrainingReport(data.rows, model.users.count(), model.movies.count(), loss)
     logger.info("Published a new model: %s", report)
     return report
 

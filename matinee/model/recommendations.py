@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matinee.model.neighbours import nearest_movies
 from matinee.operators.accounts import identities
 from matinee.operators.catalogue import by_movie_id, movie_cards, random_picks
-from matinee.operators.joins import join_summary
+from matinee.operators.joins import join_summary, lookup
 from matinee.operators.ratings import trainable
 from matinee.tables import MOVIES
 
@@ -63,7 +63,7 @@ def answer_requests(
     A request that the model cannot serve gets one row at position 0, the cue for random picks.
     """
     asked = requests.join(identities(users), "account_id")
-    asking = user_vectors.join(asked.select("user_id").distinct(), "user_id", "left_semi")
+    asking = lookup(user_vectors, "user_id", asked)
     answers = listed_hits(nearest_movies(asking, movie_vectors), movies)
     titled = answers.join(by_movie_id(movies, "title"), "movie_id")
     return join_summary(asked, titled, "user_id", "left").select(

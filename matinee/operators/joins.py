@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def lookup(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``wanted``, however often. A miss gives no row."""
+    return join_summary(rows, wanted.select(key).distinct(), key, "left_semi").select(rows.columns)
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

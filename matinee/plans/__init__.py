@@ -5,3 +5,34 @@ writes does so in a new warehouse under the session's scratch folder.
 
 Beside each module, ``<module>_sql.py`` states the same results in DuckDB SQL for the tests.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+AREAS = (
+    "importing",
+    "messaging",
+    "storage",
+    "analytics",
+    "browsing",
+    "editing",
+    "modelling",
+    "recommending",
+    "streams",
+)
+
+
+def all_plans() -> dict[str, Plan]:
+    """Every plan by name. These are the public functions of the modules in ``AREAS``."""
+    modules = (import_module(f"{__name__}.{area}") for area in AREAS)
+    return {
+        name: plan
+        for module in modules
+        for name, plan in getmembers(module, isfunction)
+        if plan.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators import accounts, catalogue, search
+from matinee.operators.joins import lookup
 from matinee.operators.requests import distinct_requests
 from matinee.plans.common import SEED
 from matinee.sources.parquet import read_table
@@ -20,6 +21,12 @@ def movie_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.with_cards(requests, read_table(spark, data_dir, MOVIES))
 
 
+def signed_in_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the public record of every account that a request was signed in with."""
+    wanted = read_table(spark, data_dir, WEB_REQUESTS).selectExpr("account_id AS id")
+    return lookup(read_table(spark, data_dir, USERS), "id", wanted)
+
+
 def accounts_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the email of every login request to an account's public record."""
     logins = _requests(spark, data_dir, "login", "search_text").toDF("request_id", "email")

@@ -33,6 +33,8 @@ MOVIE_DETAILS = f"""
 SELECT request_id, movie_id, {CARD} FROM {requests_on("detail")} JOIN movies ON id = movie_id
 """
 
+SIGNED_IN_ACCOUNTS = "SELECT * FROM users WHERE id IN (SELECT account_id FROM web_requests)"
+
 ACCOUNTS_BY_EMAIL = f"""
 SELECT request_id, users.* FROM {requests_on("login")} JOIN users ON email = search_text
 QUALIFY id = min(id) OVER (PARTITION BY request_id)

@@ -3,13 +3,15 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matinee.execution import scratch_folder
 from matinee.model.scoring import usable
+from matinee.operators.delivery import MOVIES_FILE, POSTERS_FILE
 from matinee.sources.parquet import read_table, table_path
 from matinee.sources.topics import FolderTopic
 from matinee.sources.warehouse import Warehouse
-from matinee.tables import MOVIE_EMBEDDINGS, USER_EMBEDDINGS, Table
+from matinee.tables import AUDIENCE_LINES, CATALOGUE_LINES, MOVIE_EMBEDDINGS, USER_EMBEDDINGS, Table
 
 # Plans are repeatable: unless told otherwise, they use this clock and this seed.
 AS_OF = datetime(2025, 3, 17, 20, 30, tzinfo=UTC)
@@ -26,6 +28,13 @@ def read_model(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return list(map(usable, read_tables(spark, data_dir, USER_EMBEDDINGS, MOVIE_EMBEDDINGS)))
 
 
+def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the four delivered files, each from the table that holds that file."""
+    audience, catalogue = read_tables(spark, data_dir, AUDIENCE_LINES, CATALOGUE_LINES)
+    on_movies = F.col("file_name").isin(MOVIES_FILE.file_name, POSTERS_FILE)
+    return audience.where(~on_movies).unionByName(catalogue.where(on_movies))
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the scratch folder."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))

@@ -3,11 +3,10 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matinee.jobs.importing import import_delivery, import_report
 from matinee.operators import audits, delivery
-from matinee.plans.common import new_warehouse, read_tables
+from matinee.plans.common import delivered_lines, new_warehouse, read_tables
 from matinee.sources.parquet import read_table
 from matinee.tables import (
     AUDIENCE_LINES,
@@ -23,13 +22,6 @@ from matinee.tables import (
 _MAIN_TABLES = (USERS, MOVIES, RATINGS, USER_EVENTS)
 
 
-def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the four delivered files, each from the table that holds that file."""
-    audience, catalogue = read_tables(spark, data_dir, AUDIENCE_LINES, CATALOGUE_LINES)
-    on_movies = F.col("file_name").isin(delivery.MOVIES_FILE.file_name, delivery.POSTERS_FILE)
-    return audience.where(~on_movies).unionByName(catalogue.where(on_movies))
-
-
 def import_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole delivery into a new warehouse and report what each table received."""
     warehouse = new_warehouse(spark)

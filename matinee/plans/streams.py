@@ -14,8 +14,14 @@ from matinee.jobs.importing import import_delivery
 from matinee.operators.audits import reconcile_users
 from matinee.operators.dashboard import DASHBOARD, dashboard_rows
 from matinee.operators.messages import POSITION
-from matinee.plans.common import AS_OF, SEED, new_topic, new_warehouse, warehouse_with
-from matinee.plans.importing import delivered_lines
+from matinee.plans.common import (
+    AS_OF,
+    SEED,
+    delivered_lines,
+    new_topic,
+    new_warehouse,
+    warehouse_with,
+)
 from matinee.sources.parquet import batches_needed, read_table, stream_table
 from matinee.sources.topics import EARLIEST
 from matinee.sources.warehouse import Warehouse

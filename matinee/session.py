@@ -4,17 +4,30 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+_AT_START = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every column slows the building of large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics that time filters can skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The state of exact distinct counts and of request ids outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(name: str = "matinee", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session; ``settings`` override the defaults."""
-    chosen = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    """Start or reuse a session. ``settings`` and the cluster's own outrank ``SQL_DEFAULTS``."""
+    chosen = {**_AT_START, **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    configured = chosen | dict(spark.sparkContext.getConf().getAll())
+    for setting in SQL_DEFAULTS.keys() - configured.keys():
+        spark.conf.set(setting, SQL_DEFAULTS[setting])
+    return spark

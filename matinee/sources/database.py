@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from matinee.execution import scratch_folder
 from matinee.sources.filesystem import Location
 
-URL_SETTING = "spark.matinee.database.url"
+_SETTINGS = "spark.matinee.database"
+URL_SETTING = f"{_SETTINGS}.url"
 
 SQL_TYPES = {
     "int": "INTEGER",
@@ -49,12 +50,15 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database:
-        """The database named by ``spark.matinee.database.url``, or else a new embedded one.
+        """The database at ``spark.matinee.database.url``, with its ``user`` and ``password``."""
+        if not (url := spark.conf.get(URL_SETTING, None)):
+            raise RuntimeError(f"Set {URL_SETTING} to the JDBC address of the database")
+        login = {name: spark.conf.get(f"{_SETTINGS}.{name}", None) for name in ("user", "password")}
+        return cls(spark, url, {name: value for name, value in login.items() if value})
 
-        An embedded database is visible to one process only, so it serves local sessions only.
-        """
-        if url := spark.conf.get(URL_SETTING, None):
-            return cls(spark, url)
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> Database:
+        """A new throwaway database. Only this process sees it, so the session must be local."""
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
         for name, value in _EMBEDDED_SETTINGS.items():
@@ -88,15 +92,21 @@ class Database:
         staging table, from which one transaction moves each row once and runs ``along_with``.
         """
         types = {name: SQL_TYPES[kind] for name, kind in rows.dtypes}
-        columns, size = quoted(*types), rows.count()
+        # Spark cannot send a null text to Derby, so a stand-in makes the trip.
+        null_text = uuid.uuid4().hex
+        sent = rows.fillna(null_text).withColumn("staged_as", F.monotonically_increasing_id())
+        values = ", ".join(
+            f"NULLIF({quoted(name)}, '{null_text}')" if kind == "string" else quoted(name)
+            for name, kind in rows.dtypes
+        )
+        insert, size = f"INSERT INTO {quoted(table)} ({quoted(*types)})", rows.count()
         with self._staging_table({**types, "staged_as": "BIGINT"}) as staging:
-            self._write(staging, rows.withColumn("staged_as", F.monotonically_increasing_id()))
+            self._write(staging, sent)
             with self.transaction() as session:
                 [staged] = session.first_row(f"SELECT COUNT(*) FROM {staging}")
                 source = staging if staged == size else f"(SELECT DISTINCT * FROM {staging}) once"
                 session.create_table(table, types)
-                move = f"INSERT INTO {quoted(table)} ({columns}) SELECT {columns} FROM {source}"
-                if (moved := session.execute(move)) != size:
+                if (moved := session.execute(f"{insert} SELECT {values} FROM {source}")) != size:
                     raise RuntimeError(f"Staged {moved} rows for {table} instead of {size}")
                 for statement in along_with:
                     session.execute(statement)

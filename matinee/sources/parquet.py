@@ -17,7 +17,12 @@ def table_path(data_dir: str, table: Table) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read ``table`` with its declared schema."""
-    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+    return read_files(spark, table_path(data_dir, table), table)
+
+
+def read_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read a Parquet file or folder with the schema of ``table``."""
+    return spark.read.schema(table.ddl).parquet(path)
 
 
 def batches_needed(spark: SparkSession, data_dir: str, table: Table) -> int:
