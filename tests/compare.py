@@ -23,8 +23,8 @@ def query(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    assert_same_table(result.toArrow(), query(data_dir, sql))
+def assert_matches_sql(result: pa.Table, data_dir: str, sql: str) -> None:
+    assert_same_table(result, query(data_dir, sql))
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
