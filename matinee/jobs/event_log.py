@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from matinee.execution import cached
 from matinee.functions import times
 from matinee.jobs.serial_ids import append_with_ids
+from matinee.jobs.upkeep import delete_where
 from matinee.operators import messages
 from matinee.operators.joins import join_summary
 from matinee.operators.ordering import Order
@@ -26,8 +27,8 @@ _RATED_UP_TO = "last event with an implicit rating"
 
 
 def audit_table(consumer: str) -> Table:
-    """The table in which a consumer of the topic records the offsets of each batch."""
-    columns = ("batch_id", "topic_partition", "first_offset", "last_offset", "records")
+    """The table in which a consumer of the topic records the offsets and size of each batch."""
+    columns = ("batch_id", "topic_partition", "first_offset", "last_offset", "records", "appended")
     return Table(f"{consumer}_audit", dict.fromkeys(columns, "bigint"))
 
 
@@ -37,7 +38,7 @@ BACKFILL_AUDIT = audit_table("backfill")
 
 def quarantine(change: Transaction, checked: DataFrame) -> DataFrame:
     """Store the faulty ones of checked messages with their original bytes, and return them."""
-    return change.append(REJECTED_MESSAGES, checked.where(F.col("reasons").isNotNull()))
+    return change.append(REJECTED_MESSAGES, checked.where(~messages.is_faultless()))
 
 
 def log_messages(
@@ -69,7 +70,7 @@ def backfill(warehouse: Warehouse, topic_messages: DataFrame, run_time: datetime
         for audit in (SUBSCRIBER_AUDIT, BACKFILL_AUDIT):
             topic_messages = outside_audit(topic_messages, change.read(audit))
         with cached(messages.check_messages(topic_messages)) as checked:
-            change.append(BACKFILL_AUDIT, messages.offset_ranges(checked))
+            change.append(BACKFILL_AUDIT, messages.offset_ranges(checked, messages.is_faultless()))
             logged = log_messages(change, checked, run_time, ["arrived_at", *messages.POSITION])
     logger.info("Backfilled %d events", logged)
     return logged
@@ -85,7 +86,7 @@ def rate_logged_events(warehouse: Warehouse) -> int:
             return 0
         epoch = F.unix_seconds("event_timestamp").alias("timestamp")
         actions = events.select("event_id", *messages.REQUEST_FIELDS, epoch)
-        appended = append_with_ids(change, RATINGS, implicit_ratings(actions), ["event_id"])
+        appended = append_with_ids(change, RATINGS, implicit_ratings(actions), "event_id")
         change.set_mark(_RATED_UP_TO, newest)
     logger.info("Appended %d implicit ratings", appended)
     return appended
@@ -99,6 +100,6 @@ def expire_events(warehouse: Warehouse, as_of: datetime, retention: timedelta =
     expired = F.col("event_timestamp") < times.instant(as_of - retention)
     day = F.floor(F.unix_seconds("event_timestamp") / times.DAY.total_seconds())
     with warehouse.transaction(rewrite_only=True) as change:
-        removed = change.delete_where(TRACED_EVENTS, expired, regroup_by=day)
+        removed = delete_where(change, TRACED_EVENTS, expired, regroup_by=day)
     logger.info("Removed %d expired events", removed)
     return removed

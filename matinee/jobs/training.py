@@ -34,14 +34,17 @@ class Side:
 
     @property
     def key(self) -> str:
+        """The name of its id column."""
         return f"{self.name}_id"
 
     @property
     def indexed(self) -> Table:
+        """Its vectors with their cells, which are null if it was published without an index."""
         return self.vectors.extended(cell="int", squared_distance="double")
 
     @property
     def centres(self) -> Table:
+        """The centres of its cells."""
         return Table(f"{self.name}_centres", {"cell": "int", "centre": "array<double>"})
 
     def labelled(self, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Many small ridge regressions, one per user or movie of a block.
 
-An *equation* is a row ``[x, y]`` that asks for ``x · vector = y``; weights are multiplied in.
+An *equation* is a row ``[x, y]`` that asks for ``x · vector = y``; weights are multiplied in. Keys
+with equally many equations are stacked, so that one NumPy call serves all of them.
 """
 
 from collections.abc import Iterator
@@ -9,92 +10,116 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from matinee.kernels.arrays import to_lists, to_matrix
+from matinee.kernels.arrays import to_lists, to_matrix, to_pairs
 
-# The most equations, or rows of normal matrices, in one batched NumPy call.
-_BATCH_ROWS = 2**14
+# The most equations, or rows of normal matrices, in one stack.
+_STACK_ROWS = 2**12
 # Keeps a singular matrix factorable, far below the precision of the stored vectors.
 _JITTER = 1e-12
 
+# Ids, each time with an array that is indexed by id, equation and term.
+Stacks = Iterator[tuple[np.ndarray, np.ndarray]]
 
-def fit_users(pairs: pa.Table, movies: pa.Table, prior: float, penalty: float) -> pa.Table:
-    """The best vector for every user in ``pairs``, given the vectors of their ``movies``."""
-    equations = _equations(pairs, movies, "movie_id")
-    ids, vectors, _ = _solve(pairs["user_id"].to_numpy(), equations, prior, penalty)
+
+def list_per_user(pairs: pa.Table) -> pa.Table:
+    """One row per user of a block, with the lists ``movie_id``, ``rating`` and ``weight``."""
+    lists = {f"{name}_list": name for name in ("movie_id", "rating", "weight")}
+    users = pairs.group_by(["block", "user_id"], use_threads=False)
+    return users.aggregate([(name, "list") for name in lists.values()]).rename_columns(lists)
+
+
+def fit_users(rated: pa.Table, movies: pa.Table, prior: float, penalty: float) -> pa.Table:
+    """The best vector for every user in ``rated``, given the vectors of their ``movies``."""
+    stacks = _rating_equations(rated, "user_id", movies, "movie_id")
+    ids, vectors = _joined((ids, _solve(stack, prior, penalty)) for ids, stack in stacks)
     return pa.table({"user_id": ids, "embedding": to_lists(vectors)})
 
 
-def movie_equations(pairs: pa.Table, users: pa.Table) -> pa.Table:
-    """What the ratings in ``pairs`` ask of each movie, given the vectors of their ``users``."""
-    return _condense(pairs["movie_id"].to_numpy(), _equations(pairs, users, "user_id"))
+def movie_equations(rated: pa.Table, users: pa.Table) -> pa.Table:
+    """What the ratings in ``rated`` ask of each movie, given the vectors of their ``users``."""
+    return _condense(_rating_equations(rated, "movie_id", users, "user_id"))
 
 
 def merge_equations(partial: pa.Table, width: int) -> pa.Table:
     """Combine the equations that several blocks gave for the same movies."""
-    return _condense(*_unpack(partial, width))
+    return _condense(_unpack(partial, width))
 
 
 def fit_movies(partial: pa.Table, width: int, prior: float, penalty: float) -> pa.Table:
-    """The best vector for every movie, given all its equations, and the squared error left."""
-    ids, vectors, errors = _solve(*_unpack(partial, width), prior, penalty)
-    return pa.table({"movie_id": ids, "embedding": to_lists(vectors), "squared_error": errors})
+    """Every movie's best vector, and the part of its squared ratings that is ``explained``."""
+
+    def fit(ids: np.ndarray, stack: np.ndarray) -> tuple:
+        vectors, wanted = _solve(stack, prior, penalty), stack[:, :, -1:]
+        misses = stack[:, :, :-1] @ vectors[:, :, None] - wanted
+        return ids, vectors, (np.square(wanted) - np.square(misses)).sum(axis=(1, 2))
+
+    ids, vectors, explained = _joined(fit(*stacked) for stacked in _unpack(partial, width))
+    return pa.table({"movie_id": ids, "embedding": to_lists(vectors), "explained": explained})
 
 
-def _equations(pairs: pa.Table, known: pa.Table, key: str) -> np.ndarray:
-    """One equation per rated pair, with the ``known`` vector of its ``key`` as coefficients."""
-    padded = np.pad(to_matrix(known["embedding"]).astype(np.float32), ((0, 0), (0, 1)))
-    equations = padded[pc.index_in(pairs[key], known[key].combine_chunks()).to_numpy()]
-    equations[:, -1] = pairs["rating"].to_numpy()
-    equations *= np.sqrt(pairs["weight"].to_numpy()).astype(np.float32)[:, None]
-    return equations
+def _rating_equations(rated: pa.Table, key: str, known: pa.Table, known_key: str) -> Stacks:
+    """Per ``key``, one equation for each rating, with a ``known`` vector as its coefficients."""
+    users, movie_ids = to_pairs(rated["movie_id"])
+    keys = {"user_id": rated["user_id"].to_numpy()[users], "movie_id": movie_ids}
+    ratings, weights = (pc.list_flatten(rated[name]).to_numpy() for name in ("rating", "weight"))
+    sources = pc.index_in(keys[known_key], known[known_key].combine_chunks()).to_numpy()
+    padded = np.pad(to_matrix(known["embedding"]), ((0, 0), (0, 1))).astype(np.float32)
+    scales = np.sqrt(weights).astype(np.float32)
+    for ids, places in _places_by_key(keys[key], padded.shape[1]):
+        stack = padded.take(sources[places], axis=0)
+        stack[:, :, -1] = ratings[places]
+        stack *= scales[places][:, :, None]
+        yield ids, stack.astype(np.float64)
+
+
+def _unpack(partial: pa.Table, width: int) -> Stacks:
+    counts = pc.list_value_length(partial["equations"]).to_numpy() // (width + 1)
+    equations = pc.list_flatten(partial["equations"]).to_numpy().reshape(-1, width + 1)
+    for ids, places in _places_by_key(partial["movie_id"].to_numpy().repeat(counts), width + 1):
+        yield ids, equations[places].astype(np.float64)
 
 
-def _systems(keys: np.ndarray, equations: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Keys that have equally many equations, with those equations stacked key by key."""
+def _places_by_key(keys: np.ndarray, terms: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys that occur equally often, with a row of their places in ``keys`` for each."""
     order = np.argsort(keys)
     ids, starts, sizes = np.unique(keys[order], return_index=True, return_counts=True)
     for size in np.unique(sizes):
         alike = np.flatnonzero(sizes == size)
-        step = max(1, _BATCH_ROWS // max(size, equations.shape[1]))
+        step = max(1, _STACK_ROWS // max(size, terms))
         for batch in np.split(alike, range(step, len(alike), step)):
-            yield ids[batch], equations[order[starts[batch, None] + np.arange(size)]]
+            yield ids[batch], order[starts[batch, None] + np.arange(size)]
 
 
-def _normal_matrices(systems: np.ndarray) -> np.ndarray:
-    precise = systems.astype(np.float64)
-    return precise.mT @ precise
-
-
-def _solve(keys: np.ndarray, equations: np.ndarray, prior: float, penalty: float) -> tuple:
+def _solve(stack: np.ndarray, prior: float, penalty: float) -> np.ndarray:
     """Per key, the vector with the least squared error plus ``penalty * |vector - prior|²``."""
-    ridge, pull = penalty * np.eye(equations.shape[1] - 1), penalty * prior
-    solved = []
-    for ids, systems in _systems(keys, equations):
-        normal = _normal_matrices(systems)
-        vectors = np.linalg.solve(normal[:, :-1, :-1] + ridge, normal[:, :-1, -1:] + pull)
-        errors = np.square(systems[:, :, :-1] @ vectors - systems[:, :, -1:]).sum(axis=(1, 2))
-        solved.append((ids, vectors[:, :, 0].astype(np.float32), errors))
-    return tuple(map(np.concatenate, zip(*solved)))
-
-
-def _condense(movie_ids: np.ndarray, equations: np.ndarray) -> pa.Table:
+    known = stack[:, :, :-1]
+    wanted = stack[:, :, -1:] - prior * known.sum(axis=2, keepdims=True)
+    _, equations, width = known.shape
+    # Both forms give the same step away from the prior; this picks the smaller matrix.
+    if equations < width:
+        step = known.mT @ np.linalg.solve(known @ known.mT + penalty * np.eye(equations), wanted)
+    else:
+        step = np.linalg.solve(known.mT @ known + penalty * np.eye(width), known.mT @ wanted)
+    return (prior + step[:, :, 0]).astype(np.float32)
+
+
+def _condense(stacks: Stacks) -> pa.Table:
     """Replace each movie's equations by at most ``width + 1`` that give the same squared error.
 
     These are the rows of the Cholesky factor of its normal matrix.
     """
-    columns = equations.shape[1]
-    condensed = []
-    for ids, systems in _systems(movie_ids, equations):
-        if systems.shape[1] > columns:
-            normal = _normal_matrices(systems)
-            jitter = _JITTER * (1 + np.linalg.trace(normal))[:, None, None] * np.eye(columns)
-            systems = np.linalg.cholesky(normal + jitter, upper=True).astype(np.float32)
-        condensed.append((ids, systems.ravel(), np.full(len(ids), systems[0].size)))
-    ids, values, lengths = map(np.concatenate, zip(*condensed))
+
+    def condense(ids: np.ndarray, stack: np.ndarray) -> tuple:
+        _, equations, terms = stack.shape
+        if equations > terms:
+            normal = stack.mT @ stack
+            jitter = _JITTER * (1 + np.linalg.trace(normal))[:, None, None] * np.eye(terms)
+            stack = np.linalg.cholesky(normal + jitter, upper=True)
+        return ids, stack.astype(np.float32).ravel(), np.full(len(ids), stack[0].size)
+
+    ids, values, lengths = _joined(condense(*stacked) for stacked in stacks)
     return pa.table({"movie_id": ids, "equations": to_lists(values, lengths)})
 
 
-def _unpack(partial: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    counts = pc.list_value_length(partial["equations"]).to_numpy() // (width + 1)
-    equations = pc.list_flatten(partial["equations"]).to_numpy().reshape(-1, width + 1)
-    return np.repeat(partial["movie_id"].to_numpy(), counts), equations
+def _joined(parts: Iterator[tuple]) -> Iterator[np.ndarray]:
+    return map(np.concatenate, zip(*parts))

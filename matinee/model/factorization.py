@@ -21,17 +21,28 @@ from pyspark.sql import functions as F
 
 from matinee.execution import cached, materialize
 from matinee.functions.vectors import VECTOR_WIDTH
-from matinee.kernels.least_squares import fit_movies, fit_users, merge_equations, movie_equations
+from matinee.kernels.least_squares import (
+    fit_movies,
+    fit_users,
+    list_per_user,
+    merge_equations,
+    movie_equations,
+)
 from matinee.operators.blocks import block_count, block_of
 from matinee.operators.joins import join_summary
 from matinee.operators.ratings import trainable
 from matinee.tables import MOVIE_EMBEDDINGS, USER_EMBEDDINGS
 
-# Rated pairs per block: enough to be worth a task, few enough to fit a Python worker.
-BLOCK_PAIRS = (25_000, 1_000_000)
-# The most blocks whose equations for one movie meet in one task.
-FAN_IN = 1024
+# Ratings per block: enough to be worth a task, few enough to fit a Python worker.
+BLOCK_RATINGS = (25_000, 1_000_000)
+# A task works off several blocks in turn, which keeps the pieces of a shuffle large.
+TASK_BLOCKS = (1, 16)
+# The most blocks whose equations for one movie meet in one group.
+FAN_IN = 256
 
+_RATED = (
+    "block int, user_id bigint, movie_id array<bigint>, rating array<float>, weight array<bigint>"
+)
 _EQUATIONS = "movie_id bigint, equations array<float>"
 
 
@@ -66,43 +77,34 @@ class Model:
 class TrainingSet:
     """Ratings laid out for fitting. One set can serve several fits."""
 
-    pairs: DataFrame  # block, user_id, movie_id, mean rating, and the number of rows as weight
+    rated: DataFrame  # block, user_id, and lists of movie_id, mean rating and rows as weight
     routes: DataFrame  # block and movie_id: which block needs which movie vector
     blocks: int
     rows: int
     mean: float
     variance: float
-    # The squared error that no model can avoid, because repeats of a pair disagree.
-    repeat_error: float
 
 
 @contextmanager
 def training_set(
-    ratings: DataFrame, block_pairs: tuple[int, int] = BLOCK_PAIRS
+    ratings: DataFrame, block_ratings: tuple[int, int] = BLOCK_RATINGS
 ) -> Iterator[TrainingSet]:
     """Lay out the trainable ones of ``ratings`` and keep them cached inside the block."""
-    rating, weight = F.col("rating"), F.col("weight")
-    merged = materialize(
-        trainable(ratings)
-        .groupBy("user_id", "movie_id")
-        .agg(
-            F.avg(rating).alias("rating"),
-            F.count("*").alias("weight"),
-            (F.var_pop(rating) * F.count("*")).alias("spread"),
-        )
+    usable = trainable(ratings)
+    figures = usable.agg(F.count("*"), F.avg("rating"), F.var_pop("rating")).first()
+    rows, mean, variance = (figure or 0 for figure in figures)
+
+    blocks = block_count(ratings.sparkSession, rows, block_ratings)
+    pairs = (
+        usable.groupBy("user_id", "movie_id")
+        .agg(F.avg("rating").cast("float").alias("rating"), F.count("*").alias("weight"))
+        .withColumn("block", block_of("user_id", blocks))
     )
-    sums = merged.agg(
-        F.count("*"), *map(F.sum, (weight, weight * rating, weight * rating * rating, "spread"))
-    )
-    size, rows, total, squares, repeat_error = (value or 0 for value in sums.first())
-    mean = total / max(rows, 1)
-    variance = max((squares + repeat_error) / max(rows, 1) - mean**2, 0.0)
-
-    blocks = block_count(ratings.sparkSession, size, block_pairs)
-    placed = merged.drop("spread").withColumn("block", block_of("user_id", blocks))
-    with cached(placed.repartitionById(blocks, "block")) as pairs:
-        with cached(pairs.select("block", "movie_id").distinct()) as routes:
-            yield TrainingSet(pairs, routes, blocks, rows, mean, variance, repeat_error)
+    # Lists reach Python many times faster than rows do, and every pass has to send them there.
+    listed = _dealt(pairs, blocks).groupBy("block").applyInArrow(list_per_user, _RATED)
+    with cached(_dealt(listed, blocks)) as rated:
+        routes = materialize(rated.selectExpr("block", "explode(movie_id) AS movie_id").distinct())
+        yield TrainingSet(rated, routes, blocks, rows, mean, variance)
 
 
 def fit(data: TrainingSet, settings: Settings = Settings(), fan_in: int = FAN_IN) -> Model:
@@ -111,11 +113,11 @@ def fit(data: TrainingSet, settings: Settings = Settings(), fan_in: int = FAN_IN
     movie_prior = math.sqrt(abs(data.mean) / width)
     user_prior = math.copysign(movie_prior, data.mean)
 
-    def solve_users(pairs: pa.Table, movies: pa.Table) -> pa.Table:
-        return fit_users(pairs, movies, user_prior, penalty)
+    def solve_users(rated: pa.Table, movies: pa.Table) -> pa.Table:
+        return fit_users(rated, movies, user_prior, penalty)
 
-    def describe_movies(pairs: pa.Table, movies: pa.Table) -> pa.Table:
-        return movie_equations(pairs, solve_users(pairs, movies))
+    def describe_movies(rated: pa.Table, movies: pa.Table) -> pa.Table:
+        return movie_equations(rated, solve_users(rated, movies))
 
     def solve_movies(partial: pa.Table) -> pa.Table:
         return fit_movies(partial, width, movie_prior, penalty)
@@ -123,13 +125,13 @@ def fit(data: TrainingSet, settings: Settings = Settings(), fan_in: int = FAN_IN
     history = [_starting_vectors(data.routes, movie_prior, settings)]
     for _ in range(settings.passes):
         partial = _per_block(data, history[-1], describe_movies, _EQUATIONS)
-        grouped = _by_movie(partial, data.blocks, width, fan_in)
-        solved = grouped.applyInArrow(solve_movies, f"{MOVIE_EMBEDDINGS.ddl}, squared_error double")
+        grouped = _by_movie(partial, data, width, fan_in)
+        solved = grouped.applyInArrow(solve_movies, f"{MOVIE_EMBEDDINGS.ddl}, explained double")
         history.append(materialize(solved))
 
     # User vectors stay inside their blocks during a pass, so the last ones are solved again.
     users = materialize(_per_block(data, history[-2], solve_users, USER_EMBEDDINGS.ddl))
-    return Model(users, history[-1].drop("squared_error"), _losses(data, history[1:]))
+    return Model(users, history[-1].drop("explained"), _losses(data, history[1:]))
 
 
 def train(ratings: DataFrame, settings: Settings = Settings()) -> Model:
@@ -150,42 +152,50 @@ def _starting_vectors(routes: DataFrame, prior: float, settings: Settings) -> Da
 
 
 def _per_block(data: TrainingSet, movies: DataFrame, step: Callable, schema: str) -> DataFrame:
-    """Run ``step`` on each block's pairs and the vectors of the movies in them."""
-    # The routes derive from the pairs, and a cogroup needs columns that it can tell apart.
-    routed = (
-        join_summary(data.routes, movies, "movie_id")
-        .select(*(F.col(name).alias(name) for name in ("block", "movie_id", "embedding")))
-        .repartitionById(data.blocks, "block")
-    )
-    return data.pairs.groupBy("block").cogroup(routed.groupBy("block")).applyInArrow(step, schema)
+    """Run ``step`` on each block's ratings and the vectors of the movies in them."""
+    routed = join_summary(data.routes, movies.select("movie_id", "embedding"), "movie_id")
+    per_block = _dealt(routed, data.blocks).groupBy("block")
+    return data.rated.groupBy("block").cogroup(per_block).applyInArrow(step, schema)
+
 
+def _by_movie(partial: DataFrame, data: TrainingSet, width: int, fan_in: int) -> GroupedData:
+    """Group the blocks' equations into buckets of movies, merging them in a tree if need be.
 
-def _by_movie(partial: DataFrame, blocks: int, width: int, fan_in: int) -> GroupedData:
-    """Group the blocks' equations into buckets of movies, merging them in a tree if need be."""
+    Each level has fewer branches and more buckets, so a group holds about one block's equations.
+    """
 
     def merge(equations: pa.Table) -> pa.Table:
         return merge_equations(equations, width)
 
-    bucket = block_of("movie_id", blocks)
-    senders = blocks
-    while senders > fan_in:
-        senders = math.ceil(senders / fan_in)
-        partial = (
-            partial.withColumns({"bucket": bucket, "branch": F.spark_partition_id() % senders})
-            .repartition(blocks, "bucket", "branch")
-            .groupBy("bucket", "branch")
-            .applyInArrow(merge, _EQUATIONS)
-        )
-    return partial.withColumn("bucket", bucket).repartitionById(blocks, "bucket").groupBy("bucket")
+    def grouped(equations: DataFrame, branches: int) -> GroupedData:
+        buckets = min(math.ceil(data.blocks / branches), most_buckets)
+        branch = F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(branches)).cast("int")
+        placed = equations.withColumn("block", branch * buckets + block_of("movie_id", buckets))
+        return _dealt(placed, branches * buckets).groupBy("block")
+
+    branches = most_buckets = data.blocks
+    if branches > fan_in:
+        most_buckets = data.routes.select("movie_id").distinct().count()
+    while branches > fan_in:
+        branches = math.ceil(branches / fan_in)
+        partial = grouped(partial, branches).applyInArrow(merge, _EQUATIONS)
+    return grouped(partial, 1)
+
+
+def _dealt(rows: DataFrame, blocks: int) -> DataFrame:
+    """Deal the values of ``block`` out to tasks in turn. Hashing so few would leave tasks idle."""
+    return rows.repartitionById(block_count(rows.sparkSession, blocks, TASK_BLOCKS), "block")
 
 
 def _losses(data: TrainingSet, passes: list[DataFrame]) -> DataFrame:
-    errors = reduce(
+    """The error is what the vectors leave unexplained of the squared ratings, repeats included."""
+    fitted = reduce(
         DataFrame.union,
         (movies.withColumn("epoch", F.lit(epoch)) for epoch, movies in enumerate(passes, 1)),
     )
-    return errors.groupBy("epoch").agg(
+    unexplained = data.variance + data.mean**2 - F.sum("explained") / max(data.rows, 1)
+    return fitted.groupBy("epoch").agg(
         F.lit(data.rows).cast("bigint").alias("training_rows"),
-        F.lit(data.variance).alias("rating_variance"),
-        ((F.sum("squared_error") + data.repeat_error) / max(data.rows, 1)).alias("mse"),
+        F.lit(float(data.variance)).alias("rating_variance"),
+        F.greatest(unexplained, F.lit(0.0)).alias("mse"),
     )

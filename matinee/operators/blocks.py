@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def block_count(spark: SparkSession, rows: int, block_rows: tuple[int, int]) -> int:
-    """Enough blocks to use every core, as long as a block's size stays within ``block_rows``."""
-    least, most = block_rows
-    return max(min(rows // least, spark.sparkContext.defaultParallelism), math.ceil(rows / most), 1)
+    """Equally many blocks for every core, as long as a block's size stays within ``block_rows``."""
+    (least, most), cores = block_rows, spark.sparkContext.defaultParallelism
+    return max(min(rows // least, cores * math.ceil(rows / most / cores)), 1)
 
 
 def block_of(key: str, blocks: int) -> Column:

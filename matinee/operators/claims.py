@@ -55,7 +55,7 @@ def vet_one_at_a_time(
 
 def _writes(vetted: DataFrame, users: DataFrame) -> DataFrame:
     """The requests' writes, after those that gave stored accounts a value that someone claims."""
-    requested = _requested_writes(vetted)
+    requested = materialize(_requested_writes(vetted))
     claims = requested.where("is_claim")
     stored = (
         users.unpivot("id", list(LOGIN_FIELDS), *_VALUE)
@@ -84,15 +84,19 @@ def _requested_writes(vetted: DataFrame) -> DataFrame:
     def write(field: str) -> Column:
         value = F.when(~deletes, forms.sent(field))
         is_claim = value.isNotNull() & (creates | F.lit(field in USERS.unique))
-        parts = (F.lit(field).alias("field"), value.alias("value"), is_claim.alias("is_claim"))
-        return F.when(deletes | forms.mentions(field), F.struct(*parts))
+        return F.struct(
+            F.when(deletes | forms.mentions(field), field).alias("field"),
+            value.alias("value"),
+            is_claim.alias("is_claim"),
+        )
 
     new_account = F.concat(F.lit("new "), F.col("seq").cast("string"))
-    return vetted.where(edits.has_status(edits.INSERTED, edits.UPDATED, edits.DELETED)).select(
+    writes = vetted.where(edits.has_status(edits.INSERTED, edits.UPDATED, edits.DELETED)).select(
         "seq",
         F.when(creates, new_account).otherwise(F.col("id").cast("string")).alias("owner"),
-        F.inline(F.array_compact(F.array(*map(write, LOGIN_FIELDS)))),
+        F.inline(F.array(*map(write, LOGIN_FIELDS))),
     )
+    return writes.where(F.col("field").isNotNull())
 
 
 def _open_slices(writes: DataFrame) -> list[Row]:

@@ -107,8 +107,8 @@ def dashboard_document(activity: Activity, movies: DataFrame, as_of: datetime) -
 
 def chart_rows(document: DataFrame, chart: str) -> DataFrame:
     """One chart of a document as ``position``, ``label`` and ``amount``."""
-    points = F.arrays_zip(F.col(chart)["labels"].alias("label"), F.col(chart)["data"].alias("amount"))
-    return _numbered_entries(document, points)
+    labels, amounts = F.col(chart)["labels"].alias("label"), F.col(chart)["data"].alias("amount")
+    return _numbered_entries(document, F.arrays_zip(labels, amounts))
 
 
 def dashboard_rows(document: DataFrame) -> DataFrame:
@@ -128,7 +128,8 @@ def dashboard_rows(document: DataFrame) -> DataFrame:
 
 
 def _in_order(order: Column, value: Column) -> Column:
-    return F.sort_array(F.collect_list(F.struct(order.alias("order"), value.alias("value"))))["value"]
+    entries = F.collect_list(F.struct(order.alias("order"), value.alias("value")))
+    return F.sort_array(entries)["value"]
 
 
 def _chart(order: Column, label: Column, amount: str) -> Column:

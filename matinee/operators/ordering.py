@@ -15,6 +15,10 @@ PLACE = "_place"
 # monotonically_increasing_id keeps a row's place within its partition in the lower 33 bits.
 PLACES_PER_PARTITION = 2**33
 
+# How the 64 bits of a key are divided among the levels of number_by_key, lowest first.
+_LEVEL_BITS = (16, 24, 24)
+_PRECEDING = (Window.unboundedPreceding, -1)
+
 Order = Sequence[Column | str]
 
 
@@ -57,6 +61,28 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Num
     return _count_through(slice_by(rows, order), name, start)
 
 
+def number_by_key(rows: DataFrame, key: str, name: str, start: int = 1) -> DataFrame:
+    """Number ``rows`` from ``start``, without gaps, by a unique integer ``key``. Nothing is stored.
+
+    Few keys can share all their leading bits. So rows are ranked within such a group, groups are
+    added up within a wider one, and so on; no window is larger than ``_LEVEL_BITS`` allows.
+    """
+
+    def with_preceding(units: DataFrame, bits: int, *wider: int) -> DataFrame:
+        grouped = units.withColumn("_group", F.shiftright("_key", bits) if wider else F.lit(0))
+        earlier = Window.partitionBy("_group").orderBy("_key").rowsBetween(*_PRECEDING)
+        within = grouped.withColumn("_preceding", F.ifnull(F.sum("_size").over(earlier), F.lit(0)))
+        if not wider:
+            return within
+        groups = grouped.groupBy(F.col("_group").alias("_key")).agg(F.sum("_size").alias("_size"))
+        offsets = with_preceding(groups, *wider).selectExpr("_key AS _group", "_preceding AS _base")
+        return within.join(offsets, "_group").withColumn("_preceding", F.expr("_preceding + _base"))
+
+    units = rows.withColumns({"_key": F.col(key).cast("bigint"), "_size": F.lit(1)})
+    numbered = with_preceding(units, *_LEVEL_BITS).withColumn(name, F.col("_preceding") + start)
+    return numbered.select(*dict.fromkeys([*rows.columns, name]))
+
+
 def number_in_place(rows: DataFrame, name: str, start: int = 1) -> Numbered:
     """Number ``rows`` from ``start``, without gaps, in no particular order and with no shuffle.
 
@@ -87,7 +113,7 @@ def running_extremes(
     is spread over all the slices.
     """
     direction = F.desc if backwards else F.asc
-    preceding = Window.rowsBetween(Window.unboundedPreceding, -1)
+    preceding = Window.rowsBetween(*_PRECEDING)
     within = preceding.partitionBy(*keys, SLICE).orderBy(direction(order))
     across = preceding.partitionBy(*keys).orderBy(direction(SLICE))
     extremes = [(name, value, F.min, F.least) for name, value in least.items()]
@@ -116,5 +142,6 @@ def _count_through(sliced: DataFrame, name: str, start: int) -> Numbered:
     """Turn places within slices into numbers. Only one count per slice leaves the executors."""
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
-    number = F.lit(list(firsts))[F.col(SLICE)] + F.col(PLACE)
+    first_numbers = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")
+    number = first_numbers[F.col(SLICE)] + F.col(PLACE)
     return Numbered(sliced.withColumn(name, number).drop(SLICE, PLACE), sum(sizes.values()))

@@ -13,7 +13,9 @@ from matinee.operators.ordering import number_rows
 IMPLICIT_SCORES = {"click": 4.0, "watch": 5.0}
 
 
-def implicit_ratings(actions: DataFrame, scores: Mapping[str, float] = IMPLICIT_SCORES) -> DataFrame:
+def implicit_ratings(
+    actions: DataFrame, scores: Mapping[str, float] = IMPLICIT_SCORES
+) -> DataFrame:
     """Keep the rows whose ``event_type`` has a score, and replace the type by that ``rating``."""
     event_type = F.col("event_type")
     rating = F.coalesce(*(F.when(event_type == kind, score) for kind, score in scores.items()))

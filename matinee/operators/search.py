@@ -1,9 +1,4 @@
-"""Case-insensitive wildcard search, for one text or for a whole table of requests.
-
-Testing every search text against every row would be a cross join. Instead each distinct text is
-*anchored* to the rarest short run of characters that its matches must contain. Rows are joined to
-the anchors they contain, and only those pairs are tested.
-"""
+"""Case-insensitive wildcard search with paging, for one text or a whole table of requests."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -17,6 +12,7 @@ from matinee.execution import materialize
 from matinee.functions import patterns
 from matinee.operators.blocks import block_count
 from matinee.operators.joins import join_summary
+from matinee.operators.matching import matches
 from matinee.operators.ordering import PLACE, SLICE, slice_by, top_rows_per_key
 
 PAGE_SIZE = 20
@@ -25,13 +21,6 @@ CHUNK_ROWS = 4096
 MOVIE_FIELDS = ("title", "genres")
 ACCOUNT_FIELDS = ("username", "email")
 
-# A text uses the greatest width that it can fill. Only texts of bare wildcards are left with 0.
-_ANCHOR_WIDTHS = (0, 1, 2, 4, 8)
-# Any gram of a text is a correct anchor. The rarest of this many is selective enough.
-_ANCHOR_CHOICES = 64
-# Anchors are broadcast while their texts, with some overhead for each, stay within this size.
-_BROADCAST_BYTES = 2**24
-_ANCHOR_OVERHEAD_BYTES = 64
 # Rows per task: matching a row takes far longer than reading it.
 _SLICE_ROWS = (2_000, 1_000_000)
 _PAGE = ["pattern", "skip", "per_page"]
@@ -73,7 +62,7 @@ def first_matches(
     ``request_id``, ``position`` and the columns of ``rows``.
     """
     asked = requests.select("request_id", _pattern()).where(F.col("pattern") != "")
-    best = top_rows_per_key(_matches(asked, rows, fields), "pattern", ["id"], limit, "position")
+    best = top_rows_per_key(matches(asked, rows, fields), "pattern", ["id"], limit, "position")
     return join_summary(asked, best, "pattern").select("request_id", "position", *rows.columns)
 
 
@@ -97,7 +86,7 @@ def paged_matches(
 
     slices = block_count(rows.sparkSession, rows.count(), _SLICE_ROWS)
     chunks = materialize(
-        _matches(asked, slice_by(rows.select("id", *fields), ["id"], slices), fields)
+        matches(asked, slice_by(rows.select("id", *fields), ["id"], slices), fields)
         .groupBy("pattern", SLICE, F.expr(f"{PLACE} DIV {chunk_rows}").alias("chunk"))
         .agg(F.sort_array(F.collect_list("id")).alias("ids"), F.count("*").alias("size"))
     )
@@ -119,81 +108,6 @@ def _pattern() -> Column:
     return F.coalesce(F.lower("search_text"), F.lit("")).alias("pattern")
 
 
-def _matches(asked: DataFrame, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Every pair of a distinct ``pattern`` and a row that it matches."""
-    options = materialize(_anchor_options(asked.select("pattern").distinct()))
-    widths, size = options.agg(
-        F.collect_set("width"), F.sum(F.octet_length("pattern") + _ANCHOR_OVERHEAD_BYTES)
-    ).first()
-
-    lowered = {f"_lower_{field}": F.lower(field) for field in fields}
-    texts = rows.withColumns(lowered).withColumn("_text", F.concat_ws("\n", *lowered))
-    row_grams = _grams(texts.withColumn("_width", F.explode(F.lit(widths or [0]))))
-    # The optimizer takes the grams to be no larger than their rows, so it is not left to choose.
-    strategy = "broadcast" if (size or 0) <= _BROADCAST_BYTES else "merge"
-    anchors = materialize(_rarest_anchors(options, row_grams, strategy)).hint(strategy)
-
-    pattern, regex = F.col("pattern"), F.col("regex")
-    fits = (
-        F.when(regex.isNull(), F.contains(field, pattern)).otherwise(F.regexp_like(field, regex))
-        for field in lowered
-    )
-    earlier_text = F.substring("_text", F.lit(1), F.col("_start") + F.col("_width") - 2)
-    first_occurrence = (F.col("_start") == 1) | ~F.contains(earlier_text, "gram")
-    return (
-        row_grams.join(anchors, "gram")
-        .where(first_occurrence & reduce(or_, fits, pattern == ""))
-        .select("pattern", *rows.columns)
-    )
-
-
-def _grams(texts: DataFrame) -> DataFrame:
-    """One row per ``gram``: each run of ``_width`` bytes in ``_text``, with its ``_start``.
-
-    Bytes serve as well as characters here, and are cut out without scanning the text up to them.
-    """
-    width = F.col("_width")
-    last_start = F.when(width == 0, 1).otherwise(F.length("_text") - width + 1)
-    return (
-        texts.withColumn("_text", F.col("_text").cast("binary"))
-        .withColumn("_start", F.explode(F.when(last_start > 0, F.sequence(F.lit(1), last_start))))
-        .withColumn("gram", F.substring("_text", F.col("_start"), width))
-    )
-
-
-def _anchor_options(distinct_patterns: DataFrame) -> DataFrame:
-    """Each ``pattern`` with ``grams`` that could anchor it, all of one ``width``."""
-    width = F.col("width")
-
-    def grams_of(run: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.length(run) - width + 1)
-        return F.transform(starts, lambda start: F.substring(run, start, width))
-
-    runs = F.array_append(patterns.literal_runs(F.col("pattern")), "").cast("array<binary>")
-    fillable = (F.when(F.col("longest") >= choice, choice) for choice in _ANCHOR_WIDTHS)
-    grams = F.flatten(F.transform(F.filter("runs", lambda run: F.length(run) >= width), grams_of))
-    return (
-        distinct_patterns.withColumn("runs", runs)
-        .withColumn("longest", F.array_max(F.transform("runs", F.length)))
-        .withColumn("width", F.greatest(*fillable))
-        .select("pattern", "width", F.slice(grams, 1, _ANCHOR_CHOICES).alias("grams"))
-    )
-
-
-def _rarest_anchors(options: DataFrame, row_grams: DataFrame, strategy: str) -> DataFrame:
-    """Each pattern with its rarest ``gram`` and, unless it is plain text, its ``regex``."""
-    choices = options.select("pattern", F.explode("grams").alias("gram"))
-    wanted = choices.select("gram").distinct().hint(strategy)
-    usage = row_grams.select("gram").join(wanted, "gram", "left_semi").groupBy("gram").count()
-    pattern = F.col("pattern")
-    return (
-        join_summary(choices, usage, "gram", "left")
-        .groupBy("pattern")
-        .agg(F.min_by("gram", F.coalesce("count", F.lit(0))).alias("gram"))
-        .withColumn("regex", F.when(~patterns.is_plain(pattern), patterns.to_regex(pattern)))
-    )
-
-
 def _page_entries(pages: DataFrame, chunks: DataFrame, chunk_rows: int) -> DataFrame:
     """The ``position`` and ``id`` of every match on each page.
 

@@ -20,8 +20,8 @@ AUDIENCE_SIZE = 6040
 
 def account_conflicts(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Who already holds each requested username and email. Sign-up only minds the email."""
-    name_matters = F.col("kind") != edits.SIGNUP
-    taken = F.col("email_holder").isNotNull() | (name_matters & F.col("username_holder").isNotNull())
+    name_is_taken = (F.col("kind") != edits.SIGNUP) & F.col("username_holder").isNotNull()
+    taken = name_is_taken | F.col("email_holder").isNotNull()
     return _with_holders(requests, users).select(
         "seq", "kind", "username_holder", "email_holder", taken.alias("taken")
     )
@@ -79,7 +79,8 @@ def vet_account_updates(requests: DataFrame, users: DataFrame) -> DataFrame:
 def _with_holders(requests: DataFrame, users: DataFrame) -> DataFrame:
     for field in LOGIN_FIELDS:
         holders = first_holders(users, field, f"{field}_holder")
-        requests = join_summary(requests.withColumn(field, forms.sent(field)), holders, field, "left")
+        requests = requests.withColumn(field, forms.sent(field))
+        requests = join_summary(requests, holders, field, "left")
     return requests
 
 

@@ -49,7 +49,7 @@ def import_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines that an import would reject, and why, without loading anything."""
     lines = delivered_lines(spark, data_dir)
     parsed = (delivery.parse_file(lines, layout) for layout in delivery.LAYOUTS)
-    return reduce(DataFrame.union, map(delivery.rejected_lines, parsed))
+    return reduce(DataFrame.union, map(delivery.rejected_lines, parsed, delivery.LAYOUTS))
 
 
 def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:

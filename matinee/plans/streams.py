@@ -66,7 +66,7 @@ def stream_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(ingest.archive_messages, warehouse=warehouse),
         _instalments(spark, data_dir, EVENT_MESSAGES),
     )
-    return warehouse.read(audit_table(ingest.MESSAGE_ARCHIVE.name))
+    return warehouse.read(audit_table(ingest.MESSAGE_ARCHIVE.name)).drop("appended")
 
 
 def stream_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -154,11 +154,13 @@ class DatabaseSession:
         return self._connection.createStatement().executeLargeUpdate(statement)
 
     def first_row(self, query: str) -> list:
+        """The values in the first row of a query's result."""
         result = self._connection.createStatement().executeQuery(query)
         result.next()
         return [result.getObject(i + 1) for i in range(result.getMetaData().getColumnCount())]
 
     def has_table(self, table: str) -> bool:
+        """Whether the current schema has this table."""
         schema = self._connection.getSchema()
         return self._connection.getMetaData().getTables(None, schema, table, None).next()
 

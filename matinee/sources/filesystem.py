@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import threading
+import copy
 import uuid
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-_RENAME_LOCK = threading.Lock()
-
 
 class Location:
     """A file or folder, addressed through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         given = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
@@ -24,12 +21,10 @@ class Location:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> Location:
-        child = object.__new__(Location)
-        child._spark, child._files = self._spark, self._files
-        child._path = self._path.suffix(f"/{name}")
-        return child
+        return self._at(self._path.suffix(f"/{name}"))
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
     def size(self) -> int:
@@ -37,8 +32,8 @@ class Location:
         return self._files.getContentSummary(self._path).getLength()
 
     def draft(self) -> Location:
-        """A new hidden name in this folder, to write under before moving into place."""
-        return self / f"_{uuid.uuid4().hex}"
+        """A new hidden name beside this one, to write under before moving into place."""
+        return self._at(self._path.getParent()) / f"_{uuid.uuid4().hex}"
 
     def children(self, written_before: datetime | None = None) -> list[str]:
         """The sorted names in this folder, without those that Spark treats as hidden."""
@@ -52,6 +47,7 @@ class Location:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
+        """The content of this UTF-8 file."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -59,24 +55,36 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Create this file so that readers see all of it or nothing. Never overwrites."""
-        draft = Location(self._spark, self._path.getParent().toString()).draft()
+        """Create this file so that readers see all of it or nothing."""
+        draft = self.draft()
         stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self)
+        draft._rename(self)
+
+    def move_to(self, target: Location) -> None:
+        """Rename this folder, which must hold files. Raises ``FileExistsError`` if that is taken.
+
+        Of two processes that try at once, only one succeeds: the file system puts the later
+        folder inside the earlier one instead of replacing it.
+        """
+        if target.exists():
+            raise FileExistsError(str(target))
+        self._rename(target)
+        if (target / self._path.getName()).exists():
+            raise FileExistsError(str(target))
 
     def discard(self) -> None:
         """Remove a scratch folder that this run has made."""
         self._files.delete(self._path, True)
 
-    def move_to(self, target: Location) -> None:
-        """Rename this file or folder. Raises ``FileExistsError`` if ``target`` is taken."""
-        with _RENAME_LOCK:
-            if not target.exists() and self._files.rename(self._path, target._path):
-                return
-        if target.exists():
-            raise FileExistsError(str(target))
-        raise OSError(f"Could not rename {self} to {target}")
+    def _rename(self, target: Location) -> None:
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not rename {self} to {target}")
+
+    def _at(self, path: object) -> Location:
+        other = copy.copy(self)
+        other._path = path
+        return other

@@ -39,7 +39,7 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
 
 
 @dataclass(frozen=True)
-class KafkaTopic:
+class KafkaTopic(Topic):
     """A Kafka topic. Needs Spark's Kafka connector; a retried publication may be doubled."""
 
     spark: SparkSession
@@ -75,7 +75,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
     return EVENT_MESSAGES.conform(records.withColumnsRenamed(names))
 
 
-class FolderTopic:
+class FolderTopic(Topic):
     """A topic of Parquet files, for one publisher at a time.
 
     Each publication is one numbered subfolder that appears all at once. Publishing again under the
@@ -100,9 +100,10 @@ class FolderTopic:
         """Add rows unchanged, such as messages that are mirrored from another topic."""
         earlier = self._folder.children()
         if name not in {publication.partition("-")[2] for publication in earlier}:
-            draft = self._folder.draft()
+            publication = self._folder / f"{len(earlier):012d}-{name}"
+            draft = publication.draft()
             self._table.conform(rows).write.parquet(str(draft))
-            draft.move_to(self._folder / f"{len(earlier):012d}-{name}")
+            draft.move_to(publication)
 
     def read(self) -> DataFrame:
         if not self._folder.children():

@@ -5,18 +5,21 @@ so a deleted movie leaves the charts and the next ones move up.
 """
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matinee.execution import side_by_side
+from matinee.execution import materialize, side_by_side
 from matinee.functions import times
 from matinee.operators.analytics import HISTORY_COLUMNS, newest_first
+from matinee.operators.blocks import block_of
 from matinee.operators.dashboard import DASHBOARD, RECENT_LIMIT, Activity, dashboard_document
+from matinee.operators.joins import join_summary
 from matinee.operators.ordering import top_rows_per_key
 from matinee.sources.warehouse import Transaction, Warehouse
-from matinee.streaming.monitors import VIEW_COUNTS, fold_view_counts
+from matinee.streaming.monitors import VIEW_COUNTS, fold_view_counts, view_period
 from matinee.streaming.sink import Batch, start_job
 from matinee.tables import MOVIES, USER_EVENTS, Table
 
@@ -40,11 +43,12 @@ def track_dashboard(
 
     def publish(change: Transaction, batch: Batch) -> None:
         as_of = clock()
+        per_lane, per_period, per_user = _tally(batch.rows, as_of)
         merges = [
-            lambda: _merge_counts(change, batch.rows),
-            lambda: fold_view_counts(change, _VIEWS, batch.rows, as_of),
-            lambda: _merge_users(change, batch.rows),
-            lambda: _merge_newest(change, batch.rows),
+            lambda: _merge_counts(change, per_lane),
+            lambda: fold_view_counts(change, _VIEWS, per_period.select("period", "events"), as_of),
+            lambda: _merge_users(change, per_user.select("user_id")),
+            lambda: _merge_newest(change, _contenders(batch.rows, per_lane)),
         ]
         counts, hours, users, newest = side_by_side(change.spark, lambda merge: merge(), merges)
         activity = Activity(
@@ -56,21 +60,51 @@ def track_dashboard(
         )
         change.replace(DASHBOARD, dashboard_document(activity, change.read(MOVIES), as_of))
 
-    return start_job(events.select(_NEWEST.columns), warehouse, DASHBOARD.name, publish, interval)
+    wanted = events.select(_NEWEST.columns)
+    return start_job(wanted, warehouse, DASHBOARD.name, publish, interval, cache=False)
+
+
+def _tally(events: DataFrame, as_of: datetime) -> list[DataFrame]:
+    """In one pass, ``events`` and their ``last_time`` per lane, per period and per user.
+
+    A *lane* is a random share of one movie's events; it is tallied for each type.
+    """
+    keys = {"lane": block_of("id", RECENT_LIMIT), "period": view_period("event_timestamp", as_of)}
+    groupings = [["lane", "movie_id", "event_type"], ["period"], ["user_id"]]
+    tallies = materialize(
+        events.withColumns(keys)
+        .groupingSets(groupings, *(key for grouping in groupings for key in grouping))
+        .agg(F.count("*").alias("events"), F.max("event_timestamp").alias("last_time"))
+    )
+    return [tallies.where(F.col(grouping[0]).isNotNull()) for grouping in groupings]
+
+
+def _contenders(events: DataFrame, per_lane: DataFrame) -> DataFrame:
+    """The few events that can be among their movie's newest, so that only these are sorted.
+
+    An event cannot if each of its movie's ``RECENT_LIMIT`` lanes has a later one.
+    """
+    cutoffs = (
+        per_lane.groupBy("movie_id", "lane")
+        .agg(F.max("last_time").alias("last_time"))
+        .groupBy("movie_id")
+        .agg(F.when(F.count("*") == RECENT_LIMIT, F.min("last_time")).alias("cutoff"))
+    )
+    in_time = F.col("cutoff").isNull() | (F.col("event_timestamp") >= F.col("cutoff"))
+    return join_summary(events, cutoffs, "movie_id", "left").where(in_time).drop("cutoff")
 
 
 def _summed(counts: DataFrame, *keys: str) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("events").alias("events"))
 
 
-def _merge_counts(change: Transaction, events: DataFrame) -> DataFrame:
-    both = change.read(_COUNTS).union(events.select("event_type", "movie_id", F.lit(1)))
+def _merge_counts(change: Transaction, counts: DataFrame) -> DataFrame:
+    both = change.read(_COUNTS).union(counts.select(_COUNTS.columns))
     return change.replace(_COUNTS, _summed(both, "event_type", "movie_id"))
 
 
-def _merge_users(change: Transaction, events: DataFrame) -> DataFrame:
+def _merge_users(change: Transaction, active: DataFrame) -> DataFrame:
     """Append the users not seen before. The stored ones are scanned but never rewritten."""
-    active = events.select("user_id").distinct()
     returning = change.read(_USERS).join(active, "user_id", "left_semi")
     change.append(_USERS, active.join(returning, "user_id", "left_anti"))
     return change.read(_USERS)

@@ -46,7 +46,7 @@ def track_histories(
         change.set_mark(_SIZES, (merged, unmerged))
 
     wanted = events.select("user_id", *HISTORY_COLUMNS)
-    return start_job(wanted, warehouse, _HISTORIES.name, store, interval, single_pass=True)
+    return start_job(wanted, warehouse, _HISTORIES.name, store, interval, cache=False)
 
 
 def read_histories(stored: Snapshot, limit: int = HISTORY_LIMIT) -> DataFrame:

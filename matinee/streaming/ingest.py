@@ -1,12 +1,12 @@
 """The topic's producer and its consumers: the event log, implicit ratings and a raw archive.
 
-Each consumer keeps its own progress and its own audit table of the offsets in every batch.
+Each consumer keeps its own progress, and an audit table of what every batch read and appended.
 """
 
 from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,7 @@ from matinee.functions.times import is_epoch_second
 from matinee.jobs import event_log
 from matinee.jobs.serial_ids import append_with_ids
 from matinee.operators import accounts, messages
-from matinee.operators.ratings import implicit_ratings
+from matinee.operators.ratings import IMPLICIT_SCORES, implicit_ratings
 from matinee.operators.requests import distinct_requests
 from matinee.sources.topics import LATEST, Topic
 from matinee.sources.warehouse import Transaction, Warehouse
@@ -50,11 +50,12 @@ def log_events(
         order = None
         if change.has(event_log.BACKFILL_AUDIT):
             checked = event_log.outside_audit(checked, change.read(event_log.BACKFILL_AUDIT))
+            # After a join, rows may no longer lie in the same partition every time they are read.
             order = messages.POSITION
         event_log.log_messages(change, checked, datetime.now(UTC), order)
 
-    checked = messages.check_messages(topic_messages)
-    return _start_consumer(checked, warehouse, TRACED_EVENTS.name, store, interval)
+    checked, is_kept = messages.check_messages(topic_messages), messages.is_faultless()
+    return _start_consumer(checked, warehouse, TRACED_EVENTS, store, is_kept, interval)
 
 
 def rate_events(
@@ -68,7 +69,8 @@ def rate_events(
         append_with_ids(change, TRACED_RATINGS, implicit_ratings(timed))
 
     decoded = messages.decode_messages(topic_messages).drop("value")
-    return _start_consumer(decoded, warehouse, TRACED_RATINGS.name, store, interval)
+    is_kept = F.col("event_type").isin(*IMPLICIT_SCORES)
+    return _start_consumer(decoded, warehouse, TRACED_RATINGS, store, is_kept, interval)
 
 
 def archive_messages(
@@ -82,7 +84,7 @@ def archive_messages(
     def store(change: Transaction, received: DataFrame) -> None:
         change.append(MESSAGE_ARCHIVE, received.withColumn("run_number", F.lit(run_number)))
 
-    return _start_consumer(topic_messages, warehouse, MESSAGE_ARCHIVE.name, store, interval)
+    return _start_consumer(topic_messages, warehouse, MESSAGE_ARCHIVE, store, F.lit(True), interval)
 
 
 # Each consumer is named after the table that it fills.
@@ -110,14 +112,18 @@ def subscribe(
 def _start_consumer(
     stream: DataFrame,
     warehouse: Warehouse,
-    consumer: str,
+    table: Table,
     store: Callable[[Transaction, DataFrame], None],
+    is_kept: Column,
     interval: str | None,
 ) -> StreamingQuery:
+    """Audit every batch, after ``store`` has appended the messages that meet ``is_kept``."""
+
     def consume(change: Transaction, batch: Batch) -> None:
         if batch.size:
             store(change, batch.rows)
-            ranges = messages.offset_ranges(batch.rows).withColumn("batch_id", F.lit(batch.id))
-            change.append(event_log.audit_table(consumer), ranges)
+            audit = messages.offset_ranges(batch.rows, is_kept)
+            numbered = audit.withColumn("batch_id", F.lit(batch.id))
+            change.append(event_log.audit_table(table.name), numbered)
 
-    return start_job(stream, warehouse, consumer, consume, interval)
+    return start_job(stream, warehouse, table.name, consume, interval)

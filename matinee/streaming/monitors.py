@@ -108,28 +108,30 @@ def track_hourly_views(
     def publish(change: Transaction, batch: Batch) -> None:
         change.replace(HOURLY_VIEWS, fold_view_counts(change, VIEW_COUNTS, batch.rows, clock()))
 
-    moments = events.select("event_timestamp")
-    return start_job(moments, warehouse, HOURLY_VIEWS.name, publish, interval, single_pass=True)
+    moments = events.select("event_timestamp", F.lit(1))
+    return start_job(moments, warehouse, HOURLY_VIEWS.name, publish, interval, cache=False)
 
 
-def fold_view_counts(
-    change: Transaction, counts: Table, events: DataFrame, as_of: datetime
-) -> DataFrame:
-    """Add ``events`` to a table of view ``counts`` and return them as ``HOURLY_VIEWS`` rows.
+def view_period(time: str, as_of: datetime) -> Column:
+    """The start of the period in which a view at ``time`` is counted.
 
-    The limit of the last 24 hours cuts through an hour and moves with the clock. So events after
-    it are counted per second, and folded into their hour once the limit has passed them.
+    The limit of the last 24 hours cuts through an hour and moves with the clock. So views after it
+    are counted per second, and folded into their hour once the limit has passed them.
     """
-    period = F.col("period_start")
-    is_recent = period >= times.instant(as_of.replace(microsecond=0) - times.DAY)
-    hour = times.floor_to(period, times.HOUR)
-    folded = F.when(is_recent, times.floor_to(period, times.SECOND)).otherwise(hour)
+    second, hour = (times.floor_to(time, period) for period in (times.SECOND, times.HOUR))
+    return F.when(_is_in_last_day(time, as_of), second).otherwise(hour)
 
-    both = change.read(counts).union(events.select("event_timestamp", F.lit(1)))
-    merged = both.groupBy(folded.alias("period_start")).agg(F.sum("views").alias("views"))
+
+def fold_view_counts(
+    change: Transaction, counts: Table, added: DataFrame, as_of: datetime
+) -> DataFrame:
+    """Add rows of a time and its views to a table of ``counts``; return it as ``HOURLY_VIEWS``."""
+    period = view_period("period_start", as_of).alias("period_start")
+    merged = change.read(counts).union(added).groupBy(period).agg(F.sum("views").alias("views"))
+    is_recent = _is_in_last_day("period_start", as_of)
     hours = (
         change.replace(counts, merged)
-        .groupBy(hour.alias("hour_start"))
+        .groupBy(times.floor_to("period_start", times.HOUR).alias("hour_start"))
         .agg(
             F.sum("views").alias("views"),
             F.sum(F.when(is_recent, F.col("views")).otherwise(0)).alias("views_last_24h"),
@@ -170,6 +172,10 @@ def track_event_types(
     return start_job(sightings, warehouse, EVENT_TYPE_STATS.name, publish, interval, "update")
 
 
+def _is_in_last_day(time: str, as_of: datetime) -> Column:
+    return F.col(time) >= times.instant(as_of.replace(microsecond=0) - times.DAY)
+
+
 def _sightings(events: DataFrame) -> DataFrame:
     """Running totals for each type, and for each user and movie within it.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.execution import cached
+from matinee.jobs.upkeep import compact
 from matinee.sources.filesystem import Location
 from matinee.sources.warehouse import ConcurrentChange, Transaction, Warehouse
 
@@ -22,7 +23,7 @@ _POLL_SECONDS = 1
 class Batch(NamedTuple):
     """A micro-batch. ``query`` and ``id`` stay the same when it is replayed.
 
-    ``size`` is its number of rows, or None for a job that reads them in a single pass.
+    ``size`` is its number of rows, or None if the job does not have its batches cached.
     """
 
     query: str
@@ -44,7 +45,7 @@ def start_job(
     interval: str | None = None,
     output_mode: str = "append",
     *,
-    single_pass: bool = False,
+    cache: bool = True,
 ) -> StreamingQuery:
     """Start or resume a job that applies each batch in one transaction.
 
@@ -63,7 +64,7 @@ def start_job(
             apply_batch(change, batch)
             if (batch.id + 1) % COMPACT_EVERY == 0:
                 for table in change.appended_tables():
-                    change.compact(table)
+                    compact(change, table)
             change.set_mark(progress, (batch.query, batch.id))
         logger.info("%s applied batch %d", job, batch.id)
 
@@ -75,7 +76,7 @@ def start_job(
             commit(batch)
 
     checkpoint = str(progress_folder(warehouse, job))
-    return start_query(stream, checkpoint, handle, interval, output_mode, single_pass=single_pass)
+    return start_query(stream, checkpoint, handle, interval, output_mode, cache=cache)
 
 
 def start_query(
@@ -85,20 +86,20 @@ def start_query(
     interval: str | None = None,
     output_mode: str = "append",
     *,
-    single_pass: bool = False,
+    cache: bool = True,
 ) -> StreamingQuery:
     """Call ``handle`` for each batch.
 
     With an ``interval`` such as ``"2 seconds"`` the query runs until it is stopped. Without one it
     works off what is available and ends. Each batch is cached and counted first; a stateless stream
-    whose batches are read only once can save that with ``single_pass``.
+    whose batches are read only once or twice is faster without that ``cache``.
     """
     spark = stream.sparkSession
 
     def on_batch(given: DataFrame, batch_id: int) -> None:
         query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         rows = _in_session(spark, given)
-        if single_pass:
+        if not cache:
             handle(Batch(query, batch_id, rows, None))
             return
         # Counting also runs a stateful batch to its end, which Spark needs to save the state.

@@ -21,6 +21,7 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
+        """The column names in order."""
         return list(self.types)
 
     @property
@@ -30,6 +31,7 @@ class Table:
 
     @property
     def ddl(self) -> str:
+        """The schema as Spark's readers take it."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.types.items())
 
     def extended(self, **types: str) -> Table:
@@ -44,6 +46,7 @@ class Table:
         )
 
     def empty(self, spark: SparkSession) -> DataFrame:
+        """No rows, in a form that lets the optimizer drop joins and unions with them."""
         return self.conform(spark.range(0).select()).limit(0)
 
 

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -27,10 +26,6 @@ def assert_matches_sql(result: pa.Table, data_dir: str, sql: str) -> None:
     assert_same_table(result, query(data_dir, sql))
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
-    assert_same_table(actual.toArrow(), expected.toArrow())
-
-
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows, in any order. Doubles may differ by summation order only."""
     assert _columns(actual) == _columns(expected)

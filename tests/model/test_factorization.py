@@ -37,7 +37,7 @@ def test_a_planted_matrix_is_recovered_without_looking_at_held_out_ratings(ratin
 
 def test_blocks_and_tree_merges_give_the_exact_ridge_solution(ratings, planted):
     settings = Settings(width=3, passes=2)
-    with training_set(ratings, block_pairs=(1, 200)) as data:
+    with training_set(ratings, block_ratings=(1, 250)) as data:
         assert data.blocks > 8
         model = fit(data, settings, fan_in=2)
 

@@ -1,4 +1,4 @@
-"""Small tables of awkward rows. All names, addresses and damaged texts are made up for the tests."""
+"""Small tables of awkward rows. Names, addresses and damaged texts are made up for the tests."""
 
 import random
 from datetime import UTC, datetime
@@ -173,11 +173,14 @@ _CALLS = [
 _DISTINCT_CALLS = [(n, ago(milliseconds=700 * n), *call) for n, call in enumerate(_CALLS)]
 WEB_REQUESTS = _DISTINCT_CALLS + _DISTINCT_CALLS[::3]
 
-_NUMBERS = [None, "", "0", "-0", "007", " 7 ", "+7", "4.5", "5.", "1e1", "NaN", "٣", "7\n", "121"]
+_NUMBERS = [
+    *(None, "", "0", "-0", "007", "121", "4.5"),
+    *(" 7\u00a0", "7\n", "+7", "5.", "1e1", "NaN", "\u0663"),
+]
 
 EDIT_REQUESTS = [
     edit(-1, "movie_create"),
-    edit(2, "movie_create", 1, title="\t Spaced 　", genres="Drama", id="1", extra="x"),
+    edit(2, "movie_create", 1, title="\t Spaced \u3000", genres="Drama", id="1", extra="x"),
     edit(3, "movie_create", title="🎬" * 255, genres=" ", release_date="d" * 20),
     edit(4, "movie_create", title="t" * 256, genres="Drama"),
     edit(9, "movie_update", 1, title="Newest", overview=None),

@@ -19,7 +19,8 @@ def events(spark):
 
 def test_the_dashboard_document(spark, events):
     movies = frame(spark, MOVIES, [(10, "A" * 31), (20, "B")])
-    [document] = records(dashboard.dashboard_document(dashboard.summarize(events, NOW), movies, NOW))
+    activity = dashboard.summarize(events, NOW)
+    [document] = records(dashboard.dashboard_document(activity, movies, NOW))
     assert [tuple(entry.values()) for entry in document.pop("recent_events")] == [
         (2, "B", "click", "2025-03-17 19:30:00"),
         (1, "A" * 31, "click", "2025-03-16 20:30:00"),

@@ -29,6 +29,14 @@ def test_numbers_follow_the_order_across_slices(table, keyed_rows):
     assert values(numbered, "number", "id") == list(enumerate(in_order, 2**33))
 
 
+def test_numbering_by_key_takes_dense_sparse_and_extreme_keys(spark, keyed_rows):
+    dense = [edge + step for edge in (-(2**40), 0, 2**16, 2**40) for step in range(-3, 4)]
+    keys = sorted({-(2**63), 2**63 - 1, *dense, *(id for _, id, _ in keyed_rows)})
+    rows = spark.createDataFrame([(key,) for key in reversed(keys)], "id bigint")
+    numbered = ordering.number_by_key(rows, "id", "number", start=7)
+    assert values(numbered, "number", "id") == list(enumerate(keys, 7))
+
+
 def test_a_hot_leading_key_is_spread_over_slices(table):
     sizes = values(ordering.slice_by(table, ["key", "id"]).groupBy(ordering.SLICE).count(), "count")
     assert len(sizes) == 4

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from matinee.operators import search
+from matinee.operators import matching, search
 from matinee.tables import MOVIES, WEB_REQUESTS
 from tests.brute_force import fits_search
 from tests.rows import frame, values
@@ -40,10 +40,11 @@ def matching_ids(text, movies):
     return [id for id, *fields in movies if any(fits_search(text, field) for field in fields)]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0], ids=["broadcast", "shuffled"])
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_pages_that_span_chunks_and_slices(spark, monkeypatch, movies, requests, broadcast_bytes):
-    monkeypatch.setattr(search, "_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(matching, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(search, "_SLICE_ROWS", (50, 50))
     asked, rows = frame(spark, WEB_REQUESTS, requests), frame(spark, MOVIES, movies)
     pages = search.paged_matches(asked, rows, search.MOVIE_FIELDS, chunk_rows=5)
 

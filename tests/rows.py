@@ -65,10 +65,17 @@ def fill(warehouse: Warehouse, table: Table, rows) -> None:
         change.append(table, frame(warehouse.spark, table, rows))
 
 
+def write_parquet(folder: Path, table: Table, rows: list) -> str:
+    """Deal ``rows`` out to three files in a new folder."""
+    folder.mkdir()
+    for part in range(3):
+        pq.write_table(to_arrow(table, rows[part::3]), folder / f"part-{part}.parquet")
+    return str(folder)
+
+
 def write_tables(folder: Path, tables) -> str:
-    folder.mkdir(exist_ok=True)
     for table, rows in tables:
-        pq.write_table(to_arrow(table, rows), folder / f"{table.name}.parquet")
+        write_parquet(folder / f"{table.name}.parquet", table, rows)
     return str(folder)
 
 
