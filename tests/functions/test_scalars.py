@@ -1,74 +1,74 @@
-\u0066\u0072\u006f\u006d\u0020\u0064\u0061\u0074\u0065\u0074\u0069\u006d\u0065\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0055\u0054\u0043\u002c\u0020\u0064\u0061\u0074\u0065\u0074\u0069\u006d\u0065
-\u0066\u0072\u006f\u006d\u0020\u006d\u0061\u0074\u0068\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0069\u006e\u0066\u002c\u0020\u006e\u0061\u006e
-
-\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0070\u0079\u0074\u0065\u0073\u0074
-\u0066\u0072\u006f\u006d\u0020\u0070\u0079\u0073\u0070\u0061\u0072\u006b\u002e\u0073\u0071\u006c\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0073\u0020\u0061\u0073\u0020\u0046
-
-\u0066\u0072\u006f\u006d\u0020\u006d\u0061\u0074\u0069\u006e\u0065\u0065\u002e\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0070\u0061\u0074\u0074\u0065\u0072\u006e\u0073\u002c\u0020\u0074\u0069\u006d\u0065\u0073
-\u0066\u0072\u006f\u006d\u0020\u006d\u0061\u0074\u0069\u006e\u0065\u0065\u002e\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0073\u002e\u0074\u0065\u0078\u0074\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0070\u0061\u0072\u0073\u0065\u005f\u0061\u0073\u002c\u0020\u0074\u0072\u0069\u006d\u005f\u0074\u006f\u005f\u006e\u0075\u006c\u006c
-\u0066\u0072\u006f\u006d\u0020\u006d\u0061\u0074\u0069\u006e\u0065\u0065\u002e\u0066\u0075\u006e\u0063\u0074\u0069\u006f\u006e\u0073\u002e\u0076\u0065\u0063\u0074\u006f\u0072\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0064\u006f\u0074\u002c\u0020\u0076\u0065\u0063\u0074\u006f\u0072\u005f\u0066\u0061\u0075\u006c\u0074
-\u0066\u0072\u006f\u006d\u0020\u0074\u0065\u0073\u0074\u0073\u002e\u0072\u006f\u0077\u0073\u0020\u0069\u006d\u0070\u006f\u0072\u0074\u0020\u0076\u0061\u006c\u0075\u0065\u0073\u002c\u0020\u0076\u0065\u0063\u0074\u006f\u0072
-
-
-\u0040\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u0066\u0069\u0078\u0074\u0075\u0072\u0065
-\u0064\u0065\u0066\u0020\u0076\u0061\u006c\u0075\u0065\u005f\u006f\u0066\u0028\u0073\u0070\u0061\u0072\u006b\u0029\u003a
-\u0020\u0020\u0020\u0020\u0072\u0065\u0074\u0075\u0072\u006e\u0020\u006c\u0061\u006d\u0062\u0064\u0061\u0020\u0063\u006f\u006c\u0075\u006d\u006e\u003a\u0020\u0076\u0061\u006c\u0075\u0065\u0073\u0028\u0073\u0070\u0061\u0072\u006b\u002e\u0072\u0061\u006e\u0067\u0065\u0028\u0031\u0029\u002e\u0073\u0065\u006c\u0065\u0063\u0074\u0028\u0063\u006f\u006c\u0075\u006d\u006e\u002e\u0061\u006c\u0069\u0061\u0073\u0028\u0022\u0076\u0061\u006c\u0075\u0065\u0022\u0029\u0029\u002c\u0020\u0022\u0076\u0061\u006c\u0075\u0065\u0022\u0029\u005b\u0030\u005d
-
-
-\u0040\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u006d\u0061\u0072\u006b\u002e\u0070\u0061\u0072\u0061\u006d\u0065\u0074\u0072\u0069\u007a\u0065\u0028
-\u0020\u0020\u0020\u0020\u0028\u0022\u0074\u0065\u0078\u0074\u0022\u002c\u0020\u0022\u006b\u0069\u006e\u0064\u0022\u002c\u0020\u0022\u006e\u0075\u006d\u0062\u0065\u0072\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u005b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0030\u0030\u0037\u0022\u002c\u0020\u0022\u0069\u006e\u0074\u0022\u002c\u0020\u0037\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u002d\u0032\u0031\u0034\u0037\u0034\u0038\u0033\u0036\u0034\u0038\u0022\u002c\u0020\u0022\u0069\u006e\u0074\u0022\u002c\u0020\u002d\u0028\u0032\u002a\u002a\u0033\u0031\u0029\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0032\u0031\u0034\u0037\u0034\u0038\u0033\u0036\u0034\u0038\u0022\u002c\u0020\u0022\u0069\u006e\u0074\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0032\u0031\u0034\u0037\u0034\u0038\u0033\u0036\u0034\u0038\u0022\u002c\u0020\u0022\u0062\u0069\u0067\u0069\u006e\u0074\u0022\u002c\u0020\u0032\u002a\u002a\u0033\u0031\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0020\u0037\u0022\u002c\u0020\u0022\u0069\u006e\u0074\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0037\u005c\u006e\u0022\u002c\u0020\u0022\u0069\u006e\u0074\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u002b\u0037\u0022\u002c\u0020\u0022\u0069\u006e\u0074\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u002d\u0034\u002e\u0035\u0030\u0022\u002c\u0020\u0022\u0064\u006f\u0075\u0062\u006c\u0065\u0022\u002c\u0020\u002d\u0034\u002e\u0035\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u0031\u0065\u0033\u0022\u002c\u0020\u0022\u0064\u006f\u0075\u0062\u006c\u0065\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u004e\u0061\u004e\u0022\u002c\u0020\u0022\u0064\u006f\u0075\u0062\u006c\u0065\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0022\u002e\u0035\u0022\u002c\u0020\u0022\u0064\u006f\u0075\u0062\u006c\u0065\u0022\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u005d\u002c
-\u0029
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u006f\u006e\u006c\u0079\u005f\u0070\u006c\u0061\u0069\u006e\u006c\u0079\u005f\u0077\u0072\u0069\u0074\u0074\u0065\u006e\u005f\u006e\u0075\u006d\u0062\u0065\u0072\u0073\u005f\u0070\u0061\u0072\u0073\u0065\u0028\u0076\u0061\u006c\u0075\u0065\u005f\u006f\u0066\u002c\u0020\u0074\u0065\u0078\u0074\u002c\u0020\u006b\u0069\u006e\u0064\u002c\u0020\u006e\u0075\u006d\u0062\u0065\u0072\u0029\u003a
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0076\u0061\u006c\u0075\u0065\u005f\u006f\u0066\u0028\u0070\u0061\u0072\u0073\u0065\u005f\u0061\u0073\u0028\u0046\u002e\u006c\u0069\u0074\u0028\u0074\u0065\u0078\u0074\u0029\u002c\u0020\u006b\u0069\u006e\u0064\u0029\u0029\u0020\u003d\u003d\u0020\u006e\u0075\u006d\u0062\u0065\u0072
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0074\u0072\u0069\u006d\u006d\u0069\u006e\u0067\u005f\u006b\u006e\u006f\u0077\u0073\u005f\u0075\u006e\u0069\u0063\u006f\u0064\u0065\u005f\u0077\u0068\u0069\u0074\u0065\u005f\u0073\u0070\u0061\u0063\u0065\u0028\u0076\u0061\u006c\u0075\u0065\u005f\u006f\u0066\u0029\u003a
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0076\u0061\u006c\u0075\u0065\u005f\u006f\u0066\u0028\u0074\u0072\u0069\u006d\u005f\u0074\u006f\u005f\u006e\u0075\u006c\u006c\u0028\u0046\u002e\u006c\u0069\u0074\u0028\u0022\u005c\u0074\u005c\u0075\u0030\u0030\u0061\u0030\u0061\u0020\u2003\u0062\u005c\u0075\u0033\u0030\u0030\u0030\u005c\u006e\u0022\u0029\u0029\u0029\u0020\u003d\u003d\u0020\u0022\u0061\u0020\u2003\u0062\u0022
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0076\u0061\u006c\u0075\u0065\u005f\u006f\u0066\u0028\u0074\u0072\u0069\u006d\u005f\u0074\u006f\u005f\u006e\u0075\u006c\u006c\u0028\u0046\u002e\u006c\u0069\u0074\u0028\u0022\u005c\u0075\u0030\u0030\u0061\u0030\u0020\u0022\u0029\u0029\u0029\u0020\u0069\u0073\u0020\u004e\u006f\u006e\u0065
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0074\u0069\u006d\u0065\u0073\u005f\u0061\u0072\u0065\u005f\u0066\u006c\u006f\u006f\u0072\u0065\u0064\u005f\u0061\u006e\u0064\u005f\u0077\u0072\u0069\u0074\u0074\u0065\u006e\u005f\u0069\u006e\u005f\u0075\u0074\u0063\u0028\u0076\u0061\u006c\u0075\u0065\u005f\u006f\u0066\u0029\u003a
-\u0020\u0020\u0020\u0020\u006d\u006f\u006d\u0065\u006e\u0074\u0020\u003d\u0020\u0074\u0069\u006d\u0065\u0073\u002e\u0069\u006e\u0073\u0074\u0061\u006e\u0074\u0028\u0064\u0061\u0074\u0065\u0074\u0069\u006d\u0065\u0028\u0031\u0039\u0036\u0039\u002c\u0020\u0031\u0032\u002c\u0020\u0033\u0031\u002c\u0020\u0032\u0033\u002c\u0020\u0035\u0039\u002c\u0020\u0035\u0038\u002c\u0020\u0031\u0032\u0030\u005f\u0030\u0030\u0030\u0029\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0076\u0061\u006c\u0075\u0065\u005f\u006f\u0066\u0028\u0074\u0069\u006d\u0065\u0073\u002e\u0066\u006c\u006f\u006f\u0072\u005f\u0074\u006f\u0028\u006d\u006f\u006d\u0065\u006e\u0074\u002c\u0020\u0074\u0069\u006d\u0065\u0073\u002e\u0048\u004f\u0055\u0052\u0029\u0029\u0020\u003d\u003d\u0020\u0064\u0061\u0074\u0065\u0074\u0069\u006d\u0065\u0028\u0031\u0039\u0036\u0039\u002c\u0020\u0031\u0032\u002c\u0020\u0033\u0031\u002c\u0020\u0032\u0033\u002c\u0020\u0074\u007a\u0069\u006e\u0066\u006f\u003d\u0055\u0054\u0043\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0076\u0061\u006c\u0075\u0065\u005f\u006f\u0066\u0028\u0074\u0069\u006d\u0065\u0073\u002e\u0069\u0073\u006f\u005f\u0074\u0065\u0078\u0074\u0028\u006d\u006f\u006d\u0065\u006e\u0074\u0029\u0029\u0020\u003d\u003d\u0020\u0022\u0031\u0039\u0036\u0039\u002d\u0031\u0032\u002d\u0033\u0031\u0054\u0032\u0033\u003a\u0035\u0039\u003a\u0035\u0038\u002e\u0031\u0032\u0030\u0030\u0030\u0030\u0022
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0076\u0061\u006c\u0075\u0065\u005f\u006f\u0066\u0028\u0074\u0069\u006d\u0065\u0073\u002e\u0069\u0073\u006f\u005f\u0074\u0065\u0078\u0074\u0028\u0074\u0069\u006d\u0065\u0073\u002e\u0066\u006c\u006f\u006f\u0072\u005f\u0074\u006f\u0028\u006d\u006f\u006d\u0065\u006e\u0074\u002c\u0020\u0074\u0069\u006d\u0065\u0073\u002e\u0053\u0045\u0043\u004f\u004e\u0044\u0029\u0029\u0029\u0020\u003d\u003d\u0020\u0022\u0031\u0039\u0036\u0039\u002d\u0031\u0032\u002d\u0033\u0031\u0054\u0032\u0033\u003a\u0035\u0039\u003a\u0035\u0038\u0022
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0076\u0061\u006c\u0075\u0065\u005f\u006f\u0066\u0028\u0074\u0069\u006d\u0065\u0073\u002e\u0063\u006c\u006f\u0063\u006b\u005f\u0074\u0065\u0078\u0074\u0028\u006d\u006f\u006d\u0065\u006e\u0074\u0029\u0029\u0020\u003d\u003d\u0020\u0022\u0032\u0033\u003a\u0035\u0039\u0022
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0076\u0061\u006c\u0075\u0065\u005f\u006f\u0066\u0028\u0074\u0069\u006d\u0065\u0073\u002e\u0064\u0061\u0079\u005f\u0074\u0065\u0078\u0074\u0028\u006d\u006f\u006d\u0065\u006e\u0074\u0029\u0029\u0020\u003d\u003d\u0020\u0022\u0031\u0039\u0036\u0039\u002d\u0031\u0032\u002d\u0033\u0031\u0022
-
-
-\u0040\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u006d\u0061\u0072\u006b\u002e\u0070\u0061\u0072\u0061\u006d\u0065\u0074\u0072\u0069\u007a\u0065\u0028
-\u0020\u0020\u0020\u0020\u0028\u0022\u0065\u006d\u0062\u0065\u0064\u0064\u0069\u006e\u0067\u0022\u002c\u0020\u0022\u0066\u0061\u0075\u006c\u0074\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u005b
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0076\u0065\u0063\u0074\u006f\u0072\u0028\u0029\u002c\u0020\u004e\u006f\u006e\u0065\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u004e\u006f\u006e\u0065\u002c\u0020\u0022\u0062\u0061\u0064\u005f\u0077\u0069\u0064\u0074\u0068\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u005b\u006e\u0061\u006e\u005d\u002c\u0020\u0022\u0062\u0061\u0064\u005f\u0077\u0069\u0064\u0074\u0068\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0076\u0065\u0063\u0074\u006f\u0072\u0028\u006e\u0061\u006e\u0029\u002c\u0020\u0022\u006e\u006f\u0074\u005f\u0066\u0069\u006e\u0069\u0074\u0065\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0076\u0065\u0063\u0074\u006f\u0072\u0028\u0031\u002e\u0030\u002c\u0020\u002d\u0069\u006e\u0066\u0029\u002c\u0020\u0022\u006e\u006f\u0074\u005f\u0066\u0069\u006e\u0069\u0074\u0065\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0028\u0076\u0065\u0063\u0074\u006f\u0072\u0028\u004e\u006f\u006e\u0065\u0029\u002c\u0020\u0022\u006e\u006f\u0074\u005f\u0066\u0069\u006e\u0069\u0074\u0065\u0022\u0029\u002c
-\u0020\u0020\u0020\u0020\u005d\u002c
-\u0029
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0076\u0065\u0063\u0074\u006f\u0072\u005f\u0066\u0061\u0075\u006c\u0074\u0073\u0028\u0076\u0061\u006c\u0075\u0065\u005f\u006f\u0066\u002c\u0020\u0065\u006d\u0062\u0065\u0064\u0064\u0069\u006e\u0067\u002c\u0020\u0066\u0061\u0075\u006c\u0074\u0029\u003a
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0076\u0061\u006c\u0075\u0065\u005f\u006f\u0066\u0028\u0076\u0065\u0063\u0074\u006f\u0072\u005f\u0066\u0061\u0075\u006c\u0074\u0028\u0046\u002e\u006c\u0069\u0074\u0028\u0065\u006d\u0062\u0065\u0064\u0064\u0069\u006e\u0067\u0029\u002e\u0063\u0061\u0073\u0074\u0028\u0022\u0061\u0072\u0072\u0061\u0079\u003c\u0066\u006c\u006f\u0061\u0074\u003e\u0022\u0029\u0029\u0029\u0020\u003d\u003d\u0020\u0066\u0061\u0075\u006c\u0074
-
-
-\u0040\u0070\u0079\u0074\u0065\u0073\u0074\u002e\u006d\u0061\u0072\u006b\u002e\u0070\u0061\u0072\u0061\u006d\u0065\u0074\u0072\u0069\u007a\u0065\u0028\u0022\u0077\u0069\u0064\u0074\u0068\u0022\u002c\u0020\u005b\u0033\u002c\u0020\u0033\u0032\u002c\u0020\u0034\u0030\u005d\u0029
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u0074\u0068\u0065\u005f\u0064\u006f\u0074\u005f\u0070\u0072\u006f\u0064\u0075\u0063\u0074\u005f\u0074\u0061\u006b\u0065\u0073\u005f\u0061\u006e\u0079\u005f\u0077\u0069\u0064\u0074\u0068\u0028\u0073\u0070\u0061\u0072\u006b\u002c\u0020\u0077\u0069\u0064\u0074\u0068\u0029\u003a
-\u0020\u0020\u0020\u0020\u0076\u0065\u0063\u0074\u006f\u0072\u0073\u0020\u003d\u0020\u0073\u0070\u0061\u0072\u006b\u002e\u0072\u0061\u006e\u0067\u0065\u0028\u0031\u0029\u002e\u0073\u0065\u006c\u0065\u0063\u0074\u0028\u0046\u002e\u0073\u0065\u0071\u0075\u0065\u006e\u0063\u0065\u0028\u0046\u002e\u006c\u0069\u0074\u0028\u0031\u0029\u002c\u0020\u0046\u002e\u006c\u0069\u0074\u0028\u0077\u0069\u0064\u0074\u0068\u0029\u0029\u002e\u0061\u006c\u0069\u0061\u0073\u0028\u0022\u0076\u0022\u0029\u0029
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u0076\u0065\u0063\u0074\u006f\u0072\u0073\u002e\u0073\u0065\u006c\u0065\u0063\u0074\u0028\u0064\u006f\u0074\u0028\u0022\u0076\u0022\u002c\u0020\u0022\u0076\u0022\u0029\u0029\u002e\u0066\u0069\u0072\u0073\u0074\u0028\u0029\u005b\u0030\u005d\u0020\u003d\u003d\u0020\u0073\u0075\u006d\u0028\u006e\u0020\u002a\u0020\u006e\u0020\u0066\u006f\u0072\u0020\u006e\u0020\u0069\u006e\u0020\u0072\u0061\u006e\u0067\u0065\u0028\u0077\u0069\u0064\u0074\u0068\u0020\u002b\u0020\u0031\u0029\u0029
-
-
-\u0064\u0065\u0066\u0020\u0074\u0065\u0073\u0074\u005f\u006d\u0061\u006e\u0079\u005f\u0077\u0069\u006c\u0064\u0063\u0061\u0072\u0064\u0073\u005f\u0064\u006f\u005f\u006e\u006f\u0074\u005f\u0062\u0061\u0063\u006b\u0074\u0072\u0061\u0063\u006b\u005f\u0077\u0069\u0074\u0068\u006f\u0075\u0074\u005f\u0065\u006e\u0064\u0028\u0076\u0061\u006c\u0075\u0065\u005f\u006f\u0066\u0029\u003a
-\u0020\u0020\u0020\u0020\u0061\u0073\u0073\u0065\u0072\u0074\u0020\u006e\u006f\u0074\u0020\u0076\u0061\u006c\u0075\u0065\u005f\u006f\u0066\u0028\u0046\u002e\u0072\u0065\u0067\u0065\u0078\u0070\u005f\u006c\u0069\u006b\u0065\u0028\u0046\u002e\u006c\u0069\u0074\u0028\u0022\u0061\u0022\u0020\u002a\u0020\u0035\u0030\u0030\u0029\u002c\u0020\u0070\u0061\u0074\u0074\u0065\u0072\u006e\u0073\u002e\u0074\u006f\u005f\u0072\u0065\u0067\u0065\u0078\u0028\u0046\u002e\u006c\u0069\u0074\u0028\u0022\u0061\u0025\u0022\u0020\u002a\u0020\u0034\u0030\u0020\u002b\u0020\u0022\u0062\u0022\u0029\u0029\u0029\u0029
+from datetime import UTC, datetime
+from math import inf, nan
+
+import pytest
+from pyspark.sql import functions as F
+
+from matinee.functions import patterns, times
+from matinee.functions.text import parse_as, trim_to_null
+from matinee.functions.vectors import dot, vector_fault
+from tests.rows import values, vector
+
+
+@pytest.fixture
+def value_of(spark):
+    return lambda column: values(spark.range(1).select(column.alias("value")), "value")[0]
+
+
+@pytest.mark.parametrize(
+    ("text", "kind", "number"),
+    [
+        ("007", "int", 7),
+        ("-2147483648", "int", -(2**31)),
+        ("2147483648", "int", None),
+        ("2147483648", "bigint", 2**31),
+        (" 7", "int", None),
+        ("7\n", "int", None),
+        ("+7", "int", None),
+        ("-4.50", "double", -4.5),
+        ("1e3", "double", None),
+        ("NaN", "double", None),
+        (".5", "double", None),
+    ],
+)
+def test_only_plainly_written_numbers_parse(value_of, text, kind, number):
+    assert value_of(parse_as(F.lit(text), kind)) == number
+
+
+def test_trimming_knows_unicode_white_space(value_of):
+    assert value_of(trim_to_null(F.lit("\t\u00a0a \u2003b\u3000\n"))) == "a \u2003b"
+    assert value_of(trim_to_null(F.lit("\u00a0 "))) is None
+
+
+def test_times_are_floored_and_written_in_utc(value_of):
+    moment = times.instant(datetime(1969, 12, 31, 23, 59, 58, 120_000))
+    assert value_of(times.floor_to(moment, times.HOUR)) == datetime(1969, 12, 31, 23, tzinfo=UTC)
+    assert value_of(times.iso_text(moment)) == "1969-12-31T23:59:58.120000"
+    assert value_of(times.iso_text(times.floor_to(moment, times.SECOND))) == "1969-12-31T23:59:58"
+    assert value_of(times.clock_text(moment)) == "23:59"
+    assert value_of(times.day_text(moment)) == "1969-12-31"
+
+
+@pytest.mark.parametrize(
+    ("embedding", "fault"),
+    [
+        (vector(), None),
+        (None, "bad_width"),
+        ([nan], "bad_width"),
+        (vector(nan), "not_finite"),
+        (vector(1.0, -inf), "not_finite"),
+        (vector(None), "not_finite"),
+    ],
+)
+def test_vector_faults(value_of, embedding, fault):
+    assert value_of(vector_fault(F.lit(embedding).cast("array<float>"))) == fault
+
+
+@pytest.mark.parametrize("width", [3, 32, 40])
+def test_the_dot_product_takes_any_width(spark, width):
+    vectors = spark.range(1).select(F.sequence(F.lit(1), F.lit(width)).alias("v"))
+    assert vectors.select(dot("v", "v")).first()[0] == sum(n * n for n in range(width + 1))
+
+
+def test_many_wildcards_do_not_backtrack_without_end(value_of):
+    assert not value_of(F.regexp_like(F.lit("a" * 500), patterns.to_regex(F.lit("a%" * 40 + "b"))))
