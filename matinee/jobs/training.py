@@ -85,7 +85,7 @@ def retrain(
         model = fit(data, settings)
         publish_model(warehouse, model.users, model.movies, indexed=indexed, width=settings.width)
         loss = model.losses.where(F.col("epoch") == settings.passes).first().mse
-        report = TrainingReport(data.rows, model.users.count(), model.movies.count(), loss)
+        report = TrainingReport(data.rows, data.users, data.movies, loss)
     logger.info("Published a new model: %s", report)
     return report
 

@@ -52,6 +52,8 @@ class Settings:
 
     ``penalty`` pulls every vector towards one shared vector that predicts the mean rating. It
     stands in for bias terms: a user or movie with few ratings is taken to be average, not zero.
+    For movies it is multiplied by the number of users per movie. Otherwise it would count for less
+    and less as the audience grows, and the model would start to fit noise.
     """
 
     width: int = VECTOR_WIDTH
@@ -66,7 +68,7 @@ class Settings:
 
 @dataclass(frozen=True)
 class Model:
-    """Fitted vectors, and ``losses``: the ``mse`` over all training rows after each ``epoch``."""
+    """Fitted vectors, and ``losses``: per ``epoch``, what was trained on and the ``mse`` there."""
 
     users: DataFrame
     movies: DataFrame
@@ -81,6 +83,8 @@ class TrainingSet:
     routes: DataFrame  # block and movie_id: which block needs which movie vector
     blocks: int
     rows: int
+    users: int
+    movies: int
     mean: float
     variance: float
 
@@ -104,23 +108,25 @@ def training_set(
     listed = _dealt(pairs, blocks).groupBy("block").applyInArrow(list_per_user, _RATED)
     with cached(_dealt(listed, blocks)) as rated:
         routes = materialize(rated.selectExpr("block", "explode(movie_id) AS movie_id").distinct())
-        yield TrainingSet(rated, routes, blocks, rows, mean, variance)
+        users, movies = rated.count(), routes.select("movie_id").distinct().count()
+        yield TrainingSet(rated, routes, blocks, rows, users, movies, mean, variance)
 
 
 def fit(data: TrainingSet, settings: Settings = Settings(), fan_in: int = FAN_IN) -> Model:
     """Fit one vector per user and movie. Each pass is stored, so a failure repeats at most one."""
-    width, penalty = settings.width, settings.penalty
+    width, user_penalty = settings.width, settings.penalty
+    movie_penalty = user_penalty * max(data.users / max(data.movies, 1), 1)
     movie_prior = math.sqrt(abs(data.mean) / width)
     user_prior = math.copysign(movie_prior, data.mean)
 
     def solve_users(rated: pa.Table, movies: pa.Table) -> pa.Table:
-        return fit_users(rated, movies, user_prior, penalty)
+        return fit_users(rated, movies, user_prior, user_penalty)
 
     def describe_movies(rated: pa.Table, movies: pa.Table) -> pa.Table:
         return movie_equations(rated, solve_users(rated, movies))
 
     def solve_movies(partial: pa.Table) -> pa.Table:
-        return fit_movies(partial, width, movie_prior, penalty)
+        return fit_movies(partial, width, movie_prior, movie_penalty)
 
     history = [_starting_vectors(data.routes, movie_prior, settings)]
     for _ in range(settings.passes):
@@ -168,14 +174,12 @@ def _by_movie(partial: DataFrame, data: TrainingSet, width: int, fan_in: int) ->
         return merge_equations(equations, width)
 
     def grouped(equations: DataFrame, branches: int) -> GroupedData:
-        buckets = min(math.ceil(data.blocks / branches), most_buckets)
+        buckets = min(math.ceil(data.blocks / branches), max(data.movies, 1))
         branch = F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(branches)).cast("int")
         placed = equations.withColumn("block", branch * buckets + block_of("movie_id", buckets))
         return _dealt(placed, branches * buckets).groupBy("block")
 
-    branches = most_buckets = data.blocks
-    if branches > fan_in:
-        most_buckets = data.routes.select("movie_id").distinct().count()
+    branches = data.blocks
     while branches > fan_in:
         branches = math.ceil(branches / fan_in)
         partial = grouped(partial, branches).applyInArrow(merge, _EQUATIONS)
@@ -193,9 +197,10 @@ def _losses(data: TrainingSet, passes: list[DataFrame]) -> DataFrame:
         DataFrame.union,
         (movies.withColumn("epoch", F.lit(epoch)) for epoch, movies in enumerate(passes, 1)),
     )
+    counts = {"training_rows": data.rows, "users": data.users, "movies": data.movies}
     unexplained = data.variance + data.mean**2 - F.sum("explained") / max(data.rows, 1)
     return fitted.groupBy("epoch").agg(
-        F.lit(data.rows).cast("bigint").alias("training_rows"),
+        *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
         F.lit(float(data.variance)).alias("rating_variance"),
         F.greatest(unexplained, F.lit(0.0)).alias("mse"),
     )

@@ -44,14 +44,7 @@ def training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train one model, store its vectors and report its loss after each pass."""
     model = factorization.train(read_table(spark, data_dir, RATINGS))
     training.publish_model(new_warehouse(spark), model.users, model.movies, indexed=False)
-    return model.losses.select(
-        "epoch",
-        "training_rows",
-        F.lit(model.users.count()).cast("bigint").alias("users"),
-        F.lit(model.movies.count()).cast("bigint").alias("movies"),
-        "rating_variance",
-        "mse",
-    )
+    return model.losses
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

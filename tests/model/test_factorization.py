@@ -35,6 +35,16 @@ def test_a_planted_matrix_is_recovered_without_looking_at_held_out_ratings(ratin
     assert values(misled, "prediction") == pytest.approx(sorted(predictions), abs=1e-4)
 
 
+def test_a_large_audience_on_few_movies_does_not_make_the_model_fit_noise(spark):
+    draw = np.random.default_rng(5)
+    users, movies = draw.integers(3000, size=60_000), draw.integers(60, size=60_000)
+    stars = 3 + draw.normal(0, 0.5, 60)[movies] + draw.normal(0, 0.7, 60_000)
+    rows = zip(range(60_000), users.tolist(), movies.tolist(), stars.tolist())
+    predicted = holdout_predictions(frame(spark, RATINGS, rows))
+    held_out, predictions = np.array(values(predicted, "rating", "prediction")).T
+    assert np.mean(np.square(held_out - predictions)) < 0.8 * held_out.var()
+
+
 def test_blocks_and_tree_merges_give_the_exact_ridge_solution(ratings, planted):
     settings = Settings(width=3, passes=2)
     with training_set(ratings, block_ratings=(1, 250)) as data:
@@ -42,14 +52,15 @@ def test_blocks_and_tree_merges_give_the_exact_ridge_solution(ratings, planted):
         model = fit(data, settings, fan_in=2)
 
     users, prior = dict(values(model.users)), np.sqrt(data.mean / settings.width)
+    penalty = settings.penalty * len(users) / model.movies.count()
     for movie_id, fitted in values(model.movies):
         rows = np.array([[*users[u], stars] for _, u, m, stars in planted if m == movie_id])
         known, stars = rows[:, :-1], rows[:, -1]
-        normal = known.T @ known + settings.penalty * np.eye(settings.width)
-        best = np.linalg.solve(normal, known.T @ stars + settings.penalty * prior)
+        normal = known.T @ known + penalty * np.eye(settings.width)
+        best = np.linalg.solve(normal, known.T @ stars + penalty * prior)
         assert fitted == pytest.approx(best, abs=1e-4)
 
-    [*_, (_, rows, variance, mse)] = values(model.losses)
+    [*_, (_, rows, _, _, variance, mse)] = values(model.losses)
     measured = model_loss(ratings, model.users, model.movies).first()
     assert (rows, 0, mse, variance) == pytest.approx(tuple(measured), rel=1e-4)
 
