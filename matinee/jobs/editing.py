@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.execution import cached
+from matinee.jobs.pending import not_yet_in
 from matinee.operators import claims, edits, uniqueness
 from matinee.operators.ordering import greatest_id
 from matinee.sources.warehouse import Transaction, Warehouse
@@ -105,7 +106,7 @@ def apply_vetted(change: Transaction, table: Table, vetted: DataFrame) -> DataFr
 
 def _run(warehouse: Warehouse, table: Table, requests: DataFrame, vet: Vetting) -> DataFrame:
     with warehouse.transaction() as change:
-        pending = requests.join(change.read(EDIT_OUTCOMES), "seq", "left_anti")
+        pending = not_yet_in(change, EDIT_OUTCOMES, requests, "seq")
         return apply_vetted(change, table, vet(pending, change.read(table)))
 
 

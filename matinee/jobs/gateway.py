@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.jobs.pending import not_yet_in
 from matinee.operators import accounts, messages
 from matinee.operators.requests import distinct_requests
 from matinee.sources.topics import Topic
@@ -33,7 +34,7 @@ def post_actions(warehouse: Warehouse, web_requests: DataFrame) -> DataFrame:
     """Write a gateway request for each new click and watch, and return those rows."""
     with warehouse.transaction() as change:
         actions = distinct_requests(web_requests, accounts.ACTION_ROUTES, *accounts.ACTION_COLUMNS)
-        fresh = actions.join(change.read(POSTED_ACTIONS), "request_id", "left_anti")
+        fresh = not_yet_in(change, POSTED_ACTIONS, actions, "request_id")
         events = accounts.attribute_actions(fresh, change.read(USERS), change.read(MOVIES))
         posted = {"received_at": F.col("requested_at"), "body": messages.request_body()}
         return change.append(POSTED_ACTIONS, events.withColumns(posted))
@@ -47,7 +48,7 @@ def publish_requests(warehouse: Warehouse, requests: DataFrame, topic: Topic) ->
     """
     run = uuid.uuid4().hex
     with warehouse.transaction() as change:
-        fresh = requests.distinct().join(change.read(GATEWAY_LOG), "request_id", "left_anti")
+        fresh = not_yet_in(change, GATEWAY_LOG, requests.distinct(), "request_id")
         logged = {"body": F.when(~F.col("accepted"), F.col("body")), "run": F.lit(run)}
         change.append(GATEWAY_LOG, messages.screen_requests(fresh).withColumns(logged))
         change.set_mark(_UNPUBLISHED, [*change.mark(_UNPUBLISHED, []), run])

@@ -19,23 +19,18 @@ def dataset_counts(
     users: DataFrame, movies: DataFrame, ratings: DataFrame, events: DataFrame
 ) -> DataFrame:
     """Rows per table, movies with a poster of their own, and the users and movies with ratings."""
-
-    def measure(rows: DataFrame, **amounts: Column) -> DataFrame:
-        totals = rows.agg(*(amount.alias(name) for name, amount in amounts.items()))
-        return totals.unpivot([], list(amounts), "measure", "amount")
-
     size = F.count("*")
     own_poster = ~F.col("poster_url").isin("", DEFAULT_POSTER)
     parts = [
-        measure(users, users=size),
-        measure(movies, movies=size, movies_with_poster=F.count_if(own_poster)),
-        measure(
+        _measure(users, users=size),
+        _measure(movies, movies=size, movies_with_poster=F.count_if(own_poster)),
+        _measure(
             ratings,
             ratings=size,
             rated_users=F.count_distinct("user_id"),
             rated_movies=F.count_distinct("movie_id"),
         ),
-        measure(events, user_events=size),
+        _measure(events, user_events=size),
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -45,18 +40,21 @@ def check_constraints(rows: DataFrame, table: Table) -> DataFrame:
 
     They read ``<column>:missing``, ``<column>:too_long`` and ``<column>:duplicate``.
     """
-    checked, broken = _broken_rules(rows, table)
+    checked, broken = rows, _row_rules(table)
+    for name in table.unique:
+        copies = f"_copies_of_{name}"
+        checked = join_summary(checked, _repeated(rows, name).toDF(name, copies), name, "left")
+        broken[f"{name}:duplicate"] = F.col(copies).isNotNull()
     return checked.select(*rows.columns, names_where(broken).alias("violations"))
 
 
 def constraint_report(rows: DataFrame, table: Table) -> DataFrame:
     """For each of ``table``'s rules, how many of its rows break it."""
-    checked, broken = _broken_rules(rows, table)
-    counts = checked.agg(
-        F.lit(table.name).alias("table_name"),
-        *(F.count_if(condition).alias(rule) for rule, condition in broken.items()),
-    )
-    return counts.unpivot("table_name", list(broken), "rule", "violations")
+    counts = {rule: F.count_if(is_broken) for rule, is_broken in _row_rules(table).items()}
+    copies = F.ifnull(F.sum("count"), F.lit(0))
+    duplicates = (_measure(_repeated(rows, n), **{f"{n}:duplicate": copies}) for n in table.unique)
+    report = reduce(DataFrame.union, duplicates, _measure(rows, **counts))
+    return report.select(F.lit(table.name), "*").toDF("table_name", "rule", "violations")
 
 
 def reconcile_users(events: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -100,14 +98,19 @@ def orphan_references(
     )
 
 
-def _broken_rules(rows: DataFrame, table: Table) -> tuple[DataFrame, dict[str, Column]]:
-    """``rows`` with helper columns, and for each rule the condition under which a row breaks it."""
-    broken = {f"{name}:missing": F.col(name).isNull() for name in table.required}
-    broken |= {f"{n}:too_long": F.length(n) > limit for n, limit in table.max_lengths.items()}
-    checked = rows
-    for name in table.unique:
-        copies = f"_copies_of_{name}"
-        repeated = rows.groupBy(name).agg(F.count("*").alias(copies)).where(F.col(copies) > 1)
-        checked = join_summary(checked, repeated, name, "left")
-        broken[f"{name}:duplicate"] = F.col(copies).isNotNull()
-    return checked, broken
+def _measure(rows: DataFrame, **amounts: Column) -> DataFrame:
+    """One row of ``measure`` and ``amount`` for each named aggregate."""
+    totals = rows.agg(*(amount.alias(name) for name, amount in amounts.items()))
+    return totals.unpivot([], list(amounts), "measure", "amount")
+
+
+def _row_rules(table: Table) -> dict[str, Column]:
+    """The rules that a row can break by itself, each with the condition under which it does."""
+    missing = {f"{name}:missing": F.col(name).isNull() for name in table.required}
+    too_long = {f"{n}:too_long": F.length(n) > limit for n, limit in table.max_lengths.items()}
+    return missing | too_long
+
+
+def _repeated(rows: DataFrame, name: str) -> DataFrame:
+    """The non-null values of a column that occur more than once, with their ``count``."""
+    return rows.where(F.col(name).isNotNull()).groupBy(name).count().where(F.col("count") > 1)

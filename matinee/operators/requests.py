@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def on_routes(web_requests: DataFrame, routes: Sequence[str], *columns: str) -> DataFrame:
+    """``request_id`` and ``columns`` of the rows on one of ``routes``, retries included."""
+    return web_requests.where(F.col("route").isin(*routes)).select("request_id", *columns)
+
+
 def distinct_requests(web_requests: DataFrame, routes: Sequence[str], *columns: str) -> DataFrame:
     """``request_id`` and ``columns``, once for each request on one of ``routes``."""
-    wanted = web_requests.where(F.col("route").isin(*routes))
-    return wanted.select("request_id", *columns).distinct()
+    return on_routes(web_requests, routes, *columns).distinct()

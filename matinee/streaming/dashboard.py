@@ -27,10 +27,8 @@ _COUNTS = Table(
     "dashboard_counts", {"event_type": "string", "movie_id": "bigint", "events": "bigint"}
 )
 _VIEWS = replace(VIEW_COUNTS, name="dashboard_views")
-_USERS = Table("dashboard_users", {"user_id": "bigint"})
-_NEWEST = Table(
-    "dashboard_newest", {name: USER_EVENTS.types[name] for name in ["user_id", *HISTORY_COLUMNS]}
-)
+_USERS = USER_EVENTS.projected("dashboard_users", "user_id")
+_NEWEST = USER_EVENTS.projected("dashboard_newest", "user_id", *HISTORY_COLUMNS)
 
 
 def track_dashboard(

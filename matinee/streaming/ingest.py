@@ -12,17 +12,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matinee.functions.times import is_epoch_second
 from matinee.jobs import event_log
+from matinee.jobs.pending import admit
 from matinee.jobs.serial_ids import append_with_ids
 from matinee.operators import accounts, messages
 from matinee.operators.ratings import IMPLICIT_SCORES, implicit_ratings
-from matinee.operators.requests import distinct_requests
+from matinee.operators.requests import on_routes
 from matinee.sources.topics import LATEST, Topic
 from matinee.sources.warehouse import Transaction, Warehouse
 from matinee.streaming.sink import Batch, progress_folder, start_job
-from matinee.tables import EVENT_MESSAGES, MOVIES, TRACED_EVENTS, TRACED_RATINGS, USERS, Table
+from matinee.tables import (
+    EVENT_MESSAGES,
+    MOVIES,
+    TRACED_EVENTS,
+    TRACED_RATINGS,
+    USERS,
+    WEB_REQUESTS,
+    Table,
+)
 
 MESSAGE_ARCHIVE = Table("message_archive", {**EVENT_MESSAGES.types, "run_number": "int"})
 
+_PUBLISHED_ACTIONS = WEB_REQUESTS.projected(
+    "published_actions", "request_id", *accounts.ACTION_COLUMNS
+)
 _ARCHIVE_STARTS = "starts of the message archive"
 
 
@@ -32,13 +44,14 @@ def publish_actions(
     """Publish each click and watch once, under the identity that its account has at that time."""
 
     def publish(change: Transaction, batch: Batch) -> None:
-        if batch.size:
-            events = accounts.attribute_actions(batch.rows, change.read(USERS), change.read(MOVIES))
+        new = admit(change, _PUBLISHED_ACTIONS, batch.rows)
+        if not new.isEmpty():
+            events = accounts.attribute_actions(new, change.read(USERS), change.read(MOVIES))
             values = messages.encode_events(events, "requested_at")
             topic.publish(values, f"{batch.query}-{batch.id}")
 
-    actions = distinct_requests(web_requests, accounts.ACTION_ROUTES, *accounts.ACTION_COLUMNS)
-    return start_job(actions, warehouse, "actions", publish, interval)
+    actions = on_routes(web_requests, accounts.ACTION_ROUTES, *accounts.ACTION_COLUMNS)
+    return start_job(actions, warehouse, _PUBLISHED_ACTIONS.name, publish, interval, cache=False)
 
 
 def log_events(

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.jobs.editing import apply_vetted
+from matinee.jobs.pending import admit
 from matinee.jobs.training import model_in_service
 from matinee.model.recommendations import answer_requests
 from matinee.operators import edits
-from matinee.operators.requests import distinct_requests
+from matinee.operators.requests import on_routes
 from matinee.sources.warehouse import Transaction, Warehouse
 from matinee.streaming.sink import Batch, start_job
-from matinee.tables import MOVIES, USERS, Table
+from matinee.tables import MOVIES, USERS, WEB_REQUESTS, Table
 
 RECOMMENDATION_ANSWERS = Table(
     "recommendation_answers",
@@ -23,6 +24,8 @@ RECOMMENDATION_ANSWERS = Table(
     },
 )
 
+_ANSWERED = WEB_REQUESTS.projected("answered_requests", "request_id", "account_id")
+
 
 def answer_recommendations(
     web_requests: DataFrame, warehouse: Warehouse, interval: str | None = None
@@ -30,13 +33,14 @@ def answer_recommendations(
     """Answer each recommendation request once, from the model that is in service at that time."""
 
     def answer(change: Transaction, batch: Batch) -> None:
-        if batch.size:
+        new = admit(change, _ANSWERED, batch.rows)
+        if not new.isEmpty():
             vectors = model_in_service(change)
-            answers = answer_requests(batch.rows, change.read(USERS), *vectors, change.read(MOVIES))
+            answers = answer_requests(new, change.read(USERS), *vectors, change.read(MOVIES))
             change.append(RECOMMENDATION_ANSWERS, answers)
 
-    requests = distinct_requests(web_requests, ["recommend"], "account_id")
-    return start_job(requests, warehouse, RECOMMENDATION_ANSWERS.name, answer, interval)
+    asked = on_routes(web_requests, ["recommend"], "account_id")
+    return start_job(asked, warehouse, RECOMMENDATION_ANSWERS.name, answer, interval, cache=False)
 
 
 def patch_movies(

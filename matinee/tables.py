@@ -38,6 +38,10 @@ class Table:
         """The same stored table, seen with more columns. Rows stored without them read as null."""
         return replace(self, types={**self.types, **types})
 
+    def projected(self, name: str, *columns: str) -> Table:
+        """Another table, with some of this one's columns and no constraints."""
+        return Table(name, {column: self.types[column] for column in columns})
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Line ``rows`` up with this table by column name; omitted columns become null."""
         given = {name: f"`{name}`" for name in rows.columns}

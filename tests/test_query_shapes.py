@@ -6,13 +6,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from matinee.jobs.pending import not_yet_in
 from matinee.operators import messages
 from matinee.operators.joins import join_summary
 from matinee.plans import analytics
-from matinee.sources.parquet import read_table, stream_table
-from matinee.streaming.sink import finish, start_query
-from matinee.tables import EVENT_MESSAGES, USER_EVENTS
-from tests.rows import values
+from matinee.sources.parquet import read_table
+from matinee.tables import EVENT_MESSAGES, WEB_REQUESTS
+from tests.rows import fill, values
+
+KEY = "request_id"
 
 
 @pytest.fixture
@@ -62,11 +64,8 @@ def test_a_hot_key_is_split_in_a_join_to_its_own_summary(spark, configure):
     assert list(hot_rows_per_task.values()) == [3000] * 10
 
 
-def test_batches_of_a_stateful_stream_run_with_adaptive_execution(spark, odd_dir, tmp_path):
-    settings = []
-
-    def note(batch):
-        settings.append(batch.rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))
-
-    finish(start_query(stream_table(spark, odd_dir, USER_EVENTS).distinct(), str(tmp_path), note))
-    assert settings == ["true"]
+def test_only_the_range_of_new_keys_is_read_from_handled_requests(spark, warehouse, explain):
+    fill(warehouse, WEB_REQUESTS, [(1,), (7,)])
+    pending = not_yet_in(warehouse.snapshot(), WEB_REQUESTS, spark.range(6, 9).toDF(KEY), KEY)
+    assert values(pending, KEY) == [6, 8]
+    assert f"GreaterThanOrEqual({KEY},6), LessThanOrEqual({KEY},8)" in explain(pending)
