@@ -123,7 +123,7 @@ def _search(
     movies = movies.withColumn("shard", block_of("movie_id", shards))
     users = users.withColumn("shard", every_block(shards))
     if seen is not None:
-        users = users.join(_seen_per_shard(seen, movies), ["user_id", "shard"], "left")
+        users = users.join(_seen_per_shard(seen, movies, shards), ["user_id", "shard"], "left")
 
     if shards == 1:
         hits = _search_broadcast(users.repartition(blocks, "user_id"), movies, count, metric)
@@ -132,9 +132,13 @@ def _search(
     return hits.withColumnRenamed("score", _SCORE_NAMES[metric])
 
 
-def _seen_per_shard(seen: DataFrame, movies: DataFrame) -> DataFrame:
+def _seen_per_shard(seen: DataFrame, movies: DataFrame, shards: int) -> DataFrame:
     """Each user's seen movies per shard. No list is longer than a shard, however busy the user."""
-    candidates = seen.join(movies.select("movie_id", "shard"), "movie_id")
+    pairs, placed = seen.select("user_id", "movie_id"), movies.select("movie_id", "shard")
+    if shards == 1:
+        candidates = pairs.join(F.broadcast(placed), "movie_id")
+    else:
+        candidates = pairs.distinct().join(placed, "movie_id")
     return candidates.groupBy("user_id", "shard").agg(F.collect_set("movie_id").alias("seen"))
 
 

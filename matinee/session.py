@@ -13,6 +13,8 @@ _AT_START = {
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A catalogue that is a little too large to broadcast would make every join shuffle the log.
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Unlike the default encoding, this one has statistics that time filters can skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The state of exact distinct counts outgrows the heap.

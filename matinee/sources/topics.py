@@ -115,8 +115,10 @@ class FolderTopic(Topic):
         if not start.exists():
             backlog = len(self._folder.children())
             start.create_text(str(backlog if _checked(starting) == LATEST else 0))
+        if not (first := int(start.read_text())):
+            return self.stream()
         number = F.regexp_extract("_metadata.file_path", r"/([0-9]+)-[^/]*/[^/]*\z", 1)
-        return self.stream().where(number.cast("bigint") >= int(start.read_text()))
+        return self.stream().where(number.cast("bigint") >= first)
 
     def stream(self) -> DataFrame:
         """Stream every publication, from the first."""

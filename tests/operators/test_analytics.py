@@ -40,6 +40,22 @@ def test_the_last_hour_leaves_out_its_limit(events):
     assert values(analytics.ingest_latency(events, NOW)) == [(2, 1800.0)]
 
 
+def test_estimates_hold_once_their_sketches_overflow(spark):
+    size = 200_000
+    busy_hour = spark.range(0, size, 1, 7).selectExpr(
+        "id AS user_id",
+        "id % 1000 AS movie_id",
+        "timestamp_millis(1000000 - id) AS event_timestamp",
+        "timestamp_millis(1000000) AS processed_at",
+    )
+    [hour] = records(analytics.approx_latency_percentiles(busy_hour))
+    for percent in (50, 95, 99):
+        rank = hour[f"p{percent}_seconds"] * 1000 / size
+        assert rank == pytest.approx(percent / 100, abs=0.005)
+    for estimate in values(analytics.approx_audience_stats(busy_hour)):
+        assert estimate[1:] == pytest.approx((size, size, 1000), rel=0.05)
+
+
 def test_sql_routines_have_defaults_and_follow_the_latest_registration(spark, events):
     register_event_routines(events)
     assert values(spark.sql("SELECT * FROM get_recent_events(1)"), "id") == [3]
