@@ -69,6 +69,7 @@ def number_by_key(rows: DataFrame, key: str, name: str, start: int = 1) -> DataF
     """
 
     def with_preceding(units: DataFrame, bits: int, *wider: int) -> DataFrame:
+        """Add ``_preceding``, the total ``_size`` of all units with a smaller ``_key``."""
         grouped = units.withColumn("_group", F.shiftright("_key", bits) if wider else F.lit(0))
         earlier = Window.partitionBy("_group").orderBy("_key").rowsBetween(*_PRECEDING)
         within = grouped.withColumn("_preceding", F.ifnull(F.sum("_size").over(earlier), F.lit(0)))

@@ -1,3 +1,5 @@
+from unittest.mock import MagicMock
+
 import pytest
 
 from matinee.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic
@@ -25,6 +27,18 @@ def test_an_unknown_starting_point_is_refused(topic, warehouse):
         topic.subscribe(warehouse.root, "middle")
 
 
+def test_a_kafka_subscription_starts_at_the_end_and_bounds_its_batches():
+    session = MagicMock()
+    KafkaTopic(session, "broker:9092", "events", max_batch_messages=500).subscribe(progress=None)
+    session.readStream.format.assert_called_once_with("kafka")
+    assert session.readStream.format().options.call_args.kwargs == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "events",
+        "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": 500,
+    }
+
+
 def test_kafka_records_become_messages(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     received = spark.createDataFrame([(None, b"{}", 3, 17, NOW)], schema)
