@@ -1,0 +1,45 @@
+"""Connected components by star contraction (Kiveris et al., Connected Components in MapReduce)."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matinee.execution import materialize
+from matinee.operators.joins import join_summary
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Given ``links`` from a ``node`` to a smaller ``root``, link each to the least it can reach.
+
+    The smallest node of a component gets no row. The number of passes is at most polylogarithmic,
+    the links never multiply, and no pass gathers the neighbours of a hub in one task.
+    """
+    links = materialize(links.select("node", "root").distinct())
+    while not _only_stars(links):
+        links = materialize(_small_star(_large_star(links)))
+    return links
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node that has a root occurs in no other link."""
+    ends = links.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
+    tangled = ends.groupBy("end").agg(((F.max("has_root") == 1) & (F.count("*") > 1)).alias("is"))
+    return tangled.where(F.col("is")).isEmpty()
+
+
+def _least_roots(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("least"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Hand every node's larger neighbours on to its smallest one."""
+    above = _least_roots(links).withColumnRenamed("node", "root")
+    return join_summary(links, above, "root", "left").select(
+        "node", F.coalesce("least", "root").alias("root")
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
+    joined = join_summary(links, _least_roots(links), "node")
+    return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
