@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from matinee.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -69,6 +70,20 @@ def temporary_steps() -> Iterator[None]:
             folder.discard()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as soon as that action ends.
+
+    Otherwise they stay on the executors' disks until a garbage collection happens to notice them.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache while a block runs several actions on them."""
