@@ -58,6 +58,11 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def uniform(*keys: Column | str) -> Column:
+    """A number from 0 to below 1 that looks random, but depends only on ``keys``."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2.0**53
+
+
 def per_text(
     measure: Callable[[pa.Array], pa.Array], result_type: str, portion_bytes: int = PORTION_BYTES
 ) -> Column:

@@ -81,13 +81,18 @@ def remove_contamination(
 ) -> DataFrame:
     """Cut the matches out of ``text``, and drop rows with over ``max_hit_share`` of words hit.
 
-    Matches are judged on the input. All other columns, and rows without a match, stay as they are.
+    Matches are judged on the input. If there is a column ``n_chars``, it follows a shortened text.
+    All other columns, and rows without a match, stay as they are.
     """
     found, doc = F.col("finding"), F.col("doc")
+    cut = doc.withField("text", found["cut_text"])
+    if "n_chars" in docs.columns:
+        length = F.length(found["cut_text"]).cast(docs.schema["n_chars"].dataType)
+        cut = cut.withField("n_chars", length)
     return (
         _with_findings(docs, benchmark, limits, shard_bytes)
         .where(total_length(found["spans"]) <= max_hit_share * found["n_words"])
-        .select(doc.withField("text", F.coalesce(found["cut_text"], "doc.text")).alias("doc"))
+        .select(F.when(found["cut_text"].isNull(), doc).otherwise(cut).alias("doc"))
         .select("doc.*")
     )
 

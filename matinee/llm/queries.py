@@ -1,13 +1,59 @@
-"""Ready-to-run corpus queries: each operator, with its production settings, on a data folder."""
+"""Ready-to-run corpus queries: each operator, with its production settings, on a data folder.
+
+The classifiers leave one fold of the documents out of their training and mark it as ``held_out``,
+so that their accuracy can be measured on the result.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.llm.corpus import read_benchmark, read_documents
+from matinee.llm import quality, toxicity
+from matinee.llm.corpus import in_fold, read_benchmark, read_documents, read_labels
 from matinee.llm.decontamination import find_contamination
 from matinee.llm.exact_dedup import find_exact_duplicates
+from matinee.llm.language import identify_languages, train_language_model
+from matinee.llm.licences import scan_licences, train_licence_model
 from matinee.llm.line_dedup import remove_repeated_lines
+from matinee.llm.packing import pack
 from matinee.llm.simhash import find_near_duplicates
+from matinee.llm.spans import total_length
+from matinee.llm.suffix_dedup import remove_repeated_passages
+from matinee.llm.tokenizing import tokenize
+
+# The held-out fold, and the number of folds.
+LANGUAGE_TEST_FOLD = (2, 4)
+LABEL_TEST_FOLD = (1, 3)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats an earlier one, and a digest of what remains."""
+    return remove_repeated_passages(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        total_length(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document, with a checksum of its ids and its place in a sequence."""
+    pieces = tokenize(read_documents(spark, data_dir))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language and its probability."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(*LANGUAGE_TEST_FOLD)
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be toxic, and whether that is enough to reject it."""
+    docs = read_documents(spark, data_dir)
+    model = toxicity.train_toxicity_model(docs, training_labels(spark, data_dir))
+    return _with_decision(toxicity.score_toxicity(docs, model), toxicity.THRESHOLD)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +67,19 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_duplicates(read_documents(spark, data_dir))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be good, and whether that is enough to keep it."""
+    docs = read_documents(spark, data_dir)
+    model = quality.train_quality_model(docs, training_labels(spark, data_dir))
+    return _with_decision(quality.score_quality(docs, model), quality.THRESHOLD)
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence families, with the paragraphs that show them."""
+    docs = read_documents(spark, data_dir)
+    return scan_licences(docs, train_licence_model(docs))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the three-line runs that occurred earlier in the corpus."""
     return remove_repeated_lines(read_documents(spark, data_dir))
@@ -37,3 +96,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels outside the held-out fold."""
+    return read_labels(spark, data_dir).where(~in_fold(*LABEL_TEST_FOLD))
+
+
+def _with_decision(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", in_fold(*LABEL_TEST_FOLD).alias("held_out"), "score", predicted)

@@ -83,6 +83,16 @@ def by_id(rows, *columns):
     return {row[0]: tuple(row[1:]) for row in collected if row[0] is not None}
 
 
+def assert_packed(pieces, capacity):
+    """Check that pieces fill their sequences without gaps or overflow; count the sequences."""
+    fills = {}
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == fills.get(piece.sequence_id, 0)
+        fills[piece.sequence_id] = piece.offset + piece.length
+    assert max(fills.values(), default=0) <= capacity
+    return len(fills)
+
+
 def write_corpus(folder, documents=(), labels=(), items=(), extra_columns=()):
     """A data folder from rows given as tuples."""
     for name, schema, rows in (

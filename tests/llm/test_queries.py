@@ -1,8 +1,86 @@
 """Every corpus query on the sample, on awkward rows and on empty tables."""
 
+import math
+import os
+import zlib
+from collections import Counter
+
+import pytest
+from tokenizers import Tokenizer
+
 from matinee.llm import queries
+from matinee.llm.tokenizing import TOKENIZER_FILE
 from tests.llm import brute_force
-from tests.llm.corpora import by_id, read_rows, read_texts
+from tests.llm.corpora import assert_packed, by_id, read_rows, read_texts
+
+SAMPLE_NOTICES = {
+    "Licensed under CC BY-NC 4.0.": "CC-BY-NC",
+    "This work is licensed under the GNU General Public License, version 3.": "GPL",
+    "Licensed under the Apache License, Version 2.0.": "Apache",
+    "Released under the MIT License.": "MIT",
+    "All rights reserved.": "proprietary",
+}
+
+
+def fold(doc_id, folds):
+    return None if doc_id is None else zlib.crc32(str(doc_id).encode()) % folds
+
+
+def assert_one_per_row(rows, corpus):
+    stored = read_rows(corpus, "documents", "doc_id")
+    assert Counter((row.doc_id,) for row in rows) == Counter(stored)
+
+
+def test_repeated_passages(spark, corpus):
+    expected = brute_force.repeated_passages(read_texts(corpus))
+    assert by_id(queries.repeated_passages(spark, corpus)) == expected
+
+
+def test_packed_pieces(spark, corpus):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    expected = brute_force.token_pieces(read_texts(corpus), tokenizer)
+    rows = queries.packed_pieces(spark, corpus).collect()
+    assert sorted(row[:5] for row in rows) == sorted(key + rest for key, rest in expected.items())
+    fewest = math.ceil(sum(row.length for row in rows) / 4096)
+    assert assert_packed(rows, 4096) <= fewest + 1
+
+
+def test_document_languages(spark, corpus):
+    rows = queries.document_languages(spark, corpus).collect()
+    assert_one_per_row(rows, corpus)
+    assert all(row.held_out == (fold(row.doc_id, 4) == 2) and 0 <= row.score <= 1 for row in rows)
+    texts, truth = read_texts(corpus), dict(read_rows(corpus, "documents", "doc_id", "lang"))
+    for row in rows:
+        if row.doc_id is not None:
+            has_letter = any(map(str.isalpha, texts[row.doc_id]))
+            assert row.lang_pred in (truth.values() if has_letter else ["und"])
+    tested = [row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]
+    assert len(tested) < 100 or sum(tested) >= 0.98 * len(tested)
+
+
+@pytest.mark.parametrize(
+    "query, label, threshold, accuracy",
+    [(queries.toxicity_scores, "toxic", 0.7, 0.95), (queries.quality_scores, "quality", 0.5, 0.98)],
+)
+def test_scores(spark, corpus, query, label, threshold, accuracy):
+    rows = query(spark, corpus).collect()
+    assert_one_per_row(rows, corpus)
+    for row in rows:
+        assert row.held_out == (fold(row.doc_id, 3) == 1)
+        assert 0 <= row.score <= 1 and row.predicted == (row.score >= threshold)
+    truth = dict(read_rows(corpus, "labels", "doc_id", label))
+    tested = [r.predicted == truth[r.doc_id] for r in rows if r.held_out and r.doc_id in truth]
+    assert len(tested) < 100 or sum(tested) >= accuracy * len(tested)
+
+
+def test_document_licences(spark, corpus):
+    rows = queries.document_licences(spark, corpus).collect()
+    assert_one_per_row(rows, corpus)
+    texts = read_texts(corpus) | {None: ""}
+    for row in rows:
+        expected = sorted(name for line, name in SAMPLE_NOTICES.items() if line in texts[row.doc_id])
+        assert row.families == expected
+        assert row.licence in (expected or ["none"])
 
 
 def test_near_duplicates(spark, corpus):
