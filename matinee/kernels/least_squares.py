@@ -5,6 +5,7 @@ with equally many equations are stacked, so that one NumPy call serves all of th
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,16 @@ _STACK_ROWS = 2**12
 # Keeps a singular matrix factorable, far below the precision of the stored vectors.
 _JITTER = 1e-12
 
-# Ids, each time with an array that is indexed by id, equation and term.
-Stacks = Iterator[tuple[np.ndarray, np.ndarray]]
+# Ids, their numbers of ratings, and an array that is indexed by id, equation and term.
+Stacks = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+class Prior(NamedTuple):
+    """Pulls all entries of a vector to ``value``, by ``penalty`` plus ``per_rating`` per rating."""
+
+    value: float
+    penalty: float
+    per_rating: float
 
 
 def list_per_user(pairs: pa.Table) -> pa.Table:
@@ -28,10 +37,10 @@ def list_per_user(pairs: pa.Table) -> pa.Table:
     return users.aggregate([(name, "list") for name in lists.values()]).rename_columns(lists)
 
 
-def fit_users(rated: pa.Table, movies: pa.Table, prior: float, penalty: float) -> pa.Table:
+def fit_users(rated: pa.Table, movies: pa.Table, prior: Prior) -> pa.Table:
     """The best vector for every user in ``rated``, given the vectors of their ``movies``."""
     stacks = _rating_equations(rated, "user_id", movies, "movie_id")
-    ids, vectors = _joined((ids, _solve(stack, prior, penalty)) for ids, stack in stacks)
+    ids, vectors = _joined((ids, _solve(stack, counts, prior)) for ids, counts, stack in stacks)
     return pa.table({"user_id": ids, "embedding": to_lists(vectors)})
 
 
@@ -45,11 +54,11 @@ def merge_equations(partial: pa.Table, width: int) -> pa.Table:
     return _condense(_unpack(partial, width))
 
 
-def fit_movies(partial: pa.Table, width: int, prior: float, penalty: float) -> pa.Table:
+def fit_movies(partial: pa.Table, width: int, prior: Prior) -> pa.Table:
     """Every movie's best vector, and the part of its squared ratings that is ``explained``."""
 
-    def fit(ids: np.ndarray, stack: np.ndarray) -> tuple:
-        vectors, wanted = _solve(stack, prior, penalty), stack[:, :, -1:]
+    def fit(ids: np.ndarray, counts: np.ndarray, stack: np.ndarray) -> tuple:
+        vectors, wanted = _solve(stack, counts, prior), stack[:, :, -1:]
         misses = stack[:, :, :-1] @ vectors[:, :, None] - wanted
         return ids, vectors, (np.square(wanted) - np.square(misses)).sum(axis=(1, 2))
 
@@ -69,14 +78,15 @@ def _rating_equations(rated: pa.Table, key: str, known: pa.Table, known_key: str
         stack = padded.take(sources[places], axis=0)
         stack[:, :, -1] = ratings[places]
         stack *= scales[places][:, :, None]
-        yield ids, stack.astype(np.float64)
+        yield ids, weights[places].sum(axis=1), stack.astype(np.float64)
 
 
 def _unpack(partial: pa.Table, width: int) -> Stacks:
     counts = pc.list_value_length(partial["equations"]).to_numpy() // (width + 1)
     equations = pc.list_flatten(partial["equations"]).to_numpy().reshape(-1, width + 1)
+    shares = (partial["ratings"].to_numpy() / counts).repeat(counts)
     for ids, places in _places_by_key(partial["movie_id"].to_numpy().repeat(counts), width + 1):
-        yield ids, equations[places].astype(np.float64)
+        yield ids, shares[places].sum(axis=1), equations[places].astype(np.float64)
 
 
 def _places_by_key(keys: np.ndarray, terms: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -90,17 +100,17 @@ def _places_by_key(keys: np.ndarray, terms: int) -> Iterator[tuple[np.ndarray, n
             yield ids[batch], order[starts[batch, None] + np.arange(size)]
 
 
-def _solve(stack: np.ndarray, prior: float, penalty: float) -> np.ndarray:
+def _solve(stack: np.ndarray, counts: np.ndarray, prior: Prior) -> np.ndarray:
     """Per key, the vector with the least squared error plus ``penalty * |vector - prior|²``."""
-    known = stack[:, :, :-1]
-    wanted = stack[:, :, -1:] - prior * known.sum(axis=2, keepdims=True)
+    known, penalty = stack[:, :, :-1], prior.penalty + prior.per_rating * counts[:, None, None]
+    wanted = stack[:, :, -1:] - prior.value * known.sum(axis=2, keepdims=True)
     _, equations, width = known.shape
     # Both forms give the same step away from the prior; this picks the smaller matrix.
     if equations < width:
         step = known.mT @ np.linalg.solve(known @ known.mT + penalty * np.eye(equations), wanted)
     else:
         step = np.linalg.solve(known.mT @ known + penalty * np.eye(width), known.mT @ wanted)
-    return (prior + step[:, :, 0]).astype(np.float32)
+    return (prior.value + step[:, :, 0]).astype(np.float32)
 
 
 def _condense(stacks: Stacks) -> pa.Table:
@@ -109,16 +119,17 @@ def _condense(stacks: Stacks) -> pa.Table:
     These are the rows of the Cholesky factor of its normal matrix.
     """
 
-    def condense(ids: np.ndarray, stack: np.ndarray) -> tuple:
+    def condense(ids: np.ndarray, counts: np.ndarray, stack: np.ndarray) -> tuple:
         _, equations, terms = stack.shape
         if equations > terms:
             normal = stack.mT @ stack
             jitter = _JITTER * (1 + np.linalg.trace(normal))[:, None, None] * np.eye(terms)
             stack = np.linalg.cholesky(normal + jitter, upper=True)
-        return ids, stack.astype(np.float32).ravel(), np.full(len(ids), stack[0].size)
+        lengths = np.full(len(ids), stack[0].size)
+        return ids, counts.astype(float), stack.astype(np.float32).ravel(), lengths
 
-    ids, values, lengths = _joined(condense(*stacked) for stacked in stacks)
-    return pa.table({"movie_id": ids, "equations": to_lists(values, lengths)})
+    ids, counts, values, lengths = _joined(condense(*stacked) for stacked in stacks)
+    return pa.table({"movie_id": ids, "ratings": counts, "equations": to_lists(values, lengths)})
 
 
 def _joined(parts: Iterator[tuple]) -> Iterator[np.ndarray]:

@@ -18,16 +18,12 @@ _KMEANS_ITERATIONS = 10
 
 
 def fit_centres(vectors: DataFrame, cells: int = CELLS, seed: int = 0) -> np.ndarray:
-    """At most ``cells`` centres, one per matrix row.
+    """``cells`` centres, or one per distinct vector if there are fewer, as the rows of a matrix.
 
     Copies of a vector are merged into one weighted point, so they cannot crowd out other seeds.
-    Too few points to fill the cells get only as many as one search probes.
     """
     points = materialize(vectors.groupBy("embedding").count())
-    size = points.count()
-    if size <= 2 * cells:
-        cells = min(cells, PROBES)
-    if size <= cells:
+    if points.count() <= cells:
         return np.array(sorted(point.embedding for point in points.collect()), dtype=np.float64)
     kmeans = KMeans(k=cells, weightCol="count", maxIter=_KMEANS_ITERATIONS, seed=seed)
     features = points.select(array_to_vector("embedding").alias("features"), "count")

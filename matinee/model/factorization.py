@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from matinee.execution import cached, materialize
 from matinee.functions.vectors import VECTOR_WIDTH
 from matinee.kernels.least_squares import (
+    Prior,
     fit_movies,
     fit_users,
     list_per_user,
@@ -39,11 +40,13 @@ BLOCK_RATINGS = (25_000, 1_000_000)
 TASK_BLOCKS = (1, 16)
 # The most blocks whose equations for one movie meet in one group.
 FAN_IN = 256
+# A user or movie with this many ratings is penalised twice as much as one without any.
+DOUBLING_RATINGS = 40
 
 _RATED = (
     "block int, user_id bigint, movie_id array<bigint>, rating array<float>, weight array<bigint>"
 )
-_EQUATIONS = "movie_id bigint, equations array<float>"
+_EQUATIONS = "movie_id bigint, ratings double, equations array<float>"
 
 
 @dataclass(frozen=True)
@@ -52,13 +55,13 @@ class Settings:
 
     ``penalty`` pulls every vector towards one shared vector that predicts the mean rating. It
     stands in for bias terms: a user or movie with few ratings is taken to be average, not zero.
-    For movies it is multiplied by the number of users per movie. Otherwise it would count for less
-    and less as the audience grows, and the model would start to fit noise.
+    It grows with the number of a user's or movie's own ratings (Zhou et al., ALS-WR), or it would
+    count for nothing on popular movies. The size of the tables plays no part.
     """
 
     width: int = VECTOR_WIDTH
     passes: int = 5
-    penalty: float = 8.0
+    penalty: float = 4.0
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -114,21 +117,20 @@ def training_set(
 
 def fit(data: TrainingSet, settings: Settings = Settings(), fan_in: int = FAN_IN) -> Model:
     """Fit one vector per user and movie. Each pass is stored, so a failure repeats at most one."""
-    width, user_penalty = settings.width, settings.penalty
-    movie_penalty = user_penalty * max(data.users / max(data.movies, 1), 1)
-    movie_prior = math.sqrt(abs(data.mean) / width)
-    user_prior = math.copysign(movie_prior, data.mean)
+    width, penalty = settings.width, settings.penalty
+    movie_prior = Prior(math.sqrt(abs(data.mean) / width), penalty, penalty / DOUBLING_RATINGS)
+    user_prior = movie_prior._replace(value=math.copysign(movie_prior.value, data.mean))
 
     def solve_users(rated: pa.Table, movies: pa.Table) -> pa.Table:
-        return fit_users(rated, movies, user_prior, user_penalty)
+        return fit_users(rated, movies, user_prior)
 
     def describe_movies(rated: pa.Table, movies: pa.Table) -> pa.Table:
         return movie_equations(rated, solve_users(rated, movies))
 
     def solve_movies(partial: pa.Table) -> pa.Table:
-        return fit_movies(partial, width, movie_prior, movie_penalty)
+        return fit_movies(partial, width, movie_prior)
 
-    history = [_starting_vectors(data.routes, movie_prior, settings)]
+    history = [_starting_vectors(data.routes, movie_prior.value, settings)]
     for _ in range(settings.passes):
         partial = _per_block(data, history[-1], describe_movies, _EQUATIONS)
         grouped = _by_movie(partial, data, width, fan_in)

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.model.evaluation import holdout_predictions
-from matinee.model.factorization import Settings, fit, training_set
+from matinee.model.factorization import DOUBLING_RATINGS, Settings, fit, train, training_set
 from matinee.model.scoring import model_loss
 from matinee.tables import RATINGS
 from tests.rows import frame, values
@@ -45,6 +45,17 @@ def test_a_large_audience_on_few_movies_does_not_make_the_model_fit_noise(spark)
     assert np.mean(np.square(held_out - predictions)) < 0.8 * held_out.var()
 
 
+def test_a_large_audience_does_not_flatten_the_movie_vectors(spark):
+    ratings = spark.range(200_000).selectExpr(
+        "id",
+        "id DIV 20 AS user_id",
+        "pmod(xxhash64(id, 1), 500) AS movie_id",
+        "DOUBLE(1 + pmod(xxhash64(id, 2), 5)) AS rating",
+    )
+    [*_, (_, variance, mse)] = values(train(ratings).losses, "epoch", "rating_variance", "mse")
+    assert mse <= 0.75 * variance
+
+
 def test_blocks_and_tree_merges_give_the_exact_ridge_solution(ratings, planted):
     settings = Settings(width=3, passes=2)
     with training_set(ratings, block_ratings=(1, 250)) as data:
@@ -52,10 +63,10 @@ def test_blocks_and_tree_merges_give_the_exact_ridge_solution(ratings, planted):
         model = fit(data, settings, fan_in=2)
 
     users, prior = dict(values(model.users)), np.sqrt(data.mean / settings.width)
-    penalty = settings.penalty * len(users) / model.movies.count()
     for movie_id, fitted in values(model.movies):
         rows = np.array([[*users[u], stars] for _, u, m, stars in planted if m == movie_id])
         known, stars = rows[:, :-1], rows[:, -1]
+        penalty = settings.penalty * (1 + len(rows) / DOUBLING_RATINGS)
         normal = known.T @ known + penalty * np.eye(settings.width)
         best = np.linalg.solve(normal, known.T @ stars + penalty * prior)
         assert fitted == pytest.approx(best, abs=1e-4)

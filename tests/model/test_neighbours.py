@@ -70,3 +70,9 @@ def test_close_vectors_far_from_the_origin_are_told_apart(spark):
 def test_an_unknown_metric_is_refused(users, movies):
     with pytest.raises(ValueError, match="l2, dot"):
         neighbours.nearest_movies(users, movies, metric="cosine")
+
+
+@pytest.mark.parametrize(("distinct", "centres"), [(40, 40), (256, 128), (257, 128)])
+def test_the_number_of_cells_follows_one_rule_at_every_size(spark, distinct, centres):
+    vectors = np.random.default_rng(distinct).normal(size=(distinct, 6)).tolist()
+    assert len(cells.fit_centres(frame(spark, MOVIE_EMBEDDINGS, enumerate(2 * vectors)))) == centres
