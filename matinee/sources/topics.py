@@ -6,9 +6,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators.ordering import PLACES_PER_PARTITION, place_in_partition
+from matinee.operators.ordering import place_in_partition
 from matinee.sources.filesystem import Location
-from matinee.sources.parquet import stream_files
+from matinee.sources.parquet import read_files, stream_files
 from matinee.tables import EVENT_MESSAGES, Table
 
 LATEST, EARLIEST = "latest", "earliest"
@@ -79,7 +79,7 @@ class FolderTopic(Topic):
     """A topic of Parquet files, for one publisher at a time.
 
     Each publication is one numbered subfolder that appears all at once. Publishing again under the
-    same name does nothing.
+    same name does nothing. A publication's offsets follow on from the greatest of the last one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, table: Table = EVENT_MESSAGES):
@@ -88,10 +88,9 @@ class FolderTopic(Topic):
         self._table = table
 
     def publish(self, values: DataFrame, name: str) -> None:
-        first_offset = len(self._folder.children()) * PLACES_PER_PARTITION
         position = {
             "topic_partition": F.spark_partition_id(),
-            "topic_offset": place_in_partition() + first_offset,
+            "topic_offset": place_in_partition() + self._next_offset(),
             "arrived_at": F.current_timestamp(),
         }
         self.deliver(values.withColumns(position), name)
@@ -124,6 +123,13 @@ class FolderTopic(Topic):
         """Stream every publication, from the first."""
         return stream_files(self._spark, self._publications, self._table)
 
+    def _next_offset(self) -> int:
+        for publication in reversed(self._folder.children()):
+            rows = read_files(self._spark, str(self._folder / publication), self._table)
+            if (last := rows.agg(F.max("topic_offset")).first()[0]) is not None:
+                return last + 1
+        return 0
+
     @property
     def _publications(self) -> str:
         return f"{self._folder}/[0-9]*"

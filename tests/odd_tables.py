@@ -144,7 +144,12 @@ EVENT_MESSAGES = [
     *(message(1, 20, 10, partition=partition) for partition in range(3)),
 ]
 
-GATEWAY_REQUESTS = 2 * [(n, ago(milliseconds=300 * n), text) for n, text in enumerate(JSON_TEXTS)]
+_BODIES = [
+    *JSON_TEXTS,
+    '{"user_id": {"a": 1, "a": 2}, "movie_id": 1}',
+    '{"user_id": 1, "movie_id": 2, "timestamp": {"a": 1, "a": 2}}',
+]
+GATEWAY_REQUESTS = 2 * [(n, ago(milliseconds=300 * n), text) for n, text in enumerate(_BODIES)]
 
 SEARCH_TEXTS = [
     *(None, "", " ", "%", "%%_", "_" * 31, "\\", "\\\\", "100\\", "100\\%", "\\_", "\\a", "a\nd"),

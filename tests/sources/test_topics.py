@@ -2,8 +2,9 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from matinee.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic
-from tests.rows import NOW, values
+from matinee.operators.messages import live_events
+from matinee.sources.topics import FolderTopic, KafkaTopic, open_topic
+from tests.rows import NOW, message, values
 
 
 def test_publications_get_distinct_positions_and_are_not_repeated(spark, topic):
@@ -15,6 +16,19 @@ def test_publications_get_distinct_positions_and_are_not_repeated(spark, topic):
     assert len(positions) == len(set(positions)) == 12
 
 
+def test_event_ids_stay_small_and_rising_on_a_long_lived_topic(spark, topic, tmp_path):
+    *_, value = message(0)
+    click = spark.createDataFrame([(value,)], "value binary").coalesce(1)
+    topic.publish(click, "first")
+    last = tmp_path / "topic" / f"{2**14:012d}-last"
+    next((tmp_path / "topic").iterdir()).rename(last)
+    for number in range(2**14):
+        last.with_name(f"{number:012d}-empty").mkdir()
+    topic.publish(click, "next")
+    newest = spark.read.parquet(str(last), str(last.with_name(f"{2**14 + 1:012d}-next")))
+    assert values(live_events(newest), "id") == [0, 2**16]
+
+
 def test_addresses(spark, tmp_path):
     assert open_topic(spark, "kafka://a:1,b:2/events") == KafkaTopic(spark, "a:1,b:2", "events")
     assert isinstance(open_topic(spark, str(tmp_path)), FolderTopic)
@@ -39,7 +53,22 @@ def test_a_kafka_subscription_starts_at_the_end_and_bounds_its_batches():
     }
 
 
+def test_a_kafka_publication_sends_only_the_values():
+    rows = MagicMock()
+    KafkaTopic(None, "broker:9092", "events").publish(rows, "name")
+    rows.select.assert_called_once_with("value")
+    rows.select().write.format.assert_called_once_with("kafka")
+    options = rows.select().write.format().options
+    options.assert_called_once_with(topic="events", **{"kafka.bootstrap.servers": "broker:9092"})
+    options().save.assert_called_once_with()
+
+
 def test_kafka_records_become_messages(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     received = spark.createDataFrame([(None, b"{}", 3, 17, NOW)], schema)
-    assert values(from_kafka(received)) == [(17, 3, NOW, b"{}")]
+    session = MagicMock()
+    options = session.read.format.return_value.options
+    options.return_value.load.return_value = received
+    assert values(KafkaTopic(session, "broker:9092", "events").read()) == [(17, 3, NOW, b"{}")]
+    session.read.format.assert_called_once_with("kafka")
+    assert options.call_args.kwargs["subscribe"] == "events"
