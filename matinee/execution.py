@@ -1,15 +1,17 @@
 """Intermediate results that survive the loss of an executor, and concurrent Spark actions."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar, copy_context
 from functools import cache
 from pathlib import Path
 from typing import TypeVar
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,20 +25,34 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _step_folders: ContextVar[list[Location]] = ContextVar("step_folders")
+_lasting_folders: list[Location] = []
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder named by ``spark.checkpoint.dir``.
+    """A new path in the shared folder named by ``spark.checkpoint.dir``, until this process ends.
 
-    Only a single-machine session may leave that unset. It gets a temporary folder that is removed
-    when the process ends.
+    Only a single-machine session may leave that setting unset, and then gets a temporary folder.
     """
+    return _new_folder(spark, label, _lasting_folders)
+
+
+@atexit.register
+def _discard_lasting_folders() -> None:
+    # If the JVM has gone first, nothing can reach the shared file system any more.
+    with suppress(Py4JError, ConnectionError):
+        while _lasting_folders:
+            _lasting_folders.pop().discard()
+
+
+def _new_folder(spark: SparkSession, label: str, made: list[Location]) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = f"file:{Path(_process_folder().name).as_posix()}"
-    return f"{root.rstrip('/')}/matinee-{label}-{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/matinee-{label}-{uuid.uuid4().hex}"
+    made.append(Location(spark, folder))
+    return folder
 
 
 @cache
@@ -47,12 +63,11 @@ def _process_folder() -> tempfile.TemporaryDirectory:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared scratch folder, and read them from there.
 
-    This cuts the lineage and tells the optimizer the result's true size.
+    This cuts the lineage and tells the optimizer the result's true size. The files last until the
+    enclosing :func:`temporary_steps` block ends, or else until the process does.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    if (made := _step_folders.get(None)) is not None:
-        made.append(Location(spark, folder))
+    folder = _new_folder(spark, "step", _step_folders.get(_lasting_folders))
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -31,6 +31,13 @@ def test_a_block_removes_its_own_steps_and_no_others(spark):
     assert [folder_of(step).exists() for step in (earlier, *steps)] == [True, False, False]
 
 
+def test_steps_outside_a_block_are_removed_when_the_process_ends(spark, monkeypatch):
+    monkeypatch.setattr(execution, "_lasting_folders", [])
+    folder = folder_of(execution.materialize(spark.range(3)))
+    execution._discard_lasting_folders()
+    assert folder.parent.exists() and not folder.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host"])
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match=execution.CHECKPOINT_SETTING):
