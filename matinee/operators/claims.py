@@ -7,7 +7,8 @@ each sweep decides
 
 - as refused, all requests with a claim on a value that someone else certainly holds at that time;
 - as granted, all requests whose values nobody else can possibly hold at that time;
-- one by one, a bounded number of the earliest others, so that long chains take few sweeps.
+- one by one, the others. They fall into independent sets, linked by shared owners and values, which
+  are decided in parallel. Of a set too large for one task, a sweep decides only the earliest.
 """
 
 from functools import reduce
@@ -18,12 +19,16 @@ from pyspark.sql import functions as F
 from matinee.execution import materialize
 from matinee.kernels.claims import decide_in_order
 from matinee.operators import edits, forms
+from matinee.operators.blocks import block_count, block_of
+from matinee.operators.components import connected_components
 from matinee.operators.joins import join_summary
 from matinee.operators.ordering import SLICE, running_extremes, slice_by
 from matinee.operators.uniqueness import LOGIN_FIELDS
 from matinee.tables import USERS
 
 SERIAL_WRITES = 200_000
+# Fewer writes are not worth a task of their own.
+TASK_WRITES = 500
 
 _BEGINNING, _NEVER = -(2**63), 2**63 - 1
 _VALUE = ["field", "value"]
@@ -35,14 +40,16 @@ def vet_one_at_a_time(
     """Vet account creates, updates and deletes against the accounts as they are at each ``seq``.
 
     A create is ``taken`` if any account has its username or email; an update, if another account
-    has its username. A sweep decides about ``serial_writes`` writes, or one slice, one by one.
+    has its username. A task decides about ``serial_writes`` writes, or one slice, one by one.
     """
     vetted = materialize(edits.vet_requests(requests, users, USERS))
     writes = slice_by(_writes(vetted, users), ["seq", "owner", "field"])
     refusals = [vetted.select("seq").limit(0)]
     while open_slices := _open_slices(writes):
         horizon = _horizon(open_slices, serial_writes)
-        decisions = materialize(_sweep(writes, horizon))
+        open_writes = sum(open_slice.size for open_slice in open_slices)
+        blocks = block_count(users.sparkSession, open_writes, (TASK_WRITES, serial_writes))
+        decisions = materialize(_sweep(writes, horizon, serial_writes, blocks))
         refusals.append(decisions.where(~F.col("granted")).select("seq"))
         if horizon == open_slices[-1].last_seq:
             break
@@ -115,8 +122,8 @@ def _horizon(open_slices: list[Row], budget: int) -> int:
     return horizon
 
 
-def _sweep(writes: DataFrame, horizon: int) -> DataFrame:
-    """``seq`` and ``granted`` for the open requests up to ``horizon`` and all that are certain."""
+def _sweep(writes: DataFrame, horizon: int, serial_writes: int, blocks: int) -> DataFrame:
+    """``seq`` and ``granted`` for open requests: certain ones, small sets, and up to ``horizon``."""
     seq, is_open = F.col("seq"), F.col("open")
     ends = {"next_write": seq, "next_sure_write": F.when(~is_open, seq)}
     spans = materialize(
@@ -129,15 +136,31 @@ def _sweep(writes: DataFrame, horizon: int) -> DataFrame:
 
     # A settled write matters from the moment at which an open request may replace its value.
     lingering = spans.where(~is_open & (F.col("next_write") < F.col("next_sure_write")))
-    in_order = (
+    entangled = materialize(
         spans.where(is_open)
         .join(certainly_refused, "seq", "left_anti")
         .unionByName(lingering.withColumn("seq", F.col("next_write")))
-        .where(seq <= horizon)
-        .groupBy()
+    )
+    in_order = (
+        independent_sets(entangled)
+        .where((F.col("set_size") <= serial_writes) | (seq <= horizon))
+        .withColumn("block", block_of("set", blocks))
+        .repartitionById(blocks, "block")
+        .groupBy("block")
         .applyInArrow(decide_in_order, "seq bigint, granted boolean")
     )
-    return in_order.unionByName(certain.where(~F.col("granted") | (seq > horizon)))
+    return in_order.unionByName(certain).distinct()
+
+
+def independent_sets(writes: DataFrame) -> DataFrame:
+    """Add the ``set`` of all writes that shared owners and values link, and its ``set_size``."""
+    nodes = writes.withColumn("node", F.xxhash64("owner"))
+    holders = nodes.select("node", *_VALUE).dropna()
+    firsts = holders.groupBy(_VALUE).agg(F.min("node").alias("root"))
+    roots = connected_components(join_summary(holders, firsts, _VALUE).where("node > root"))
+    placed = nodes.join(roots, "node", "left").withColumn("set", F.coalesce("root", "node"))
+    sizes = placed.groupBy("set").agg(F.count("*").alias("set_size"))
+    return join_summary(placed, sizes, "set").select(*writes.columns, "set", "set_size")
 
 
 def _certain_decisions(spans: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 import random
 
 import pytest
+from pyspark import TaskContext
 
 from matinee.jobs.editing import apply_vetted
 from matinee.operators import claims, edits
 from matinee.tables import EDIT_REQUESTS, USERS
 from tests.brute_force import edit_accounts_serially
-from tests.rows import edit, fill, frame, records
+from tests.rows import edit, fill, frame, records, values
 
 
 def assert_as_if_serial(warehouse, users, requests, serial_writes):
@@ -43,3 +44,27 @@ def test_a_chain_in_which_each_rename_frees_the_name_for_the_next(warehouse):
     users = [{"id": id, "username": f"name{id}"} for id in range(1, 500)]
     requests = [edit(id, "account_update", id, username=f"name{id - 1}") for id in range(1, 500)]
     assert_as_if_serial(warehouse, users, requests, claims.SERIAL_WRITES)
+
+
+def test_writes_fall_into_sets_by_shared_owners_and_values(spark):
+    writes = [("a", "email", "x"), ("b", "email", "x"), ("b", "username", "y")]
+    writes += [("c", "username", "y"), ("d", "username", "x"), ("d", "email", None)]
+    writes += [("e", "email", None)]
+    sets = claims.independent_sets(spark.createDataFrame(writes, ["owner", "field", "value"]))
+    assert dict(values(sets, "owner", "set_size")) == {"a": 4, "b": 4, "c": 4, "d": 2, "e": 1}
+
+
+def test_unrelated_clashes_are_decided_in_different_tasks(warehouse, monkeypatch, tmp_path):
+    decide = claims.decide_in_order
+
+    def decide_and_sign(writes):
+        (tmp_path / f"task-{TaskContext.get().partitionId()}").touch()
+        return decide(writes)
+
+    monkeypatch.setattr(claims, "decide_in_order", decide_and_sign)
+    monkeypatch.setattr(claims, "TASK_WRITES", 5)
+    users = [{"id": id, "username": f"name{id}"} for id in range(40)]
+    deletes = [edit(id, "account_delete", id) for id in range(40)]
+    creates = [edit(40 + n, "account_create", username=f"name{n // 2}") for n in range(80)]
+    assert_as_if_serial(warehouse, users, deletes + creates, claims.SERIAL_WRITES)
+    assert len(list(tmp_path.glob("task-*"))) > 4
