@@ -4,8 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.vectors import VECTOR_WIDTH, dot, vector_fault
+from matinee.operators.joins import spread_join
 from matinee.operators.ratings import trainable
 
+# Vectors are broadcast while they hold at most this many values, which take about 16 MB.
+BROADCAST_VALUES = 2**22
+
 
 def usable(vectors: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
     """The vectors of exactly ``width`` finite values. Scoring and search expect only such."""
@@ -22,13 +26,18 @@ def with_predictions(
     """Add ``prediction``, unclipped, to rows with a ``user_id`` and a ``movie_id``.
 
     Rows that lack a vector drop out, or get null if ``how`` is ``left``. Users are joined first,
-    so the one join that needs a shuffle moves narrow rows.
+    so their shuffle moves narrow rows. Where a side is too large to broadcast, its hot users or
+    movies are spread over all tasks.
     """
-    return (
-        pairs.join(user_vectors.selectExpr("user_id", "embedding AS user_vector"), "user_id", how)
-        .join(movie_vectors.selectExpr("movie_id", "embedding AS movie_vector"), "movie_id", how)
-        .select(*pairs.columns, dot("user_vector", "movie_vector", width).alias("prediction"))
-    )
+    rows = pairs
+    for side, vectors in (("user", user_vectors), ("movie", movie_vectors)):
+        key = f"{side}_id"
+        named = vectors.select(key, F.col("embedding").alias(f"{side}_vector"))
+        if vectors.count() * width <= BROADCAST_VALUES:
+            rows = rows.join(F.broadcast(named), key, how)
+        else:
+            rows = spread_join(rows, named, key, how, like=pairs)
+    return rows.select(*pairs.columns, dot("user_vector", "movie_vector", width).alias("prediction"))
 
 
 def mean_squared_error(prediction: Column) -> Column:

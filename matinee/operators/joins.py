@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# At most this many keys are spread by hand. Lesser ones are left to adaptive execution.
+_MOST_HOT_KEYS = 1000
+
 
 def lookup(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """The ``rows`` whose ``key`` occurs in ``wanted``, however often. A miss gives no row."""
@@ -23,3 +26,21 @@ def join_summary(
     """
     names = [keys] if isinstance(keys, str) else list(keys)
     return rows.join(summary.withColumns({n: F.greatest(n, n) for n in names}), names, how)
+
+
+def spread_join(
+    rows: DataFrame, other: DataFrame, key: str, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """Join by shuffle, dealing the ``rows`` of each frequent ``key`` out to all partitions.
+
+    Adaptive execution judges skew by compressed bytes, and so overlooks a hot key whose rows are
+    alike. This finds the frequent keys in one pass, over ``rows`` or over a cheaper table ``like``
+    them, and copies only their rows of ``other``.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = rows if like is None else like
+    [hot] = counted.freqItems([key], 1 / min(max(partitions, 2), _MOST_HOT_KEYS)).first()
+    copies = F.when(F.col(key).isin(hot) | F.col(key).isNull(), partitions).otherwise(1)
+    dealt = rows.withColumn("_copy", F.pmod(F.hash(*counted.columns), copies))
+    copied = other.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return dealt.join(copied.hint("merge"), [key, "_copy"], how).drop("_copy")

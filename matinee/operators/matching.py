@@ -1,8 +1,12 @@
 """Finding all pairs of a search pattern and a row that it matches.
 
 Testing every pattern against every row would be a cross join. Instead each is *anchored* to the
-rarest *gram*, a short run of bytes, that its matches must contain. Rows are joined to the anchors
-they contain, and only those pairs are tested.
+rarest *gram*, a short run of bytes, that its matches must contain. The rows are indexed once, by
+the hashes of the grams that some pattern could use, and a row's text is fetched only to test the
+patterns whose anchor it contains.
+
+A pattern of bare wildcards has no gram. It asks only for a least length, and is answered from the
+rows alone, without a join.
 """
 
 from collections.abc import Sequence
@@ -14,76 +18,119 @@ from pyspark.sql import functions as F
 
 from matinee.execution import materialize
 from matinee.functions import patterns
-from matinee.operators.joins import join_summary
+from matinee.operators.joins import join_summary, spread_join
 
-# Anchors are broadcast while their patterns stay within this size, and shuffled beyond it.
-BROADCAST_BYTES = 2**23
+# Patterns are broadcast while they stay within this size, and shuffled beyond it.
+BROADCAST_BYTES = 2**24
 
 _BYTES_PER_PATTERN = 64
-# A pattern uses the greatest width that it can fill. Only bare wildcards are left with 0.
-_GRAM_WIDTHS = (0, 1, 2, 4, 8)
+# A pattern uses the greatest width that it can fill.
+_GRAM_WIDTHS = (1, 2, 4, 8)
 # Any gram of a pattern is a correct anchor. The rarest of this many is selective enough.
 _ANCHOR_CHOICES = 64
 
 
-def matches(asked: DataFrame, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Each distinct, lower-case ``pattern`` in ``asked`` with each row that has a fitting field.
-
-    The empty pattern matches every row, even one whose ``fields`` are all null.
-    """
-    options = materialize(_anchor_options(asked.select("pattern").distinct()))
-    size = F.sum(F.octet_length("pattern") + _BYTES_PER_PATTERN)
-    widths, total_bytes = options.agg(F.collect_set("width"), size).first()
-    # The optimizer takes the grams to be no larger than their rows, so it must not choose.
-    strategy = "broadcast" if (total_bytes or 0) <= BROADCAST_BYTES else "merge"
-
-    lowered = {f"_lower_{field}": F.lower(field) for field in fields}
-    row_grams = _grams(rows.withColumns(lowered), list(lowered), widths or [0])
-    anchors = materialize(_rarest_anchors(options, row_grams, strategy)).hint(strategy)
-
-    pattern, regex, anchor = F.col("pattern"), F.col("regex"), F.col("anchor")
-    fits = (
-        F.when(regex.isNull(), F.contains(field, pattern)).otherwise(F.regexp_like(field, regex))
-        for field in lowered
-    )
-    # An equality would become a second join key, and a single integer key is much faster.
-    is_anchor = F.col("gram").between(anchor, anchor)
-    earlier_text = F.substring("_text", F.lit(1), F.col("_start") + F.col("_width") - 2)
-    is_first = (F.col("_start") == 1) | ~F.contains(earlier_text, anchor)
-    return (
-        row_grams.join(anchors, "gram_hash")
-        .where(is_anchor & is_first & reduce(or_, fits, pattern == ""))
-        .select("pattern", *rows.columns)
-    )
+def pattern_of(search_text: Column) -> Column:
+    """A search text in lower case. Bare wildcards that mean the same are spelled the same."""
+    text = F.coalesce(F.lower(search_text), F.lit(""))
+    one_each = F.replace(text, F.lit("%"))
+    return F.when(~text.rlike(r"\A[%_]+\z"), text).when(one_each == "", "%").otherwise(one_each)
 
 
-def _grams(rows: DataFrame, fields: Sequence[str], widths: list[int]) -> DataFrame:
-    """One row per ``gram``: each run of ``_width`` bytes in ``_text``, with its ``_start``.
+class Matcher:
+    """Matches the distinct values of ``pattern`` in ``asked`` with the ``fields`` of ``rows``.
 
-    Bytes serve as well as characters here, and are cut out without scanning the text up to them.
+    A match has the ``pattern``, its ``anchor``, the row's unique ``id`` and its integer columns
+    ``region``. The empty pattern matches every row, even one whose fields are all null.
     """
-    width = F.col("_width")
-    last_start = F.when(width == 0, 1).otherwise(F.length("_text") - width + 1)
-    return (
-        rows.withColumn("_text", F.concat_ws("\n", *fields).cast("binary"))
-        .withColumn("_width", F.explode(F.lit(widths)))
-        .withColumn("_start", F.explode(F.when(last_start > 0, F.sequence(F.lit(1), last_start))))
-        .withColumn("gram", F.substring("_text", F.col("_start"), width))
-        .withColumn("gram_hash", F.xxhash64("gram"))
-    )
-
 
-def _anchor_options(distinct: DataFrame) -> DataFrame:
-    """Each ``pattern`` with ``grams`` that could anchor it, all of one ``width``."""
-    width = F.col("width")
+    def __init__(
+        self, asked: DataFrame, rows: DataFrame, fields: Sequence[str], region: Sequence[str] = ()
+    ):
+        self._fields, self._region, self._keys = fields, list(region), ["id", *region]
+        self._rows = rows.select(*self._keys, *(F.lower(field).alias(field) for field in fields))
+        options = materialize(_anchor_options(asked.select("pattern").distinct()))
+        size = F.octet_length("pattern") + 8 * F.size("grams") + _BYTES_PER_PATTERN
+        bare_length = F.when(F.col("width").isNull(), _least_length(F.col("pattern")))
+        widths, self._bare_lengths, total_bytes = options.agg(
+            F.collect_set("width"), F.collect_set(bare_length), F.sum(size)
+        ).first()
+        self._broadcast = (total_bytes or 0) <= BROADCAST_BYTES
+        self._choices = options.select("pattern", F.explode("grams").alias("anchor"))
+        wanted = self._choices.select("anchor").distinct()
+        self._index = materialize(self._join(self._grams(widths or [1]), wanted, "left_semi"))
+
+    def matches(self) -> DataFrame:
+        """All matches."""
+        usage = self._index.groupBy("anchor").count()
+        rarity = F.struct(F.coalesce("count", F.lit(0)), "anchor")
+        anchors = (
+            join_summary(self._choices, usage, "anchor", "left")
+            .groupBy("pattern")
+            .agg(F.min(rarity)["anchor"].alias("anchor"))
+        )
+        return self._tested(self._join(self._index, _with_regex(anchors))).union(self._bare())
+
+    def matches_in(self, regions: DataFrame) -> DataFrame:
+        """Only the matches with a ``pattern``, ``anchor`` and region that occur in ``regions``."""
+        wanted = regions.select("pattern", "anchor", *self._region).distinct()
+        candidates = self._index.join(_with_regex(wanted), ["anchor", *self._region])
+        bare = self._bare().join(wanted, ["pattern", *self._region], "left_semi")
+        return self._tested(candidates).unionByName(bare)
+
+    def _join(self, postings: DataFrame, by_anchor: DataFrame, how: str = "inner") -> DataFrame:
+        # The optimizer takes the grams to be no larger than their rows, so it must not choose.
+        if self._broadcast:
+            return postings.join(F.broadcast(by_anchor), "anchor", how)
+        return spread_join(postings, by_anchor, "anchor", how)
+
+    def _grams(self, widths: list[int]) -> DataFrame:
+        """Each row's keys with the hash of each of its distinct grams.
+
+        Bytes serve as well as characters here, and are cut out without scanning up to them.
+        """
+        text = F.concat_ws("\n", *self._fields).cast("binary").alias("text")
+        hashes = F.array_distinct(_gram_hashes(F.col("text"), F.col("width")))
+        sized = self._rows.select(*self._keys, text).withColumn("width", F.explode(F.lit(widths)))
+        return sized.select(*self._keys, F.explode(hashes).alias("anchor"))
+
+    def _tested(self, candidates: DataFrame) -> DataFrame:
+        pattern, regex = F.col("pattern"), F.col("regex")
+        fits = (
+            F.when(regex.isNull(), F.contains(field, pattern)).otherwise(F.regexp_like(field, regex))
+            for field in self._fields
+        )
+        with_text = candidates.join(self._rows.drop(*self._region), "id")
+        return with_text.where(reduce(or_, fits)).select("pattern", "anchor", *self._keys)
+
+    def _bare(self) -> DataFrame:
+        least = F.col("least")
+        longest = F.greatest(F.lit(-1), *map(F.length, self._fields))
+        pattern = F.when(least == 0, "%").otherwise(F.repeat(F.lit("_"), least)).alias("pattern")
+        return (
+            self._rows.where(F.lit(bool(self._bare_lengths)))
+            .withColumn("least", F.explode(F.lit(self._bare_lengths).cast("array<int>")))
+            .where(longest >= least)
+            .select(pattern, F.lit(None).cast("bigint").alias("anchor"), *self._keys)
+        )
+
+
+def _least_length(bare: Column) -> Column:
+    """The characters that a field must have for bare wildcards; -1 if it may even be null."""
+    return F.when(bare == "", -1).when(bare == "%", 0).otherwise(F.length(bare))
+
+
+def _gram_hashes(text: Column, width: Column) -> Column:
+    starts = F.when(F.length(text) >= width, F.sequence(F.lit(1), F.length(text) - width + 1))
+    return F.transform(starts, lambda start: F.xxhash64(F.substring(text, start, width)))
 
-    def grams_of(run: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.length(run) - width + 1)
-        return F.transform(starts, lambda start: F.substring(run, start, width))
 
-    runs = F.array_append(patterns.literal_runs(F.col("pattern")), "").cast("array<binary>")
+def _anchor_options(distinct: DataFrame) -> DataFrame:
+    """Each ``pattern`` with the hashes of ``grams`` that could anchor it, all of one ``width``."""
+    width, runs = F.col("width"), patterns.literal_runs(F.col("pattern")).cast("array<binary>")
     fillable = (F.when(F.col("longest") >= choice, choice) for choice in _GRAM_WIDTHS)
-    grams = F.flatten(F.transform(F.filter("runs", lambda run: F.length(run) >= width), grams_of))
+    long_enough = F.filter("runs", lambda run: F.length(run) >= width)
+    grams = F.flatten(F.transform(long_enough, lambda run: _gram_hashes(run, width)))
     return (
         distinct.withColumn("runs", runs)
         .withColumn("longest", F.array_max(F.transform("runs", F.length)))
@@ -92,17 +139,7 @@ def _anchor_options(distinct: DataFrame) -> DataFrame:
     )
 
 
-def _rarest_anchors(options: DataFrame, row_grams: DataFrame, strategy: str) -> DataFrame:
-    """Each pattern with its ``regex``, its rarest gram as ``anchor``, and that gram's hash."""
-    choices = options.select("pattern", F.explode("grams").alias("anchor"))
-    choices = choices.withColumn("gram_hash", F.xxhash64("anchor"))
-    wanted = choices.select("gram_hash").distinct().hint(strategy)
-    usage = row_grams.join(wanted, "gram_hash", "left_semi").groupBy("gram_hash").count()
+def _with_regex(rows: DataFrame) -> DataFrame:
+    """Add the ``regex`` of each ``pattern`` that a substring test cannot decide."""
     pattern = F.col("pattern")
-    return (
-        join_summary(choices, usage, "gram_hash", "left")
-        .groupBy("pattern")
-        .agg(F.min_by("anchor", F.coalesce("count", F.lit(0))).alias("anchor"))
-        .withColumn("gram_hash", F.xxhash64("anchor"))
-        .withColumn("regex", F.when(~patterns.is_plain(pattern), patterns.to_regex(pattern)))
-    )
+    return rows.withColumn("regex", F.when(~patterns.is_plain(pattern), patterns.to_regex(pattern)))

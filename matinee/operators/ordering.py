@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.execution import materialize
@@ -38,13 +38,27 @@ def top_rows(rows: DataFrame, order: Order, limit: int, name: str) -> DataFrame:
 def top_rows_per_key(rows: DataFrame, key: str, order: Order, limit: int, name: str) -> DataFrame:
     """Each key's first ``limit`` rows in ``order``, ranked from 1 in the column ``name``.
 
-    Spark applies a limit of up to ``spark.sql.optimizer.windowGroupLimitThreshold`` before the
-    shuffle as well, so a hot key sends only that many rows per input partition.
+    A hot key is never ranked in one task. Spark applies a small limit before the shuffle as well.
+    For a larger one, each key's rows are first dealt into lanes, and only the lanes' best meet.
     """
+    if limit > early_limit(rows.sparkSession):
+        lane = F.expr(lane_of(rows.sparkSession, *(f"`{column}`" for column in rows.columns)))
+        in_lane = F.row_number().over(Window.partitionBy(key, lane).orderBy(*order))
+        rows = rows.withColumn(name, in_lane).where(F.col(name) <= limit)
     rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return rows.withColumn(name, rank).where(F.col(name) <= limit)
 
 
+def early_limit(spark: SparkSession) -> int:
+    """The greatest bound on a row number that Spark applies before shuffling the rows."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
+def lane_of(spark: SparkSession, *columns: str) -> str:
+    """SQL that deals rows evenly, by some of their ``columns``, into one lane per partition."""
+    return f"pmod(hash({', '.join(columns)}), {spark.conf.get('spark.sql.shuffle.partitions')})"
+
+
 def slice_by(rows: DataFrame, order: Order, slices: int | None = None) -> DataFrame:
     """Cut ``rows`` into evenly sized ranges of a unique ``order``.
 

@@ -12,7 +12,7 @@ from matinee.execution import materialize
 from matinee.functions import patterns
 from matinee.operators.blocks import block_count
 from matinee.operators.joins import join_summary
-from matinee.operators.matching import matches
+from matinee.operators.matching import Matcher, pattern_of
 from matinee.operators.ordering import PLACE, SLICE, slice_by, top_rows_per_key
 
 PAGE_SIZE = 20
@@ -24,7 +24,8 @@ ACCOUNT_FIELDS = ("username", "email")
 # Rows per task: matching a row takes far longer than reading it.
 _SLICE_ROWS = (2_000, 1_000_000)
 _PAGE = ["pattern", "skip", "per_page"]
-_CHUNK = ["pattern", SLICE, "chunk"]
+_REGION = [SLICE, "chunk"]
+_CHUNK = ["pattern", *_REGION]
 
 
 class Page(NamedTuple):
@@ -62,7 +63,8 @@ def first_matches(
     ``request_id``, ``position`` and the columns of ``rows``.
     """
     asked = requests.select("request_id", _pattern()).where(F.col("pattern") != "")
-    best = top_rows_per_key(matches(asked, rows, fields), "pattern", ["id"], limit, "position")
+    found = Matcher(asked, rows, fields).matches().select("pattern", "id")
+    best = top_rows_per_key(found, "pattern", ["id"], limit, "position").join(rows, "id")
     return join_summary(asked, best, "pattern").select("request_id", "position", *rows.columns)
 
 
@@ -75,8 +77,9 @@ def paged_matches(
     matches all rows. The result has ``request_id``, ``position``, the columns of ``rows``,
     ``total`` and ``pages``. An empty page is one row at position 0 that carries only the totals.
 
-    A text may match the whole table, so its matches are never ranked in one place. They are
-    listed per chunk of ``chunk_rows`` neighbouring rows, and the chunk sizes locate each page.
+    A text may match the whole table, so its matches are neither stored nor ranked in one place.
+    They are counted per chunk of ``chunk_rows`` neighbouring rows. The counts locate each page, and
+    only the chunks that a page touches are matched again for their ids.
     """
     per_page = F.when(F.col("per_page") >= 1, F.col("per_page")).otherwise(PAGE_SIZE).cast("bigint")
     skip = (F.greatest("page", F.lit(1)) - 1) * per_page
@@ -85,16 +88,16 @@ def paged_matches(
     )
 
     slices = block_count(rows.sparkSession, rows.count(), _SLICE_ROWS)
-    chunks = materialize(
-        matches(asked, slice_by(rows.select("id", *fields), ["id"], slices), fields)
-        .groupBy("pattern", SLICE, F.expr(f"{PLACE} DIV {chunk_rows}").alias("chunk"))
-        .agg(F.sort_array(F.collect_list("id")).alias("ids"), F.count("*").alias("size"))
-    )
+    numbered = slice_by(rows.select("id", *fields), ["id"], slices)
+    chunked = numbered.withColumn("chunk", F.expr(f"{PLACE} DIV {chunk_rows}"))
+    matcher = Matcher(asked, chunked, fields, _REGION)
+    sizes = matcher.matches().groupBy(*_CHUNK, "anchor").agg(F.count("*").alias("size"))
+    chunks = materialize(sizes)
     totals = chunks.groupBy("pattern").agg(F.sum("size").alias("total"))
     pages = join_summary(asked.select(_PAGE).distinct(), totals, "pattern", "left").fillna(
         {"total": 0}
     )
-    entries = _page_entries(pages, chunks, chunk_rows).join(rows, "id")
+    entries = _page_entries(pages, chunks, matcher, chunk_rows).join(rows, "id")
     return join_summary(asked, pages.join(entries, _PAGE, "left"), _PAGE).select(
         "request_id",
         F.coalesce("position", F.lit(0)).alias("position"),
@@ -105,10 +108,12 @@ def paged_matches(
 
 
 def _pattern() -> Column:
-    return F.coalesce(F.lower("search_text"), F.lit("")).alias("pattern")
+    return pattern_of(F.col("search_text")).alias("pattern")
 
 
-def _page_entries(pages: DataFrame, chunks: DataFrame, chunk_rows: int) -> DataFrame:
+def _page_entries(
+    pages: DataFrame, chunks: DataFrame, matcher: Matcher, chunk_rows: int
+) -> DataFrame:
     """The ``position`` and ``id`` of every match on each page.
 
     Pages and chunks are both ranges in a pattern's list of matches. They meet in an equi-join on
@@ -126,22 +131,20 @@ def _page_entries(pages: DataFrame, chunks: DataFrame, chunk_rows: int) -> DataF
     overlap_start, overlap_end = F.greatest(skip, before), F.least(page_end, before + size)
 
     in_id_order = Window.partitionBy("pattern").orderBy(SLICE, "chunk")
-    chunk_ranges = (
-        chunks.drop("ids")
-        .withColumn("before", F.sum("size").over(in_id_order) - size)
-        .withColumn("stretch", stretches(before, before + size))
-    )
-    overlaps = (
+    placed = chunks.withColumn("before", F.sum("size").over(in_id_order) - size)
+    chunk_ranges = placed.withColumn("stretch", stretches(before, before + size))
+    overlaps = materialize(
         pages.where(skip < page_end)
         .withColumn("stretch", stretches(skip, page_end))
         .join(chunk_ranges, ["pattern", "stretch"])
         .where((overlap_start < overlap_end) & (stretch(overlap_start) == F.col("stretch")))
     )
+    listed = matcher.matches_in(overlaps).groupBy(_CHUNK)
     ids = F.slice(
         "ids", (overlap_start - before + 1).cast("int"), (overlap_end - overlap_start).cast("int")
     )
     return (
-        overlaps.join(chunks.drop("size"), _CHUNK)
+        join_summary(overlaps, listed.agg(F.sort_array(F.collect_list("id")).alias("ids")), _CHUNK)
         .select(*_PAGE, overlap_start.alias("start"), F.posexplode(ids).alias("index", "id"))
         .select(*_PAGE, F.expr("INT(start - skip + index + 1)").alias("position"), "id")
     )

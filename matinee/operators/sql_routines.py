@@ -1,8 +1,9 @@
 """A view and two table functions that let analysts query the event log from SQL."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators import analytics
+from matinee.operators.ordering import early_limit, lane_of
 from matinee.tables import USER_EVENTS
 
 
@@ -18,11 +19,13 @@ def register_event_routines(events: DataFrame) -> None:
     analytics.event_type_stats(events).createOrReplaceTempView("user_events_stats")
     routines = [
         _newest_events_routine(
+            events.sparkSession,
             f"get_recent_events(max_rows INT DEFAULT {analytics.TOP_LIMIT})",
             columns=analytics.PUBLIC_EVENT_COLUMNS,
             time="processed_at",
         ),
         _newest_events_routine(
+            events.sparkSession,
             f"get_user_events(wanted_user BIGINT, max_rows INT DEFAULT {analytics.HISTORY_LIMIT})",
             columns=analytics.HISTORY_COLUMNS,
             time="event_timestamp",
@@ -34,17 +37,26 @@ def register_event_routines(events: DataFrame) -> None:
 
 
 def _newest_events_routine(
-    signature: str, columns: list[str], time: str, condition: str = "TRUE"
+    spark: SparkSession, signature: str, columns: list[str], time: str, condition: str = "TRUE"
 ) -> str:
-    # LIMIT cannot take a parameter, but a bound on the row number is planned as the same top-k.
+    """``LIMIT`` cannot take a parameter, but a small bound on the row number is the same top-k.
+
+    A larger bound would sort all events in one task, so they are first cut down in lanes. The
+    optimizer drops that step from calls that do not need it.
+    """
+    newest = f"ORDER BY {time} DESC, id DESC"
     return f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {signature}
         RETURNS TABLE ({", ".join(f"{name} {USER_EVENTS.types[name]}" for name in columns)})
         RETURN SELECT {", ".join(columns)}
         FROM (
-            SELECT *, row_number() OVER (ORDER BY {time} DESC, id DESC) AS place
-            FROM event_log
-            WHERE {condition}
+            SELECT *, row_number() OVER ({newest}) AS place
+            FROM (
+                SELECT *, row_number() OVER (PARTITION BY {lane_of(spark, "id")} {newest}) AS in_lane
+                FROM event_log
+                WHERE {condition}
+            )
+            WHERE max_rows <= {early_limit(spark)} OR in_lane <= max_rows
         )
         WHERE place <= max_rows
     """
