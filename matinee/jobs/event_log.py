@@ -92,14 +92,20 @@ def rate_logged_events(warehouse: Warehouse) -> int:
     return appended
 
 
-def expire_events(warehouse: Warehouse, as_of: datetime, retention: timedelta = RETENTION) -> int:
+def expire_events(
+    warehouse: Warehouse,
+    as_of: datetime,
+    retention: timedelta = RETENTION,
+    grace: timedelta = timedelta(0),
+) -> int:
     """Delete the events that happened more than ``retention`` before ``as_of``; return how many.
 
-    What has to be rewritten is stored day by day, so later runs touch only the days they expire.
+    The log is stored day by day, so whole days drop out and only the last is rewritten. Their files
+    are deleted as far as :meth:`Warehouse.free_space` may, given ``grace``.
     """
     expired = F.col("event_timestamp") < times.instant(as_of - retention)
-    day = F.floor(F.unix_seconds("event_timestamp") / times.DAY.total_seconds())
     with warehouse.transaction(rewrite_only=True) as change:
-        removed = delete_where(change, TRACED_EVENTS, expired, regroup_by=day)
+        removed = delete_where(change, TRACED_EVENTS, expired)
+    warehouse.free_space(grace)
     logger.info("Removed %d expired events", removed)
     return removed

@@ -8,11 +8,14 @@ from matinee.execution import materialize
 from matinee.jobs.training import MOVIE_SIDE, model_in_service
 from matinee.model import neighbours
 from matinee.model.cells import centres_from_rows
-from matinee.model.recommendations import account_picks
+from matinee.model.collaborative import liked_together
+from matinee.model.recommendations import account_picks, served_movies
+from matinee.operators.accounts import identities
 from matinee.operators.catalogue import with_cards
 from matinee.operators.dashboard import DASHBOARD, dashboard_document, summarize
+from matinee.operators.joins import lookup
 from matinee.sources.warehouse import Snapshot, Warehouse
-from matinee.tables import MOVIES, USER_EVENTS, USERS, Table
+from matinee.tables import MOVIES, RATINGS, USER_EVENTS, USERS, Table
 
 ACCOUNT_CARDS = Table(
     "account_cards",
@@ -25,14 +28,21 @@ ACCOUNT_CARDS = Table(
         **{name: MOVIES.types[name] for name in MOVIES.attributes},
     },
 )
+LIKED_TOGETHER = Table(
+    "liked_together",
+    {"user_id": "bigint", "rank": "int", "movie_id": "bigint", "title": "string", "score": "bigint"},
+)
 
 
-def search_model(stored: Snapshot, probes: int | None = None) -> DataFrame:
-    """All users' hits in the model in service; none if no model is published.
+def search_model(
+    stored: Snapshot, probes: int | None = None, user_vectors: DataFrame | None = None
+) -> DataFrame:
+    """The hits of ``user_vectors``, by default of all users; none if no model is published.
 
     The search is exact unless ``probes`` is given and the model has an index.
     """
-    users, movies = model_in_service(stored)
+    all_users, movies = model_in_service(stored)
+    users = all_users if user_vectors is None else user_vectors
     if probes is None or not stored.segments(MOVIE_SIDE.centres):
         return neighbours.nearest_movies(users, movies)
     centres = centres_from_rows(stored.read(MOVIE_SIDE.centres))
@@ -52,6 +62,28 @@ def recommend_for_accounts(warehouse: Warehouse, seed: int, probes: int | None =
         return change.replace(ACCOUNT_CARDS, cards.sortWithinPartitions("account_id", "position"))
 
 
+def serve_requests(stored: Snapshot, requests: DataFrame, probes: int, seed: int) -> DataFrame:
+    """Answer known accounts' requests from the stored index, or else with random movies.
+
+    Only the identities that asked are searched for. A hit carries the ``cell`` that it was found in.
+    """
+    user_vectors, movie_vectors = model_in_service(stored)
+    asked = materialize(requests.join(identities(stored.read(USERS)), "account_id"))
+    searchable = user_vectors.limit(0) if movie_vectors.isEmpty() else user_vectors
+    asking = materialize(lookup(searchable, "user_id", asked))
+    cells = movie_vectors.select("movie_id", "cell")
+    hits = search_model(stored, probes, asking).join(cells, "movie_id")
+    return served_movies(asked, asking, hits, stored.read(MOVIES), seed)
+
+
+def recommend_liked_together(warehouse: Warehouse) -> DataFrame:
+    """Replace every user's picks by shared likes, stored in ranges of users, and return them."""
+    with warehouse.transaction() as change:
+        picks = materialize(liked_together(change.read(RATINGS), change.read(MOVIES)))
+        in_ranges = picks.repartitionByRange("user_id").sortWithinPartitions("user_id", "rank")
+        return change.replace(LIKED_TOGETHER, in_ranges)
+
+
 def publish_dashboard(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Compute the dashboard from the whole log, store it as one JSON document and return that."""
     with warehouse.transaction() as change:

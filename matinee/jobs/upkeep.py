@@ -1,6 +1,8 @@
 """Keeping large, growing tables in shape without rewriting all of them."""
 
 import math
+from collections import Counter
+from collections.abc import Iterator
 from datetime import datetime
 from itertools import accumulate
 from urllib.parse import unquote
@@ -15,12 +17,8 @@ from matinee.tables import Table
 TARGET_FILE_BYTES = 128 * 2**20
 
 
-def delete_where(change: Transaction, table: Table, condition: Column, regroup_by: Column) -> int:
-    """Delete the matching rows and return their number.
-
-    Only segments that hold such rows are rewritten. Their other rows are stored as one segment per
-    value of ``regroup_by``, so that the next deletion has less to rewrite.
-    """
+def delete_where(change: Transaction, table: Table, condition: Column) -> int:
+    """Delete the matching rows and return their number. Only their segments are rewritten."""
     if not change.segments(table):
         return 0
     files = change.read(table).where(condition).groupBy("_metadata.file_path").count()
@@ -31,7 +29,7 @@ def delete_where(change: Transaction, table: Table, condition: Column, regroup_b
     )
     if affected := _segments_of(change, table, [folder.file for folder in folders]):
         kept = change.read(table, affected).where(~condition.eqNullSafe(True))
-        change.rewrite(table, affected, kept, regroup_by)
+        change.rewrite(table, affected, kept)
     return sum(folder.rows for folder in folders)
 
 
@@ -39,6 +37,9 @@ def compact(change: Transaction, table: Table) -> int:
     """Merge the small segments that frequent appends leave behind; return how many."""
     sizes = {s: Location(change.spark, change.path(s)).size() for s in change.segments(table)}
     small = [segment for segment, size in sizes.items() if size < TARGET_FILE_BYTES]
+    if table.stored_by:
+        per_part = Counter(segment.rpartition("/")[2] for segment in small)
+        small = [segment for segment in small if per_part[segment.rpartition("/")[2]] > 1]
     if len(small) < 2:
         return 0
     # Other jobs may store more columns than ``table`` declares, so the files are asked for theirs.
@@ -50,11 +51,19 @@ def compact(change: Transaction, table: Table) -> int:
 
 def unused_folders(stored: Snapshot, written_before: datetime) -> list[str]:
     """The folders that their table no longer lists, for an operator to archive or remove."""
+
+    def unused_below(folder: str, in_use: set[str], holding: set[str]) -> Iterator[str]:
+        old_enough = set((stored.root / folder).children(written_before))
+        for name in (stored.root / folder).children():
+            if (child := f"{folder}/{name}") in holding:
+                yield from unused_below(child, in_use, holding)
+            elif child not in in_use and name in old_enough:
+                yield stored.path(child)
+
     unused = []
     for table in stored.root.children():
-        in_use = {segment.split("/")[1] for segment in stored.segments(table)}
-        written = (stored.root / table).children(written_before)
-        unused += [stored.path(f"{table}/{name}") for name in written if name not in in_use]
+        in_use = set(stored.segments(table))
+        unused += unused_below(table, in_use, {segment.rpartition("/")[0] for segment in in_use})
     return unused
 
 

@@ -75,6 +75,25 @@ def answer_requests(
     )
 
 
+def served_movies(
+    asked: DataFrame, modelled: DataFrame, hits: DataFrame, movies: DataFrame, seed: int
+) -> DataFrame:
+    """Each request's movies by ``position``, with ``title`` and ``source``.
+
+    ``asked`` has ``request_id``, ``account_id`` and the identity ``user_id``. One that is among
+    ``modelled`` gets its ``hits``; any other gets random movies, drawn anew for every request.
+    """
+    personal = join_summary(asked, listed_hits(hits, movies), "user_id")
+    unknown = asked.join(modelled, "user_id", "left_anti")
+    drawn = random_picks(unknown, "request_id", movies, FALLBACK_CARDS, seed)
+    fallback = drawn.join(asked, "request_id").withColumn("source", F.lit("random"))
+    return (
+        personal.withColumn("source", F.lit("model"))
+        .unionByName(fallback, allowMissingColumns=True)
+        .join(by_movie_id(movies, "title"), "movie_id")
+    )
+
+
 def refresh_cards(hits: DataFrame, movies: DataFrame, deleted: DataFrame) -> DataFrame:
     """Full cards for hits on ``movies``, but a stub for each ``id`` that was ``deleted`` since."""
     gone = deleted.select("id").distinct()

@@ -1,8 +1,9 @@
 """The admin dashboard as one nested document, and that document as flat rows."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
+from itertools import zip_longest
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ LABEL_LENGTH = 30
 NO_DATA_LABEL = "Chưa có dữ liệu"
 
 _CHARTS = ("event_distribution", "top_movies", "views_over_time")
-_TOTALS = ("events", "users", "movies")
 
 DASHBOARD = Table(
     "dashboard",
@@ -33,28 +33,48 @@ DASHBOARD = Table(
     },
     file_format="json",
 )
+_ROWS = Table(
+    "dashboard_rows",
+    {
+        "section": "string",
+        "position": "int",
+        "label": "string",
+        "amount": "bigint",
+        "user_id": "bigint",
+        "event_type": "string",
+        "event_time": "string",
+    },
+)
 
 
-@dataclass(frozen=True)
-class Activity:
-    """What the dashboard needs to know of the log, whether computed afresh or kept by a stream."""
+class Activity(NamedTuple):
+    """What the dashboard needs to know of the log, whether computed afresh or kept by a stream.
 
-    type_counts: DataFrame  # event_type, events
-    movie_counts: DataFrame  # movie_id, events
-    hourly_views: DataFrame  # hour_start, label, views
-    users: DataFrame  # one row per distinct user
+    A row of ``tallies`` has the ``events`` of one ``event_type``, one ``movie_id`` or one recent
+    ``hour_start``, or a number of distinct ``users``. Its other keys are null.
+    """
+
+    tallies: DataFrame
     newest: DataFrame  # events, among them each movie's RECENT_LIMIT newest
 
 
+def tally(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """The ``figures`` for each of ``keys`` on its own, in one pass over ``rows``."""
+    return rows.groupingSets([[key] for key in keys], *keys).agg(*figures)
+
+
 def summarize(events: DataFrame, as_of: datetime) -> Activity:
-    """The activity in a whole event log."""
-    return Activity(
-        type_counts=analytics.count_events(events, "event_type"),
-        movie_counts=analytics.count_events(events, "movie_id"),
-        hourly_views=analytics.hourly_views(events, as_of),
-        users=events.select("user_id").distinct(),
-        newest=events,
-    )
+    """The activity in a whole event log: one scan for all counts, and one for the newest events."""
+    hours = events.withColumn("hour_start", recent_hour("event_timestamp", as_of))
+    keys = ("event_type", "movie_id", "hour_start", "user_id")
+    users = F.isnotnull("user_id").cast("bigint")
+    tallies = tally(hours, keys, F.count("*").alias("events")).withColumn("users", users)
+    return Activity(tallies, events)
+
+
+def recent_hour(time: str, as_of: datetime) -> Column:
+    """The hour of ``time`` if that is at most 24 hours before ``as_of``, and otherwise null."""
+    return F.when(F.col(time) >= times.instant(as_of - times.DAY), times.floor_to(time, times.HOUR))
 
 
 def recent_activity(events: DataFrame, movies: DataFrame, limit: int = RECENT_LIMIT) -> DataFrame:
@@ -71,73 +91,90 @@ def recent_activity(events: DataFrame, movies: DataFrame, limit: int = RECENT_LI
 
 def top_movies_chart(movie_counts: DataFrame, movies: DataFrame) -> DataFrame:
     """One row with the chart ``top_movies``: shortened titles, the most viewed movie last."""
-    title = F.col("title")
-    shortened = F.concat(F.substring(title, 1, LABEL_LENGTH), F.lit("..."))
-    label = F.when(F.length(title) > LABEL_LENGTH, shortened).otherwise(title)
-    no_data = F.struct(F.lit([NO_DATA_LABEL]).alias("labels"), F.lit([0]).alias("data"))
-    chart = F.when(F.count("*") > 0, _chart(-F.col("rank"), label, "view_count")).otherwise(no_data)
-    return analytics.rank_movies(movie_counts, movies).agg(chart.alias("top_movies"))
+    return _most_viewed(movie_counts, movies).selectExpr(f"{_top_movies()} AS top_movies")
 
 
 def dashboard_document(activity: Activity, movies: DataFrame, as_of: datetime) -> DataFrame:
-    """The whole dashboard as one row of the ``DASHBOARD`` table."""
-    event_type = F.col("event_type")
-    entry = F.struct("user_id", "movie_title", "event_type", "timestamp")
-    parts = [
-        activity.type_counts.agg(
-            _chart(event_type, event_type, "events").alias("event_distribution")
-        ),
-        top_movies_chart(activity.movie_counts, movies),
-        activity.hourly_views.agg(
-            _chart(F.col("hour_start"), F.col("label"), "views").alias("views_over_time")
-        ),
-        activity.movie_counts.agg(
-            F.coalesce(F.sum("events"), F.lit(0)).alias("events"), F.count("*").alias("movies")
-        ),
-        activity.users.agg(F.count("*").alias("users")),
-        recent_activity(activity.newest, movies).agg(
-            _in_order(F.col("position"), entry).alias("recent_events")
+    """The whole dashboard as one row of the ``DASHBOARD`` table.
+
+    The tallies and the two top lists are stacked, and a single aggregate picks each chart's rows.
+    """
+    # Were the join's null filter pushed below the tally, its shuffle could not serve both readers.
+    movie_counts = activity.tallies.selectExpr("IF(events > 0, movie_id, NULL) AS movie_id", "events")
+    recent = (
+        activity.newest.join(by_movie_id(movies, "title"), "movie_id")
+        .orderBy(*analytics.newest_first())
+        .limit(RECENT_LIMIT)
+        .withColumn("timestamp", times.second_text("event_timestamp"))
+        .selectExpr(
+            "struct(event_timestamp, id, struct(user_id, title, event_type, timestamp) AS entry)"
+            " AS recent"
+        )
+    )
+    parts = {
+        "event_distribution": _chart("event_type", "event_type", "events"),
+        "top_movies": _top_movies(),
+        "views_over_time": _chart("hour_start", "hour_label", "events"),
+        "totals": (
+            "struct(ifnull(sum(IF(movie_id IS NULL, 0, events)), 0), ifnull(sum(users), 0),"
+            " count(movie_id))"
         ),
-    ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    merged = stacked.agg(*(F.first(name, ignorenulls=True).alias(name) for name in stacked.columns))
-    stamp = times.iso_text(times.instant(as_of))
-    return DASHBOARD.conform(merged.withColumns({"totals": F.struct(*_TOTALS), "timestamp": stamp}))
+        "recent_events": "sort_array(collect_list(recent), false).entry",
+    }
+    document = (
+        activity.tallies.withColumn("hour_label", times.clock_text("hour_start"))
+        .unionByName(_most_viewed(movie_counts, movies), allowMissingColumns=True)
+        .unionByName(recent, allowMissingColumns=True)
+        .selectExpr(*(f"{aggregate} AS {name}" for name, aggregate in parts.items()))
+    )
+    return DASHBOARD.conform(document.withColumn("timestamp", times.iso_text(times.instant(as_of))))
 
 
 def chart_rows(document: DataFrame, chart: str) -> DataFrame:
     """One chart of a document as ``position``, ``label`` and ``amount``."""
-    labels, amounts = F.col(chart)["labels"].alias("label"), F.col(chart)["data"].alias("amount")
-    return _numbered_entries(document, F.arrays_zip(labels, amounts))
+    entries = f"posexplode({chart}.labels) AS (index, label)"
+    exploded = document.selectExpr(entries, f"{chart}.data AS data")
+    return exploded.selectExpr("index + 1 AS position", "label", "data[index] AS amount")
 
 
 def dashboard_rows(document: DataFrame) -> DataFrame:
     """A document as one row per section and position, for tools that want a flat table."""
-    amounts = F.array(*(F.col("totals")[name] for name in _TOTALS))
-    charts = document.withColumn(
-        "totals", F.struct(F.lit(list(_TOTALS)).alias("labels"), amounts.alias("data"))
-    )
-    sections = {name: chart_rows(charts, name) for name in (*_CHARTS, "totals")}
-    sections["recent_events"] = _numbered_entries(
-        document, F.col("recent_events")
-    ).withColumnsRenamed({"movie_title": "label", "timestamp": "event_time"})
-    return reduce(
-        lambda a, b: a.unionByName(b, allowMissingColumns=True),
-        (rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items()),
-    )
-
 
-def _in_order(order: Column, value: Column) -> Column:
-    entries = F.collect_list(F.struct(order.alias("order"), value.alias("value")))
-    return F.sort_array(entries)["value"]
+    def section(name: str, entries: str, *values: str) -> str:
+        padded = zip_longest(_ROWS.types.items(), (f"'{name}'", "n + 1", *values), fillvalue="NULL")
+        fields = ", ".join(f"CAST({value} AS {kind}) AS {column}" for (column, kind), value in padded)
+        return f"transform({entries}, (entry, n) -> struct({fields}))"
+
+    totals = "array(totals.events, totals.users, totals.movies)[n]"
+    event = ("entry.movie_title", "NULL", "entry.user_id", "entry.event_type", "entry.timestamp")
+    sections = [
+        *(section(chart, f"{chart}.labels", "entry", f"{chart}.data[n]") for chart in _CHARTS),
+        section("totals", "array('events', 'users', 'movies')", "entry", totals),
+        section("recent_events", "recent_events", *event),
+    ]
+    return document.selectExpr(f"inline(concat({', '.join(sections)}))")
+
+
+def _most_viewed(movie_counts: DataFrame, movies: DataFrame) -> DataFrame:
+    """The top catalogue movies, each with its ``standing``, its ``short_title`` and its ``views``."""
+    shortened = f"IF(length(title) > {LABEL_LENGTH}, left(title, {LABEL_LENGTH}) || '...', title)"
+    return (
+        movie_counts.join(by_movie_id(movies, "title"), "movie_id")
+        .orderBy(F.desc("events"), "movie_id")
+        .limit(analytics.TOP_LIMIT)
+        .selectExpr(
+            "struct(events, ~movie_id) AS standing", f"{shortened} AS short_title", "events AS views"
+        )
+    )
 
 
-def _chart(order: Column, label: Column, amount: str) -> Column:
-    return F.struct(
-        _in_order(order, label).alias("labels"), _in_order(order, F.col(amount)).alias("data")
-    )
+def _top_movies() -> str:
+    no_data = f"named_struct('labels', array('{NO_DATA_LABEL}'), 'data', array(0L))"
+    return f"IF(count(standing) > 0, {_chart('standing', 'short_title', 'views')}, {no_data})"
 
 
-def _numbered_entries(document: DataFrame, entries: Column) -> DataFrame:
-    exploded = document.select(F.posexplode(entries).alias("index", "entry"))
-    return exploded.select((F.col("index") + 1).alias("position"), "entry.*")
+def _chart(order: str, label: str, amount: str) -> str:
+    """An aggregate of the rows that have an ``order``, as parallel ``labels`` and ``data``."""
+    entry = f"struct({order} AS place, {label} AS label, {amount} AS amount)"
+    entries = f"sort_array(collect_list(IF({order} IS NULL, NULL, {entry})))"
+    return f"named_struct('labels', {entries}.label, 'data', {entries}.amount)"

@@ -22,6 +22,12 @@ def implicit_ratings(
     return actions.where(event_type.isin(*scores)).withColumn("rating", rating).drop("event_type")
 
 
+def message_ratings(decoded: DataFrame) -> DataFrame:
+    """The implicit ratings in decoded messages. A time that cannot be stored becomes null."""
+    epoch = F.col("timestamp")
+    return implicit_ratings(decoded.withColumn("timestamp", F.when(is_epoch_second(epoch), epoch)))
+
+
 def trainable(ratings: DataFrame) -> DataFrame:
     """The ratings that a model can learn from: both ids present and a finite value."""
     has_ids = F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()

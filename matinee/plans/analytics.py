@@ -70,9 +70,11 @@ def events_last_hour(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     return analytics.events_since(_events(spark, data_dir), as_of)
 
 
-def trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten catalogue movies with the most events."""
-    return analytics.trending_movies(*read_tables(spark, data_dir, USER_EVENTS, MOVIES))
+def trending_movies(
+    spark: SparkSession, data_dir: str, limit: int = analytics.TOP_LIMIT
+) -> DataFrame:
+    """Rank the catalogue movies with the most events, by default the top ten."""
+    return analytics.trending_movies(*read_tables(spark, data_dir, USER_EVENTS, MOVIES), limit)
 
 
 def top_movies_chart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,11 @@ def recommend_for_accounts(spark: SparkSession, data_dir: str, seed: int = SEED)
     return serving.recommend_for_accounts(warehouse, seed)
 
 
+def collaborative_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return each user's 20 unrated movies that are most liked together with theirs."""
+    return serving.recommend_liked_together(warehouse_with(spark, data_dir, RATINGS, MOVIES))
+
+
 def refresh_recommendation_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn hits into full cards after the pending deletions, with a stub for each gone movie."""
     movies, edit_requests = read_tables(spark, data_dir, MOVIES, EDIT_REQUESTS)

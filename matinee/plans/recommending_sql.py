@@ -89,3 +89,28 @@ FROM (
     FROM (SELECT id AS account_id, nullif(dataset_user_id, 0) AS identity FROM users)
 )
 """
+
+COLLABORATIVE_RECOMMENDATIONS = f"""
+WITH likes AS (
+    SELECT user_id, movie_id, count(*) OVER (PARTITION BY movie_id) AS fans
+    FROM (
+        SELECT DISTINCT user_id, movie_id FROM {TRAINABLE_RATINGS}
+        WHERE rating >= 4 AND movie_id IN (SELECT id FROM movies)
+    )
+), similarities AS (
+    SELECT a.movie_id, b.movie_id AS other_id,
+        count(*) * 1000000 // (a.fans + b.fans - count(*)) AS similarity
+    FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+    GROUP BY a.movie_id, b.movie_id, a.fans, b.fans
+), neighbours AS (
+    FROM similarities WHERE similarity > 0
+    QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, other_id) <= 20
+), scores AS (
+    SELECT user_id, other_id AS movie_id, sum(similarity)::BIGINT AS score
+    FROM likes JOIN neighbours USING (movie_id) GROUP BY user_id, other_id
+)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id)::INT AS rank,
+    movie_id, title, score
+FROM scores ANTI JOIN ratings USING (user_id, movie_id) JOIN movies ON movies.id = movie_id
+QUALIFY rank <= 20
+"""

@@ -1,5 +1,8 @@
 """What the plans in :mod:`matinee.plans.storage` return, in DuckDB SQL."""
 
+from matinee.plans.importing_sql import IMPORT_MOVIES, IMPORT_RATINGS, IMPORT_USERS
+from matinee.plans.streams_sql import STREAM_IMPLICIT_RATINGS
+
 EXPORT_EVENTS_CSV = "SELECT * FROM user_events"
 
 BACKUP_RESTORE_EVENTS = "SELECT * FROM user_events"
@@ -13,5 +16,16 @@ SELECT user_id, movie_id, rating FROM ratings
 WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL
 """
 
+IMPORT_TO_DATABASE = f"""
+SELECT 'users' AS table_name, * FROM ({IMPORT_USERS})
+UNION ALL BY NAME SELECT 'movies' AS table_name, * FROM ({IMPORT_MOVIES})
+UNION ALL BY NAME SELECT 'ratings' AS table_name, * FROM ({IMPORT_RATINGS})
+"""
+
+# The columns of stream_ratings_to_database that the database does not fill.
+RATINGS_SENT_TO_DATABASE = f"""
+SELECT user_id, movie_id, rating, timestamp FROM ({STREAM_IMPLICIT_RATINGS})
+"""
+
 # The columns of append_events_to_database that the database does not fill.
 EVENTS_SENT_TO_DATABASE = "SELECT * EXCLUDE (id, created_at) FROM user_events"

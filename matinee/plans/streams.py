@@ -20,6 +20,7 @@ from matinee.plans.common import (
     delivered_lines,
     new_topic,
     new_warehouse,
+    read_tables,
     warehouse_with,
 )
 from matinee.sources.parquet import batches_needed, read_table, stream_table
@@ -78,7 +79,7 @@ def stream_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 def stream_hourly_views(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Keep the hourly event counts current, however late the events come."""
     job = partial(monitors.track_hourly_views, clock=lambda: as_of)
-    return _caught_up(spark, data_dir, USER_EVENTS, job).read(monitors.HOURLY_VIEWS)
+    return monitors.read_hourly_views(_caught_up(spark, data_dir, USER_EVENTS, job).snapshot())
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_processing_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each minute's ingest throughput and mean delay current."""
     warehouse = _caught_up(spark, data_dir, USER_EVENTS, monitors.track_processing_rate)
-    return warehouse.read(monitors.PROCESSING_RATE)
+    return monitors.read_processing_rate(warehouse.snapshot())
 
 
 def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +130,16 @@ def stream_recommendation_requests(spark: SparkSession, data_dir: str) -> DataFr
     return warehouse.read(requests.RECOMMENDATION_ANSWERS)
 
 
+def serve_requests_from_index(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Publish the model with its index, answer requests from that as they come, and return all."""
+    warehouse = warehouse_with(spark, data_dir, USERS, MOVIES)
+    vectors = read_tables(spark, data_dir, USER_EMBEDDINGS, MOVIE_EMBEDDINGS)
+    training.publish_model(warehouse, *vectors)
+    arriving = stream_table(spark, data_dir, WEB_REQUESTS)
+    finish(requests.serve_from_index(arriving, warehouse, seed=seed))
+    return warehouse.read(requests.SERVED_MOVIES)
+
+
 def actions_to_log_and_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry clicks and watches through a topic into the log and the ratings, and compare both."""
     topic = new_topic(spark)

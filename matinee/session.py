@@ -17,6 +17,8 @@ SQL_DEFAULTS = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Unlike the default encoding, this one has statistics that time filters can skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Listing a month or two of daily folders takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # The state of exact distinct counts outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

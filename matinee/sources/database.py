@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from matinee.execution import scratch_folder
 from matinee.sources.filesystem import Location
+from matinee.tables import Table
 
 _SETTINGS = "spark.matinee.database"
 URL_SETTING = f"{_SETTINGS}.url"
 
-SQL_TYPES = {
+_SQL_TYPES = {
     "int": "INTEGER",
     "bigint": "BIGINT",
     "double": "DOUBLE PRECISION",
@@ -24,6 +25,7 @@ SQL_TYPES = {
     "timestamp": "TIMESTAMP",
 }
 
+_BATCH_COLUMNS = {"batch": "VARCHAR(100) PRIMARY KEY", "rows": "BIGINT NOT NULL"}
 _ROWS_PER_TRIP = 10_000
 # Settings for throwaway Derby databases. With row locks, concurrent writers are ten times slower.
 _EMBEDDED_SETTINGS = {
@@ -67,10 +69,27 @@ class Database:
         place = path if scheme == "file" else f"memory:{uuid.uuid4().hex}"
         return cls(spark, f"jdbc:derby:{place};create=true")
 
-    @property
-    def stores_nan(self) -> bool:
-        """Whether its floating-point columns take NaN and the infinities."""
-        return not self.url.startswith("jdbc:derby:")
+    def create(self, table: Table, name: str | None = None) -> None:
+        """Create ``table`` with its keys, length limits and defaults, unless it exists.
+
+        Beside it, ``<name>_batches`` records what :meth:`append_once` has added.
+        """
+        # Derby measures text in UTF-16 units, of which a character may take two.
+        units = 2 if self.url.startswith("jdbc:derby:") else 1
+
+        def definition(column: str) -> str:
+            limit = table.max_lengths.get(column)
+            clauses = (
+                f"VARCHAR({limit * units})" if limit else _SQL_TYPES[table.types[column]],
+                table.database_defaults.get(column),
+                column in table.required and "NOT NULL",
+                column in table.unique and ("PRIMARY KEY" if column == "id" else "UNIQUE"),
+            )
+            return " ".join(filter(None, clauses))
+
+        with self.transaction() as session:
+            session.create_table(name or table.name, {c: definition(c) for c in table.columns})
+            session.create_table(f"{name or table.name}_batches", _BATCH_COLUMNS)
 
     def scan(self, table: str, key: str = "id") -> DataFrame:
         """Read a table in parallel ranges of an integer ``key``.
@@ -91,7 +110,7 @@ class Database:
         Spark's tasks commit one by one, and a repeated task writes its rows again. So they fill a
         staging table, from which one transaction moves each row once and runs ``along_with``.
         """
-        types = {name: SQL_TYPES[kind] for name, kind in rows.dtypes}
+        types = {name: _SQL_TYPES[kind] for name, kind in rows.dtypes}
         # Spark cannot send a null text to Derby, so a stand-in makes the trip.
         null_text = uuid.uuid4().hex
         sent = rows.fillna(null_text).withColumn("staged_as", F.monotonically_increasing_id())
@@ -111,6 +130,21 @@ class Database:
                 for statement in along_with:
                     session.execute(statement)
 
+    def append_once(
+        self, table: str, rows: DataFrame, batch: str, along_with: Sequence[str] = ()
+    ) -> int:
+        """Append ``rows`` unless a ``batch`` of this name was; return how many were added.
+
+        The rows and the batch's name commit together, so a rerun after any failure is harmless.
+        """
+        batches, name = quoted(f"{table}_batches"), "'" + batch.replace("'", "''") + "'"
+        with self.transaction() as session:
+            [done] = session.first_row(f'SELECT COUNT(*) FROM {batches} WHERE "batch" = {name}')
+        if done or not (size := rows.count()):
+            return 0
+        self.append(table, rows, [f"INSERT INTO {batches} VALUES ({name}, {size})", *along_with])
+        return size
+
     @contextmanager
     def transaction(self) -> Iterator[DatabaseSession]:
         """Run statements that commit together, unless the block raises."""

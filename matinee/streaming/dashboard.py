@@ -1,34 +1,34 @@
 """Keeping the admin dashboard exact without reading the log again.
 
-Each batch is merged into four summaries. The catalogue is joined only when the document is made,
-so a deleted movie leaves the charts and the next ones move up.
+A batch writes one piece of summary, about as large as itself, and then the document. The summary
+holds a few rows per movie and one per second of the last day, however long the job has run.
+Spark's state remembers the users, and reports only the new ones. The catalogue is joined when the
+document is made, so a deleted movie leaves the charts and the next ones move up.
 """
 
-from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matinee.execution import materialize, side_by_side
 from matinee.functions import times
+from matinee.operators import dashboard
 from matinee.operators.analytics import HISTORY_COLUMNS, newest_first
-from matinee.operators.blocks import block_of
-from matinee.operators.dashboard import DASHBOARD, RECENT_LIMIT, Activity, dashboard_document
-from matinee.operators.joins import join_summary
+from matinee.operators.dashboard import DASHBOARD, RECENT_LIMIT
 from matinee.operators.ordering import top_rows_per_key
 from matinee.sources.warehouse import Transaction, Warehouse
-from matinee.streaming.monitors import VIEW_COUNTS, fold_view_counts, view_period
+from matinee.streaming.monitors import view_period
+from matinee.streaming.pieces import add_piece
 from matinee.streaming.sink import Batch, start_job
-from matinee.tables import MOVIES, USER_EVENTS, Table
+from matinee.tables import MOVIES, USER_EVENTS
 
-_COUNTS = Table(
-    "dashboard_counts", {"event_type": "string", "movie_id": "bigint", "events": "bigint"}
+_EVENT_COLUMNS = ["user_id", *HISTORY_COLUMNS]
+# Rows with an id are among their movie's newest events. Rows with a number of events are tallies.
+SUMMARY = USER_EVENTS.projected("dashboard_summary", *_EVENT_COLUMNS).extended(
+    period="timestamp", events="bigint", users="bigint"
 )
-_VIEWS = replace(VIEW_COUNTS, name="dashboard_views")
-_USERS = USER_EVENTS.projected("dashboard_users", "user_id")
-_NEWEST = USER_EVENTS.projected("dashboard_newest", "user_id", *HISTORY_COLUMNS)
 
 
 def track_dashboard(
@@ -41,74 +41,43 @@ def track_dashboard(
 
     def publish(change: Transaction, batch: Batch) -> None:
         as_of = clock()
-        per_lane, per_period, per_user = _tally(batch.rows, as_of)
-        merges = [
-            lambda: _merge_counts(change, per_lane),
-            lambda: fold_view_counts(change, _VIEWS, per_period.select("period", "events"), as_of),
-            lambda: _merge_users(change, per_user.select("user_id")),
-            lambda: _merge_newest(change, _contenders(batch.rows, per_lane)),
-        ]
-        counts, hours, users, newest = side_by_side(change.spark, lambda merge: merge(), merges)
-        activity = Activity(
-            type_counts=_summed(counts, "event_type"),
-            movie_counts=_summed(counts, "movie_id"),
-            hourly_views=hours.withColumn("views", F.col("views_last_24h")).where("views > 0"),
-            users=users,
-            newest=newest,
-        )
-        change.replace(DASHBOARD, dashboard_document(activity, change.read(MOVIES), as_of))
-
-    wanted = events.select(_NEWEST.columns)
-    return start_job(wanted, warehouse, DASHBOARD.name, publish, interval, cache=False)
-
-
-def _tally(events: DataFrame, as_of: datetime) -> list[DataFrame]:
-    """In one pass, ``events`` and their ``last_time`` per lane, per period and per user.
-
-    A *lane* is a random share of one movie's events; it is tallied for each type.
-    """
-    keys = {"lane": block_of("id", RECENT_LIMIT), "period": view_period("event_timestamp", as_of)}
-    groupings = [["lane", "movie_id", "event_type"], ["period"], ["user_id"]]
-    tallies = materialize(
-        events.withColumns(keys)
-        .groupingSets(groupings, *(key for grouping in groupings for key in grouping))
-        .agg(F.count("*").alias("events"), F.max("event_timestamp").alias("last_time"))
-    )
-    return [tallies.where(F.col(grouping[0]).isNotNull()) for grouping in groupings]
-
+        add_piece(change, SUMMARY, batch.rows, partial(_merged, as_of=as_of))
+        summary = change.read(SUMMARY)
+        hours = summary.withColumn("hour_start", dashboard.recent_hour("period", as_of))
+        activity = dashboard.Activity(_tallies(hours, "hour_start"), _events_in(summary))
+        document = dashboard.dashboard_document(activity, change.read(MOVIES), as_of)
+        change.replace(DASHBOARD, document)
 
-def _contenders(events: DataFrame, per_lane: DataFrame) -> DataFrame:
-    """The few events that can be among their movie's newest, so that only these are sorted.
+    counted = events.selectExpr(*_EVENT_COLUMNS, "event_timestamp AS period", "1 AS events")
+    news = counted.unionByName(_new_users(events), allowMissingColumns=True)
+    return start_job(news, warehouse, DASHBOARD.name, publish, interval, "update")
 
-    An event cannot if each of its movie's ``RECENT_LIMIT`` lanes has a later one.
-    """
-    cutoffs = (
-        per_lane.groupBy("movie_id", "lane")
-        .agg(F.max("last_time").alias("last_time"))
-        .groupBy("movie_id")
-        .agg(F.when(F.count("*") == RECENT_LIMIT, F.min("last_time")).alias("cutoff"))
-    )
-    in_time = F.col("cutoff").isNull() | (F.col("event_timestamp") >= F.col("cutoff"))
-    return join_summary(events, cutoffs, "movie_id", "left").where(in_time).drop("cutoff")
 
+def _new_users(events: DataFrame) -> DataFrame:
+    """A tally of one user for each that a batch sees first.
 
-def _summed(counts: DataFrame, *keys: str) -> DataFrame:
-    return counts.groupBy(*keys).agg(F.sum("events").alias("events"))
+    An aggregate merges a hot user's events before the shuffle, which ``dropDuplicates`` would not.
+    In a stream ``current_timestamp`` is fixed per batch, so it shows which users are new.
+    """
+    sightings = events.select("user_id", F.current_timestamp().alias("batch_time"))
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    new = sightings.groupBy("user_id").agg(is_new).where("is_new")
+    return new.selectExpr("0 AS events", "1 AS users")
 
 
-def _merge_counts(change: Transaction, counts: DataFrame) -> DataFrame:
-    both = change.read(_COUNTS).union(counts.select(_COUNTS.columns))
-    return change.replace(_COUNTS, _summed(both, "event_type", "movie_id"))
+def _merged(summary: DataFrame, as_of: datetime) -> DataFrame:
+    tallies = _tallies(summary.withColumn("period", view_period("period", as_of)), "period")
+    newest = top_rows_per_key(_events_in(summary), "movie_id", newest_first(), RECENT_LIMIT, "rank")
+    return tallies.unionByName(newest, allowMissingColumns=True)
 
 
-def _merge_users(change: Transaction, active: DataFrame) -> DataFrame:
-    """Append the users not seen before. The stored ones are scanned but never rewritten."""
-    returning = change.read(_USERS).join(active, "user_id", "left_semi")
-    change.append(_USERS, active.join(returning, "user_id", "left_anti"))
-    return change.read(_USERS)
+def _tallies(summary: DataFrame, time: str) -> DataFrame:
+    """Events per type, per movie and per ``time``, and one row with all users."""
+    keyed = summary.where("events IS NOT NULL").withColumn("of_users", F.col("users") > 0)
+    sums = (F.sum(name).alias(name) for name in ("events", "users"))
+    keys = ["event_type", "movie_id", time, "of_users"]
+    return dashboard.tally(keyed, keys, *sums).dropna(how="all", subset=keys)
 
 
-def _merge_newest(change: Transaction, events: DataFrame) -> DataFrame:
-    both = change.read(_NEWEST).unionByName(events)
-    newest = top_rows_per_key(both, "movie_id", newest_first(), RECENT_LIMIT, "position")
-    return change.replace(_NEWEST, newest)
+def _events_in(summary: DataFrame) -> DataFrame:
+    return summary.where("id IS NOT NULL").select(_EVENT_COLUMNS)

@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matinee.functions.times import is_epoch_second
 from matinee.jobs import event_log
 from matinee.jobs.pending import admit
 from matinee.jobs.serial_ids import append_with_ids
 from matinee.operators import accounts, messages
-from matinee.operators.ratings import IMPLICIT_SCORES, implicit_ratings
+from matinee.operators.ratings import IMPLICIT_SCORES, message_ratings
 from matinee.operators.requests import on_routes
 from matinee.sources.topics import LATEST, Topic
 from matinee.sources.warehouse import Transaction, Warehouse
@@ -77,9 +76,7 @@ def rate_events(
     """Append one rating per click or watch. Ids and times that cannot be read become null."""
 
     def store(change: Transaction, decoded: DataFrame) -> None:
-        epoch = F.col("timestamp")
-        timed = decoded.withColumn("timestamp", F.when(is_epoch_second(epoch), epoch))
-        append_with_ids(change, TRACED_RATINGS, implicit_ratings(timed))
+        append_with_ids(change, TRACED_RATINGS, message_ratings(decoded))
 
     decoded = messages.decode_messages(topic_messages).drop("value")
     is_kept = F.col("event_type").isin(*IMPLICIT_SCORES)

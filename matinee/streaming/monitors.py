@@ -11,20 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matinee.functions import times
 from matinee.operators import analytics
-from matinee.sources.warehouse import Transaction, Warehouse
+from matinee.sources.warehouse import Snapshot, Transaction, Warehouse
+from matinee.streaming.pieces import add_piece
 from matinee.streaming.sink import Batch, start_job
 from matinee.tables import MOVIES, Table
 
-PROCESSING_RATE = Table(
-    "processing_rate",
-    {"minute_start": "timestamp", "events_processed": "bigint", "avg_latency_seconds": "double"},
+MINUTE_TOTALS = Table(
+    "minute_totals",
+    {"minute_start": "timestamp", "events_processed": "bigint", "latency_micros": "double"},
 )
-CLOSED_HOURS = Table("closed_hours", {"hour_start": "timestamp", "views": "bigint"})
 VIEW_COUNTS = Table("view_counts", {"period_start": "timestamp", "views": "bigint"})
-HOURLY_VIEWS = Table(
-    "hourly_views",
-    {"hour_start": "timestamp", "label": "string", "views": "bigint", "views_last_24h": "bigint"},
-)
+CLOSED_HOURS = Table("closed_hours", {"hour_start": "timestamp", "views": "bigint"})
 TRENDING_MOVIES = Table(
     "trending_movies",
     {
@@ -48,24 +45,30 @@ EVENT_TYPE_STATS = Table(
     },
 )
 
-
-def per_window(events: DataFrame, time: str, size: str, name: str, *figures: Column) -> DataFrame:
-    """Aggregate over tumbling UTC windows of ``time``, whose starts go in the column ``name``."""
-    windows = events.groupBy(F.window(time, size)).agg(*figures)
-    return windows.withColumn(name, F.col("window.start")).drop("window")
+_VIEWS_AS_OF = "time of the last view counts"
 
 
 def track_processing_rate(
     events: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``processing_rate``: events ingested per minute, and their mean delay."""
+    """Keep what :func:`read_processing_rate` returns. A batch writes only the minutes it has."""
 
-    def publish(change: Transaction, batch: Batch) -> None:
-        change.replace(PROCESSING_RATE, batch.rows)
+    def store(change: Transaction, batch: Batch) -> None:
+        add_piece(change, MINUTE_TOTALS, batch.rows, _per_minute)
+
+    single = events.select(
+        times.floor_to("processed_at", times.MINUTE).alias("minute_start"),
+        F.lit(1).alias("events_processed"),
+        analytics.latency_micros().alias("latency_micros"),
+    )
+    return start_job(single, warehouse, MINUTE_TOTALS.name, store, interval, cache=False)
 
-    figures = (F.count("*").alias("events_processed"), analytics.mean_latency())
-    minutes = per_window(events, "processed_at", "1 minute", "minute_start", *figures)
-    return start_job(minutes, warehouse, PROCESSING_RATE.name, publish, interval, "complete")
+
+def read_processing_rate(stored: Snapshot) -> DataFrame:
+    """The events ingested per minute, and their mean delay, as of the last batch."""
+    mean = F.col("latency_micros") / F.col("events_processed") / times.MICROS_PER_SECOND
+    minutes = _per_minute(stored.read(MINUTE_TOTALS))
+    return minutes.select("minute_start", "events_processed", mean.alias("avg_latency_seconds"))
 
 
 def close_hours(
@@ -80,8 +83,12 @@ def close_hours(
         if batch.size:
             change.append(CLOSED_HOURS, batch.rows.coalesce(1))
 
-    on_time, views = events.withWatermark("event_timestamp", wait), F.count("*").alias("views")
-    hours = per_window(on_time, "event_timestamp", "1 hour", "hour_start", views)
+    hours = (
+        events.withWatermark("event_timestamp", wait)
+        .groupBy(F.window("event_timestamp", "1 hour"))
+        .agg(F.count("*").alias("views"))
+        .select(F.col("window.start").alias("hour_start"), "views")
+    )
     return start_job(hours, warehouse, CLOSED_HOURS.name, emit, interval)
 
 
@@ -103,13 +110,30 @@ def track_hourly_views(
     interval: str | None = None,
     clock: times.Clock = times.utc_now,
 ) -> StreamingQuery:
-    """Keep ``hourly_views``: every hour's events, and those of them within the last 24 hours."""
+    """Keep what :func:`read_hourly_views` returns. A batch writes only the periods it has."""
 
-    def publish(change: Transaction, batch: Batch) -> None:
-        change.replace(HOURLY_VIEWS, fold_view_counts(change, VIEW_COUNTS, batch.rows, clock()))
+    def store(change: Transaction, batch: Batch) -> None:
+        as_of = clock()
+        period = view_period("period_start", as_of).alias("period_start")
+        views = F.sum("views").alias("views")
+        add_piece(change, VIEW_COUNTS, batch.rows, lambda rows: rows.groupBy(period).agg(views))
+        change.set_mark(_VIEWS_AS_OF, as_of.isoformat())
 
-    moments = events.select("event_timestamp", F.lit(1))
-    return start_job(moments, warehouse, HOURLY_VIEWS.name, publish, interval, cache=False)
+    single = events.selectExpr("event_timestamp AS period_start", "1 AS views")
+    return start_job(single, warehouse, VIEW_COUNTS.name, store, interval, cache=False)
+
+
+def read_hourly_views(stored: Snapshot) -> DataFrame:
+    """Every hour's events, and those of them within 24 hours of the last batch."""
+    as_of = datetime.fromisoformat(stored.mark(_VIEWS_AS_OF, times.utc_now().isoformat()))
+    recent_views = F.when(_is_in_last_day("period_start", as_of), F.col("views")).otherwise(0)
+    return (
+        stored.read(VIEW_COUNTS)
+        .groupBy(times.floor_to("period_start", times.HOUR).alias("hour_start"))
+        .agg(F.sum("views").alias("views"), F.sum(recent_views).alias("views_last_24h"))
+        .withColumn("label", times.clock_text("hour_start"))
+        .select("hour_start", "label", "views", "views_last_24h")
+    )
 
 
 def view_period(time: str, as_of: datetime) -> Column:
@@ -122,24 +146,6 @@ def view_period(time: str, as_of: datetime) -> Column:
     return F.when(_is_in_last_day(time, as_of), second).otherwise(hour)
 
 
-def fold_view_counts(
-    change: Transaction, counts: Table, added: DataFrame, as_of: datetime
-) -> DataFrame:
-    """Add rows of a time and its views to a table of ``counts``; return it as ``HOURLY_VIEWS``."""
-    period = view_period("period_start", as_of).alias("period_start")
-    merged = change.read(counts).union(added).groupBy(period).agg(F.sum("views").alias("views"))
-    is_recent = _is_in_last_day("period_start", as_of)
-    hours = (
-        change.replace(counts, merged)
-        .groupBy(times.floor_to("period_start", times.HOUR).alias("hour_start"))
-        .agg(
-            F.sum("views").alias("views"),
-            F.sum(F.when(is_recent, F.col("views")).otherwise(0)).alias("views_last_24h"),
-        )
-    )
-    return hours.withColumn("label", times.clock_text("hour_start"))
-
-
 def track_event_types(
     events: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
@@ -172,6 +178,11 @@ def track_event_types(
     return start_job(sightings, warehouse, EVENT_TYPE_STATS.name, publish, interval, "update")
 
 
+def _per_minute(totals: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("events_processed", "latency_micros"))
+    return totals.groupBy("minute_start").agg(*sums)
+
+
 def _is_in_last_day(time: str, as_of: datetime) -> Column:
     return F.col(time) >= times.instant(as_of.replace(microsecond=0) - times.DAY)
 

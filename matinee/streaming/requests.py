@@ -5,7 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matinee.jobs.editing import apply_vetted
 from matinee.jobs.pending import admit
+from matinee.jobs.serving import serve_requests
 from matinee.jobs.training import model_in_service
+from matinee.model.cells import PROBES
 from matinee.model.recommendations import answer_requests
 from matinee.operators import edits
 from matinee.operators.requests import on_routes
@@ -23,8 +25,22 @@ RECOMMENDATION_ANSWERS = Table(
         "title": "string",
     },
 )
+SERVED_MOVIES = Table(
+    "served_movies",
+    {
+        "request_id": "bigint",
+        "account_id": "bigint",
+        "position": "int",
+        "source": "string",
+        "movie_id": "bigint",
+        "title": "string",
+        "cell": "int",
+        "squared_distance": "double",
+    },
+)
 
 _ANSWERED = WEB_REQUESTS.projected("answered_requests", "request_id", "account_id")
+_SERVED = WEB_REQUESTS.projected("served_requests", "request_id", "account_id")
 
 
 def answer_recommendations(
@@ -43,6 +59,27 @@ def answer_recommendations(
     return start_job(asked, warehouse, RECOMMENDATION_ANSWERS.name, answer, interval, cache=False)
 
 
+def serve_from_index(
+    web_requests: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    probes: int = PROBES,
+    seed: int = 0,
+) -> StreamingQuery:
+    """Answer each recommendation request once, from ``probes`` cells of the published index.
+
+    An account that the model does not know gets random movies, as all do until there is a model.
+    """
+
+    def serve(change: Transaction, batch: Batch) -> None:
+        new = admit(change, _SERVED, batch.rows)
+        if not new.isEmpty():
+            change.append(SERVED_MOVIES, serve_requests(change, new, probes, seed))
+
+    asked = on_routes(web_requests, ["recommend"], "account_id")
+    return start_job(asked, warehouse, SERVED_MOVIES.name, serve, interval, cache=False)
+
+
 def patch_movies(
     edit_requests: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ logger = logging.getLogger(__name__)
 
 # After this many batches, the small segments that a job has appended are merged.
 COMPACT_EVERY = 50
+# How long a running job leaves its superseded segments to readers of earlier versions.
+READER_GRACE = timedelta(hours=1)
 
 _POLL_SECONDS = 1
 
@@ -66,6 +69,7 @@ def start_job(
                 for table in change.appended_tables():
                     compact(change, table)
             change.set_mark(progress, (batch.query, batch.id))
+        warehouse.free_space(READER_GRACE)
         logger.info("%s applied batch %d", job, batch.id)
 
     def handle(batch: Batch) -> None:

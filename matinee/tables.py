@@ -10,14 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its column types in order, and the constraints its rows must meet."""
+    """A table's name, its column types in order, and the constraints its rows must meet.
+
+    ``database_defaults`` are the SQL clauses by which a relational database fills omitted columns.
+    A warehouse stores the rows apart by the value of the SQL expression ``stored_by``.
+    """
 
     name: str
     types: Mapping[str, str]
     required: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
+    database_defaults: Mapping[str, str] = field(default_factory=dict)
     file_format: str = "parquet"
+    stored_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -54,6 +60,8 @@ class Table:
         return self.conform(spark.range(0).select()).limit(0)
 
 
+_SERIAL = "GENERATED BY DEFAULT AS IDENTITY"
+
 USERS = Table(
     "users",
     {
@@ -98,6 +106,7 @@ RATINGS = Table(
     },
     required=("id",),
     unique=("id",),
+    database_defaults={"id": _SERIAL},
 )
 
 USER_EVENTS = Table(
@@ -114,6 +123,9 @@ USER_EVENTS = Table(
     required=("id", "user_id", "movie_id", "event_type", "event_timestamp", "processed_at"),
     unique=("id",),
     max_lengths={"event_type": 50},
+    database_defaults={"id": _SERIAL, "created_at": "DEFAULT CURRENT_TIMESTAMP"},
+    # The UTC day, so that expiry drops whole days.
+    stored_by="FLOOR(unix_seconds(event_timestamp) / 86400)",
 )
 
 # Rows that came from the topic also record the position of their message.

@@ -15,12 +15,12 @@ PUBLIC_TABLES = (
     *(side.indexed for side in training.SIDES),
     *(side.centres for side in training.SIDES),
     serving.ACCOUNT_CARDS,
+    serving.LIKED_TOGETHER,
     requests.RECOMMENDATION_ANSWERS,
+    requests.SERVED_MOVIES,
     DASHBOARD,
     monitors.TRENDING_MOVIES,
-    monitors.HOURLY_VIEWS,
     monitors.CLOSED_HOURS,
-    monitors.PROCESSING_RATE,
     monitors.EVENT_TYPE_STATS,
     editing.EDIT_OUTCOMES,
     gateway.GATEWAY_LOG,
@@ -32,14 +32,21 @@ PUBLIC_TABLES = (
     training.REFUSED_VECTORS,
     *map(loading.rejects_of, _MAIN_TABLES),
 )
+# What streams store in pieces, and how those are merged on reading.
+MERGED_VIEWS = {
+    "user_histories": histories.read_histories,
+    "hourly_views": monitors.read_hourly_views,
+    "processing_rate": monitors.read_processing_rate,
+}
 
 
 def register_views(stored: Snapshot) -> None:
-    """Register each table under its name, ``user_histories``, and the event routines.
+    """Register each table under its name, ``MERGED_VIEWS``, and the event routines.
 
     All of them show the same version of the warehouse. A table that was never written is empty.
     """
     for table in PUBLIC_TABLES:
         stored.read(table).createOrReplaceTempView(table.name)
-    histories.read_histories(stored).createOrReplaceTempView("user_histories")
+    for name, read in MERGED_VIEWS.items():
+        read(stored).createOrReplaceTempView(name)
     register_event_routines(stored.read(USER_EVENTS))

@@ -2,7 +2,6 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 
@@ -15,14 +14,15 @@ PLANS_AT_ONCE = 6
 
 @pytest.fixture(scope="package")
 def folders(pytestconfig, tmp_path_factory, odd_dir):
-    sample = pytestconfig.getoption("--tables") or Path(os.environ["TEST_DATA_DIR"], "sf0.01")
+    root = os.environ.get("TEST_DATA_DIR")
+    sample = pytestconfig.getoption("--tables") or (root and os.path.join(root, "sf0.01"))
     empty = write_tables(tmp_path_factory.mktemp("empty"), [(table, []) for table, _ in ODD_TABLES])
-    return {"sample": str(sample), "odd": odd_dir, "empty": empty}
+    return {"sample": sample, "odd": odd_dir, "empty": empty}
 
 
 @pytest.fixture(params=["sample", "odd", "empty"])
 def data_dir(request, folders):
-    return folders[request.param]
+    return folders[request.param] or pytest.skip("TEST_DATA_DIR does not name the sample data")
 
 
 @pytest.fixture(scope="package")
@@ -34,7 +34,7 @@ def runs(request, spark, folders):
 
     wanted = [_run_of(test) for test in request.session.items if "result" in test.fixturenames]
     pool = ThreadPoolExecutor(PLANS_AT_ONCE)
-    yield {key: pool.submit(run, *key) for key in wanted}
+    yield {key: pool.submit(run, *key) for key in wanted if folders[key[1]]}
     pool.shutdown(cancel_futures=True)
 
 

@@ -1,9 +1,10 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from matinee.plans.storage import scan_database_ratings
 from matinee.sources.database import URL_SETTING, Database
-from matinee.tables import USERS
-from tests.rows import frame, values
+from matinee.tables import RATINGS, USER_EVENTS, USERS
+from tests.rows import event, frame, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +44,26 @@ def test_an_append_is_all_or_nothing(database, users):
     assert database.scan("atomic").count() == users.count()
 
 
+def test_a_created_table_takes_its_longest_text_in_any_script_and_no_more(spark, database):
+    def append(event_type):
+        events = frame(spark, USER_EVENTS, [event(1, event_type=event_type)])
+        database.append("user_events", events.drop("id", "created_at"))
+
+    database.create(USER_EVENTS)
+    append("🎬" * 50)
+    for refused in ("🎬" * 51, None):
+        with pytest.raises(Py4JJavaError):
+            append(refused)
+    assert values(database.scan("user_events"), "event_type") == ["🎬" * 50]
+
+
+def test_ratings_are_stored_as_numbers_whatever_their_values(spark, database, tmp_path, monkeypatch):
+    monkeypatch.setattr("matinee.plans.storage._unused_name", lambda _: "odd_ratings")
+    data_dir = write_tables(tmp_path, [(RATINGS, [(1, 1, 1, 4.5), (2, 1, 2, float("-inf"))])])
+    assert values(scan_database_ratings(spark, data_dir, database), "rating") == [float("-inf"), 4.5]
+    assert dict(database.scan("odd_ratings").dtypes)["rating"] == "double"
+
+
 def test_the_address_must_be_configured(spark):
     with pytest.raises(RuntimeError, match=URL_SETTING):
         Database.from_settings(spark)

@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.jobs.pending import not_yet_in
-from matinee.operators import messages
+from matinee.model import scoring
+from matinee.operators import dashboard, matching, messages
 from matinee.operators.joins import join_summary
+from matinee.operators.ordering import top_rows_per_key
+from matinee.operators.sql_routines import register_event_routines
 from matinee.plans import analytics
 from matinee.sources.parquet import read_table
-from matinee.tables import EVENT_MESSAGES, WEB_REQUESTS
-from tests.rows import fill, values
+from matinee.tables import EVENT_MESSAGES, MOVIES, USER_EVENTS, USERS, WEB_REQUESTS
+from tests.rows import NOW, fill, values
 
 KEY = "request_id"
 
@@ -69,3 +72,67 @@ def test_only_the_range_of_new_keys_is_read_from_handled_requests(spark, warehou
     pending = not_yet_in(warehouse.snapshot(), WEB_REQUESTS, spark.range(6, 9).toDF(KEY), KEY)
     assert values(pending, KEY) == [6, 8]
     assert f"GreaterThanOrEqual({KEY},6), LessThanOrEqual({KEY},8)" in explain(pending)
+
+
+def test_the_dashboard_scans_the_log_twice(spark, odd_dir, capsys):
+    events, movies = (read_table(spark, odd_dir, table) for table in (USER_EVENTS, MOVIES))
+    document = dashboard.dashboard_document(dashboard.summarize(events, NOW), movies, NOW)
+    document.collect()
+    document.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*event_timestamp", executed)) == 2
+
+
+def test_a_large_limit_per_key_is_applied_in_lanes_first(spark, explain):
+    rows = spark.range(30_000).selectExpr("id", "INT(id >= 29000) AS key")
+    best = top_rows_per_key(rows, "key", ["id"], 5000, "rank")
+    assert re.search(r"hashpartitioning\(key#\d+, _w", explain(best))
+    assert values(best, "key", "rank", "id") == [
+        *((0, id + 1, id) for id in range(5000)),
+        *((1, id - 28_999, id) for id in range(29_000, 30_000)),
+    ]
+
+
+def test_sql_routines_never_sort_the_whole_log_in_one_task(spark, explain):
+    log = spark.range(30_000).selectExpr("id", "7 AS user_id", "timestamp_seconds(0) AS processed_at")
+    register_event_routines(USER_EVENTS.conform(log))
+    for call in ("get_recent_events({})", "get_user_events(7, {})"):
+        few, many = (spark.sql(f"SELECT * FROM {call.format(limit)}") for limit in (10, 5000))
+        assert "TakeOrderedAndProject" in explain(few) and "Exchange" not in explain(few)
+        plan = explain(many)
+        assert plan.index("hashpartitioning") < plan.index("<= 5000") < plan.index("SinglePartition")
+        assert values(many, "id") == list(range(25_000, 30_000))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_hot_movie_is_scored_in_many_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    monkeypatch.setattr(scoring, "BROADCAST_VALUES", 0)
+    pairs = spark.range(9000).selectExpr("id AS user_id", "IF(id % 3 = 0, 0, id) AS movie_id")
+    users, movies = (
+        spark.range(8000).selectExpr(f"id AS {key}", "array(FLOAT(2)) AS embedding")
+        for key in pairs.columns
+    )
+    predicted = scoring.with_predictions(pairs, users, movies, "left", width=1)
+    placed = values(predicted.select("user_id", "movie_id", "prediction", F.spark_partition_id()))
+    assert [row[2] for row in placed] == [4.0] * 8000 + [None] * 1000
+    assert max(Counter(task for _, movie_id, _, task in placed if movie_id == 0).values()) < 1000
+
+
+def test_the_search_index_shuffles_no_text_and_no_constant_key(spark, odd_dir, monkeypatch):
+    shuffled, spread_join = [], matching.spread_join
+
+    def note_and_join(postings, *rest):
+        shuffled.append(postings)
+        return spread_join(postings, *rest)
+
+    monkeypatch.setattr(matching, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(matching, "spread_join", note_and_join)
+    users = read_table(spark, odd_dir, USERS)
+    asked = spark.createDataFrame([("",), ("%",), ("__",), ("an",)], "pattern string")
+    found = matching.Matcher(asked, users, ["username"]).matches()
+    assert found.where("pattern = ''").count() == users.count()
+    assert len(shuffled) == 2
+    for postings in shuffled:
+        assert {kind for _, kind in postings.dtypes} == {"bigint"}
+        assert max(Counter(values(postings, "anchor")).values()) < users.count()
