@@ -68,7 +68,7 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, and the offset of each text in them."""
         if not self._by_word:
-            lists = self._encode_each(texts)
+            lists = self._encode_each(texts.fill_null(""))
             return lists.flatten().to_numpy(), lists.offsets.to_numpy()
         words = split_words(texts.cast(pa.large_string()))
         lists = self._recall(words.vocabulary).take(words.ids)

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from matinee.llm import queries
 from matinee.llm.tokenizing import TOKENIZER_FILE
 from tests.llm import brute_force
-from tests.llm.corpora import assert_packed, by_id, read_rows, read_texts
+from tests.llm.corpora import assert_packed, by_id, prose, read_rows, read_texts, write_corpus
 
 SAMPLE_NOTICES = {
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC",
@@ -73,6 +73,22 @@ def test_scores(spark, corpus, query, label, threshold, accuracy):
     assert len(tested) < 100 or sum(tested) >= accuracy * len(tested)
 
 
+@pytest.mark.parametrize(
+    "query", [queries.document_languages, queries.toxicity_scores, queries.quality_scores]
+)
+def test_held_out_labels_and_the_order_of_rows_change_nothing(spark, tmp_path_factory, query):
+    def result(tampered):
+        documents, labels = [], []
+        for n in range(60)[:: -1 if tampered else 1]:
+            lang = "xx" if tampered and fold(n, 4) == 2 else ("aa", "bb")[n % 2]
+            label = (n + (tampered and fold(n, 3) == 1)) % 2
+            documents.append((n, prose(n, 30, ("abcdef", "defghi")[n % 2]), lang, str(tampered)))
+            labels.append((n, label, label))
+        return by_id(query(spark, write_corpus(tmp_path_factory.mktemp("folds"), documents, labels)))
+
+    assert result(True) == {n: pytest.approx(row, abs=1e-6) for n, row in result(False).items()}
+
+
 def test_document_licences(spark, corpus):
     rows = queries.document_licences(spark, corpus).collect()
     assert_one_per_row(rows, corpus)
