@@ -9,7 +9,7 @@ that they were given, extra ones included, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.execution import materialize
+from matinee.execution import scratch_folder, temporary_steps
 from matinee.llm.corpus import keep_documents, read_benchmark, read_documents
 from matinee.llm.decontamination import remove_contamination
 from matinee.llm.exact_dedup import find_exact_duplicates
@@ -70,8 +70,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all ``STAGES`` to the documents in ``sf_dir``."""
+    """Apply all ``STAGES`` to the documents in ``sf_dir``, keeping only each stage's result."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with temporary_steps():
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
