@@ -30,7 +30,13 @@ ACCOUNT_CARDS = Table(
 )
 LIKED_TOGETHER = Table(
     "liked_together",
-    {"user_id": "bigint", "rank": "int", "movie_id": "bigint", "title": "string", "score": "bigint"},
+    {
+        "user_id": "bigint",
+        "rank": "int",
+        "movie_id": "bigint",
+        "title": "string",
+        "score": "bigint",
+    },
 )
 
 
@@ -65,7 +71,7 @@ def recommend_for_accounts(warehouse: Warehouse, seed: int, probes: int | None =
 def serve_requests(stored: Snapshot, requests: DataFrame, probes: int, seed: int) -> DataFrame:
     """Answer known accounts' requests from the stored index, or else with random movies.
 
-    Only the identities that asked are searched for. A hit carries the ``cell`` that it was found in.
+    Only the identities that asked are searched for. A hit carries its movie's ``cell``.
     """
     user_vectors, movie_vectors = model_in_service(stored)
     asked = materialize(requests.join(identities(stored.read(USERS)), "account_id"))

@@ -13,7 +13,7 @@ _PAIRS_PER_BATCH = 2**19
 def count_shared_fans(likes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per movie, the movies with greater ids that its fans also like, and how many fans do.
 
-    ``likes`` has distinct pairs of ``user_id`` and ``movie_id``, and all those of each of its users.
+    ``likes`` has distinct pairs of ``user_id`` and ``movie_id``, all those of its users.
     One movie is counted at a time, so the memory needed is that of the block and not of its pairs.
     """
     if not (batches := list(likes)):
@@ -27,8 +27,8 @@ def count_shared_fans(likes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     rows, pairs = [], 0
     for movie_id, own in zip(ids, np.split(by_movie, firsts[1:])):
-        ends = np.cumsum(later_likes[own])
-        places = np.repeat(own + 1 + later_likes[own] - ends, later_likes[own]) + np.arange(ends[-1])
+        counts = later_likes[own]
+        places = np.repeat(own + 1 + counts - counts.cumsum(), counts) + np.arange(counts.sum())
         rows.append((movie_id, *np.unique(movies[places], return_counts=True)))
         pairs += len(rows[-1][1])
         if pairs >= _PAIRS_PER_BATCH or movie_id == ids[-1]:

@@ -46,7 +46,7 @@ def liked_together(ratings: DataFrame, movies: DataFrame, picks: int = PICKS) ->
 
 
 def similar_movies(likes: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """For each ``movie_id`` in distinct ``likes``, its most similar ``other_id`` and ``similarity``."""
+    """Per ``movie_id`` in distinct ``likes``, each nearest ``other_id`` and its ``similarity``."""
     fans = materialize(likes.groupBy("movie_id").agg(F.count("*").alias("fans")))
     blocks = block_count(likes.sparkSession, likes.count(), _BLOCK_LIKES)
     shared = materialize(

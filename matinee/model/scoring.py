@@ -37,7 +37,8 @@ def with_predictions(
             rows = rows.join(F.broadcast(named), key, how)
         else:
             rows = spread_join(rows, named, key, how, like=pairs)
-    return rows.select(*pairs.columns, dot("user_vector", "movie_vector", width).alias("prediction"))
+    prediction = dot("user_vector", "movie_vector", width).alias("prediction")
+    return rows.select(*pairs.columns, prediction)
 
 
 def mean_squared_error(prediction: Column) -> Column:

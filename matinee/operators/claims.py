@@ -123,7 +123,7 @@ def _horizon(open_slices: list[Row], budget: int) -> int:
 
 
 def _sweep(writes: DataFrame, horizon: int, serial_writes: int, blocks: int) -> DataFrame:
-    """``seq`` and ``granted`` for open requests: certain ones, small sets, and up to ``horizon``."""
+    """``seq`` and ``granted`` for what is certain, in a small set, or at most ``horizon``."""
     seq, is_open = F.col("seq"), F.col("open")
     ends = {"next_write": seq, "next_sure_write": F.when(~is_open, seq)}
     spans = materialize(

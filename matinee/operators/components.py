@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.execution import materialize
-from matinee.operators.joins import join_summary
+from matinee.operators.joins import join_summary, spread_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def _least_roots(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours on to its smallest one."""
     above = _least_roots(links).withColumnRenamed("node", "root")
-    return join_summary(links, above, "root", "left").select(
+    return spread_join(links, above, "root", "left").select(
         "node", F.coalesce("least", "root").alias("root")
     )
 

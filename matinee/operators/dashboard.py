@@ -100,7 +100,7 @@ def dashboard_document(activity: Activity, movies: DataFrame, as_of: datetime) -
     The tallies and the two top lists are stacked, and a single aggregate picks each chart's rows.
     """
     # Were the join's null filter pushed below the tally, its shuffle could not serve both readers.
-    movie_counts = activity.tallies.selectExpr("IF(events > 0, movie_id, NULL) AS movie_id", "events")
+    movie_counts = activity.tallies.withColumn("movie_id", F.expr("IF(events > 0, movie_id, NULL)"))
     recent = (
         activity.newest.join(by_movie_id(movies, "title"), "movie_id")
         .orderBy(*analytics.newest_first())
@@ -142,7 +142,7 @@ def dashboard_rows(document: DataFrame) -> DataFrame:
 
     def section(name: str, entries: str, *values: str) -> str:
         padded = zip_longest(_ROWS.types.items(), (f"'{name}'", "n + 1", *values), fillvalue="NULL")
-        fields = ", ".join(f"CAST({value} AS {kind}) AS {column}" for (column, kind), value in padded)
+        fields = ", ".join(f"CAST({value} AS {kind}) AS {key}" for (key, kind), value in padded)
         return f"transform({entries}, (entry, n) -> struct({fields}))"
 
     totals = "array(totals.events, totals.users, totals.movies)[n]"
@@ -156,14 +156,16 @@ def dashboard_rows(document: DataFrame) -> DataFrame:
 
 
 def _most_viewed(movie_counts: DataFrame, movies: DataFrame) -> DataFrame:
-    """The top catalogue movies, each with its ``standing``, its ``short_title`` and its ``views``."""
+    """The top catalogue movies, each with its ``standing``, ``short_title`` and ``views``."""
     shortened = f"IF(length(title) > {LABEL_LENGTH}, left(title, {LABEL_LENGTH}) || '...', title)"
     return (
         movie_counts.join(by_movie_id(movies, "title"), "movie_id")
         .orderBy(F.desc("events"), "movie_id")
         .limit(analytics.TOP_LIMIT)
         .selectExpr(
-            "struct(events, ~movie_id) AS standing", f"{shortened} AS short_title", "events AS views"
+            "struct(events, ~movie_id) AS standing",
+            f"{shortened} AS short_title",
+            "events AS views",
         )
     )
 

@@ -31,7 +31,7 @@ def join_summary(
 def spread_join(
     rows: DataFrame, other: DataFrame, key: str, how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
-    """Join by shuffle, dealing the ``rows`` of each frequent ``key`` out to all partitions.
+    """Join ``rows`` to ``other``, dealing those of each frequent ``key`` out to all partitions.
 
     Adaptive execution judges skew by compressed bytes, and so overlooks a hot key whose rows are
     alike. This finds the frequent keys in one pass, over ``rows`` or over a cheaper table ``like``
@@ -39,8 +39,10 @@ def spread_join(
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = rows if like is None else like
-    [hot] = counted.freqItems([key], 1 / min(max(partitions, 2), _MOST_HOT_KEYS)).first()
-    copies = F.when(F.col(key).isin(hot) | F.col(key).isNull(), partitions).otherwise(1)
+    keys = counted.select(F.xxhash64(key).alias("key"))
+    [hot] = keys.freqItems(["key"], 1 / min(max(partitions, 2), _MOST_HOT_KEYS)).first()
+    listed = ", ".join(f"{number}L" for number in hot) or "NULL"
+    copies = F.expr(f"IF(xxhash64(`{key}`) IN ({listed}), {partitions}, 1)")
     dealt = rows.withColumn("_copy", F.pmod(F.hash(*counted.columns), copies))
     copied = other.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return dealt.join(copied.hint("merge"), [key, "_copy"], how).drop("_copy")
+    return dealt.join(copied, [key, "_copy"], how).drop("_copy")

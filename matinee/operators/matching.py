@@ -82,7 +82,7 @@ class Matcher:
         # The optimizer takes the grams to be no larger than their rows, so it must not choose.
         if self._broadcast:
             return postings.join(F.broadcast(by_anchor), "anchor", how)
-        return spread_join(postings, by_anchor, "anchor", how)
+        return spread_join(postings, by_anchor.hint("merge"), "anchor", how)
 
     def _grams(self, widths: list[int]) -> DataFrame:
         """Each row's keys with the hash of each of its distinct grams.
@@ -97,8 +97,8 @@ class Matcher:
     def _tested(self, candidates: DataFrame) -> DataFrame:
         pattern, regex = F.col("pattern"), F.col("regex")
         fits = (
-            F.when(regex.isNull(), F.contains(field, pattern)).otherwise(F.regexp_like(field, regex))
-            for field in self._fields
+            F.when(regex.isNull(), F.contains(text, pattern)).otherwise(F.regexp_like(text, regex))
+            for text in self._fields
         )
         with_text = candidates.join(self._rows.drop(*self._region), "id")
         return with_text.where(reduce(or_, fits)).select("pattern", "anchor", *self._keys)

@@ -44,7 +44,7 @@ def _newest_events_routine(
     A larger bound would sort all events in one task, so they are first cut down in lanes. The
     optimizer drops that step from calls that do not need it.
     """
-    newest = f"ORDER BY {time} DESC, id DESC"
+    newest, lane = f"ORDER BY {time} DESC, id DESC", lane_of(spark, "id")
     return f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {signature}
         RETURNS TABLE ({", ".join(f"{name} {USER_EVENTS.types[name]}" for name in columns)})
@@ -52,7 +52,7 @@ def _newest_events_routine(
         FROM (
             SELECT *, row_number() OVER ({newest}) AS place
             FROM (
-                SELECT *, row_number() OVER (PARTITION BY {lane_of(spark, "id")} {newest}) AS in_lane
+                SELECT *, row_number() OVER (PARTITION BY {lane} {newest}) AS in_lane
                 FROM event_log
                 WHERE {condition}
             )

@@ -57,10 +57,11 @@ def test_a_created_table_takes_its_longest_text_in_any_script_and_no_more(spark,
     assert values(database.scan("user_events"), "event_type") == ["🎬" * 50]
 
 
-def test_ratings_are_stored_as_numbers_whatever_their_values(spark, database, tmp_path, monkeypatch):
+def test_ratings_are_always_stored_as_numbers(spark, database, tmp_path, monkeypatch):
     monkeypatch.setattr("matinee.plans.storage._unused_name", lambda _: "odd_ratings")
     data_dir = write_tables(tmp_path, [(RATINGS, [(1, 1, 1, 4.5), (2, 1, 2, float("-inf"))])])
-    assert values(scan_database_ratings(spark, data_dir, database), "rating") == [float("-inf"), 4.5]
+    scanned = scan_database_ratings(spark, data_dir, database)
+    assert values(scanned, "rating") == [float("-inf"), 4.5]
     assert dict(database.scan("odd_ratings").dtypes)["rating"] == "double"
 
 

@@ -94,13 +94,13 @@ def test_a_large_limit_per_key_is_applied_in_lanes_first(spark, explain):
 
 
 def test_sql_routines_never_sort_the_whole_log_in_one_task(spark, explain):
-    log = spark.range(30_000).selectExpr("id", "7 AS user_id", "timestamp_seconds(0) AS processed_at")
+    log = spark.range(30_000).selectExpr("id", "7 AS user_id", "0 AS processed_at")
     register_event_routines(USER_EVENTS.conform(log))
     for call in ("get_recent_events({})", "get_user_events(7, {})"):
         few, many = (spark.sql(f"SELECT * FROM {call.format(limit)}") for limit in (10, 5000))
         assert "TakeOrderedAndProject" in explain(few) and "Exchange" not in explain(few)
         plan = explain(many)
-        assert plan.index("hashpartitioning") < plan.index("<= 5000") < plan.index("SinglePartition")
+        assert re.search("hashpartitioning.*<= 5000.*SinglePartition", plan, re.DOTALL)
         assert values(many, "id") == list(range(25_000, 30_000))
 
 
