@@ -20,7 +20,7 @@ from matinee.execution import materialize
 from matinee.llm.corpus import texts_by_id
 from matinee.llm.kernels.fuse_filter import FuseFilter, build_filter
 from matinee.operators.blocks import block_of, every_block
-from matinee.operators.joins import join_summary
+from matinee.operators.joins import spread_join
 
 BUCKET_DIGESTS = 2**15
 
@@ -46,12 +46,21 @@ class Snapshot(NamedTuple):
 
 
 class Screened(NamedTuple):
-    """A batch's ``texts``, the ``keep_id`` of each in ``verdicts``, and its ``fresh`` digests."""
+    """A batch's ``texts`` and their ``digests``.
+
+    ``groups`` has each distinct digest with its ``keep_id`` and its number of ``copies`` in the
+    batch. The ``fresh`` ones among them were in no snapshot.
+    """
 
     texts: DataFrame
-    verdicts: DataFrame
+    digests: DataFrame
+    groups: DataFrame
     fresh: DataFrame
 
+    def verdicts(self) -> DataFrame:
+        """Every ``doc_id`` of the batch, with the columns of its group."""
+        return spread_join(self.digests, self.groups, "digest")
+
 
 def load_snapshot(spark: SparkSession, folder: str) -> Snapshot:
     """Open what :meth:`Snapshot.save` stored."""
@@ -73,10 +82,11 @@ def find_exact_duplicates(docs: DataFrame, bucket_digests: int = BUCKET_DIGESTS)
     older = screen_batch(docs.where(F.col("doc_id") <= middle))
     snapshot = take_snapshot(older, bucket_digests)
     newer = screen_batch(docs.where(F.col("doc_id") > middle), [snapshot], bucket_digests)
-    verdicts = older.verdicts.unionByName(newer.verdicts)
-    sizes = verdicts.groupBy("keep_id").agg(F.count("*").alias("group_size"))
+    groups = older.groups.unionByName(newer.groups)
+    sizes = groups.groupBy("keep_id").agg(F.sum("copies").alias("group_size"))
+    sized = (half._replace(groups=half.groups.join(sizes, "keep_id")) for half in (older, newer))
     kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
-    return join_summary(verdicts, sizes, "keep_id").select(
+    return reduce(DataFrame.unionByName, map(Screened.verdicts, sized)).select(
         "doc_id", "keep_id", "group_size", kept, F.lower(F.hex("digest")).alias("text_sha256")
     )
 
@@ -91,14 +101,13 @@ def screen_batch(
     texts = texts_by_id(docs)
     digest = F.unhex(F.sha2(_normalised("text"), 256))
     digests = materialize(texts.select("doc_id", digest.alias("digest")))
-    fresh = materialize(digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id")))
-    found = []
+    figures = (F.min("doc_id").alias("keep_id"), F.count("*").alias("copies"))
+    fresh, found = materialize(digests.groupBy("digest").agg(*figures)), []
     for snapshot in snapshots:
-        positives = _passing_filters(fresh, snapshot, bucket_digests)
+        positives = materialize(_passing_filters(fresh, snapshot, bucket_digests))
         found.append(materialize(_confirmed(positives, texts, snapshot)))
         fresh = fresh.join(found[-1], "digest", "left_anti")
-    keepers = reduce(DataFrame.unionByName, found, fresh)
-    return Screened(texts, join_summary(digests, keepers, "digest"), fresh)
+    return Screened(texts, digests, reduce(DataFrame.unionByName, found, fresh), fresh)
 
 
 def take_snapshot(batch: Screened, bucket_digests: int = BUCKET_DIGESTS) -> Snapshot:
@@ -111,7 +120,7 @@ def take_snapshot(batch: Screened, bucket_digests: int = BUCKET_DIGESTS) -> Snap
         return pa.Table.from_pylist([row], pa.schema(zip(row, types)))
 
     buckets = max(math.ceil(batch.fresh.count() / bucket_digests), 1)
-    entries = batch.fresh.withColumn("bucket", block_of("digest", buckets))
+    entries = batch.fresh.drop("copies").withColumn("bucket", block_of("digest", buckets))
     keys = entries.select("bucket", F.xxhash64("digest").alias("key"))
     filters = materialize(keys.groupBy("bucket").applyInArrow(bucket_filter, _FILTER_SCHEMA))
     return Snapshot(batch.texts, entries, filters, buckets)
@@ -143,14 +152,14 @@ def _passing_filters(fresh: DataFrame, snapshot: Snapshot, bucket_digests: int)
 
 
 def _confirmed(positives: DataFrame, texts: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """``digest`` and the snapshot's ``keep_id`` for the positives whose text really is there."""
-    stored = snapshot.texts.select(F.col("doc_id").alias("keep_id"), F.col("text").alias("stored"))
+    """The positives whose text really is in ``snapshot``, now with the ``keep_id`` from there.
+
+    The pairs of ids are stored, so that Spark knows their size. If they are few, it sends them to
+    the texts, and neither the batch nor the snapshot is shuffled.
+    """
+    asking = positives.selectExpr("bucket", "digest", "keep_id AS doc_id", "copies")
+    pairs = materialize(asking.join(snapshot.entries, ["bucket", "digest"]))
+    stored = snapshot.texts.toDF("keep_id", "stored").join(pairs, "keep_id", "left_semi")
     equal = (F.col("text") == F.col("stored")) | (_normalised("text") == _normalised("stored"))
-    return (
-        positives.select("bucket", "digest", F.col("keep_id").alias("doc_id"))
-        .join(snapshot.entries, ["bucket", "digest"])
-        .join(texts, "doc_id")
-        .join(stored, "keep_id")
-        .where(equal)
-        .select("digest", "keep_id")
-    )
+    compared = pairs.join(texts, "doc_id").join(stored, "keep_id")
+    return compared.where(equal).select("digest", "keep_id", "copies")

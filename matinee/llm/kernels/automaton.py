@@ -25,7 +25,8 @@ class SuffixAutomaton:
         # The nearest state along the suffix links that ends a window, or the root.
         self._marked = [0] * len(self._link)
         for state in sorted(range(1, len(self._link)), key=self._longest.__getitem__):
-            self._marked[state] = state if state in self._windows else self._marked[self._link[state]]
+            inherited = self._marked[self._link[state]]
+            self._marked[state] = state if state in self._windows else inherited
 
     def matches(self, tokens: Iterable[int]) -> Iterator[tuple[int, int]]:
         """After each token, the state and the length of the longest item run that ends there."""

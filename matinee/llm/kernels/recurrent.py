@@ -24,7 +24,7 @@ class _Step(NamedTuple):
 
 
 class ByteNetwork(NamedTuple):
-    """The first axis of ``inputs`` and ``recurrent`` is the update gate, reset gate and candidate."""
+    """``inputs`` and ``recurrent`` are indexed first by update gate, reset gate and candidate."""
 
     inputs: np.ndarray
     recurrent: np.ndarray
@@ -37,7 +37,7 @@ class ByteNetwork(NamedTuple):
         return self._label(states) * (windows.T != PADDING)
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> "ByteNetwork":
-        """Backpropagate through time the mean cross-entropy of all bytes against their row's label."""
+        """Backpropagate through time the bytes' mean cross-entropy against their row's label."""
         symbols, counted = _symbols(windows), windows.T != PADDING
         steps = list(self._steps(symbols))
         states = np.stack([step.state for step in steps], axis=1)

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Family(NamedTuple):
-    """The ``names`` that a grant may use for a family, and ``sentences`` that stand on their own."""
+    """The ``names`` that a grant may use for a family, and ``sentences`` that stand alone."""
 
     names: tuple[str, ...]
     sentences: tuple[str, ...] = ()
@@ -54,7 +54,7 @@ FAMILIES = {
         ),
     ),
     "BSD": Family(
-        ("BSD License", "BSD 3-Clause License", "BSD-3-Clause", "BSD-2-Clause", "BSD-style license"),
+        ("BSD License", "BSD-3-Clause", "BSD-2-Clause", "BSD-style license"),
         (
             "Redistribution and use in source and binary forms, with or without modification, "
             "are permitted provided that the following conditions are met.",

@@ -31,7 +31,7 @@ ORDINARY_CHARACTERS = 4000
 CONFIRMING_MATCH = 0.8
 
 _EXAMPLES_PER_CLASS = 250
-_LEGAL_WORDING = r"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|public domain|cc.by"
+_LEGAL_WORDING = r"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|public domain"
 _NOTICES_TYPE = "array<struct<paragraph: int, family: string, probability: double, match: double>>"
 # The widths, in bytes, at which plain text is usually wrapped.
 _WRAPPED_WIDTHS = (40, 100)
@@ -63,7 +63,7 @@ class Grams(NamedTuple):
 
 
 class LicenceModel(NamedTuple):
-    """Calibrated ``weights`` and ``bias``, and each family's ``templates`` as sets of word pairs."""
+    """Calibrated ``weights`` and ``bias``, and each family's ``templates`` as word pairs."""
 
     grams: Grams
     weights: np.ndarray

@@ -69,7 +69,7 @@ class QualityModel(NamedTuple):
 def train_quality_model(
     docs: DataFrame, labels: DataFrame, bounds: SampleBounds = SampleBounds()
 ) -> QualityModel:
-    """Learn words from all ``docs``, and ``labels.quality``, 0 or 1, from a sample in ``bounds``."""
+    """Learn words from all ``docs``, and ``labels.quality`` from a sample within ``bounds``."""
     marks = labels.select("doc_id", F.col("quality").cast("int").alias("label"))
     sample = labelled_sample(docs, marks.where("label IN (0, 1)"), bounds)
     return fit_quality_model(learn_word_vectors(docs), sample)

@@ -9,9 +9,8 @@ several positions' lists instead, chosen such that every close pair still meets
 become rows: each task passes on only a spanning forest of the links that it finds.
 """
 
-import math
 from functools import partial
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from matinee.execution import materialize
 from matinee.llm.corpus import per_text, texts_by_id
 from matinee.operators.blocks import block_count, block_of
 from matinee.operators.components import connected_components
-from matinee.operators.joins import join_summary
+from matinee.operators.joins import spread_join
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -31,6 +30,7 @@ HASH_SEED = 42
 TILE_ENTRIES = 1024
 
 _BYTES = 8
+_VOTES_AT_ONCE = 2**16
 _BLOCK_POSTINGS = (20_000, 250_000)
 
 
@@ -79,7 +79,7 @@ def group_fingerprints(
     components = distinct.join(connected_components(links), "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id")
     )
-    return join_summary(prints, components, "fingerprint").select(*prints.columns, "component_id")
+    return spread_join(prints, components, "fingerprint").select(*prints.columns, "component_id")
 
 
 def index_masks(max_distance: int) -> list[int]:
@@ -100,9 +100,12 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     bits = np.zeros((len(texts), 64), bool)
     for row, text in enumerate(texts.cast(pa.large_binary()).to_pylist()):
         words = text.lower().split()
-        shingles = map(b" ".join, zip(*(words[n:] for n in range(min(shingle_words, len(words))))))
+        shifted = (islice(words, n, None) for n in range(min(shingle_words, len(words))))
+        shingles = map(b" ".join, zip(*shifted))
         hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+        blocks = (hashes[n:][:_VOTES_AT_ONCE] for n in range(0, len(hashes), _VOTES_AT_ONCE))
+        ballots = (np.unpackbits(block.view(np.uint8)).reshape(-1, 64) for block in blocks)
+        votes = sum(ballot.sum(axis=0, dtype=np.int32) for ballot in ballots)
         bits[row] = votes > len(hashes) // 2
     return pa.array(np.packbits(bits).view(np.int64))
 

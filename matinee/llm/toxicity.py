@@ -158,7 +158,7 @@ def _bags(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _telling_subwords(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes that occur in significantly more toxic texts than chance allows, with a strength."""
+    """The hashes that more toxic texts have than chance explains, each with its strength."""
     holders = np.zeros((2, _NO_SUBWORD), np.int32)
     for label, bag in zip(labels, map(np.sort, _bags(texts))):
         holders[label, bag[run_starts(bag)[:-1]]] += 1

@@ -62,7 +62,7 @@ def add_contexts(contexts: np.ndarray, texts: pa.Array) -> None:
 
 
 def vectors_from(contexts: np.ndarray) -> np.ndarray:
-    """Remove what all contexts share, and add each word's own index vector to tell synonyms apart."""
+    """Remove what all contexts share, and add each word's index vector to tell synonyms apart."""
     index = np.zeros(contexts.shape)
     for sign, columns in zip(_SIGNS, _index_entries()):
         index[np.arange(WORD_SLOTS), columns] += sign

@@ -114,7 +114,8 @@ def write_odd_corpus(folder):
         (n, text, ("en", "de", None)[n % 3], ("web", None)[n % 2], text and len(text) or None)
         for n, text in ODD_TEXTS.items()
     ]
-    documents += [documents[8], (6, "a lesser text", None, None, None), (None, PASSAGE), (None,)]
+    documents += [row for row in documents if row[0] == 8]
+    documents += [(6, "a lesser text", None, None, None), (None, PASSAGE), (None,)]
     labels = [(n, n % 2, int(n == 3)) for n in range(19)]
     labels += [(3, 1, 1), (-1, None, None), (None, 1, 1), (404, 0, 0)]
     return write_corpus(folder, documents, labels, ODD_ITEMS, CLASHING)

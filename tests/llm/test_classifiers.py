@@ -1,4 +1,4 @@
-"""The language, toxicity and quality models on made-up texts, and the samples that they learn from."""
+"""The language, toxicity and quality models on made-up texts, and their training samples."""
 
 import random
 
@@ -53,7 +53,7 @@ def test_backpropagation_through_time_gives_the_true_gradient():
 @pytest.fixture(scope="module")
 def language_model():
     """Two languages with the same letters, so that only their order tells them apart."""
-    labelled = [("abc " * n, "up") for n in range(1, 40)] + [("cba " * n, "down") for n in range(40)]
+    labelled = [row for n in range(40) for row in (("abc " * n, "up"), ("cba " * n, "down"))]
     return language.fit_language_model(sample_of(labelled), steps=60)
 
 
@@ -126,7 +126,8 @@ def test_words_in_like_contexts_get_like_vectors_however_the_corpus_is_stored(sp
 
 
 def test_pooling_in_blocks_equals_pooling_at_once(monkeypatch):
-    vectors = word_vectors.vectors_from(np.zeros((word_vectors.WORD_SLOTS, word_vectors.DIMENSIONS)))
+    contexts = np.zeros((word_vectors.WORD_SLOTS, word_vectors.DIMENSIONS))
+    vectors = word_vectors.vectors_from(contexts)
     texts = pa.array([prose(1, 100), None, "one"])
     at_once = word_vectors.pool(vectors, texts)
     monkeypatch.setattr(word_vectors, "_POOLED_AT_ONCE", 7)

@@ -29,7 +29,7 @@ def test_batches_are_screened_against_stored_snapshots(spark, tmp_path):
     snapshots, kept = [], {}
     for day, texts in enumerate(batches):
         screened = exact_dedup.screen_batch(frame(spark, texts), snapshots, bucket_digests=1)
-        kept |= by_id(screened.verdicts, "keep_id")
+        kept |= by_id(screened.verdicts(), "keep_id")
         exact_dedup.take_snapshot(screened).save(folder := str(tmp_path / str(day)))
         snapshots.append(exact_dedup.load_snapshot(spark, folder))
     assert kept == {8: (8,), 9: (8,), 1: (8,), 2: (2,), 3: (2,), 4: (2,), 5: (8,), 6: (6,)}
@@ -41,4 +41,4 @@ def test_an_equal_digest_is_not_enough(spark):
     # A digest collision, made up for the test.
     colliding = snapshot._replace(texts=snapshot.texts.withColumn("text", F.lit("other bytes")))
     screened = exact_dedup.screen_batch(frame(spark, {2: "text"}), [colliding])
-    assert by_id(screened.verdicts, "keep_id") == {2: (2,)}
+    assert by_id(screened.verdicts(), "keep_id") == {2: (2,)}

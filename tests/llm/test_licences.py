@@ -46,8 +46,8 @@ def test_a_scan_reports_confirmed_unknown_and_absent_licences(spark, model):
         4: None,
         5: "",
     }
-    found = by_id(scan_licences(frame(spark, texts), model), "licence", "families", "notices.paragraph")
-    assert found == {
+    found = scan_licences(frame(spark, texts), model)
+    assert by_id(found, "licence", "families", "notices.paragraph") == {
         1: ("MIT", ["Apache", "MIT"], [1, 2]),
         2: ("unknown", [], [0]),
         **dict.fromkeys([3, 4, 5], ("none", [], [])),

@@ -8,8 +8,10 @@ from collections import Counter
 import pytest
 from tokenizers import Tokenizer
 
-from matinee.llm import queries
+from matinee.llm import queries, queries_sql
+from matinee.llm.__main__ import main
 from matinee.llm.tokenizing import TOKENIZER_FILE
+from tests.compare import assert_matches_sql
 from tests.llm import brute_force
 from tests.llm.corpora import assert_packed, by_id, prose, read_rows, read_texts, write_corpus
 
@@ -84,7 +86,8 @@ def test_held_out_labels_and_the_order_of_rows_change_nothing(spark, tmp_path_fa
             label = (n + (tampered and fold(n, 3) == 1)) % 2
             documents.append((n, prose(n, 30, ("abcdef", "defghi")[n % 2]), lang, str(tampered)))
             labels.append((n, label, label))
-        return by_id(query(spark, write_corpus(tmp_path_factory.mktemp("folds"), documents, labels)))
+        data_dir = write_corpus(tmp_path_factory.mktemp("folds"), documents, labels)
+        return by_id(query(spark, data_dir))
 
     assert result(True) == {n: pytest.approx(row, abs=1e-6) for n, row in result(False).items()}
 
@@ -94,7 +97,8 @@ def test_document_licences(spark, corpus):
     assert_one_per_row(rows, corpus)
     texts = read_texts(corpus) | {None: ""}
     for row in rows:
-        expected = sorted(name for line, name in SAMPLE_NOTICES.items() if line in texts[row.doc_id])
+        text = texts[row.doc_id]
+        expected = sorted(name for notice, name in SAMPLE_NOTICES.items() if notice in text)
         assert row.families == expected
         assert row.licence in (expected or ["none"])
 
@@ -122,3 +126,10 @@ def test_benchmark_overlap(spark, corpus):
     expected = [(doc_id, *per_row[n]) for n, (doc_id, _) in enumerate(rows)]
     result = map(tuple, queries.benchmark_overlap(spark, corpus).collect())
     assert sorted(result, key=repr) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("name", ["exact_duplicates", "benchmark_overlap"])
+def test_the_command_stores_what_the_sql_states(spark, sample_corpus, tmp_path, name):
+    main([name, "--data", sample_corpus, "--target", target := str(tmp_path / "result")])
+    stored = spark.read.parquet(target).toArrow()
+    assert_matches_sql(stored, sample_corpus, getattr(queries_sql, name.upper()))
