@@ -12,15 +12,13 @@ from matinee.execution import materialize
 from matinee.kernels.co_occurrence import SHARED_FANS, count_shared_fans
 from matinee.operators.blocks import block_count, block_of
 from matinee.operators.catalogue import by_movie_id
-from matinee.operators.joins import spread_join
+from matinee.operators.joins import balanced_join
 from matinee.operators.ordering import top_rows_per_key
 from matinee.operators.ratings import trainable
 
 LIKED_FROM = 4.0
 NEIGHBOURS = 20
 PICKS = 20
-# Tables with a few rows per movie are broadcast up to this many rows, which take about 32 MB.
-BROADCAST_ROWS = 1_000_000
 
 _BLOCK_LIKES = (200_000, 4_000_000)
 _PAIR = ["user_id", "movie_id"]
@@ -32,10 +30,10 @@ def liked_together(ratings: DataFrame, movies: DataFrame, picks: int = PICKS) ->
     A movie's score is the sum of its similarities to those of the user's liked movies that have it
     among their nearest ``NEIGHBOURS``. All ties go to the smaller movie id.
     """
-    high = trainable(ratings).where(F.col("rating") >= LIKED_FROM).select(_PAIR)
-    likes = materialize(_join_movies(high, by_movie_id(movies)).distinct())
+    high = trainable(ratings).where(F.col("rating") >= LIKED_FROM).select(_PAIR).distinct()
+    likes = materialize(balanced_join(high, by_movie_id(movies), "movie_id"))
     scores = (
-        _join_movies(likes, materialize(similar_movies(likes)))
+        balanced_join(likes, materialize(similar_movies(likes)), "movie_id")
         .groupBy("user_id", F.col("other_id").alias("movie_id"))
         .agg(F.sum("similarity").alias("score"))
         .join(ratings.select(_PAIR).distinct(), _PAIR, "left_anti")
@@ -56,21 +54,15 @@ def similar_movies(likes: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
         .groupBy("movie_id", "other_id")
         .agg(F.sum("shared").alias("shared"))
     )
-    turned = _join_movies(shared, fans).selectExpr(
+    turned = shared.join(fans, "movie_id").selectExpr(
         "other_id AS movie_id", "movie_id AS other_id", "shared", "fans AS other_fans"
     )
     both_ways = "stack(2, movie_id, other_id, other_id, movie_id)"
     similar = (
-        _join_movies(turned, fans)
+        turned.join(fans, "movie_id")
         .selectExpr("shared * 1000000 DIV (fans + other_fans - shared) AS similarity", both_ways)
         .toDF("similarity", "movie_id", "other_id")
         .where("similarity > 0")
     )
     closest_first = [F.desc("similarity"), "other_id"]
     return top_rows_per_key(similar, "movie_id", closest_first, neighbours, "rank").drop("rank")
-
-
-def _join_movies(rows: DataFrame, per_movie: DataFrame) -> DataFrame:
-    if per_movie.count() <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(per_movie), "movie_id")
-    return spread_join(rows, per_movie, "movie_id")

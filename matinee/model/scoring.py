@@ -4,12 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.vectors import VECTOR_WIDTH, dot, vector_fault
-from matinee.operators.joins import spread_join
+from matinee.operators.joins import balanced_join
 from matinee.operators.ratings import trainable
 
-# Vectors are broadcast while they hold at most this many values, which take about 16 MB.
-BROADCAST_VALUES = 2**22
-
 
 def usable(vectors: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
     """The vectors of exactly ``width`` finite values. Scoring and search expect only such."""
@@ -33,10 +30,7 @@ def with_predictions(
     for side, vectors in (("user", user_vectors), ("movie", movie_vectors)):
         key = f"{side}_id"
         named = vectors.select(key, F.col("embedding").alias(f"{side}_vector"))
-        if vectors.count() * width <= BROADCAST_VALUES:
-            rows = rows.join(F.broadcast(named), key, how)
-        else:
-            rows = spread_join(rows, named, key, how, like=pairs)
+        rows = balanced_join(rows, named, key, how, like=pairs)
     prediction = dot("user_vector", "movie_vector", width).alias("prediction")
     return rows.select(*pairs.columns, prediction)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.catalogue import by_movie_id
-from matinee.operators.joins import join_summary
+from matinee.operators.joins import balanced_join, join_summary
 from matinee.operators.ordering import number_rows
 from matinee.operators.search import PAGE_SIZE
 from matinee.tables import USERS
@@ -38,9 +38,10 @@ def attribute_actions(actions: DataFrame, users: DataFrame, movies: DataFrame) -
     route = F.col("route")
     click = (route == "click") & (F.col("movie_id") != 0)
     watch = (route == "watch") & F.col("user_id").isNotNull() & F.col("listed")
+    signed_in = balanced_join(actions, identities(users), "account_id")
+    listed = by_movie_id(movies).withColumn("listed", F.lit(True))
     return (
-        actions.join(identities(users), "account_id")
-        .join(by_movie_id(movies).withColumn("listed", F.lit(True)), "movie_id", "left")
+        balanced_join(signed_in, listed, "movie_id", "left", like=actions)
         .where(click | watch)
         .select(
             "request_id",

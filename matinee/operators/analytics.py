@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions import times
 from matinee.operators.catalogue import by_movie_id, movie_cards
+from matinee.operators.joins import balanced_join
 from matinee.operators.ordering import number_rows, top_rows, top_rows_per_key
 from matinee.tables import USER_EVENTS
 
@@ -122,7 +123,7 @@ def user_histories(events: DataFrame, limit: int = HISTORY_LIMIT) -> DataFrame:
 
 def events_with_movies(events: DataFrame, movies: DataFrame) -> DataFrame:
     """The activity feed: events on catalogue movies, with the movie's title and genres."""
-    return events.join(by_movie_id(movies, "title", "genres"), "movie_id").select(
+    return balanced_join(events, by_movie_id(movies, "title", "genres"), "movie_id").select(
         F.col("id").alias("event_id"),
         "user_id",
         "movie_id",

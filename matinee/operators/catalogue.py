@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.text import or_default
+from matinee.operators.joins import balanced_join
 from matinee.operators.ordering import number_rows, top_rows
 from matinee.tables import MOVIES
 
@@ -33,7 +34,7 @@ def movie_cards(movies: DataFrame, default_poster: str = DEFAULT_POSTER) -> Data
 def with_cards(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Append the card of each row's ``movie_id``. Rows on unknown movies drop out."""
     cards = by_movie_id(movie_cards(movies), *MOVIES.attributes)
-    return rows.join(cards, "movie_id").select(*rows.columns, *MOVIES.attributes)
+    return balanced_join(rows, cards, "movie_id").select(*rows.columns, *MOVIES.attributes)
 
 
 def catalogue_listing(movies: DataFrame) -> DataFrame:

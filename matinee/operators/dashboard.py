@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from matinee.functions import times
 from matinee.operators import analytics
 from matinee.operators.catalogue import by_movie_id
+from matinee.operators.joins import balanced_join
 from matinee.operators.ordering import top_rows
 from matinee.tables import Table
 
@@ -79,7 +80,7 @@ def recent_hour(time: str, as_of: datetime) -> Column:
 
 def recent_activity(events: DataFrame, movies: DataFrame, limit: int = RECENT_LIMIT) -> DataFrame:
     """The newest events on catalogue movies, with titles and readable times."""
-    titled = events.join(by_movie_id(movies, "title"), "movie_id")
+    titled = balanced_join(events, by_movie_id(movies, "title"), "movie_id")
     return top_rows(titled, analytics.newest_first(), limit, "position").select(
         "position",
         "user_id",
@@ -102,7 +103,7 @@ def dashboard_document(activity: Activity, movies: DataFrame, as_of: datetime) -
     # Were the join's null filter pushed below the tally, its shuffle could not serve both readers.
     movie_counts = activity.tallies.withColumn("movie_id", F.expr("IF(events > 0, movie_id, NULL)"))
     recent = (
-        activity.newest.join(by_movie_id(movies, "title"), "movie_id")
+        balanced_join(activity.newest, by_movie_id(movies, "title"), "movie_id")
         .orderBy(*analytics.newest_first())
         .limit(RECENT_LIMIT)
         .withColumn("timestamp", times.second_text("event_timestamp"))

@@ -28,6 +28,17 @@ def join_summary(
     return rows.join(summary.withColumns({n: F.greatest(n, n) for n in names}), names, how)
 
 
+def balanced_join(
+    rows: DataFrame, other: DataFrame, key: str, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """Broadcast ``other`` if its size is within the session's limit, else :func:`spread_join`."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = other._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if rows.isStreaming or size <= limit:
+        return rows.join(other, key, how)
+    return spread_join(rows, other, key, how, like)
+
+
 def spread_join(
     rows: DataFrame, other: DataFrame, key: str, how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from matinee.execution import side_by_side
 from matinee.functions.vectors import dot
 from matinee.jobs import training
 from matinee.model import evaluation, factorization, scoring
+from matinee.operators.joins import balanced_join
 from matinee.operators.ratings import dense_index, trainable
 from matinee.plans.common import new_warehouse, read_model, read_tables, warehouse_with
 from matinee.sources.parquet import read_table, stream_table
@@ -36,7 +37,7 @@ def dense_rating_index(spark: SparkSession, data_dir: str) -> DataFrame:
             return change.replace(mapping, dense_index(rated, side.key, name))
 
         users, movies = side_by_side(spark, store_mapping, training.SIDES)
-    encoded = rated.join(users, "user_id").join(movies, "movie_id")
+    encoded = balanced_join(balanced_join(rated, users, "user_id"), movies, "movie_id", like=rated)
     return encoded.select("id", "user_id", "movie_id", "user_index", "movie_index")
 
 

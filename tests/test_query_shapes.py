@@ -105,9 +105,8 @@ def test_sql_routines_never_sort_the_whole_log_in_one_task(spark, explain):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_a_hot_movie_is_scored_in_many_tasks(spark, configure, monkeypatch):
+def test_a_hot_movie_is_scored_in_many_tasks(spark, configure):
     configure({"spark.sql.shuffle.partitions": "16"})
-    monkeypatch.setattr(scoring, "BROADCAST_VALUES", 0)
     pairs = spark.range(9000).selectExpr("id AS user_id", "IF(id % 3 = 0, 0, id) AS movie_id")
     users, movies = (
         spark.range(8000).selectExpr(f"id AS {key}", "array(FLOAT(2)) AS embedding")
