@@ -21,8 +21,8 @@ from matinee.llm.kernels.automaton import SuffixAutomaton
 from matinee.llm.kernels.ragged import true_runs
 from matinee.llm.kernels.texts import FOLDING, folded_words, portions
 from matinee.llm.spans import SPANS_TYPE, total_length
-from matinee.operators.blocks import block_of
 
+# The automaton of this much benchmark text takes about 150 MB in each task.
 SHARD_BYTES = 2**20
 MAX_HIT_SHARE = 0.5
 
@@ -106,10 +106,11 @@ def _with_findings(
     shards = math.ceil(total_bytes / shard_bytes)
     rows = docs.select(F.struct("*").alias("doc"), F.lit(None).cast(f"struct<{_FINDING_TYPE}>"))
     rows = rows.toDF("doc", "finding")
+    shard_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
     for shard in range(shards):
         if shard:
             rows = materialize(rows)
-        in_shard = items.where(block_of("text", shards) == shard).distinct().toArrow()
+        in_shard = items.where(shard_of_item == shard).distinct().toArrow()
         rows = rows.withColumn("finding", _extended_finding(in_shard, limits))
     return rows
 

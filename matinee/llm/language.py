@@ -21,6 +21,7 @@ from matinee.llm.sampling import Sample, SampleBounds, labelled_sample
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 UNITS_PER_LANGUAGE = 2
+UNIT_LIMITS = (8, 64)
 STEPS = 300
 
 _TRAINING_WINDOWS = 96
@@ -79,7 +80,8 @@ def fit_language_model(sample: Sample, steps: int = STEPS, seed: int = 0) -> Lan
     if not len(usable):
         return LanguageModel([UNDETERMINED], new_network(1, 1, random))
     languages, labels = np.unique(sample.labels[usable], return_inverse=True)
-    network = new_network(len(languages), UNITS_PER_LANGUAGE * max(len(languages), 4), random)
+    units = np.clip(UNITS_PER_LANGUAGE * len(languages), *UNIT_LIMITS)
+    network = new_network(len(languages), units, random)
 
     def gradients() -> ByteNetwork:
         drawn = random.integers(len(usable), size=_TRAINING_WINDOWS)

@@ -34,7 +34,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) ->
     labels are ignored, as are labels of absent documents. Of texts that are nearly the same, only
     one is used, lest a large group of copies pass for a class.
     """
-    known = labels.select("doc_id", "label").dropna()
+    known = labels.select("doc_id", "label").dropna().join(docs.select("doc_id"), "doc_id", "semi")
     sizes = dict(known.groupBy("label").count().limit(bounds.documents + 1).collect())
     if len(sizes) > bounds.documents:
         raise ValueError(f"A sample of {bounds.documents} documents cannot cover all classes")

@@ -111,7 +111,7 @@ def fit_toxicity_model(sample: Sample, steps: int = STEPS, seed: int = 0) -> Tox
         errors = softmax_errors(means @ output + bias, labels[drawn])
         return batch.T @ errors @ output.T, means.T @ errors, errors.sum(axis=0)
 
-    minimise((vectors, output, bias), gradients, steps, rate=0.03)
+    minimise((vectors, output, bias), gradients, steps, rate=0.1)
     return ToxicityModel(buckets, vectors * units[:, None], output, bias)
 
 
@@ -169,8 +169,9 @@ def _telling_subwords(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray,
     statistic = np.maximum(toxic - share * both, 0) ** 2 / np.maximum(variance, 1e-9)
     best = np.argsort(-statistic, kind="stable")[:OWN_VECTORS]
     best = best[statistic[best] > min(_SIGNIFICANT, statistic.max(initial=0) / 2)]
+    # The strength rises steeply with the odds, to favour subwords that clean texts never have.
     odds = (toxic[best] / share + 1 / share) / (clean[best] / (1 - share) + 1 / share)
-    return seen[best], np.log(odds) ** 2
+    return seen[best], np.log(odds) ** 4
 
 
 def _vector_rows(buckets: np.ndarray) -> np.ndarray:
