@@ -21,11 +21,12 @@ from matinee.llm.toxicity import drop_toxic, train_toxicity_model
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop every row that scores as toxic.
+    """Learn toxicity from the labelled documents in ``sf_dir``, and drop the rows that have it.
 
     Rows are judged by their text alone, whatever their id. Null and empty texts stay.
     """
-    return drop_toxic(docs, train_toxicity_model(docs, training_labels(spark, sf_dir)))
+    model = train_toxicity_model(read_documents(spark, sf_dir), training_labels(spark, sf_dir))
+    return drop_toxic(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
