@@ -6,23 +6,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from matinee.llm.corpus import texts_by_id
+from matinee.llm.kernels.encoding import Encoder
 from matinee.llm.kernels.ragged import offsets_of, owners, ranges
-from matinee.llm.kernels.texts import portions, split_words
+from matinee.llm.kernels.texts import portions
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_ID_LISTS = pa.large_list(pa.uint32())
 _PORTION_BYTES = 2**22
-_REMEMBERED_WORDS = 2**20
-_ENCODED_AT_ONCE = 2**16
 
 
 def tokenize(
@@ -34,66 +30,27 @@ def tokenize(
     """Encode every text, append ``end_id``, and cut the result after every ``max_tokens`` ids.
 
     Returns per piece ``doc_id``, its number ``piece``, its ``start`` in the document, its
-    ``length`` and its ``ids`` as little-endian 32-bit numbers. A null or empty text gives one
-    piece with only ``end_id``. Rows without an id are left out, and rows that share one count
-    once. The tokenizer is read here and sent to the executors; by default it is
-    ``TOKENIZER_FILE`` in the folder that the environment variable ``TOKENIZER_DIR`` names.
+    ``length`` and its ``ids`` as little-endian 32-bit numbers. A null or empty text gives one piece
+    with only ``end_id``. Rows without an id are left out, and rows that share one count once. The
+    tokenizer is read here and sent to the executors; by default it is ``TOKENIZER_FILE`` in the
+    folder that the environment variable ``TOKENIZER_DIR`` names. Texts of any length are read
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     path = tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     definition = Path(path).read_text(encoding="utf-8")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition)
+        encoder = Encoder(definition)
         for doc_ids, texts in (batch.columns for batch in batches):
             for part in portions(texts, _PORTION_BYTES):
-                ids, offsets = encoder.encode(texts[part])
-                closed = np.insert(ids, offsets[1:], end_id)
+                ids = encoder.encode(texts[part])
+                offsets = ids.offsets.to_numpy()
+                closed = np.insert(ids.values.to_numpy(), offsets[1:], end_id)
                 yield _pieces(doc_ids[part], closed, np.diff(offsets) + 1, max_tokens)
 
     return texts_by_id(docs).mapInArrow(encode, _PIECES)
 
 
-class _Encoder:
-    """A tokenizer that encodes each distinct word once, provided that it ignores white space."""
-
-    def __init__(self, definition: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
-        probe = " One  word,\n\tand\r\v\fanother 1 "
-        whole, apart = (self._encode_each(pa.array(parts)) for parts in ([probe], probe.split()))
-        self._by_word = whole.flatten() == apart.flatten()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts``, and the offset of each text in them."""
-        if not self._by_word:
-            lists = self._encode_each(texts.fill_null(""))
-            return lists.flatten().to_numpy(), lists.offsets.to_numpy()
-        words = split_words(texts.cast(pa.large_string()))
-        lists = self._recall(words.vocabulary).take(words.ids)
-        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[words.offsets]
-
-    def _recall(self, words: pa.Array) -> pa.Array:
-        self._words, self._ids = self._words[:_REMEMBERED_WORDS], self._ids[:_REMEMBERED_WORDS]
-        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(new)])
-        return self._ids.take(places)
-
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        lists = [pa.array([], _ID_LISTS)]
-        for part in portions(texts, _ENCODED_AT_ONCE):
-            strings = texts[part].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            lists.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
-        return pa.concat_arrays(lists)
-
-
 def _pieces(
     doc_ids: pa.Array, ids: np.ndarray, doc_lengths: np.ndarray, max_tokens: int
 ) -> pa.RecordBatch:

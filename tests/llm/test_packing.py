@@ -1,4 +1,5 @@
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from matinee.llm import tokenizing
+from matinee.llm.kernels import encoding
 from matinee.llm.kernels.bins import best_fit, exchange_items
 from matinee.llm.packing import assemble_sequences, pack
 from tests.llm.corpora import ODD_TEXTS, assert_packed, frame, prose
@@ -53,14 +55,15 @@ def test_exchanges_never_overfill_and_never_lower_the_squared_fill(sizes):
 
 @pytest.mark.parametrize("name", [tokenizing.TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_remembering_words_never_changes_the_ids(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 100)
+    monkeypatch.setattr(encoding, "REMEMBERED_WORDS", 100)
     tokenizer = load_tokenizer(name)
-    encoder = tokenizing._Encoder(tokenizer.to_str())
-    texts = [text and text[:2000] for text in ODD_TEXTS.values()] + ["e ́ a b\x85c ' s"]
-    for batch in (texts, texts[::-1], [None]):
-        ids, offsets = encoder.encode(pa.array(batch, pa.string()))
+    encoder = encoding.Encoder(tokenizer.to_str())
+    texts = [text and text[:2000] for text in ODD_TEXTS.values()]
+    signs = [*"aZsté'.,1 \n\x1c\x85\xa0\u0301\u030cİJΣ漢😀", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    tricky = ["".join(random.Random(n).choices(signs, k=12)) for n in range(3000)]
+    for batch in (texts, tricky, texts[::-1], [None]):
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in batch]
-        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+        assert encoder.encode(pa.array(batch, pa.string())).to_pylist() == expected
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
