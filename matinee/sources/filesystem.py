@@ -6,14 +6,19 @@ import copy
 import uuid
 from datetime import datetime
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
+# No normalised path contains this.
+_BETWEEN_PATHS = "\n//\n"
+
 
 class Location:
     """A file or folder, addressed through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str):
-        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        given = self._hadoop("Path")(path)
         self._files = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
 
@@ -39,11 +44,15 @@ class Location:
         """The sorted names in this folder, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        names = (
-            status.getPath().getName()
-            for status in self._files.listStatus(self._path)
-            if not written_before or status.getModificationTime() < written_before.timestamp() * 1e3
-        )
+        entries = self._files.listStatus(self._path)
+        # One call for all names, since each call into the JVM takes far longer than listing one.
+        paths = self._hadoop("FileUtil").stat2Paths(entries)
+        sequence = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        joined = sequence.mkString(_BETWEEN_PATHS)
+        names = [path.rpartition("/")[2] for path in joined.split(_BETWEEN_PATHS) if path]
+        if written_before:
+            limit = written_before.timestamp() * 1e3
+            names = [n for n, entry in zip(names, entries) if entry.getModificationTime() < limit]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
@@ -84,6 +93,9 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}")
 
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self._jvm, f"org.apache.hadoop.fs.{name}")
+
     def _at(self, path: object) -> Location:
         other = copy.copy(self)
         other._path = path

@@ -18,7 +18,7 @@ logger = logging.getLogger(__name__)
 # After this many batches, the small segments that a job has appended are merged.
 COMPACT_EVERY = 50
 # How long a running job leaves its superseded segments to readers of earlier versions.
-READER_GRACE = timedelta(hours=1)
+READER_GRACE = timedelta(days=1)
 
 _POLL_SECONDS = 1
 
