@@ -59,7 +59,8 @@ def find_contamination(
 
     Returns ``doc_id``, ``n_words``, ``n_hit``, the word ranges ``spans``, the matched ``item_ids``
     as sorted strings, and ``text`` without the spans. Null and empty texts have no words, in
-    documents and items alike. An item without an id still hits, but is not listed.
+    documents and items alike. An item without an id still hits, but is not listed. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     found = F.col("finding")
     return _with_findings(docs.select("doc_id", "text"), benchmark, limits, shard_bytes).select(

@@ -75,8 +75,9 @@ def find_exact_duplicates(docs: DataFrame, bucket_digests: int = BUCKET_DIGESTS)
     """Deduplicate a whole table: its older half becomes the snapshot that screens the newer one.
 
     Returns per document ``doc_id``, ``keep_id`` (the smallest id with an equal text),
-    ``group_size``, ``kept`` and ``text_sha256``. A null text equals an empty one. Rows without
-    an id are left out, and rows that share one count once.
+    ``group_size``, ``kept`` and ``text_sha256``. A null text equals an empty one. Rows without an
+    id are left out, and rows that share one count once. Texts of any length are read whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     middle = docs.agg(F.percentile_approx("doc_id", 0.5, 100)).first()[0] or 0
     older = screen_batch(docs.where(F.col("doc_id") <= middle))

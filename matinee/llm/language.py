@@ -57,7 +57,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` for every row of ``docs``, repeated ones included.
 
     A text that is null or has no letter is ``UNDETERMINED`` with the score 0, and so is every text
-    if the model had nothing to learn from. A tie goes to the language that sorts first.
+    if the model had nothing to learn from. A tie goes to the language that sorts first. Texts of
+    any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     predicted = docs.select(
         "doc_id",

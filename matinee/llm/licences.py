@@ -119,6 +119,7 @@ def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     confirmed family in the text, else ``UNKNOWN`` if there is an unconfirmed notice, else ``NONE``,
     as for a null or empty text. ``notices`` has the evidence: each ``paragraph`` by its number,
     with its predicted ``family``, that prediction's ``probability`` and its template ``match``.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     found = docs.select("doc_id", per_text(model.notices, _NOTICES_TYPE).alias("notices"))
     confirmed = F.filter("notices", lambda notice: notice["match"] >= CONFIRMING_MATCH)["family"]

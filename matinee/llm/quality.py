@@ -79,6 +79,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1 for every row of ``docs``, repeated ones included.
 
     A null, empty or blank text scores 0. A model without any label gives every other text 0.5.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", per_text(model.predict, "double").alias("score"))
 

@@ -1,5 +1,6 @@
 """The bounded samples of labelled documents that classifiers are fitted on."""
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -76,10 +77,9 @@ def _drawn_rows(
 def _one_of_each_kind(texts: pa.Array, labels: list) -> np.ndarray:
     """The first row for every label and MinHash of three-word shingles."""
     words = split_words(texts)
-    hashes = scramble(words.ids)
-    shingles = scramble(hashes[:-2] + 3 * hashes[1:-1] + 5 * hashes[2:])
     firsts: dict[tuple, int] = {}
-    for row, (start, end) in enumerate(zip(words.offsets, words.offsets[1:])):
-        kind = shingles[start : end - 2].min() if end - start > 2 else hashes[start:end].sum()
-        firsts.setdefault((labels[row], kind), row)
+    for row, (start, end) in enumerate(pairwise(words.offsets)):
+        hashes = scramble(np.pad(words.ids[start:end] + 1, (0, max(start + 3 - end, 0))))
+        shingles = scramble(hashes[:-2] + 3 * hashes[1:-1] + 5 * hashes[2:])
+        firsts.setdefault((labels[row], shingles.min()), row)
     return np.array(list(firsts.values()), np.int64)

@@ -22,7 +22,7 @@ from matinee.execution import materialize
 from matinee.llm.corpus import per_text, texts_by_id
 from matinee.operators.blocks import block_count, block_of
 from matinee.operators.components import connected_components
-from matinee.operators.joins import spread_join
+from matinee.operators.joins import balanced_join, spread_join
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -44,7 +44,8 @@ def find_near_duplicates(
 
     Returns per document ``doc_id``, its signed ``fingerprint`` and ``component_id``, the smallest
     id of its group. Null, empty and blank texts have the fingerprint zero, which links like any
-    other. Rows without an id are left out, and rows that share one count once.
+    other. Rows without an id are left out, and rows that share one count once. Texts of any length
+    are read whole, other columns are ignored, and an empty table gives no rows.
     """
     fingerprint = per_text(partial(_fingerprints, shingle_words), "bigint")
     prints = materialize(texts_by_id(docs).select("doc_id", fingerprint.alias("fingerprint")))
@@ -123,7 +124,7 @@ def _tile_long_lists(postings: DataFrame, tile_entries: int) -> tuple[DataFrame,
     own = F.pmod(F.xxhash64("node"), tiles)
     tile_pair = F.xxhash64("list", F.least(own, "other"), F.greatest(own, "other"))
     tiled = (
-        postings.join(long_lists, "list", "left")
+        balanced_join(postings, long_lists, "list", "left")
         .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .select("node", "fingerprint", tile_pair.alias("list"))
     )

@@ -73,8 +73,9 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1 for every row of ``docs``, repeated ones included.
 
-    A text that is null or has no words scores 0. A model that has not seen both classes gives
-    every other text 0.5.
+    A text that is null or has no words scores 0. A model that has not seen both classes gives every
+    other text 0.5. Texts of any length are read whole, other columns are ignored, and an empty
+    table gives no rows.
     """
     return docs.select("doc_id", _score(model).alias("score"))
 
