@@ -51,9 +51,9 @@ def joined(parts: Iterable[Suffixes]) -> Suffixes:
     return Suffixes(*map(np.concatenate, zip(*parts)))
 
 
-def to_blocks(suffixes: Suffixes, splitters: np.ndarray) -> pa.RecordBatch:
-    """One compressed row of ``bucket``, ``keys`` and ``places`` per range that has suffixes."""
-    buckets = splitters.searchsorted(suffixes.range_keys(), "right")
+def to_blocks(suffixes: Suffixes, splitters: np.ndarray, width: int = 1) -> pa.RecordBatch:
+    """Per range of ``width`` buckets: its first ``bucket``, compressed ``keys`` and ``places``."""
+    buckets = splitters.searchsorted(suffixes.range_keys(), "right") // width * width
     order = np.argsort(buckets.astype(np.min_scalar_type(len(splitters))), kind="stable")
     firsts = run_starts(buckets[order])[:-1]
     compress, keys, places = zstandard.ZstdCompressor(level=1).compress, [], []
@@ -64,7 +64,7 @@ def to_blocks(suffixes: Suffixes, splitters: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": numbers, "keys": keys, "places": places})
 
 
-def from_blocks(blocks: pa.Table) -> Suffixes:
+def from_blocks(blocks: pa.Table | pa.RecordBatch) -> Suffixes:
     """The suffixes in rows that :func:`to_blocks` made."""
     decompress = zstandard.ZstdDecompressor().decompress
 

@@ -7,7 +7,10 @@ several buckets; what comes first in each of them is then compared across their
 The array is sparse, and still exact: see :mod:`matinee.llm.kernels.suffixes`.
 """
 
+import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +19,28 @@ from pyspark.sql import functions as F
 
 from matinee.execution import materialize, releasing_shuffles
 from matinee.llm.corpus import texts_by_id, uniform
-from matinee.llm.kernels.suffixes import RANGE_KEY, SuffixLayout, from_blocks, joined, to_blocks
+from matinee.llm.kernels.suffixes import (
+    RANGE_KEY,
+    Suffixes,
+    SuffixLayout,
+    from_blocks,
+    joined,
+    to_blocks,
+)
+from matinee.llm.kernels.texts import portions
 from matinee.llm.spans import gaps, with_spans
+from matinee.operators.blocks import block_count
 from matinee.operators.joins import join_summary
 from matinee.operators.ordering import number_rows
 
 PASSAGE_BYTES = 50
 BUCKET_SUFFIXES = 150_000
+# The splitters of this many buckets take 32 MB. A larger corpus gets larger buckets.
+MAX_BUCKETS = 2**21
+FAN_OUT = 4096
 
+_BLOCKS = "bucket int, keys binary, places binary"
+_TASK_BUCKETS = (1, 8)
 _SAMPLES_PER_BUCKET = 128
 _HELD_SUFFIXES = 400_000
 
@@ -35,8 +52,9 @@ def remove_repeated_passages(
 
     Strings overlap, never cross documents, and are judged on the input. A repeat within a single
     document stays. Returns per document ``doc_id``, ``n_bytes``, the removed byte ranges ``spans``
-    and the remaining bytes ``kept``, in which a cut may have split a character. A null text has
-    no bytes. Rows without an id are left out, and rows that share one count once.
+    and the remaining bytes ``kept``, in which a cut may have split a character. A null text has no
+    bytes. Rows without an id are left out, and rows that share one count once. Texts of any length
+    are read whole, other columns are ignored, and an empty table gives no rows.
     """
     layout = SuffixLayout(passage_bytes)
     texts = texts_by_id(docs).withColumn("text", F.col("text").cast("binary"))
@@ -77,35 +95,60 @@ def _sample_splitters(texts: DataFrame, layout: SuffixLayout, bucket_suffixes: i
         .select("doc_id", F.col("text").substr(start, F.lit(stride + layout.length - 1)).alias("t"))
         .mapInArrow(range_keys, "key binary")
     )
-    ranked = number_rows(keys.distinct(), ["key"], "rank").rows
-    chosen = ranked.where(F.col("rank") % spacing == 0).select("key").toArrow()
+    ranked, sampled = number_rows(keys.distinct(), ["key"], "rank")
+    step = max(spacing, math.ceil(sampled / MAX_BUCKETS))
+    chosen = ranked.where(F.col("rank") % step == 0).select("key").toArrow()
     return np.sort(np.array(chosen["key"].to_pylist(), RANGE_KEY))
 
 
 def _sort_buckets(texts: DataFrame, layout: SuffixLayout, splitters: np.ndarray) -> DataFrame:
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
-        for batch in batches:
-            for suffixes in layout.suffixes(*batch.columns):
-                held.append(suffixes)
-                count += len(suffixes.keys)
-                if count >= _HELD_SUFFIXES:
-                    yield to_blocks(joined(held), splitters)
-                    held, count = [], 0
-        if count:
-            yield to_blocks(joined(held), splitters)
+    """Deal the suffixes out to their buckets, and sort each.
+
+    A task that dealt to very many buckets would send blocks too small to compress. So beyond
+    ``FAN_OUT`` buckets, suffixes go to wide ranges first, which are then divided in their turn.
+    """
+
+    def deal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = (suffixes for batch in batches for suffixes in layout.suffixes(*batch.columns))
+        return _deal(sets, splitters, widths[0])
+
+    def deal_again(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch[part] for batch in batches for part in portions(batch["keys"], 2**20))
+        return _deal(map(from_blocks, parts), splitters, width)
 
     def sort_bucket(blocks: pa.Table) -> pa.Table:
         bucket = blocks["bucket"][0].as_py()
         return layout.verdicts(from_blocks(blocks), splitters[max(bucket - 1, 0) : bucket + 1])
 
+    buckets, widths = len(splitters) + 1, [1]
+    while widths[0] * FAN_OUT < buckets:
+        widths.insert(0, widths[0] * FAN_OUT)
+    tasks = block_count(texts.sparkSession, buckets, _TASK_BUCKETS)
+    blocks = texts.mapInArrow(deal_texts, _BLOCKS)
+    for wider, width in pairwise(widths):
+        in_range = F.least(F.lit(wider), buckets - F.col("bucket"))
+        somewhere = F.col("bucket") + F.pmod(F.xxhash64("places"), in_range)
+        blocks = blocks.repartitionById(tasks, (somewhere * tasks / buckets).cast("int"))
+        blocks = blocks.mapInArrow(partial(deal_again, width), _BLOCKS)
     return (
-        texts.mapInArrow(deal, "bucket int, keys binary, places binary")
+        blocks.repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(sort_bucket, "doc_id bigint, start int, end int, passage binary")
     )
 
 
+def _deal(sets: Iterator[Suffixes], splitters: np.ndarray, width: int) -> Iterator[pa.RecordBatch]:
+    held, count = [], 0
+    for suffixes in sets:
+        held.append(suffixes)
+        count += len(suffixes.keys)
+        if count >= _HELD_SUFFIXES:
+            held, count = [joined(held)], 0
+            yield to_blocks(held.pop(), splitters, width)
+    if count:
+        yield to_blocks(joined(held), splitters, width)
+
+
 def _compare_across_boundaries(undecided: DataFrame) -> DataFrame:
     """Of the passages that came first in their buckets, those that another bucket has earlier."""
     firsts = undecided.groupBy("passage").agg(F.min("doc_id").alias("first"))
