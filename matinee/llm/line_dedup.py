@@ -1,11 +1,15 @@
-"""Removing runs of lines that have occurred before, using only built-in Spark functions."""
+"""Removing runs of lines that have occurred before, using only built-in Spark functions.
+
+Every window of consecutive lines is hashed, and an aggregate finds each hash's first place in the
+corpus. Those places go back to their documents, where all other windows are repeats. Nothing is
+joined on the hash, so a window that a third of the corpus shares costs one shuffled row per task.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.corpus import texts_by_id
-from matinee.llm.spans import gaps, total_length, with_spans
-from matinee.operators.joins import join_summary
+from matinee.llm.spans import gaps, total_length
 
 WINDOW_LINES = 3
 _DIGEST_BYTES = 16
@@ -19,29 +23,20 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     is layout and stays, as does a document with too few lines for a window.
 
     Returns per document ``doc_id``, ``n_lines``, ``n_removed``, the removed line ranges ``spans``
-    and the remaining ``text``. A null or empty text has no lines and comes back empty. Rows
-    without an id are left out, and rows that share one count once.
+    and the remaining ``text``. A null or empty text has no lines and comes back empty. Rows without
+    an id are left out, and rows that share one count once. Texts of any length are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
-    texts = texts_by_id(docs)
-    windows = _windows(texts, window_lines)
-    place = F.struct("doc_id", "start")
-    repeated = (
-        windows.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-    )
-    covered = (
-        join_summary(windows, repeated, "digest")
-        .where(place != F.col("first"))
-        .select("doc_id", "start", (F.col("start") + window_lines).alias("end"))
-    )
-    lines, spans = F.col("lines"), F.col("spans")
+    texts, lines, spans = texts_by_id(docs), F.col("lines"), F.col("spans")
+    not_first = F.array_except(_starts(window_lines), F.coalesce("firsts", F.array()))
     kept = F.transform(
         gaps(spans, F.size(lines)), lambda gap: F.slice(lines, gap["start"] + 1, gap["length"])
     )
     return (
-        with_spans(texts, covered)
+        texts.join(_first_occurrences(texts, window_lines), "doc_id", "left")
         .withColumn("lines", _lines())
+        .withColumn("repeats", F.filter(not_first, lambda start: _has_text(start, window_lines)))
+        .withColumn("spans", _covered(F.col("repeats"), window_lines))
         .select(
             "doc_id",
             F.size(lines).cast("bigint").alias("n_lines"),
@@ -52,22 +47,48 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     )
 
 
-def _lines() -> Column:
-    return F.when(F.col("text") == "", F.array()).otherwise(F.split("text", "\n"))
-
-
-def _windows(texts: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``start`` and ``digest`` of every window that is not blank."""
-    lines = F.col("lines")
+def _first_occurrences(texts: DataFrame, size: int) -> DataFrame:
+    """Per ``doc_id``, the starts ``firsts`` of the windows that occur nowhere earlier."""
 
     def digest(start: Column) -> Column:
-        window = F.slice(lines, start + 1, size)
-        hashed = F.unhex(F.sha2(F.array_join(window, "\n"), 256)).substr(1, _DIGEST_BYTES)
-        return F.when(F.exists(window, lambda line: F.btrim(line, F.lit(" \t\r")) != ""), hashed)
+        window = F.array_join(F.slice("lines", start + 1, size), "\n")
+        return F.when(_has_text(start, size), F.unhex(F.sha2(window, 256)).substr(1, _DIGEST_BYTES))
 
-    starts = F.when(F.size(lines) >= size, F.sequence(F.lit(0), F.size(lines) - size))
     return (
         texts.select("doc_id", _lines().alias("lines"))
-        .select("doc_id", F.posexplode(F.transform(starts, digest)).alias("start", "digest"))
-        .where(F.col("digest").isNotNull())
+        .select("doc_id", F.posexplode(F.transform(_starts(size), digest)).alias("start", "digest"))
+        .groupBy("digest")
+        .agg(F.min(F.struct("doc_id", "start")).alias("first"))
+        .groupBy("first.doc_id")
+        .agg(F.collect_list("first.start").alias("firsts"))
     )
+
+
+def _covered(starts: Column, size: int) -> Column:
+    """The maximal runs of lines that windows at ascending ``starts`` cover."""
+
+    def unless_touching(step: int) -> Column:
+        def is_apart(start: Column, index: Column) -> Column:
+            return F.coalesce(F.abs(F.get(starts, index + step) - start) > size, F.lit(True))
+
+        return F.filter(starts, is_apart)
+
+    return F.zip_with(
+        unless_touching(-1),
+        unless_touching(1),
+        lambda first, last: F.struct(first.alias("start"), (last + size).alias("end")),
+    )
+
+
+def _lines() -> Column:
+    return F.when(F.col("text") == "", F.array()).otherwise(F.split("text", "\n"))
+
+
+def _starts(size: int) -> Column:
+    last = F.size("lines") - size
+    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array())
+
+
+def _has_text(start: Column, size: int) -> Column:
+    window = F.slice("lines", start + 1, size)
+    return F.exists(window, lambda line: F.btrim(line, F.lit(" \t\r")) != "")
