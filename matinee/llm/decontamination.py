@@ -7,6 +7,7 @@ divided into shards, each of which gets a pass of its own.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -150,25 +151,24 @@ class _Matcher:
         stretches = np.column_stack(true_runs(tokens >= 0))
         stretches = stretches[np.diff(stretches).ravel() >= self._shortest]
         rows = firsts.searchsorted(stretches[:, 0], "right") - 1
-        hits: dict[int, list[tuple[int, int, int]]] = {}
+        hit, windows = np.zeros(len(tokens), bool), defaultdict(set)
         for row, (start, end) in zip(rows.tolist(), stretches.tolist()):
             matches = self._automaton.matches(tokens[start:end].tolist())
-            for read, (state, length) in enumerate(matches, start - int(firsts[row]) + 1):
+            for read, (state, length) in enumerate(matches, start + 1):
                 if length >= self._shortest:
-                    for window in self._automaton.windows(state, length):
-                        hits.setdefault(row, []).append((read, *window))
-        for row, windows in hits.items():
-            self._record(findings[row], windows, texts[row].as_buffer().to_pybytes())
+                    for marked, size in self._automaton.windows(state, length):
+                        hit[read - size : read] = True
+                        windows[row].add((marked, size))
+        for row, occurring in windows.items():
+            text = texts[row].as_buffer().to_pybytes()
+            self._record(findings[row], hit[firsts[row] : firsts[row + 1]], occurring, text)
         return pa.array(findings, _FINDING)
 
-    def _record(self, finding: dict, windows: list[tuple[int, int, int]], text: bytes) -> None:
-        hit = np.zeros(finding["n_words"], bool)
+    def _record(self, finding: dict, hit: np.ndarray, windows: set, text: bytes) -> None:
         for span in finding["spans"]:
             hit[span["start"] : span["end"]] = True
-        for end, _, size in windows:
-            hit[end - size : end] = True
         item_ids = set(finding["item_ids"])
-        for window in {window[1:] for window in windows}:
+        for window in windows:
             item_ids.update(self._item_ids[item] for item in self._automaton.items_with(*window))
         starts, ends = true_runs(hit)
         finding["spans"] = [{"start": start, "end": end} for start, end in zip(starts, ends)]

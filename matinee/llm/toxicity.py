@@ -30,6 +30,7 @@ STEPS = 400
 _BUCKET_BITS = 21
 _NO_SUBWORD = 2**_BUCKET_BITS
 _PORTION_BYTES = 2**22
+_VOCABULARY_BYTES = 2**16
 # Every bag starts with this many shared vectors, so that one stray n-gram cannot sway a short text.
 _NEUTRAL_SUBWORDS = 400
 # The chi-squared statistic that chance exceeds once in a thousand times.
@@ -46,17 +47,15 @@ class ToxicityModel(NamedTuple):
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic; 0 for a text without words."""
-        words = folded_words(texts)
-        subwords, offsets = _subwords(words.vocabulary)
-
-        def text_sums(values: np.ndarray) -> np.ndarray:
-            word_sums = run_sums(values.sum(axis=0, dtype=np.float64), offsets)
-            return run_sums(word_sums[words.ids], words.offsets)
-
         # The softmax is linear in the mean, so it may be applied to the vectors before averaging.
         leanings = np.append(self.embeddings @ (self.output[:, 1] - self.output[:, 0]), 0)
-        counts = text_sums(subwords != _NO_SUBWORD)
-        leaning = text_sums(leanings.astype(np.float32)[_vector_rows(self.buckets)[subwords]])
+        words, rows = folded_words(texts), _vector_rows(self.buckets)
+        per_word = np.zeros((2, len(words.vocabulary)))
+        for part in portions(words.vocabulary, _VOCABULARY_BYTES):
+            subwords, offsets = _subwords(words.vocabulary[part])
+            for sums, values in zip(per_word, (subwords != _NO_SUBWORD, leanings[rows[subwords]])):
+                sums[part] = run_sums(values.sum(axis=0), offsets)
+        counts, leaning = (run_sums(sums[words.ids], words.offsets) for sums in per_word)
         mean = (leaning + _NEUTRAL_SUBWORDS * leanings[0]) / (counts + _NEUTRAL_SUBWORDS)
         logits = self.bias + np.outer(mean, [0, 1])
         return pa.array(softmax(logits)[:, 1] * (counts > 0))
