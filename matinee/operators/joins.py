@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # At most this many keys are spread by hand. Lesser ones are left to adaptive execution.
 _MOST_HOT_KEYS = 1000
+# The 64-bit words of the bitmap that narrows a table down; with their numbers, at most 32 MB.
+_BITMAP_WORDS = 2**21
 
 
 def lookup(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
@@ -14,6 +16,19 @@ def lookup(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     return join_summary(rows, wanted.select(key).distinct(), key, "left_semi").select(rows.columns)
 
 
+def narrow_down(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Without a shuffle, all ``rows`` whose ``key`` occurs in ``wanted``, and some others.
+
+    The keys are hashed into a bitmap of bounded size, which is broadcast. A million of them let
+    under 1% of the other rows through, so a join that follows has little left to move.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_BITMAP_WORDS))
+    bit = F.expr(f"shiftleft(1L, INT(xxhash64(`{key}`) & 63))")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bit) != 0).select(rows.columns)
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

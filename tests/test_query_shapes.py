@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matinee.jobs.pending import not_yet_in
 from matinee.model import scoring
 from matinee.operators import dashboard, matching, messages
-from matinee.operators.joins import join_summary
+from matinee.operators.joins import join_summary, narrow_down
 from matinee.operators.ordering import top_rows_per_key
 from matinee.operators.sql_routines import register_event_routines
 from matinee.plans import analytics
@@ -67,6 +67,13 @@ def test_a_hot_key_is_split_in_a_join_to_its_own_summary(spark, configure):
     assert list(hot_rows_per_task.values()) == [3000] * 10
 
 
+@pytest.mark.parametrize(("words", "most"), [(2**21, 1005), (64, 30_000)])
+def test_narrowing_down_loses_no_wanted_row(spark, monkeypatch, words, most):
+    monkeypatch.setattr("matinee.operators.joins._BITMAP_WORDS", words)
+    passed = values(narrow_down(spark.range(100_000), "id", spark.range(0, 100_000, 100)), "id")
+    assert set(range(0, 100_000, 100)) <= set(passed) and len(set(passed)) == len(passed) <= most
+
+
 def test_only_the_range_of_new_keys_is_read_from_handled_requests(spark, warehouse, explain):
     fill(warehouse, WEB_REQUESTS, [(1,), (7,)])
     pending = not_yet_in(warehouse.snapshot(), WEB_REQUESTS, spark.range(6, 9).toDF(KEY), KEY)
