@@ -2,14 +2,15 @@
 
 Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case. The items go
 into a generalised suffix automaton, and every document's words are streamed through it where the
-document lies, so the corpus is never shuffled. A benchmark that is too large for one automaton is
-divided into shards, each of which gets a pass of its own.
+document lies. A benchmark that is too large for one automaton is divided into shards, each with a
+pass of its own. All passes but the last store only their hits, which are then joined to the corpus.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from matinee.llm.kernels.automaton import SuffixAutomaton
 from matinee.llm.kernels.ragged import true_runs
 from matinee.llm.kernels.texts import FOLDING, folded_words, portions
 from matinee.llm.spans import SPANS_TYPE, total_length
+from matinee.operators.joins import balanced_join
 
 # The automaton of this much benchmark text takes about 150 MB in each task.
 SHARD_BYTES = 2**20
@@ -106,25 +108,41 @@ def _with_findings(
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "")
     total_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     shards = math.ceil(total_bytes / shard_bytes)
-    rows = docs.select(F.struct("*").alias("doc"), F.lit(None).cast(f"struct<{_FINDING_TYPE}>"))
-    rows = rows.toDF("doc", "finding")
     shard_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
-    for shard in range(shards):
-        if shard:
-            rows = materialize(rows)
+
+    def finding(shard: int, earlier: Column) -> Column:
         in_shard = items.where(shard_of_item == shard).distinct().toArrow()
-        rows = rows.withColumn("finding", _extended_finding(in_shard, limits))
-    return rows
+        return _extended_finding(in_shard, limits, earlier).alias("finding")
+
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.sha2("text", 256).alias("digest"))
+    earlier = F.lit(None).cast(f"struct<{_FINDING_TYPE}>")
+    if passes := [rows.select("digest", finding(shard, earlier)) for shard in range(1, shards)]:
+        rows = balanced_join(rows, _merged_hits(passes), "digest", "left", like=rows.drop("doc"))
+        earlier = F.col("earlier")
+    return rows.select("doc", finding(0, earlier))
+
+
+def _merged_hits(passes: list[DataFrame]) -> DataFrame:
+    """Per ``digest`` of a text that any of the passes hit, all that they found, as ``earlier``."""
+    hits = (
+        found.select("digest", "finding.*").drop("cut_text").where("size(spans) > 0").distinct()
+        for found in passes
+    )
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
+    uncut = F.lit(None).cast("string").alias("cut_text")
+    merged = F.struct(F.max("n_words").alias("n_words"), *lists, uncut).alias("earlier")
+    stacked = reduce(DataFrame.union, map(materialize, hits))
+    return materialize(stacked.groupBy("digest").agg(merged))
 
 
-def _extended_finding(items: pa.Table, limits: MatchLimits) -> Column:
+def _extended_finding(items: pa.Table, limits: MatchLimits, earlier: Column) -> Column:
     def extend(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         matcher = _Matcher(items, limits)
-        for texts, earlier in batches:
+        for texts, so_far in batches:
             for part in portions(texts, PORTION_BYTES):
-                yield matcher.findings(texts[part], earlier[part])
+                yield matcher.findings(texts[part], so_far[part])
 
-    return F.arrow_udf(extend, _FINDING_TYPE).asNondeterministic()("doc.text", "finding")
+    return F.arrow_udf(extend, _FINDING_TYPE).asNondeterministic()("doc.text", earlier)
 
 
 class _Matcher:
@@ -159,9 +177,10 @@ class _Matcher:
                     for marked, size in self._automaton.windows(state, length):
                         hit[read - size : read] = True
                         windows[row].add((marked, size))
-        for row, occurring in windows.items():
-            text = texts[row].as_buffer().to_pybytes()
-            self._record(findings[row], hit[firsts[row] : firsts[row + 1]], occurring, text)
+        for row, finding in enumerate(findings):
+            if row in windows or finding["spans"]:
+                text = texts[row].as_buffer().to_pybytes()
+                self._record(finding, hit[firsts[row] : firsts[row + 1]], windows[row], text)
         return pa.array(findings, _FINDING)
 
     def _record(self, finding: dict, hit: np.ndarray, windows: set, text: bytes) -> None:
