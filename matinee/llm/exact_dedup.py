@@ -20,7 +20,7 @@ from matinee.execution import materialize
 from matinee.llm.corpus import texts_by_id
 from matinee.llm.kernels.fuse_filter import FuseFilter, build_filter
 from matinee.operators.blocks import block_of, every_block
-from matinee.operators.joins import spread_join
+from matinee.operators.joins import narrow_down, spread_join
 
 BUCKET_DIGESTS = 2**15
 
@@ -155,12 +155,12 @@ def _passing_filters(fresh: DataFrame, snapshot: Snapshot, bucket_digests: int)
 def _confirmed(positives: DataFrame, texts: DataFrame, snapshot: Snapshot) -> DataFrame:
     """The positives whose text really is in ``snapshot``, now with the ``keep_id`` from there.
 
-    The pairs of ids are stored, so that Spark knows their size. If they are few, it sends them to
-    the texts, and neither the batch nor the snapshot is shuffled.
+    Both sides are narrowed down where they are read, so hardly any other texts are shuffled.
     """
     asking = positives.selectExpr("bucket", "digest", "keep_id AS doc_id", "copies")
     pairs = materialize(asking.join(snapshot.entries, ["bucket", "digest"]))
-    stored = snapshot.texts.toDF("keep_id", "stored").join(pairs, "keep_id", "left_semi")
+    arrived = narrow_down(texts, "doc_id", pairs)
+    stored = narrow_down(snapshot.texts.toDF("keep_id", "stored"), "keep_id", pairs)
     equal = (F.col("text") == F.col("stored")) | (_normalised("text") == _normalised("stored"))
-    compared = pairs.join(texts, "doc_id").join(stored, "keep_id")
+    compared = pairs.join(arrived, "doc_id").join(stored, "keep_id")
     return compared.where(equal).select("digest", "keep_id", "copies")
