@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from matinee.llm.corpus import per_text, uniform
 from matinee.llm.kernels.learning import fit_temperature, minimise, softmax, softmax_errors
-from matinee.llm.kernels.ragged import owners, run_starts, run_sums
+from matinee.llm.kernels.ragged import owners, run_starts
 from matinee.llm.kernels.texts import FOLDING, flat_bytes, folded_words, texts_from
 from matinee.llm.licence_templates import FAMILIES, GRANTS, OTHER_NAMES, SHORTEST_GRANTS
 
@@ -57,8 +57,7 @@ class Grams(NamedTuple):
         singles, rows = words.numbered_by(self.words), owners(words.offsets)
         doubles = np.where(rows[1:] == rows[:-1], self.pairs[singles[:-1], singles[1:]], -1)
         found = [(grams, np.flatnonzero(grams >= 0)) for grams in (singles, doubles)]
-        keys = np.sort(np.concatenate([rows[at] << 32 | grams[at] for grams, at in found]))
-        keys = keys[run_starts(keys)[:-1]]
+        keys = _sorted_union(*(rows[at] << 32 | grams[at] for grams, at in found))
         return keys & 2**32 - 1, keys.searchsorted(np.arange(len(paragraphs) + 1) << 32)
 
 
@@ -75,10 +74,12 @@ class LicenceModel(NamedTuple):
         """For every text, a list with each paragraph that is more likely a notice than not."""
         paragraphs, firsts = split_paragraphs(texts)
         grams, offsets = self.grams.present(paragraphs)
-        chances = softmax(run_sums(self.weights.take(grams, axis=0), offsets) + self.bias)
-        rows = np.flatnonzero(chances[:, CLASSES.index(NONE)] < 0.5)
-        best = chances[rows, 1:].argmax(axis=1) + 1
-        confidence = chances[rows, best].astype(np.float64)
+        rows = np.flatnonzero(np.diff(offsets))
+        logits = np.add.reduceat(self.weights.take(grams, axis=0), offsets[rows]) + self.bias
+        chances = softmax(logits)
+        is_notice = chances[:, CLASSES.index(NONE)] < 0.5
+        rows, chances = rows[is_notice], chances[is_notice, 1:]
+        best, confidence = chances.argmax(axis=1) + 1, chances.max(axis=1).astype(np.float64)
         sure = confidence >= self.least_confidence
         families = [CLASSES[n] if is_sure else UNKNOWN for n, is_sure in zip(best, sure)]
         matches = map(self._match, paragraphs.take(rows).cast(pa.large_binary()), families)
@@ -99,11 +100,16 @@ class LicenceModel(NamedTuple):
 
 
 def train_licence_model(docs: DataFrame, paragraphs: int = ORDINARY_PARAGRAPHS) -> LicenceModel:
-    """Learn the notices against at most this many ordinary ``paragraphs`` from ``docs``."""
+    """Learn the notices against at most this many ordinary ``paragraphs`` from ``docs``.
+
+    About twice as many documents are drawn, and each offers one line that is not too long.
+    """
+    turn, share = uniform("doc_id"), 2 * paragraphs / max(docs.count(), 1)
     lines = F.split("text", "\n")
     line = F.get(lines, F.floor(uniform("text") * F.size(lines)).cast("int"))
     drawn = (
-        docs.select(F.explode(F.array(line)).alias("line"), uniform("doc_id").alias("turn"))
+        docs.where(turn < share)
+        .select(F.explode(F.array(line)).alias("line"), turn.alias("turn"))
         .where(F.length("line") <= ORDINARY_CHARACTERS)
         .orderBy("turn", "line")
         .limit(paragraphs)
@@ -171,14 +177,20 @@ def split_paragraphs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """
     data, offsets = flat_bytes(texts)
     breaks = np.flatnonzero(data == ord("\n"))
-    starts = np.union1d(offsets, breaks + 1)
+    starts = _sorted_union(offsets, breaks + 1)
     widths = breaks - starts[starts.searchsorted(breaks, "right") - 1]
     last = data[breaks - 1 - (data[breaks - 1] == ord("\r"))]
     wrapped = (widths == widths.clip(*_WRAPPED_WIDTHS)) & ~np.isin(last, list(b".!?"))
-    edges = np.union1d(offsets, breaks[~wrapped] + 1)
+    edges = _sorted_union(offsets, breaks[~wrapped] + 1)
     return texts_from(data, edges), edges.searchsorted(offsets)
 
 
+def _sorted_union(*parts: np.ndarray) -> np.ndarray:
+    """As ``np.union1d``, which hashes and is many times slower on nearly sorted numbers."""
+    numbers = np.sort(np.concatenate(parts))
+    return numbers[run_starts(numbers)[:-1]]
+
+
 def _word_pairs(text: bytes) -> set[tuple[bytes, bytes]]:
     return set(pairwise(text.translate(FOLDING).split()))
 
