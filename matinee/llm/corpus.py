@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 from matinee.llm.kernels.texts import portions
 
 PORTION_BYTES = 2**20
+BATCH_BYTES = 3 * 2**20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
+    """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``.
+
+    This also limits the session's Arrow batches to ``BATCH_BYTES``. By default they hold thousands
+    of texts, of which an executor keeps several copies outside its heap.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
