@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from matinee.llm.corpus import texts_by_id
+from matinee.llm.corpus import PORTION_BYTES, texts_by_id
 from matinee.llm.kernels.encoding import Encoder
+from matinee.llm.kernels.memory import on_shared_heap
 from matinee.llm.kernels.ragged import offsets_of, owners, ranges
 from matinee.llm.kernels.texts import portions
 
@@ -18,7 +19,6 @@ END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_PORTION_BYTES = 2**22
 
 
 def tokenize(
@@ -42,8 +42,8 @@ def tokenize(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition)
         for doc_ids, texts in (batch.columns for batch in batches):
-            for part in portions(texts, _PORTION_BYTES):
-                ids = encoder.encode(texts[part])
+            for part in portions(texts, PORTION_BYTES):
+                ids = on_shared_heap(encoder.encode, texts[part])
                 offsets = ids.offsets.to_numpy()
                 closed = np.insert(ids.values.to_numpy(), offsets[1:], end_id)
                 yield _pieces(doc_ids[part], closed, np.diff(offsets) + 1, max_tokens)
