@@ -1,11 +1,13 @@
 """Running a tokenizer over many texts while encoding each distinct word only once."""
 
 import os
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from matinee.llm.kernels.texts import Words, portions, split_words
 
@@ -22,26 +24,31 @@ _PROBE = " One  word,\n\tand\r\v\fanother... it's café-$1 "
 class Encoder:
     """Gives the ids that the tokenizer in the JSON ``definition`` gives, without special tokens.
 
-    Going word by word is right only for a tokenizer that drops white space and splits letters from
-    punctuation. That is tried out first, and any other tokenizer is given whole texts.
+    Going word by word is right only for a tokenizer that lower-cases, drops white space and splits
+    letters from punctuation. That is tried out first, and any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
+        self._model_only = Tokenizer(self._tokenizer.model)
+        self._model_only.pre_tokenizer = WhitespaceSplit()
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
         self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
             tokens = self._tokenizer.get_vocab().items()
             self._ends_word[[number for token, number in tokens if token.endswith(suffix)]] = True
-        probe = pa.array([_PROBE], pa.large_string())
-        self._by_word = self._encode_by_word(probe) == self._encode_each(probe)
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([_PROBE, *added], pa.large_string())
+        self._by_word = self._encode_by_word(probe) == _encode_each(self._tokenizer, probe)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each of ``texts``. A null counts as empty."""
         texts = texts.cast(pa.large_string()).fill_null("")
-        return self._encode_by_word(texts) if self._by_word else self._encode_each(texts)
+        if self._by_word:
+            return self._encode_by_word(texts)
+        return _encode_each(self._tokenizer, texts)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
@@ -55,30 +62,41 @@ class Encoder:
         places = np.full(len(words), -1)
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
-        for kind, encode in ((letters, self._encode_in_lines), (~letters, self._encode_each)):
+        plain = pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
+        for kind, encode in (
+            (plain, self._encode_plain),
+            (letters & ~plain, partial(self._encode_in_lines, self._tokenizer)),
+            (~letters, partial(_encode_each, self._tokenizer)),
+        ):
             new = np.flatnonzero(kind & (places < 0))
             places[new] = len(self._words) + np.arange(len(new))
             self._words = pa.concat_arrays([self._words, words.take(new)])
             self._ids = pa.concat_arrays([self._ids, encode(words.take(new))])
         return self._ids.take(places)
 
-    def _encode_in_lines(self, words: pa.Array) -> pa.Array:
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        """Words of ASCII letters can skip the normalising and splitting, which is half the work."""
+        return self._encode_in_lines(self._model_only, pc.ascii_lower(words))
+
+    def _encode_in_lines(self, tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
         """Many words per call are twice as fast, provided that each has one end-of-word token."""
         cuts = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
         space = pa.scalar(" ", words.type)
-        ids = self._encode_each(pc.binary_join(pa.LargeListArray.from_arrays(cuts, words), space))
+        lines = pc.binary_join(pa.LargeListArray.from_arrays(cuts, words), space)
+        ids = _encode_each(tokenizer, lines)
         ends = np.flatnonzero(self._ends_word[ids.values.to_numpy()]) + 1
         if len(ends) != len(words):
-            return self._encode_each(words)
+            return _encode_each(tokenizer, words)
         return pa.LargeListArray.from_arrays(np.append(0, ends), ids.values)
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        lists = [pa.array([], _ID_LISTS)]
-        for part in portions(texts, _BYTES_AT_ONCE):
-            strings = texts[part].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            lists.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
-        return pa.concat_arrays(lists)
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    lists = [pa.array([], _ID_LISTS)]
+    for part in portions(texts, _BYTES_AT_ONCE):
+        strings = texts[part].to_numpy(zero_copy_only=False).tolist()
+        encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        lists.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
+    return pa.concat_arrays(lists)
 
 
 def _spelled_out(words: Words, ids_of_vocabulary: pa.Array) -> pa.Array:

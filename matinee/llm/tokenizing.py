@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from matinee.llm.corpus import PORTION_BYTES, texts_by_id
+from matinee.llm.corpus import texts_by_id
 from matinee.llm.kernels.encoding import Encoder
 from matinee.llm.kernels.memory import on_shared_heap
 from matinee.llm.kernels.ragged import offsets_of, owners, ranges
@@ -19,6 +19,8 @@ END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+# A larger portion repeats more of its words, but takes about twenty times its size in memory.
+_PORTION_BYTES = 2**21
 
 
 def tokenize(
@@ -42,7 +44,7 @@ def tokenize(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition)
         for doc_ids, texts in (batch.columns for batch in batches):
-            for part in portions(texts, PORTION_BYTES):
+            for part in portions(texts, _PORTION_BYTES):
                 ids = on_shared_heap(encoder.encode, texts[part])
                 offsets = ids.offsets.to_numpy()
                 closed = np.insert(ids.values.to_numpy(), offsets[1:], end_id)

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
+from tokenizers.normalizers import NFC
 
 from matinee.llm import tokenizing
 from matinee.llm.kernels import encoding
@@ -66,6 +67,18 @@ def test_remembering_words_never_changes_the_ids(name, monkeypatch):
         assert encoder.encode(pa.array(batch, pa.string())).to_pylist() == expected
 
 
+@pytest.mark.parametrize("change", ["added word", "no lower case"])
+def test_a_tokenizer_that_treats_plain_words_specially_keeps_its_ids(change):
+    tokenizer = load_tokenizer()
+    if change == "added word":
+        tokenizer.add_tokens(["zzyzx"])
+    else:
+        tokenizer.normalizer = NFC()
+    texts = ["Plain Words", "zzyzx in azzyzxa"]
+    encoded = encoding.Encoder(tokenizer.to_str()).encode(pa.array(texts))
+    assert encoded.to_pylist() == [tokenizer.encode(text).ids for text in texts]
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_every_document_can_be_read_back_from_the_sequences(spark):
     texts = {n: prose(n, n % 40) for n in range(300)} | {300: "a " * 63, 301: "a " * 64, 302: None}
