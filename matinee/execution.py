@@ -20,6 +20,8 @@ from matinee.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Where rows are large, a reader holds a whole row group several times over.
+_STAGED_ROW_GROUP_BYTES = 2**24
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -72,6 +74,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def staged(rows: DataFrame, part: str) -> Iterator[DataFrame]:
+    """Store ``rows`` while a block runs, such that a filter on ``part`` reads only its own files.
+
+    Unlike in :func:`temporary_steps`, what the block itself materializes outlasts it.
+    """
+    spark, made = rows.sparkSession, []
+    folder = _new_folder(spark, "staged", made)
+    try:
+        writer = rows.write.option("parquet.block.size", _STAGED_ROW_GROUP_BYTES)
+        writer.option("parquet.page.size.row.check.min", 1).partitionBy(part).parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+    finally:
+        made.pop().discard()
+
+
 @contextmanager
 def temporary_steps() -> Iterator[None]:
     """Remove the folders that :func:`materialize` makes inside the block, once it ends."""

@@ -31,6 +31,14 @@ def test_a_block_removes_its_own_steps_and_no_others(spark):
     assert [folder_of(step).exists() for step in (earlier, *steps)] == [True, False, False]
 
 
+def test_staged_rows_lie_in_parts_and_go_before_the_steps_made_from_them(spark):
+    with execution.staged(spark.range(6).selectExpr("id % 2 AS part", "id"), "part") as rows:
+        odd = execution.materialize(rows.where("part = 1"))
+        folder = folder_of(rows).parent
+        assert sorted(part.name for part in folder.glob("part=*")) == ["part=0", "part=1"]
+    assert sorted(odd.collect()) == [(1, 1), (1, 3), (1, 5)] and not folder.exists()
+
+
 def test_steps_outside_a_block_are_removed_when_the_process_ends(spark, monkeypatch):
     monkeypatch.setattr(execution, "_lasting_folders", [])
     folder = folder_of(execution.materialize(spark.range(3)))
