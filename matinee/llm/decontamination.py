@@ -2,8 +2,9 @@
 
 Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case. The items go
 into a generalised suffix automaton, and every document's words are streamed through it where the
-document lies. A benchmark that is too large for one automaton is divided into shards, each with a
-pass of its own. All passes but the last store only their hits, which are then joined to the corpus.
+document lies. A benchmark that is too large for one automaton is divided into shards. The further
+shards do not each read the corpus: one pass with a Bloom filter of many shards' windows sets aside
+the texts that could match, and only those meet the automata. Their hits are joined to the corpus.
 """
 
 import math
@@ -14,19 +15,23 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.execution import materialize
-from matinee.llm.corpus import PORTION_BYTES
+from matinee.llm.corpus import PORTION_BYTES, per_text
 from matinee.llm.kernels.automaton import SuffixAutomaton
 from matinee.llm.kernels.ragged import true_runs
 from matinee.llm.kernels.texts import FOLDING, folded_words, portions
+from matinee.llm.kernels.window_filter import WindowFilter
 from matinee.llm.spans import SPANS_TYPE, total_length
 from matinee.operators.joins import balanced_join
 
 # The automaton of this much benchmark text takes about 150 MB in each task.
 SHARD_BYTES = 2**20
+# A filter is as large as the text of its shards: about 32 MB, which every task holds.
+SHARDS_PER_FILTER = 32
 MAX_HIT_SHARE = 0.5
 
 _FINDING_TYPE = f"n_words bigint, spans {SPANS_TYPE}, item_ids array<string>, cut_text string"
@@ -108,41 +113,67 @@ def _with_findings(
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "")
     total_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     shards = math.ceil(total_bytes / shard_bytes)
-    shard_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
+    items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
+
+    def items_of(first: int, count: int) -> pa.Table:
+        return items.where(F.col("shard").between(first, first + count - 1)).distinct().toArrow()
+
+    hits = [
+        found
+        for first in range(1, shards, SHARDS_PER_FILTER)
+        for found in _stored_hits(docs, items_of(first, SHARDS_PER_FILTER), limits)
+    ]
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", _digest())
+    earlier = _no_finding()
+    if hits:
+        rows = balanced_join(rows, _merged_hits(hits), "digest", "left", like=rows.drop("doc"))
+        earlier = F.col("earlier")
+    return rows.select("doc", _extended_finding(items_of(0, 1), limits, "doc.text", earlier))
 
-    def finding(shard: int, earlier: Column) -> Column:
-        in_shard = items.where(shard_of_item == shard).distinct().toArrow()
-        return _extended_finding(in_shard, limits, earlier).alias("finding")
 
-    rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.sha2("text", 256).alias("digest"))
-    earlier = F.lit(None).cast(f"struct<{_FINDING_TYPE}>")
-    if passes := [rows.select("digest", finding(shard, earlier)) for shard in range(1, shards)]:
-        rows = balanced_join(rows, _merged_hits(passes), "digest", "left", like=rows.drop("doc"))
-        earlier = F.col("earlier")
-    return rows.select("doc", finding(0, earlier))
+def _digest() -> Column:
+    return F.sha2("text", 256).alias("digest")
 
 
-def _merged_hits(passes: list[DataFrame]) -> DataFrame:
-    """Per ``digest`` of a text that any of the passes hit, all that they found, as ``earlier``."""
-    hits = (
-        found.select("digest", "finding.*").drop("cut_text").where("size(spans) > 0").distinct()
-        for found in passes
-    )
+def _no_finding() -> Column:
+    return F.lit(None).cast(f"struct<{_FINDING_TYPE}>")
+
+
+def _stored_hits(docs: DataFrame, items: pa.Table, limits: MatchLimits) -> Iterator[DataFrame]:
+    """For each shard of ``items``, what it finds per ``digest``. ``docs`` is read once for all."""
+    may_match = per_text(_window_filter(items["text"].combine_chunks(), limits).passes, "boolean")
+    suspects = materialize(docs.select("text").where(may_match).distinct())
+    for shard in items["shard"].unique():
+        in_shard = items.filter(pc.field("shard") == shard)
+        finding = _extended_finding(in_shard, limits, "text", _no_finding())
+        found = suspects.select(_digest(), finding).select("digest", "finding.*")
+        yield materialize(found.drop("cut_text").where("size(spans) > 0"))
+
+
+def _window_filter(texts: pa.Array, limits: MatchLimits) -> WindowFilter:
+    windows = WindowFilter(texts.nbytes)
+    for part in portions(texts, PORTION_BYTES):
+        words = folded_words(texts[part])
+        windows.add(words, np.fromiter(map(limits.window, np.diff(words.offsets)), np.int64))
+    return windows
+
+
+def _merged_hits(hits: list[DataFrame]) -> DataFrame:
+    """Per ``digest`` of a text that any shard hit, all that the shards found, as ``earlier``."""
     lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
     uncut = F.lit(None).cast("string").alias("cut_text")
     merged = F.struct(F.max("n_words").alias("n_words"), *lists, uncut).alias("earlier")
-    stacked = reduce(DataFrame.union, map(materialize, hits))
-    return materialize(stacked.groupBy("digest").agg(merged))
+    return materialize(reduce(DataFrame.union, hits).groupBy("digest").agg(merged))
 
 
-def _extended_finding(items: pa.Table, limits: MatchLimits, earlier: Column) -> Column:
+def _extended_finding(items: pa.Table, limits: MatchLimits, text: str, earlier: Column) -> Column:
     def extend(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         matcher = _Matcher(items, limits)
         for texts, so_far in batches:
             for part in portions(texts, PORTION_BYTES):
                 yield matcher.findings(texts[part], so_far[part])
 
-    return F.arrow_udf(extend, _FINDING_TYPE).asNondeterministic()("doc.text", earlier)
+    return F.arrow_udf(extend, _FINDING_TYPE).asNondeterministic()(text, earlier).alias("finding")
 
 
 class _Matcher:

@@ -1,11 +1,17 @@
 import random
 
+import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from matinee.llm import decontamination
 from matinee.llm.decontamination import MatchLimits, find_contamination, remove_contamination
 from matinee.llm.kernels.automaton import SuffixAutomaton
+from matinee.llm.kernels.texts import folded_words
+from matinee.llm.kernels.window_filter import WindowFilter
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, frame
 
@@ -33,7 +39,50 @@ def test_the_automaton_finds_the_longest_match_and_every_window(items, stream, s
         assert found == occurring & set(enumerate(sizes))
 
 
-def test_a_benchmark_in_several_shards_gives_the_brute_force_result(spark):
+@given(st.lists(st.tuples(TOKENS, st.integers(1, 4)), max_size=4), st.lists(TOKENS, max_size=5))
+@settings(deadline=None, database=None, max_examples=200)
+def test_the_filter_misses_no_window_and_passes_no_other_when_it_has_room(items, streams):
+    def spelled(sequences):
+        return pa.array([" ".join(map(str, tokens)) or None for tokens in sequences], pa.string())
+
+    def passing(size):
+        windows, lengths = WindowFilter(size), np.array([n for _, n in items], np.int64)
+        windows.add(folded_words(spelled(tokens for tokens, _ in items)), lengths)
+        return windows.passes(spelled(streams)).to_pylist()
+
+    runs = {bytes(item[at : at + n]) for item, n in items for at in range(len(item) - n + 1)}
+    expected = [any(run in bytes(stream) for run in runs) for stream in streams]
+    assert passing(4096) == expected
+    assert all(passed for passed, has_run in zip(passing(1), expected) if has_run)
+
+
+def test_further_shards_share_one_pass_over_the_corpus(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    items = [(n, f"question {n} of the test") for n in range(40)]
+    docs = frame(spark, {n: f"Question {10 * n} of the test." for n in range(50)})
+    docs = docs.mapInArrow(counted, docs.schema)
+    found = find_contamination(docs, benchmark(spark, items), shard_bytes=120)
+    assert by_id(found, "item_ids") == {n: ([str(10 * n)] * (n < 4),) for n in range(50)}
+    assert rows_read.value == 2 * 50
+
+
+@pytest.mark.parametrize("texts", [{}, {1: None, 2: "", 3: "a b c d, e"}], ids=["empty", "odd"])
+def test_shards_without_items_find_nothing(spark, monkeypatch, texts):
+    monkeypatch.setattr(decontamination, "SHARDS_PER_FILTER", 1)
+    items = benchmark(spark, [(1, "a b c d"), (2, "?!")])
+    found = find_contamination(frame(spark, texts), items, shard_bytes=2)
+    assert by_id(found, "n_hit") == {n: (4 * (n == 3),) for n in texts}
+
+
+@pytest.mark.parametrize("per_filter", [2, 32])
+def test_a_benchmark_in_several_shards_gives_the_brute_force_result(spark, monkeypatch, per_filter):
+    monkeypatch.setattr(decontamination, "SHARDS_PER_FILTER", per_filter)
     draw = random.Random(1)
 
     def words(least, most):
