@@ -8,17 +8,17 @@ The array is sparse, and still exact: see :mod:`matinee.llm.kernels.suffixes`.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.execution import materialize, releasing_shuffles
-from matinee.llm.corpus import texts_by_id, uniform
+from matinee.execution import materialize, releasing_shuffles, staged
+from matinee.llm.corpus import PORTION_BYTES, texts_by_id, uniform
 from matinee.llm.kernels.suffixes import (
     RANGE_KEY,
     Suffixes,
@@ -38,12 +38,17 @@ BUCKET_SUFFIXES = 150_000
 # The splitters of this many buckets take 32 MB. A larger corpus gets larger buckets.
 MAX_BUCKETS = 2**21
 FAN_OUT = 4096
+WAVES = 16
 
 _BLOCKS = "bucket int, keys binary, places binary"
+_VERDICTS = "doc_id bigint, start int, end int, passage binary"
 _TASK_BUCKETS = (1, 8)
 _SAMPLES_PER_BUCKET = 128
 _HELD_SUFFIXES = 400_000
 
+# Gets the suffixes out of a batch of rows.
+_Reader = Callable[[pa.RecordBatch], Iterator[Suffixes]]
+
 
 def remove_repeated_passages(
     docs: DataFrame, passage_bytes: int = PASSAGE_BYTES, bucket_suffixes: int = BUCKET_SUFFIXES
@@ -59,8 +64,7 @@ def remove_repeated_passages(
     layout = SuffixLayout(passage_bytes)
     texts = texts_by_id(docs).withColumn("text", F.col("text").cast("binary"))
     splitters = _sample_splitters(texts, layout, bucket_suffixes)
-    with releasing_shuffles(docs.sparkSession):
-        verdicts = materialize(_sort_buckets(texts, layout, splitters))
+    verdicts = _sort_in_waves(texts, layout, splitters)
     within = verdicts.where(F.col("passage").isNull()).drop("passage")
     across = _compare_across_boundaries(verdicts.where(F.col("passage").isNotNull()))
 
@@ -101,52 +105,76 @@ def _sample_splitters(texts: DataFrame, layout: SuffixLayout, bucket_suffixes: i
     return np.sort(np.array(chosen["key"].to_pylist(), RANGE_KEY))
 
 
-def _sort_buckets(texts: DataFrame, layout: SuffixLayout, splitters: np.ndarray) -> DataFrame:
-    """Deal the suffixes out to their buckets, and sort each.
+def _sort_in_waves(texts: DataFrame, layout: SuffixLayout, splitters: np.ndarray) -> DataFrame:
+    """The stored verdicts of all buckets.
 
     A task that dealt to very many buckets would send blocks too small to compress. So beyond
-    ``FAN_OUT`` buckets, suffixes go to wide ranges first, which are then divided in their turn.
+    ``FAN_OUT`` buckets, the suffixes are first stored in ``WAVES`` wide ranges. Those are sorted
+    one after the other, so that only a small part of the suffixes is ever on disk twice.
     """
 
-    def deal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = (suffixes for batch in batches for suffixes in layout.suffixes(*batch.columns))
-        return _deal(sets, splitters, widths[0])
+    def of_texts(batch: pa.RecordBatch) -> Iterator[Suffixes]:
+        return layout.suffixes(*batch.columns)
+
+    sort, buckets = partial(_sort_buckets, layout, splitters), range(len(splitters) + 1)
+    if len(buckets) <= FAN_OUT:
+        return sort(texts, of_texts, buckets)
+    width = math.ceil(len(buckets) / WAVES)
+    with staged(_dealt(texts, of_texts, splitters, width), "bucket") as blocks:
+        waves = [
+            sort(blocks.where(F.col("bucket") == first), _of_blocks, buckets[first : first + width])
+            for first in buckets[::width]
+        ]
+    return reduce(DataFrame.union, waves)
 
-    def deal_again(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[part] for batch in batches for part in portions(batch["keys"], 2**20))
-        return _deal(map(from_blocks, parts), splitters, width)
+
+def _sort_buckets(
+    layout: SuffixLayout, splitters: np.ndarray, rows: DataFrame, read: _Reader, buckets: range
+) -> DataFrame:
+    """Deal the suffixes in ``rows`` out to their ``buckets``, sort each, and store the verdicts.
+
+    More than ``FAN_OUT`` buckets are reached in levels, through ever narrower ranges.
+    """
 
     def sort_bucket(blocks: pa.Table) -> pa.Table:
         bucket = blocks["bucket"][0].as_py()
         return layout.verdicts(from_blocks(blocks), splitters[max(bucket - 1, 0) : bucket + 1])
 
-    buckets, widths = len(splitters) + 1, [1]
-    while widths[0] * FAN_OUT < buckets:
+    widths = [1]
+    while widths[0] * FAN_OUT < len(buckets):
         widths.insert(0, widths[0] * FAN_OUT)
-    tasks = block_count(texts.sparkSession, buckets, _TASK_BUCKETS)
-    blocks = texts.mapInArrow(deal_texts, _BLOCKS)
+    tasks = block_count(rows.sparkSession, len(buckets), _TASK_BUCKETS)
+    blocks = _dealt(rows, read, splitters, widths[0])
     for wider, width in pairwise(widths):
-        in_range = F.least(F.lit(wider), buckets - F.col("bucket"))
-        somewhere = F.col("bucket") + F.pmod(F.xxhash64("places"), in_range)
-        blocks = blocks.repartitionById(tasks, (somewhere * tasks / buckets).cast("int"))
-        blocks = blocks.mapInArrow(partial(deal_again, width), _BLOCKS)
-    return (
-        blocks.repartitionById(tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(sort_bucket, "doc_id bigint, start int, end int, passage binary")
-    )
-
-
-def _deal(sets: Iterator[Suffixes], splitters: np.ndarray, width: int) -> Iterator[pa.RecordBatch]:
-    held, count = [], 0
-    for suffixes in sets:
-        held.append(suffixes)
-        count += len(suffixes.keys)
-        if count >= _HELD_SUFFIXES:
-            held, count = [joined(held)], 0
-            yield to_blocks(held.pop(), splitters, width)
-    if count:
-        yield to_blocks(joined(held), splitters, width)
+        low = F.greatest("bucket", F.lit(buckets.start))
+        high = F.least(F.col("bucket") + wider, F.lit(buckets.stop))
+        somewhere = low - buckets.start + F.pmod(F.xxhash64("places"), high - low)
+        spread = blocks.repartitionById(tasks, (somewhere * tasks / len(buckets)).cast("int"))
+        blocks = _dealt(spread, _of_blocks, splitters, width)
+    by_bucket = blocks.repartitionById(tasks, "bucket").groupBy("bucket")
+    with releasing_shuffles(rows.sparkSession):
+        return materialize(by_bucket.applyInArrow(sort_bucket, _VERDICTS))
+
+
+def _dealt(rows: DataFrame, read: _Reader, splitters: np.ndarray, width: int) -> DataFrame:
+    """The suffixes in ``rows``, as blocks that each belong to one range of ``width`` buckets."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for suffixes in chain.from_iterable(map(read, batches)):
+            held.append(suffixes)
+            count += len(suffixes.keys)
+            if count >= _HELD_SUFFIXES:
+                held, count = [joined(held)], 0
+                yield to_blocks(held.pop(), splitters, width)
+        if count:
+            yield to_blocks(joined(held), splitters, width)
+
+    return rows.mapInArrow(deal, _BLOCKS)
+
+
+def _of_blocks(batch: pa.RecordBatch) -> Iterator[Suffixes]:
+    return (from_blocks(batch[part]) for part in portions(batch["keys"], PORTION_BYTES))
 
 
 def _compare_across_boundaries(undecided: DataFrame) -> DataFrame:

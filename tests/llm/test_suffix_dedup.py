@@ -60,10 +60,15 @@ def test_an_unsupported_length_is_refused(length):
         SuffixLayout(length)
 
 
-@pytest.mark.parametrize("fan_out", [suffix_dedup.FAN_OUT, 3])
+@pytest.mark.parametrize(
+    "sizes",
+    [{}, {"FAN_OUT": 3}, {"FAN_OUT": 3, "WAVES": 2}],
+    ids=["at once", "in waves", "in waves of several levels"],
+)
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_a_hot_passage_is_split_over_buckets_and_still_kept_only_once(spark, monkeypatch, fan_out):
-    monkeypatch.setattr(suffix_dedup, "FAN_OUT", fan_out)
+def test_a_hot_passage_is_split_over_buckets_and_still_kept_only_once(spark, monkeypatch, sizes):
+    for name, size in sizes.items():
+        monkeypatch.setattr(suffix_dedup, name, size)
     texts = {n: f"{prose(n, n % 3)} {PASSAGE[:70]} {prose(-n, n % 2)}" for n in range(900)}
     docs, layout = frame(spark, texts), SuffixLayout(50)
     as_bytes = docs.withColumn("text", F.col("text").cast("binary"))
