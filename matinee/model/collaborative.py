Score users in bounded blocks in collaborative_recommendations

Symptom: The tasks that score users hold more rows the more ratings there are, and spill on large tables.
Evidence: Each like becomes 20 candidates, which were summed, shuffled and sorted in partitions sized by the input's bytes. On 2.4M ratings the two scoring stages held 361 and 315 MB in a task and shuffled 196 and 100 MB.
Fix: Users are dealt into blocks of about a million rows at most, whose number grows with the data. A block gets the neighbours of the movies liked in it, and only each user's best picks leave its task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1409 -> 826 s, shuffle 5.51 -> 1.79 GB, spill 2.43 -> 0.00 GB, read 0.54 -> 0.62 GB, longest task 41 -> 5 s, peak JVM execution memory of a task 1208 -> 269 MB; at 6 GB of input CPU 5474 -> 3247 s, shuffle 30.86 -> 9.61 GB, spill 15.99 -> 0.00 GB, read 3.00 -> 3.77 GB, longest task 215 -> 12 s, peak JVM execution memory of a task 2990 -> 940 MB; with hot keys, at 1 GB of input CPU 1084 -> 725 s, shuffle 4.24 -> 1.40 GB, spill 1.77 -> 0.00 GB, read 0.50 -> 0.55 GB, longest task 30 -> 5 s, peak JVM execution memory of a task 1242 -> 235 MB.

@@ -3,6 +3,9 @@
 Two movies are as similar as their sets of fans, by the Jaccard index in whole millionths. The pairs
 of one user's likes never become rows: each block of users counts them in place, so what is shuffled
 is one count per block and pair of movies, however much a user has liked.
+
+Every like gives up to ``NEIGHBOURS`` candidates, far more rows than Spark expects from its bytes.
+So users are also scored in blocks, as many as it takes to keep each within ``_TASK_ROWS``.
 """
 
 from pyspark.sql import DataFrame
@@ -21,6 +24,7 @@ NEIGHBOURS = 20
 PICKS = 20
 
 _BLOCK_LIKES = (200_000, 4_000_000)
+_TASK_ROWS = (50_000, 1_000_000)
 _PAIR = ["user_id", "movie_id"]
 
 
@@ -30,14 +34,12 @@ def liked_together(ratings: DataFrame, movies: DataFrame, picks: int = PICKS) ->
     A movie's score is the sum of its similarities to those of the user's liked movies that have it
     among their nearest ``NEIGHBOURS``. All ties go to the smaller movie id.
     """
-    high = trainable(ratings).where(F.col("rating") >= LIKED_FROM).select(_PAIR).distinct()
-    likes = materialize(balanced_join(high, by_movie_id(movies), "movie_id"))
-    scores = (
-        balanced_join(likes, materialize(similar_movies(likes)), "movie_id")
-        .groupBy("user_id", F.col("other_id").alias("movie_id"))
-        .agg(F.sum("similarity").alias("score"))
-        .join(ratings.select(_PAIR).distinct(), _PAIR, "left_anti")
-    )
+    high = trainable(ratings).where(F.col("rating") >= LIKED_FROM)
+    likes = materialize(_catalogue_pairs(high, movies))
+    neighbours = materialize(similar_movies(likes))
+    scored_rows = likes.count() * NEIGHBOURS + ratings.count()
+    blocks = block_count(likes.sparkSession, scored_rows, _TASK_ROWS)
+    scores = _unrated_scores(likes, neighbours, _catalogue_pairs(ratings, movies), blocks)
     best = top_rows_per_key(scores, "user_id", [F.desc("score"), "movie_id"], picks, "rank")
     titled = best.join(by_movie_id(movies, "title"), "movie_id")
     return titled.select("user_id", "rank", "movie_id", "title", "score")
@@ -66,3 +68,35 @@ def similar_movies(likes: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     )
     closest_first = [F.desc("similarity"), "other_id"]
     return top_rows_per_key(similar, "movie_id", closest_first, neighbours, "rank").drop("rank")
+
+
+def _catalogue_pairs(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """The distinct pairs of ``user_id`` and ``movie_id`` whose movie is in the catalogue."""
+    return balanced_join(ratings.select(_PAIR).distinct(), by_movie_id(movies), "movie_id")
+
+
+def _unrated_scores(
+    likes: DataFrame, neighbours: DataFrame, rated: DataFrame, blocks: int
+) -> DataFrame:
+    """Per ``user_id``, the ``score`` of each unrated ``movie_id`` that neighbours a liked one.
+
+    A block of users is sent the neighbours of the movies that are liked in it. All further keys
+    include the block, so its candidates are made, summed and sifted without leaving its task.
+    """
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(blocks, "block")
+
+    block = block_of("user_id", blocks).alias("block")
+    liked_in_block = materialize(likes.select(block, "movie_id").distinct())
+    needed = in_blocks(balanced_join(liked_in_block, neighbours, "movie_id"))
+    seen = in_blocks(rated.select(block, *_PAIR))
+    # The block size bounds both hashed sides, whereas a merge join would sort all candidates.
+    return (
+        in_blocks(likes.select(block, *_PAIR))
+        .join(needed.hint("shuffle_hash"), ["block", "movie_id"])
+        .groupBy("block", "user_id", F.col("other_id").alias("movie_id"))
+        .agg(F.sum("similarity").alias("score"))
+        .join(seen.hint("shuffle_hash"), ["block", *_PAIR], "left_anti")
+        .drop("block")
+    )
