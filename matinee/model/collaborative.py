Unpack per-movie rows in bounded tasks in collaborative_recommendations

Symptom: Counting shared fans held all movie pairs of a block of users in one task, and spilled on large tables. Copying neighbours to the blocks also ran in too few tasks.
Evidence: A block gives each pair once, so the sum before the shuffle merged nothing, yet held 369 MB in a task on 2.4M ratings. Ranking the stored pairs held 151 MB, and two tasks made all 3M neighbour copies.
Fix: A movie's counts, and its blocks, are shuffled by movie first and only then turned into rows, in as many tasks as those rows need. Pairs are ranked where they are summed. Tests cover the plans, nulls, repeats and empty input.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1409 -> 826 s, shuffle 5.51 -> 1.79 GB, spill 2.43 -> 0.00 GB, read 0.54 -> 0.62 GB, longest task 41 -> 5 s, peak JVM execution memory of a task 1208 -> 269 MB; at 6 GB of input CPU 5474 -> 3247 s, shuffle 30.86 -> 9.61 GB, spill 15.99 -> 0.00 GB, read 3.00 -> 3.77 GB, longest task 215 -> 12 s, peak JVM execution memory of a task 2990 -> 940 MB; with hot keys, at 1 GB of input CPU 1084 -> 725 s, shuffle 4.24 -> 1.40 GB, spill 1.77 -> 0.00 GB, read 0.50 -> 0.55 GB, longest task 30 -> 5 s, peak JVM execution memory of a task 1242 -> 235 MB.

@@ -4,8 +4,8 @@ Two movies are as similar as their sets of fans, by the Jaccard index in whole m
 of one user's likes never become rows: each block of users counts them in place, so what is shuffled
 is one count per block and pair of movies, however much a user has liked.
 
-Every like gives up to ``NEIGHBOURS`` candidates, far more rows than Spark expects from its bytes.
-So users are also scored in blocks, as many as it takes to keep each within ``_TASK_ROWS``.
+Pairs of movies and users' candidates are far more rows than Spark expects from the likes' bytes. So
+both are summed and ranked in as many tasks as it takes to keep each near ``_TASK_ROWS`` at most.
 """
 
 from pyspark.sql import DataFrame
@@ -49,9 +49,12 @@ def similar_movies(likes: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """Per ``movie_id`` in distinct ``likes``, each nearest ``other_id`` and its ``similarity``."""
     fans = materialize(likes.groupBy("movie_id").agg(F.count("*").alias("fans")))
     blocks = block_count(likes.sparkSession, likes.count(), _BLOCK_LIKES)
-    shared = materialize(
+    tasks = block_count(likes.sparkSession, _most_pairs(likes, fans.count()), _TASK_ROWS)
+    shared = (
         likes.repartitionById(blocks, block_of("user_id", blocks))
         .mapInArrow(count_shared_fans, SHARED_FANS)
+        # A block gives each pair once, so summing before the shuffle would only hold them all.
+        .repartition(tasks, "movie_id")
         .selectExpr("movie_id", "inline(arrays_zip(other_ids, fans)) AS (other_id, shared)")
         .groupBy("movie_id", "other_id")
         .agg(F.sum("shared").alias("shared"))
@@ -70,6 +73,13 @@ def similar_movies(likes: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     return top_rows_per_key(similar, "movie_id", closest_first, neighbours, "rank").drop("rank")
 
 
+def _most_pairs(likes: DataFrame, movie_count: int) -> int:
+    """An upper bound on the ordered pairs of movies that share a fan."""
+    per_user = likes.groupBy("user_id").agg(F.count("*").alias("liked"))
+    [pairs] = per_user.agg(F.sum(F.col("liked") * F.col("liked"))).first()
+    return min(pairs or 0, movie_count**2)
+
+
 def _catalogue_pairs(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The distinct pairs of ``user_id`` and ``movie_id`` whose movie is in the catalogue."""
     return balanced_join(ratings.select(_PAIR).distinct(), by_movie_id(movies), "movie_id")
@@ -88,8 +98,7 @@ def _unrated_scores(
         return rows.repartitionById(blocks, "block")
 
     block = block_of("user_id", blocks).alias("block")
-    liked_in_block = materialize(likes.select(block, "movie_id").distinct())
-    needed = in_blocks(balanced_join(liked_in_block, neighbours, "movie_id"))
+    needed = in_blocks(_neighbours_by_block(likes.select(block, "movie_id"), neighbours))
     seen = in_blocks(rated.select(block, *_PAIR))
     # The block size bounds both hashed sides, whereas a merge join would sort all candidates.
     return (
@@ -100,3 +109,12 @@ def _unrated_scores(
         .join(seen.hint("shuffle_hash"), ["block", *_PAIR], "left_anti")
         .drop("block")
     )
+
+
+def _neighbours_by_block(likes: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Each movie's ``neighbours``, once for every ``block`` that has it among its ``likes``."""
+    liked_in = materialize(likes.groupBy("movie_id").agg(F.collect_set("block").alias("blocks")))
+    [copies] = liked_in.agg(F.sum(F.size("blocks"))).first()
+    tasks = block_count(likes.sparkSession, (copies or 0) * NEIGHBOURS, _TASK_ROWS)
+    addressed = balanced_join(liked_in, neighbours, "movie_id").repartition(tasks, "movie_id")
+    return addressed.select(F.explode("blocks").alias("block"), *neighbours.columns)
