@@ -155,12 +155,19 @@ def _passing_filters(fresh: DataFrame, snapshot: Snapshot, bucket_digests: int)
 def _confirmed(positives: DataFrame, texts: DataFrame, snapshot: Snapshot) -> DataFrame:
     """The positives whose text really is in ``snapshot``, now with the ``keep_id`` from there.
 
-    Both sides are narrowed down where they are read, so hardly any other texts are shuffled.
+    Entries and texts are narrowed down where they are read, so hardly any others are shuffled. The
+    texts of both sides are grouped by their own bytes, which compares them in a single shuffle.
+    A pair has the smallest id of its text on either side, so it stands if one group has both.
     """
     asking = positives.selectExpr("bucket", "digest", "keep_id AS doc_id", "copies")
-    pairs = materialize(asking.join(snapshot.entries, ["bucket", "digest"]))
+    entries = narrow_down(snapshot.entries, "digest", asking)
+    pairs = materialize(asking.join(entries, ["bucket", "digest"]))
     arrived = narrow_down(texts, "doc_id", pairs)
-    stored = narrow_down(snapshot.texts.toDF("keep_id", "stored"), "keep_id", pairs)
-    equal = (F.col("text") == F.col("stored")) | (_normalised("text") == _normalised("stored"))
-    compared = pairs.join(arrived, "doc_id").join(stored, "keep_id")
-    return compared.where(equal).select("digest", "keep_id", "copies")
+    stored = narrow_down(snapshot.texts.toDF("keep_id", "text"), "keep_id", pairs)
+    equal = (
+        arrived.unionByName(stored, allowMissingColumns=True)
+        .groupBy(_normalised("text"))
+        .agg(F.min("doc_id").alias("doc_id"), F.min("keep_id").alias("keep_id"))
+    )
+    confirmed = pairs.join(equal, ["doc_id", "keep_id"], "left_semi")
+    return confirmed.select("digest", "keep_id", "copies")

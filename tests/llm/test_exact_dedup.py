@@ -42,3 +42,66 @@ def test_an_equal_digest_is_not_enough(spark):
     colliding = snapshot._replace(texts=snapshot.texts.withColumn("text", F.lit("other bytes")))
     screened = exact_dedup.screen_batch(frame(spark, {2: "text"}), [colliding])
     assert by_id(screened.verdicts(), "keep_id") == {2: (2,)}
+
+
+@pytest.fixture
+def shuffled(configure, as_on_a_cluster):
+    """A function that runs a query and adds up one metric over all its shuffles."""
+    configure({"spark.sql.adaptive.enabled": "false"})
+
+    def total(rows, metric):
+        rows.collect()
+        steps = [rows._jdf.queryExecution().executedPlan()]
+        for step in steps:
+            steps += [step.children().apply(n) for n in range(step.children().size())]
+        return sum(s.metrics().apply(metric).value() for s in steps if s.nodeName() == "Exchange")
+
+    return total
+
+
+@pytest.fixture
+def screening_steps(spark, monkeypatch):
+    """A function that screens new texts against old ones and gives the queries that it stored."""
+
+    def screen(old, new):
+        snapshot = exact_dedup.take_snapshot(exact_dedup.screen_batch(frame(spark, old)))
+        steps, materialize = [], exact_dedup.materialize
+
+        def note_and_materialize(rows):
+            steps.append(rows)
+            return materialize(rows)
+
+        monkeypatch.setattr(exact_dedup, "materialize", note_and_materialize)
+        exact_dedup.screen_batch(frame(spark, new), [snapshot])
+        return steps
+
+    return screen
+
+
+def test_a_matched_text_is_shuffled_once(screening_steps, shuffled):
+    old, new = ({first + n: f"{n:04}" * 2500 for n in range(50)} for first in (0, 100))
+    moved = sum(shuffled(step, "dataSize") for step in screening_steps(old, new))
+    assert moved < 1.1 * sum(map(len, (old | new).values()))
+
+
+def test_a_small_batch_does_not_shuffle_the_snapshot(screening_steps, shuffled):
+    steps = screening_steps({n: f"text {n}" for n in range(2000)}, {5000: "text 7", 5001: "new"})
+    assert sum(shuffled(step, "shuffleRecordsWritten") for step in steps) < 50
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_texts_that_slip_through_a_full_bitmap_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr("matinee.operators.joins._BITMAP_WORDS", 1)
+    texts = {n: "hot" if n % 3 == 0 else f"a{' ' * (1 + n % 4)}{n * n % 499}" for n in range(900)}
+    result = exact_dedup.find_exact_duplicates(frame(spark, texts))
+    assert by_id(result) == brute_force.exact_duplicates(texts)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_nulls_and_repeated_ids_in_both_halves(spark):
+    older = [(None, "b"), (1, None), (2, "a"), (2, "b"), (3, " "), (4, "c"), (4, "c")]
+    newer = [(5, ""), (6, "b"), (6, "b"), (7, "\t\n"), (8, None), (9, "a")]
+    docs = spark.createDataFrame(older + newer, "doc_id bigint, text string")
+    result = exact_dedup.find_exact_duplicates(docs)
+    texts = {1: None, 2: "b", 3: " ", 4: "c"} | dict(newer)
+    assert result.count() == 9 and by_id(result) == brute_force.exact_duplicates(texts)
