@@ -49,17 +49,25 @@ class Screened(NamedTuple):
     """A batch's ``texts`` and their ``digests``.
 
     ``groups`` has each distinct digest with its ``keep_id`` and its number of ``copies`` in the
-    batch. The ``fresh`` ones among them were in no snapshot.
+    batch. The ``fresh`` ones among them were in no snapshot. The ``repeated`` ones were in one or
+    have several copies, and also tell how many of those are ``dropped``.
     """
 
     texts: DataFrame
     digests: DataFrame
     groups: DataFrame
     fresh: DataFrame
+    repeated: DataFrame
 
     def verdicts(self) -> DataFrame:
-        """Every ``doc_id`` of the batch, with the columns of its group."""
-        return spread_join(self.digests, self.groups, "digest")
+        """Every ``doc_id`` of the batch, with the columns of its group.
+
+        Only the repeated groups are joined, since any other document stays, as its only copy.
+        """
+        groups = self.repeated.select("digest", "keep_id", "copies")
+        return spread_join(self.digests, groups, "digest", "left").withColumns(
+            {"keep_id": F.coalesce("keep_id", "doc_id"), "copies": F.coalesce("copies", F.lit(1))}
+        )
 
 
 def load_snapshot(spark: SparkSession, folder: str) -> Snapshot:
@@ -83,12 +91,22 @@ def find_exact_duplicates(docs: DataFrame, bucket_digests: int = BUCKET_DIGESTS)
     older = screen_batch(docs.where(F.col("doc_id") <= middle))
     snapshot = take_snapshot(older, bucket_digests)
     newer = screen_batch(docs.where(F.col("doc_id") > middle), [snapshot], bucket_digests)
-    groups = older.groups.unionByName(newer.groups)
-    sizes = groups.groupBy("keep_id").agg(F.sum("copies").alias("group_size"))
-    sized = (half._replace(groups=half.groups.join(sizes, "keep_id")) for half in (older, newer))
-    kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
+    totals = (
+        older.repeated.withColumn("is_newer", F.lit(False))
+        .unionByName(newer.repeated.withColumn("is_newer", F.lit(True)))
+        .groupBy("digest", "keep_id")
+        .agg((F.sum("dropped") + 1).alias("copies"), F.bool_or("is_newer").alias("in_newer"))
+    )
+    sized = (
+        older._replace(repeated=totals.where(F.col("keep_id") <= middle)),
+        newer._replace(repeated=totals.where("in_newer")),
+    )
     return reduce(DataFrame.unionByName, map(Screened.verdicts, sized)).select(
-        "doc_id", "keep_id", "group_size", kept, F.lower(F.hex("digest")).alias("text_sha256")
+        "doc_id",
+        "keep_id",
+        F.col("copies").alias("group_size"),
+        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
@@ -108,7 +126,10 @@ def screen_batch(
         positives = materialize(_passing_filters(fresh, snapshot, bucket_digests))
         found.append(materialize(_confirmed(positives, texts, snapshot)))
         fresh = fresh.join(found[-1], "digest", "left_anti")
-    return Screened(texts, digests, reduce(DataFrame.unionByName, found, fresh), fresh)
+    groups = reduce(DataFrame.unionByName, found, fresh)
+    within = fresh.where(F.col("copies") > 1).withColumn("dropped", F.col("copies") - 1)
+    across = (known.withColumn("dropped", F.col("copies")) for known in found)
+    return Screened(texts, digests, groups, fresh, reduce(DataFrame.unionByName, across, within))
 
 
 def take_snapshot(batch: Screened, bucket_digests: int = BUCKET_DIGESTS) -> Snapshot:

@@ -89,6 +89,26 @@ def test_a_small_batch_does_not_shuffle_the_snapshot(screening_steps, shuffled):
     assert sum(shuffled(step, "shuffleRecordsWritten") for step in steps) < 50
 
 
+def test_a_document_without_copies_is_shuffled_once_for_its_verdict(spark, shuffled):
+    texts = {n: f"text {n % 1990}" for n in range(2000)}
+    result = exact_dedup.find_exact_duplicates(frame(spark, texts))
+    assert shuffled(result, "shuffleRecordsWritten") < 1.1 * len(texts)
+
+
+def test_verdicts_give_every_document_the_columns_of_its_group(spark):
+    snapshot = exact_dedup.take_snapshot(exact_dedup.screen_batch(frame(spark, {8: "a", 9: "b"})))
+    texts = {1: "a", 2: "b", 3: "b", 4: "c", 5: "c", 6: None}
+    screened = exact_dedup.screen_batch(frame(spark, texts), [snapshot])
+    assert by_id(screened.verdicts()) == by_id(screened.digests.join(screened.groups, "digest"))
+
+
+def test_halves_with_equal_digests_but_other_texts_stay_apart(spark, monkeypatch):
+    # A digest collision, made up for the test.
+    monkeypatch.setattr(F, "sha2", lambda *_: F.lit("00"))
+    result = exact_dedup.find_exact_duplicates(frame(spark, {1: "a", 2: "a", 3: "b", 4: "b"}))
+    assert by_id(result, "keep_id", "group_size") == {1: (1, 2), 2: (1, 2), 3: (3, 2), 4: (3, 2)}
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_texts_that_slip_through_a_full_bitmap_change_nothing(spark, monkeypatch):
     monkeypatch.setattr("matinee.operators.joins._BITMAP_WORDS", 1)
