@@ -24,8 +24,9 @@ from matinee.operators.joins import narrow_down, spread_join
 
 BUCKET_DIGESTS = 2**15
 
-# Any run of white space but a lone space, which needs no replacing.
-_IRREGULAR_SPACE = r"[ \x09-\x0D]{2,}|[\x09-\x0D]"
+# Any run of ASCII white space but a lone space, which needs no replacing. With the alternatives
+# behind the first character, one test rules out every place that is not white space.
+_IRREGULAR_SPACE = r"\s(?:\s|(?<! ))\s*"
 _FILTER_SCHEMA = "bucket int, seed int, segment_length int, slots binary"
 
 

@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -125,3 +127,11 @@ def test_nulls_and_repeated_ids_in_both_halves(spark):
     result = exact_dedup.find_exact_duplicates(docs)
     texts = {1: None, 2: "b", 3: " ", 4: "c"} | dict(newer)
     assert result.count() == 9 and by_id(result) == brute_force.exact_duplicates(texts)
+
+
+def test_exactly_the_runs_of_ascii_white_space_count_as_one_space(spark):
+    characters = " \t\n\v\f\ra\x08\x0e\x1c\x85\xa0\u2003\U0001f3ac"
+    mixes = [*product(characters, repeat=3), *product(" \na", repeat=6)]
+    texts = dict(enumerate(map("".join, mixes)))
+    result = exact_dedup.find_exact_duplicates(frame(spark, texts))
+    assert by_id(result) == brute_force.exact_duplicates(texts)
